@@ -1,11 +1,12 @@
 """Category encoders: label codes, frequencies and out-of-fold target means.
 
 All of them take the same route. The rows are unfolded to one per category, aggregated per level,
-joined to those aggregates, and folded back. The plan has one join however many categories there
-are, and a category may have any number of levels. Null is a level of its own.
+joined to those aggregates, and folded back. Many categories thus share one aggregation and one
+join, and each may have any number of levels. Null is a level of its own.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,14 @@ from footfall.functions.rules import NULL_LEVEL
 from footfall.functions.sql import array_of, constant, quoted
 from footfall.operators.joins import Lookup
 from footfall.operators.ordering import numbered
-from footfall.runtime import materialize, spread
+from footfall.runtime import map_concurrently, materialize, spread
 
 # The columns whose values together make a level: one for a plain category, two for a crossed one.
 Category = tuple[str, ...]
 
+# The cost of folding back grows with the square of the categories, so many go in batches.
+BATCH_SIZE = 24
+
 
 def singles(columns: Sequence[str]) -> list[Category]:
     """Each column as a category of its own."""
@@ -36,6 +40,16 @@ def feature_names(categories: Sequence[Category], suffix: str) -> list[str]:
     return [f"{'__'.join(category)}_{suffix}" for category in categories]
 
 
+def cross_categories(frame: DataFrame, columns: Sequence[str], key: str = "session_key") -> DataFrame:
+    """``<a>__<b>`` for every two columns: a text that is equal exactly when both values are.
+
+    Each value is written as a JSON array of one element, which keeps nulls and separators apart.
+    """
+    parts = [f"to_json(array({quoted(column)})) AS {quoted(column)}" for column in columns]
+    crossed = [f"{quoted(a)} || {quoted(b)} AS {quoted(f'{a}__{b}')}" for a, b in pairs(columns)]
+    return frame.selectExpr(quoted(key), *parts).selectExpr(quoted(key), *crossed)
+
+
 def label_encode(frame: DataFrame, columns: Sequence[str], key: str = "session_key") -> DataFrame:
     """``<column>_code``: the level's place, from 0, among the column's levels sorted as text."""
 
@@ -52,35 +66,28 @@ def label_encode(frame: DataFrame, columns: Sequence[str], key: str = "session_k
     firsts = dict(levels.groupBy("_category").min("_place").collect())
     starts = constant([firsts.get(index) for index in range(len(columns))], "array<bigint>")
     code = F.col("_place") - F.get(starts, "_category")
-    return _attach(texts, [key], categories, Lookup(levels, level), code, "code")
-
-
-def count_encode(
-    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("session_key",)
-) -> DataFrame:
-    """``<column>_count``: how many rows share the level. ``keys`` together identify a row."""
-    categories = singles(columns)
-    level = _level_key(categories)
-    counts = _unfold(frame, categories).groupBy(*level).count()
-    return _attach(frame, keys, categories, Lookup(counts, level), F.col("count"), "count")
+    return _look_up(texts, key, categories, Lookup(levels, level), code, "code")
 
 
 def frequency_encode(
-    frame: DataFrame, columns: Sequence[str], key: str = "session_key"
+    frame: DataFrame, columns: Sequence[str], key: str = "session_key", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``<column>_count`` and ``<column>_share`` of all rows; the share of a null level is null."""
+    """``<column>_count`` of the rows that share the level, and their ``<column>_share`` of all.
+
+    A null level has a count but no share.
+    """
     categories = singles(columns)
     level = _level_key(categories)
-    counts = _unfold(frame, categories).groupBy(*level).count()
-    # The sign carries through the fold whether the level was null.
+    counts = Lookup(_unfold(frame, categories).groupBy(*level).count(), level)
+    # One number per category is folded back; its sign tells whether the level was null.
     signed = F.when(F.isnull("_level_0"), -F.col("count")).otherwise(F.col("count"))
-    encoded = _attach(frame, [key], categories, Lookup(counts, level), signed, "count")
-    total = frame.count()
-    features = []
+    total, features = frame.count(), []
     for column in columns:
         count, share = quoted(f"{column}_count"), quoted(f"{column}_share")
-        features += [f"abs({count}) AS {count}", f"if({count} > 0, {count} / {total}, NULL) AS {share}"]
-    return encoded.selectExpr(quoted(key), *features)
+        features.append(f"abs({count}) AS {count}")
+        features.append(f"if({count} > 0, {count} / {total}, NULL) AS {share}")
+    encoded = _look_up(frame, key, categories, counts, signed, "count", keep)
+    return encoded.selectExpr(*map(quoted, [key, *keep]), *features)
 
 
 def target_encode_out_of_fold(
@@ -91,23 +98,33 @@ def target_encode_out_of_fold(
     A row with a fold sees only the other folds, so its own target cannot leak in. A row without
     one sees all folds. The mean is null where those hold no row of the level.
     """
-    rows = spread(materialize(frame.select(key, "fold", "target", *_columns_of(categories))))
+    # Rows without a fold hold out one that does not exist.
+    held_out = F.coalesce("fold", F.lit(folds)).alias("fold")
+    rows = spread(materialize(frame.select(key, held_out, "target", *_columns_of(categories))))
+    train = rows.where(F.col("fold") < folds)
     level = _level_key(categories)
 
-    def mean_without(held_out: int) -> str:
-        seen = [fold for fold in range(folds) if fold != held_out]
-        total = " + ".join(f"sum(if(fold = {fold}, target, 0D))" for fold in seen)
-        count = " + ".join(f"sum(if(fold = {fold}, 1, 0))" for fold in seen)
+    def mean_without(fold: int) -> str:
+        others = [other for other in range(folds) if other != fold]
+        total = " + ".join(f"sum(if(fold = {other}, target, 0D))" for other in others)
+        count = " + ".join(f"count_if(fold = {other})" for other in others)
         return f"try_divide({total}, {count})"
 
-    # One mean per held-out fold, and a last one that holds nothing out.
-    means = (
-        _unfold(rows.where(F.isnotnull("fold")), categories, ["fold", "target"])
-        .groupBy(*level)
-        .agg(F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"))
+    def encode(batch: Sequence[Category]) -> DataFrame:
+        means = (
+            _unfold(train, batch, ["fold", "target"])
+            .groupBy(*level)
+            .agg(F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"))
+        )
+        mean = F.get("_means", "fold")
+        return _look_up(rows, key, batch, Lookup(means, level), mean, "te", ["fold"])
+
+    batches = [categories[at : at + BATCH_SIZE] for at in range(0, len(categories), BATCH_SIZE)]
+    encoded = reduce(
+        lambda left, right: left.join(right.hint("merge"), [key, "fold"]),
+        map_concurrently(frame.sparkSession, encode, batches),
     )
-    mean = F.get("_means", F.coalesce("fold", F.lit(folds)))
-    return _attach(rows, [key, "fold"], categories, Lookup(means, level), mean, "te")
+    return encoded.withColumn("fold", F.nullif("fold", F.lit(folds)))
 
 
 def learn_target_means(frame: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -123,9 +140,9 @@ class TargetEncoder:
         self._categories = categories
         self._means = Lookup(means, _level_key(categories))
 
-    def encode(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``keys``, which together identify a row, and ``<category>_te``; null for a new level."""
-        return _attach(frame, keys, self._categories, self._means, F.col("mean_target"), "te")
+    def encode(self, frame: DataFrame, key: str = "session_key", keep: Sequence[str] = ()) -> DataFrame:
+        """``key``, ``keep`` and ``<category>_te``, which is null for a level that is new."""
+        return _look_up(frame, key, self._categories, self._means, F.col("mean_target"), "te", keep)
 
 
 def _columns_of(categories: Sequence[Category]) -> list[str]:
@@ -155,24 +172,22 @@ def _unfold(frame: DataFrame, categories: Sequence[Category], keep: Sequence[str
     )
 
 
-def _attach(
+def _look_up(
     frame: DataFrame,
-    keys: Sequence[str],
+    key: str,
     categories: Sequence[Category],
     lookup: Lookup,
     value: Column,
     suffix: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One column per category, holding ``value`` of the lookup entry for the row's level.
+    """``key``, ``keep``, and per category the ``value`` of the lookup's entry for the row's level.
 
-    Rows are partitioned by key before they are unfolded, so after a broadcast join they fold back
-    without leaving their task.
+    A row's values fold back together on the map side, so the unfolded rows are not shuffled.
     """
-    rows = frame.select(*keys, *_columns_of(categories)).repartition(*keys)
-    found = lookup.attach(_unfold(rows, categories, keys)).withColumn("_value", value)
-    return found.groupBy(*keys).agg(
-        *[
-            F.expr(f"max(_value) FILTER (WHERE _category = {index}) AS {quoted(name)}")
-            for index, name in enumerate(feature_names(categories, suffix))
-        ]
-    )
+    found = lookup.attach(_unfold(frame, categories, [key, *keep])).withColumn("_value", value)
+    features = [
+        F.expr(f"max(_value) FILTER (WHERE _category = {index}) AS {quoted(name)}")
+        for index, name in enumerate(feature_names(categories, suffix))
+    ]
+    return found.groupBy(key, *keep).agg(*features)

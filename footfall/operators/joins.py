@@ -30,14 +30,15 @@ class Lookup:
             table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         )
         values = [name for name in table.columns if name not in self._on]
-        self._bytes, self._value_bytes = self._table.agg(
+        total_bytes, self._value_bytes = self._table.agg(
             F.sum(_row_bytes(table, table.columns)), F.max(_row_bytes(table, values))
         ).first()
+        self.is_broadcast = (total_bytes or 0) <= self._budget
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the lookup's other columns, which are null for a key that it lacks."""
         on = self._on
-        if (self._bytes or 0) <= self._budget:
+        if self.is_broadcast:
             return null_safe_join(rows, F.broadcast(self._table), on, "left")
         busy_keys = F.broadcast(self._busy_keys(rows))
         busy_entries = F.broadcast(null_safe_join(self._table, busy_keys, on, "left_semi"))

@@ -62,24 +62,21 @@ def cut_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
         lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0,
     )
     text, count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema))
-
-    # Binary search for the number of cuts at or before the row.
-    steps = constant([2**bit for bit in reversed(range(count.bit_length()))], "array<int>")
-    found = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.try_element_at(cuts, passed + step) <= F.struct(*order), passed + step
-        ).otherwise(passed),
-        lambda passed: F.struct(
-            passed.alias("_slice"),
-            F.get(cuts, passed - 1).alias("_lower"),
-            F.get(cuts, passed).alias("_upper"),
-        ),
+    searched = frame.withColumns(
+        {
+            "_cuts": F.from_json(F.lit(text), ArrayType(places.schema)),
+            "_row": F.struct(*order),
+            "_passed": F.lit(0),
+        }
     )
-    # As a generator the search runs once per row; a filter on a plain column would repeat it.
-    return frame.select("*", F.inline(F.array(found)))
+    # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
+    for bit in reversed(range(count.bit_length())):
+        further = f"_passed + {2**bit}"
+        step = f"if(try_element_at(_cuts, {further}) <= _row, {further}, _passed)"
+        searched = searched.withColumn("_passed", F.expr(step))
+    # Filters are not pushed through a generator; each of them would otherwise repeat the search.
+    found = "_passed AS _slice, get(_cuts, _passed - 1) AS _lower, get(_cuts, _passed) AS _upper"
+    return searched.selectExpr(*map(quoted, frame.columns), f"inline(array(struct({found})))")
 
 
 def touches_cut(cut: str, columns: Sequence[str]) -> Column:

@@ -15,7 +15,7 @@ from footfall.functions.measures import (
 )
 from footfall.functions.sql import quoted
 from footfall.operators.distributions import describe
-from footfall.operators.encoders import count_encode
+from footfall.operators.encoders import frequency_encode
 from footfall.operators.reshape import one_row_each
 from footfall.operators.session_stats import ACTIVITY_MEASURES
 from footfall.schema import CATEGORY_COLUMNS, VISITOR_KEY
@@ -61,7 +61,7 @@ def flag_stats(sessions: DataFrame) -> DataFrame:
 def frequency_stats(sessions: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``<column>_frequency_<statistic>``: how common the visitor's levels are over both splits."""
     names = {f"{column}_count": f"{column}_frequency" for column in columns}
-    counts = count_encode(sessions, columns, ["session_key", *VISITOR_KEY])
+    counts = frequency_encode(sessions, columns, keep=VISITOR_KEY)
     return summarize(counts.withColumnsRenamed(names), list(names.values()), FREQUENCY_STATISTICS)
 
 

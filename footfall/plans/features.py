@@ -15,7 +15,7 @@ from footfall.operators.timezones import localize
 from footfall.plans.blocks import FeatureBlock, assemble_blocks
 from footfall.plans.preparation import clean_sessions
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, FoldSettings, RunSpec
-from footfall.runtime import map_concurrently
+from footfall.runtime import run_concurrently
 from footfall.schema import LABEL_ENCODED_COLUMNS, SESSION_KEY, TARGET_ENCODED_COLUMNS, VISITOR_KEY
 from footfall.sources.inputs import Inputs, Table
 from footfall.sources.workspace import Workspace
@@ -46,8 +46,9 @@ def session_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = SESSION
             [inputs["web_sessions"], stored_folds(workspace, inputs, spec.folds)],
         )
 
-    cleaned = partial(clean_sessions, workspace, inputs, repair=spec.repair_places)
-    spine, sessions = map_concurrently(workspace.spark, lambda step: step(), [labels, cleaned])
+    spine, sessions = run_concurrently(
+        workspace.spark, labels, lambda: clean_sessions(workspace, inputs, repair=spec.repair_places)
+    )
     sources = inputs.replacing(sessions=sessions, folds=stored_folds(workspace, inputs, spec.folds))
     blocks = session_blocks(spec.folds.count)
     return assemble_blocks(workspace, "session", spine, SESSION_KEY, blocks, sources, spec)

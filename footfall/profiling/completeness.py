@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from footfall.functions.measures import is_test, is_train
 from footfall.functions.sql import constant, quoted
-from footfall.operators.reshape import per_column
+from footfall.operators.reshape import level_rows, per_column
 from footfall.schema import PLACEHOLDERS
 
 # Totals that are 1 when they apply and null otherwise.
@@ -31,6 +31,18 @@ def missing_report(sessions: DataFrame) -> DataFrame:
     return counts.groupBy("column_name").agg(*sides).where("train_nulls + test_nulls > 0")
 
 
+def one_sided_columns(sessions: DataFrame) -> DataFrame:
+    """The columns that have values in one split only, from which a model cannot generalise."""
+    return (
+        per_column(sessions, sessions.columns, ["split"], filled_rows="count({x})")
+        .where("filled_rows > 0")
+        .groupBy("column_name")
+        .agg(F.max("split").alias("only_in"), F.sum("filled_rows").alias("filled_rows"), F.count("*").alias("splits"))
+        .where("splits = 1")
+        .drop("splits")
+    )
+
+
 def nullity_correlation(sessions: DataFrame) -> DataFrame:
     """Per split, the Pearson correlation of being null between every two partly null columns.
 
@@ -93,28 +105,15 @@ def null_implication(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
 def placeholder_rates(sessions: DataFrame) -> DataFrame:
     """Per split, how often each text column holds each placeholder, and each marker flag is set."""
     texts = [field.name for field in sessions.schema if isinstance(field.dataType, StringType)]
-    markers = [*PLACEHOLDERS, "1"]
-    cells = [
-        *[f"array_position(_placeholders, {quoted(column)})" for column in texts],
-        *[f"if({column} = 1, {len(markers)}, 0)" for column in MARKER_FLAGS],
-    ]
-    # Each cell becomes the number of its marker, and sessions are counted per pattern of those.
-    patterns = (
-        sessions.withColumn("_placeholders", constant(list(PLACEHOLDERS), "array<string>"))
-        .groupBy("split", F.expr(f"CAST(array({', '.join(cells)}) AS ARRAY<TINYINT>) AS pattern"))
-        .count()
-    )
+    marker = F.col("level")
+    is_set_flag = (marker == "1") & F.col("column_name").isin(*MARKER_FLAGS)
+    sizes = sessions.groupBy("split").count()
     return (
-        patterns.select("split", "count", F.posexplode("pattern").alias("column_no", "marker_no"))
-        .groupBy("split", "column_no", "marker_no")
-        .agg(F.sum("count").alias("sessions"))
-        .withColumn("total", F.expr("sum(sessions) OVER (PARTITION BY split, column_no)"))
-        .where("marker_no > 0")
-        .select(
-            "split",
-            F.get(constant([*texts, *MARKER_FLAGS], "array<string>"), "column_no").alias("column_name"),
-            F.get(constant(markers, "array<string>"), F.col("marker_no") - 1).alias("marker"),
-            "sessions",
-            (F.col("sessions") / F.col("total")).alias("session_share"),
-        )
+        level_rows(sessions, [*texts, *MARKER_FLAGS], ["split"])
+        .where(marker.isin(*PLACEHOLDERS) | is_set_flag)
+        .groupBy("split", "column_name", marker.alias("marker"))
+        .agg(F.count("*").alias("sessions"))
+        .join(F.broadcast(sizes), "split")
+        .withColumn("session_share", F.col("sessions") / F.col("count"))
+        .drop("count")
     )

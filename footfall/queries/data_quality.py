@@ -64,6 +64,17 @@ FROM {_EVERY_CELL} GROUP BY column_name HAVING count(cell) < count(*)
 """
 
 
+def one_sided_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that only one split has values in."""
+    return completeness.one_sided_columns(read_sessions(spark, data_dir))
+
+
+ONE_SIDED_COLUMNS_SQL = f"""
+SELECT column_name, min(side) AS only_in, count(*) AS filled_rows
+FROM {_EVERY_CELL} WHERE cell IS NOT NULL GROUP BY column_name HAVING min(side) = max(side)
+"""
+
+
 def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly every two partly null columns tend to be missing together."""
     return completeness.nullity_correlation(read_sessions(spark, data_dir))

@@ -6,6 +6,7 @@ from footfall.operators import geography, selection
 from footfall.plans import preparation
 from footfall.queries.shared_sql import LOCALIZED_SESSIONS, NORMALIZED_PLACES
 from footfall.runtime import small_frame
+from footfall.sources import cells
 from footfall.sources.inputs import Inputs, read_input, read_sessions
 from footfall.sources.workspace import Workspace
 
@@ -16,6 +17,12 @@ def ingest_session_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.ingest_exports(Workspace.scratch(spark), lines).frame
 
 
+def flatten_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery with a column for every JSON leaf in the feed, undeclared ones too."""
+    deliveries = read_input(spark, data_dir, "session_feed").select("delivery_id", *cells.CELLS)
+    return cells.flatten_discovered(deliveries.distinct(), list(cells.CELLS))
+
+
 def merge_feed_into_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sessions after the feed's new and corrected sessions have been upserted."""
     deliveries = read_input(spark, data_dir, "session_feed")

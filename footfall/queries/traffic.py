@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.measures import is_train
+from footfall.functions.measures import is_train, total_revenue
 from footfall.operators import selection
 from footfall.operators.buckets import RULE_SET_COLUMNS
 from footfall.operators.timezones import localize
@@ -149,6 +149,18 @@ WHERE is_heavy OR in_both_splits
 """
 
 
+def payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session, in either split, of the visitors who have paid anything."""
+    of_payers = selection.sessions_of_visitors(read_sessions(spark, data_dir), total_revenue() > 0)
+    return of_payers.select("session_key", "split", "visitor_id", "visit_start_time", "transaction_revenue")
+
+
+PAYER_SESSIONS_SQL = """
+SELECT session_key, split, visitor_id, visit_start_time, transaction_revenue FROM web_sessions
+WHERE visitor_id IN (SELECT visitor_id FROM web_sessions WHERE transaction_revenue > 0)
+"""
+
+
 def payer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of train sessions, and of train visitors, that brings revenue."""
     return revenue.payer_share(_train_sessions(spark, data_dir))

@@ -79,6 +79,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, whose size the optimizer knows exactly."""
     struct = StructType.fromDDL(schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_test
 from footfall.operators.reshape import stack
-from footfall.runtime import small_frame
+from footfall.runtime import map_concurrently, small_frame
 from footfall.schema import VISITOR_KEY
 from footfall.sources import versions
 from footfall.sources.files import Folder
@@ -75,6 +75,13 @@ class RunStore:
         )
         versions.write_table(rows.distinct(), self._folder(run_name))
 
+    def save_all(self, runs: DataFrame) -> None:
+        """Store or replace every run that a table with ``run_name`` holds."""
+        names = [row.run_name for row in runs.select("run_name").distinct().collect()]
+        map_concurrently(
+            self._root.spark, lambda name: self.save(name, runs.where(F.col("run_name") == name)), names
+        )
+
     def read(self, run_names: Sequence[str]) -> DataFrame:
         """The rows of the named runs; a run that was never saved has none."""
         saved = [versions.latest_version(self._folder(name)) for name in run_names]

@@ -12,6 +12,7 @@ from footfall.runtime import scratch_folder
 from footfall.sources import versions
 from footfall.sources.files import Folder
 from footfall.sources.inputs import Table, fingerprint_of
+from footfall.sources.scores import RunStore
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, path: str, *, force: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
+        self.runs = RunStore(self.root / "predictions")
         self._force = force
         self._finished: dict[str, Table] = {}
         self._locks: dict[str, threading.Lock] = {}

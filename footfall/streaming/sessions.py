@@ -132,7 +132,7 @@ class SessionEnrichment(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def enriched() -> DataFrame:
-            return self._encoder.encode(self._localizer.localize(batch), ["session_key", "local_time"])
+            return self._encoder.encode(self._localizer.localize(batch), keep=["local_time"])
 
         self.sessions.commit(batch_id, enriched)
 
