@@ -63,7 +63,7 @@ def size_balanced_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     )
     loads, dealt, plan = [0] * folds, 0, []
     for size, count in sorted(visitors.groupBy("sessions").count().collect(), reverse=True):
-        shares = _fill_lightest(loads, size, count)
+        shares = fill_lightest(loads, size, count)
         loads = [load + size * share for load, share in zip(loads, shares, strict=True)]
         plan.append((size, [dealt + end for end in accumulate(shares)]))
         dealt += count
@@ -74,7 +74,7 @@ def size_balanced_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     )
 
 
-def _fill_lightest(loads: Sequence[int], size: int, count: int) -> list[int]:
+def fill_lightest(loads: Sequence[int], size: int, count: int) -> list[int]:
     """How many of ``count`` equal items each fold gets when every one goes to the lightest."""
 
     def fitting_below(level: int) -> list[int]:
