@@ -17,8 +17,8 @@ from footfall.schema import SESSION_KEY, VISITOR_KEY
 
 
 def clipped(score: Column | str) -> Column:
-    """A score raised to 0, as revenue is never negative."""
-    return F.greatest(score, F.lit(0.0))
+    """A score raised to 0, as revenue is never negative. A missing score stays missing."""
+    return F.when(F.isnotnull(score), F.greatest(score, F.lit(0.0)))
 
 
 def distinct_fold_scores(saved: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.schema import CATEGORY_COLUMNS, PLACEHOLDERS, SESSION_COLUMNS
 from footfall.sources.exports import EXPORT_FIELDS
@@ -74,7 +75,8 @@ def table(name: str, rows: list[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict | tuple]) -> DataFrame:
-    return spark.createDataFrame(table(name, rows))
+    arrow = table(name, rows)
+    return spark.createDataFrame(arrow, from_arrow_schema(arrow.schema, prefer_timestamp_ntz=True))
 
 
 def session(key: int, visitor: str = "1", at: int = 0, **values) -> dict:
