@@ -32,7 +32,7 @@ def is_bounce() -> Column:
 
 def flag(column: str) -> Column:
     """One of the tracker's flags as 0 or 1."""
-    return F.coalesce(F.col(column).cast("int"), F.lit(FLAG_DEFAULTS[column]))
+    return F.coalesce(F.col(column).cast("boolean").cast("int"), F.lit(FLAG_DEFAULTS[column]))
 
 
 def indicator(column: str, value: str | None) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql.types import IntegralType
 
 from footfall.functions.sql import listed, quoted
 from footfall.operators.reshape import per_column
+from footfall.schema import SPLITS
+
+PROBED_ROWS = 500
 
 
 def prune_names(
@@ -20,14 +23,24 @@ def prune_names(
     ]
 
 
-def constant_columns(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, the columns with exactly one distinct value beside any nulls."""
+def constant_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per split, the columns with exactly one distinct value beside any nulls.
+
+    A column that already varies in the first rows of both splits cannot qualify, and is not read
+    any further. The others hardly vary, so their rows collapse into a few combinations.
+    """
+    heads = [frame.where(F.col("split") == split).select(*columns).take(PROBED_ROWS) for split in SPLITS]
+    candidates = [
+        column
+        for index, column in enumerate(columns)
+        if any(head and len({row[index] for row in head} - {None}) < 2 for head in heads)
+    ] or columns[:1]
     ranges = per_column(
-        frame,
-        columns,
-        by,
+        frame.groupBy("split", *candidates).agg(F.count("*").alias("_rows")),
+        candidates,
+        ["split"],
         constant_value="if(min({x}) = max({x}), CAST(min({x}) AS STRING), NULL)",
-        null_rows="count(*) - count({x})",
+        null_rows="sum(if({x} IS NULL, _rows, 0))",
     )
     return ranges.where(F.isnotnull("constant_value"))
 

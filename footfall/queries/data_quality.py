@@ -39,7 +39,7 @@ def json_leaf_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the columns that carry no information because they hold a single value."""
     sessions = read_sessions(spark, data_dir)
-    return columns.constant_columns(sessions, _described_columns(sessions), ["split"])
+    return columns.constant_columns(sessions, _described_columns(sessions))
 
 
 CONSTANT_COLUMNS_SQL = f"""
