@@ -18,8 +18,8 @@ from footfall.functions.sql import constant, quoted
 from footfall.operators.joins import null_safe_join
 from footfall.runtime import materialize
 
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 16_384
+ROWS_PER_SLICE = 200_000
+MIN_SLICES, MAX_SLICES = 64, 16_384
 SAMPLED_ROWS_PER_SLICE = 16
 # monotonically_increasing_id holds the row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
@@ -53,10 +53,10 @@ def cut_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     The cuts come from a sample of bounded size and are then constants of the plan, so a row is in
     the same slice however often it is computed. The first slice has no lower cut, the last no upper.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
     places = frame.select(*order)
-    sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0)
+    rows = max(places.count(), 1)
+    slices = min(max(rows // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
+    sample = places.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
     chosen = F.filter(
         F.sort_array(F.collect_list(F.struct(*order))),
         lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0,

@@ -11,6 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.parent_path, _, self.name = self.path.rpartition("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_class(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())

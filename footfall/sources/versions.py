@@ -34,10 +34,11 @@ class Version:
     folder: Folder
     facts: dict[str, Any]
 
-    def read(self, *paths: str) -> DataFrame:
-        """The version's table, or other ``paths`` of the same schema, even if there is no row."""
+    def read(self) -> DataFrame:
+        """The version's table, from the folders that its manifest lists as ``parts``."""
         schema = StructType.fromJson(self.facts["schema"])
-        rows = self.folder.spark.read.schema(schema).parquet(*paths or [self.folder.path])
+        paths = [f"{self.folder.parent_path}/{part}" for part in self.facts["parts"]]
+        rows = self.folder.spark.read.schema(schema).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
 
@@ -78,18 +79,30 @@ def write_table(
     *,
     partition_by: Sequence[str] = (),
     check: Callable[[DataFrame], None] | None = None,
+    extending: Version | None = None,
     **facts: Any,
 ) -> DataFrame:
-    """Write a Parquet table, run ``check`` on what was written, publish it and read it back."""
-    draft = Version(new_version(output), {**facts, "schema": frame.schema.jsonValue()})
-    frame.write.partitionBy(*partition_by).parquet(draft.folder.path)
-    written = draft.read()
+    """Write a Parquet table, run ``check`` on what was written, publish it and read it back.
+
+    If it is ``extending`` an unpartitioned version, it includes that one's files without a copy.
+    """
+    folder = new_version(output)
+    facts["schema"] = frame.schema.jsonValue()
+    facts["parts"] = [*(extending.facts["parts"] if extending else []), folder.name]
+    frame.write.partitionBy(*partition_by).parquet(folder.path)
+    written = Version(folder, facts).read()
     if check:
         check(written)
-    publish(draft.folder, **draft.facts)
+    publish(folder, **facts)
     return written
 
 
+def restore_table(version: Version, output: Folder) -> None:
+    """Put a version of a table back in force, unless it still is."""
+    if current_version(output).facts != version.facts:
+        publish(new_version(output), **version.facts)
+
+
 def read_table(output: Folder) -> DataFrame:
     """The table that is in force."""
     return current_version(output).read()

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+import footfall
 from footfall.runtime import scratch_folder
 from footfall.sources import versions
 from footfall.sources.files import Folder
@@ -52,9 +53,11 @@ class Workspace:
         """The table that ``build`` makes from the frames of ``inputs``, stored under ``name``.
 
         A stored table is reused if it was written completely, passed its check, and came from the
-        same inputs and settings. ``build`` may return notes beside the rows, which are kept too.
+        same inputs, settings and library version. ``build`` may return notes beside the rows, which
+        are kept too.
         """
-        fingerprint = fingerprint_of(name, settings, [table.fingerprint for table in inputs])
+        sources = [table.fingerprint for table in inputs]
+        fingerprint = fingerprint_of(footfall.__version__, name, settings, sources)
         output = self.root / name
 
         def reuse() -> Table | None:
@@ -62,6 +65,7 @@ class Workspace:
             if stored is None:
                 return None
             logger.info("reusing %s", stored.folder.path)
+            versions.restore_table(stored, output)
             return Table(stored.read(), fingerprint, stored.facts["notes"])
 
         def make() -> Table:

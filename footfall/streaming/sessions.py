@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_SECONDS
 from footfall.functions.measures import is_train, log_target, total_revenue
 from footfall.operators import activity, encoders
-from footfall.operators.joins import Lookup
+from footfall.operators.joins import join_lookup
 from footfall.operators.reshape import stack
 from footfall.operators.timezones import Localizer
 from footfall.runtime import materialize
@@ -80,7 +80,7 @@ class PastActivity(StreamJob):
         unknown = {name: F.lit(None).cast("bigint") for name in self._features}
         parts = [arrived.withColumns({**unknown, "may_change": F.lit(True)})]
         if self.sessions.exists():
-            parts += self._history(arrived)
+            parts.append(self._history(arrived))
         rows = materialize(stack(parts))
 
         features = F.struct(*self._features)
@@ -93,21 +93,22 @@ class PastActivity(StreamJob):
             .select(*self.READS, *self._features)
         )
 
-    def _history(self, arrived: DataFrame) -> list[DataFrame]:
-        """The arriving visitors' stored sessions within reach, and the last start before those."""
-        earliest = Lookup(
-            arrived.groupBy("visitor_id").agg(F.min("visit_start_time").alias("since")), ["visitor_id"]
-        )
+    def _history(self, arrived: DataFrame) -> DataFrame:
+        """The arriving visitors' stored sessions within reach, and the last one before those.
+
+        That last one is needed for a visit gap, however old it is.
+        """
         start, since = F.col("visit_start_time"), F.col("since")
-        in_reach = start > since - self._days * DAY_SECONDS
-        recent = self.sessions.read(lambda rows: earliest.attach(rows).where(in_reach))
-        last_before = (
-            earliest.attach(self.sessions.all_versions())
-            .where(~in_reach)
-            .groupBy("visitor_id")
-            .agg(F.max(start).alias("visit_start_time"), F.max("session_key").alias("session_key"))
+        earliest = arrived.groupBy("visitor_id").agg(F.min(start).alias("since"))
+        key_if_in_reach = F.when(start > since - self._days * DAY_SECONDS, F.col("session_key"))
+        row = F.struct(*self.READS, *self._features, (start >= since).alias("may_change"))
+        return (
+            join_lookup(self.sessions.all_versions(), earliest, ["visitor_id"])
+            .where(F.isnotnull(since))
+            .groupBy("visitor_id", key_if_in_reach)
+            .agg(F.max_by(row, F.struct(start, "_batch_id")).alias("latest"))
+            .select("latest.*")
         )
-        return [recent.withColumn("may_change", start >= since).drop("since"), last_before]
 
 
 class SessionEnrichment(StreamJob):

@@ -30,25 +30,23 @@ class BatchTable:
         if current and current.facts["batch_id"] >= batch_id:
             return
         rows = build().withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        parts = self._parts(current) if current else []
-        if len(parts) >= self._max_parts:
-            rows, parts = self._newest(self.all_versions().unionByName(rows)), []
-        versions.write_table(rows, self._output, batch_id=batch_id, earlier_parts=parts)
+        if current and len(current.facts["parts"]) >= self._max_parts:
+            rows, current = self._newest(current.read().unionByName(rows)), None
+        versions.write_table(rows, self._output, extending=current, batch_id=batch_id)
 
     def exists(self) -> bool:
         return versions.latest_version(self._output) is not None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may discard whole keys before their versions are compared."""
-        return self._newest(narrow(self.all_versions())).drop("_batch_id")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self.all_versions()).drop("_batch_id")
 
     def all_versions(self) -> DataFrame:
-        """The rows of all parts, replaced ones too, which can be read without a shuffle."""
-        current = versions.current_version(self._output)
-        return current.read(*[f"{self._output.path}/{part}" for part in self._parts(current)])
+        """The rows of all parts, replaced ones too, each with the ``_batch_id`` that wrote it."""
+        return versions.read_table(self._output)
 
     def matching(self, changes: DataFrame, ordered_by: str) -> DataFrame:
-        """The current rows of the keys in ``changes``; no rows, in its shape, before the first batch.
+        """The current rows of the keys in ``changes``; before the first batch, none in its shape.
 
         ``ordered_by`` is a key column that tends to rise from batch to batch. Its range lets
         Parquet skip most older parts.
@@ -56,13 +54,9 @@ class BatchTable:
         if not self.exists():
             return changes.limit(0)
         low, high = changes.select(F.min(ordered_by), F.max(ordered_by)).first()
-        keys = changes.select(*self._key).distinct()
-        return self.read(
-            lambda rows: rows.where(F.col(ordered_by).between(low, high)).join(keys, self._key, "left_semi")
-        )
-
-    def _parts(self, version: versions.Version) -> list[str]:
-        return [*version.facts["earlier_parts"], version.folder.path.rpartition("/")[2]]
+        in_range = self.all_versions().where(F.col(ordered_by).between(low, high))
+        wanted = in_range.join(changes.select(*self._key).distinct(), self._key, "left_semi")
+        return self._newest(wanted).drop("_batch_id")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self._key:

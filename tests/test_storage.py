@@ -19,7 +19,7 @@ class CountingBuild:
 
     def __call__(self, rows):
         self.calls += 1
-        return rows, {"call": self.calls}
+        return rows.selectExpr(f"{self.calls} AS call"), {"call": self.calls}
 
 
 def test_a_failed_write_leaves_the_previous_table_in_force(spark, folder):
@@ -58,7 +58,9 @@ def test_a_stage_is_rebuilt_only_for_a_reason(spark, tmp_path):
         workspace = Workspace(spark, str(tmp_path), force=force)
         source = Table(spark.range(3), fingerprint)
         workspace.stage("numbers", build, [source], settings=settings)
-        return workspace.stage("numbers", build, [source], settings=settings).notes["call"]
+        call = workspace.stage("numbers", build, [source], settings=settings).notes["call"]
+        assert workspace.read("numbers").first().call == call
+        return call
 
     assert [run(), run()] == [1, 1]
     assert [run(fingerprint="second"), run(settings=2), run()] == [2, 3, 1]
