@@ -61,7 +61,9 @@ def train(workspace: Workspace, inputs: Inputs, options: Options) -> None:
 def export_scores(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     """Turn saved session predictions into a score file."""
     sessions, saved = inputs["web_sessions"].frame, inputs["session_predictions"].frame
-    scoring.export_scores(workspace, sessions, saved, options.name, zero_bounces=options.zero_bounces)
+    scoring.export_scores(
+        workspace, sessions, saved, options.name, zero_bounces=options.zero_bounces
+    )
 
 
 def blend(workspace: Workspace, inputs: Inputs, options: Options) -> None:
@@ -99,11 +101,15 @@ def query(workspace: Workspace, inputs: Inputs, options: Options) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("footfall", description="Session analytics and revenue models.")
+    parser = argparse.ArgumentParser(
+        "footfall", description="Session analytics and revenue models."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, *, named: bool = False, exports: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        sub = commands.add_parser(
+            job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         sub.set_defaults(run=job)
         sub.add_argument("--data", default=".", help="folder with the input tables")
         sub.add_argument("--workspace", required=True, help="shared folder for all output")
@@ -146,7 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int, default=1_000)
     sub.add_argument("--every", help="keep running, with a batch every so often, as in '5 minutes'")
 
-    command(query).add_argument("query", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command(query).add_argument(
+        "query", choices=sorted(all_queries()), metavar="name", help="%(choices)s"
+    )
     return parser
 
 

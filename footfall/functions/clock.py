@@ -51,7 +51,9 @@ def cyclic_waves(clock: Column) -> dict[str, Column]:
         step = CALENDAR_UNITS[unit](clock) - first
         for name, wave in WAVES.items():
             # Adding 0.0 turns a rounded -0.0 into 0.0.
-            values = [round(wave(math.tau * i / period), WAVE_DECIMALS) + 0.0 for i in range(period)]
+            values = [
+                round(wave(math.tau * i / period), WAVE_DECIMALS) + 0.0 for i in range(period)
+            ]
             waves[f"{unit}_{name}"] = F.get(constant(values, "array<double>"), step)
     return waves
 

@@ -17,7 +17,7 @@ MISSING = "-1e30D"
 def common_codes(
     rows: DataFrame, columns: Sequence[str], most: int, min_rows: int
 ) -> dict[str, list[int]]:
-    """For each column of integer codes, its ``most`` commonest codes with enough rows for a leaf."""
+    """Per column of integer codes, the ``most`` commonest ones with enough rows for a leaf."""
     codes = {column: [] for column in columns}
     if columns:
         counts = level_rows(rows, columns).groupBy("column_name", "level").count()

@@ -29,7 +29,9 @@ def constant_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     A column that already varies in the first rows of both splits cannot qualify, and is not read
     any further. The others hardly vary, so their rows collapse into a few combinations.
     """
-    heads = [frame.where(F.col("split") == split).select(*columns).take(PROBED_ROWS) for split in SPLITS]
+    heads = [
+        frame.where(F.col("split") == split).select(*columns).take(PROBED_ROWS) for split in SPLITS
+    ]
     candidates = [
         column
         for index, column in enumerate(columns)
@@ -78,7 +80,9 @@ def duplicate_columns(
 
     duplicates, groups = {}, list(alike.values())
     while claims := [(later, group[0]) for group in groups for later in group[1:]]:
-        verdicts = frame.selectExpr(*[f"every({quoted(a)} = {quoted(b)})" for a, b in claims]).first()
+        verdicts = frame.selectExpr(
+            *[f"every({quoted(a)} = {quoted(b)})" for a, b in claims]
+        ).first()
         duplicates.update(claim for claim, holds in zip(claims, verdicts, strict=True) if holds)
         groups = [[column for column in group[1:] if column not in duplicates] for group in groups]
     return {column: duplicates[column] for column in columns if column in duplicates}

@@ -40,7 +40,9 @@ def feature_names(categories: Sequence[Category], suffix: str) -> list[str]:
     return [f"{'__'.join(category)}_{suffix}" for category in categories]
 
 
-def cross_categories(frame: DataFrame, columns: Sequence[str], key: str = "session_key") -> DataFrame:
+def cross_categories(
+    frame: DataFrame, columns: Sequence[str], key: str = "session_key"
+) -> DataFrame:
     """``<a>__<b>`` for every two columns: a text that is equal exactly when both values are.
 
     Each value is written as a JSON array of one element, which keeps nulls and separators apart.
@@ -140,7 +142,9 @@ class TargetEncoder:
         self._categories = categories
         self._means = Lookup(means, _level_key(categories))
 
-    def encode(self, frame: DataFrame, key: str = "session_key", keep: Sequence[str] = ()) -> DataFrame:
+    def encode(
+        self, frame: DataFrame, key: str = "session_key", keep: Sequence[str] = ()
+    ) -> DataFrame:
         """``key``, ``keep`` and ``<category>_te``, which is null for a level that is new."""
         return _look_up(frame, key, self._categories, self._means, F.col("mean_target"), "te", keep)
 
@@ -156,7 +160,9 @@ def _level_key(categories: Sequence[Category]) -> list[str]:
     return ["_category", *[f"_level_{part}" for part in range(widths.pop())]]
 
 
-def _unfold(frame: DataFrame, categories: Sequence[Category], keep: Sequence[str] = ()) -> DataFrame:
+def _unfold(
+    frame: DataFrame, categories: Sequence[Category], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and category: ``keep``, the category's index, and its values."""
     columns = _columns_of(categories)
     members = [[columns.index(column) for column in category] for category in categories]

@@ -89,7 +89,9 @@ def fill_missing_countries(sessions: DataFrame) -> DataFrame:
     return (
         join_lookup(normalize_places(sessions, columns), elected, ["city", "region"])
         .where("has_gap")
-        .select("session_key", "city", "region", F.col("country").alias("old_country"), "new_country")
+        .select(
+            "session_key", "city", "region", F.col("country").alias("old_country"), "new_country"
+        )
     )
 
 

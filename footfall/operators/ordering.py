@@ -48,10 +48,10 @@ def top_k_per_group(
 
 
 def cut_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along ``order``, and the cuts ``_lower`` and ``_upper`` around it.
+    """Add ``_slice``, which rises along ``order``, and its cuts ``_lower`` and ``_upper``.
 
     The cuts come from a sample of bounded size and are then constants of the plan, so a row is in
-    the same slice however often it is computed. The first slice has no lower cut, the last no upper.
+    the same slice however often it is computed. The outermost two cuts are null.
     """
     places = frame.select(*order)
     rows = max(places.count(), 1)
@@ -121,7 +121,10 @@ def over_groups(
         .agg(*[f.summary.alias(name) for name, f in functions.items()])
         .select(
             *piece,
-            *[f.carry(F.col(name), across).alias(f"_carry_{name}") for name, f in functions.items()],
+            *[
+                f.carry(F.col(name), across).alias(f"_carry_{name}")
+                for name, f in functions.items()
+            ],
         )
     )
     return null_safe_join(sliced, F.broadcast(carries), piece, "left").select(

@@ -31,7 +31,9 @@ def average_folds(saved: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFr
     return (
         distinct_fold_scores(saved, keys)
         .groupBy(*keys)
-        .agg(F.count("*").cast("int").alias("folds"), F.avg(clipped("saved_score")).alias("pred_log"))
+        .agg(
+            F.count("*").cast("int").alias("folds"), F.avg(clipped("saved_score")).alias("pred_log")
+        )
         .withColumn("pred", F.expm1("pred_log"))
     )
 
@@ -69,7 +71,11 @@ class PredictionSlots:
         self._train_sizes = rows.where(is_train()).groupBy("visitor_id").count()
         self.width = self.slots_filled_by(1)
         self._placed = ordering.over_groups(
-            rows, VISITOR_KEY, SESSION_KEY, place=ordering.row_number(), sessions=ordering.group_size()
+            rows,
+            VISITOR_KEY,
+            SESSION_KEY,
+            place=ordering.row_number(),
+            sessions=ordering.group_size(),
         ).withColumn("slot_no", F.col("place") - 1)
 
     def slots_filled_by(self, visitors: int) -> int:

@@ -26,7 +26,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def one_row_each(values: Mapping[str, Column], label: str, value: str) -> Column:
-    """Generator: a row per entry of ``values``, with its name in ``label`` and itself in ``value``."""
+    """Generator: a row per entry of ``values``, with the columns ``label`` and ``value``."""
     entries = [
         F.struct(F.lit(name).alias(label), column.alias(value)) for name, column in values.items()
     ]

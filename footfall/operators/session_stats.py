@@ -75,7 +75,11 @@ def calendar_groups(sessions: DataFrame) -> DataFrame:
         .withColumn("hits_pageviews_ratio", hits_per_pageview(null_as_zero=True))
     )
     groups = describe(
-        per_calendar_unit(hourly), CALENDAR_GROUP, ACTIVITY_MEASURES, CALENDAR_STATISTICS, "sessions"
+        per_calendar_unit(hourly),
+        CALENDAR_GROUP,
+        ACTIVITY_MEASURES,
+        CALENDAR_STATISTICS,
+        "sessions",
     )
     return groups.fillna(0, [f"{measure}_sum" for measure in ACTIVITY_MEASURES]).selectExpr(
         *CALENDAR_GROUP,
@@ -104,7 +108,9 @@ def calendar_features(sessions: DataFrame) -> DataFrame:
     features = sessions.withColumns(parts).select("session_key", "split", *parts)
     for unit in parts:
         of_unit = groups.where(F.col("unit_name") == unit).selectExpr(
-            "split", f"unit_value AS {unit}", *[f"{name} AS {name}_per_{unit}" for name in statistics]
+            "split",
+            f"unit_value AS {unit}",
+            *[f"{name} AS {name}_per_{unit}" for name in statistics],
         )
         features = features.join(F.broadcast(of_unit), ["split", unit], "left")
     return features.drop("split", *parts)

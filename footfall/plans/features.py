@@ -13,7 +13,7 @@ from footfall.operators.buckets import with_buckets
 from footfall.operators.folds import visitor_folds, with_folds
 from footfall.operators.timezones import localize
 from footfall.plans.blocks import FeatureBlock, assemble_blocks
-from footfall.plans.preparation import clean_sessions
+from footfall.plans.preparation import BY_SPLIT, clean_sessions
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, FoldSettings, RunSpec
 from footfall.runtime import run_concurrently
 from footfall.schema import LABEL_ENCODED_COLUMNS, SESSION_KEY, TARGET_ENCODED_COLUMNS, VISITOR_KEY
@@ -47,25 +47,30 @@ def session_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = SESSION
         )
 
     spine, sessions = run_concurrently(
-        workspace.spark, labels, lambda: clean_sessions(workspace, inputs, repair=spec.repair_places)
+        workspace.spark,
+        labels,
+        lambda: clean_sessions(workspace, inputs, repair=spec.repair_places),
     )
     sources = inputs.replacing(sessions=sessions, folds=stored_folds(workspace, inputs, spec.folds))
     blocks = session_blocks(spec.folds.count)
     return assemble_blocks(workspace, "session", spine, SESSION_KEY, blocks, sources, spec)
 
 
+def stored_session_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec) -> Table:
+    """The session matrix written out, for jobs that would otherwise join its blocks repeatedly."""
+    matrix = session_matrix(workspace, inputs, spec)
+    return workspace.stage(
+        "matrices/session", lambda rows: (rows, matrix.notes), [matrix], partition_by=BY_SPLIT
+    )
+
+
 def visitor_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = VISITOR_RUN) -> Table:
     """One row per split and visitor: ``sessions``, ``target`` and features."""
     sessions = clean_sessions(workspace, inputs) if spec.repair_places else inputs["web_sessions"]
     spine = visitor_labels(workspace, inputs)
     sources = inputs.replacing(sessions=sessions)
-    return assemble_blocks(workspace, "visitor", spine, VISITOR_KEY, visitor_blocks(), sources, spec)
-
-
-def stored_matrix(workspace: Workspace, level: str, matrix: Table) -> Table:
-    """A matrix written out, for jobs that would otherwise join its blocks several times."""
-    return workspace.stage(
-        f"matrices/{level}", lambda rows: (rows, matrix.notes), [matrix], partition_by=["split"]
+    return assemble_blocks(
+        workspace, "visitor", spine, VISITOR_KEY, visitor_blocks(), sources, spec
     )
 
 
@@ -108,7 +113,9 @@ def session_blocks(fold_count: int) -> dict[str, FeatureBlock]:
         "future_activity": FeatureBlock(partial(activity.activity_windows, direction="future")),
         "visit_gaps": FeatureBlock(visit_gaps),
         "visit_numbers": FeatureBlock(visit_numbers),
-        "pair_target_means": FeatureBlock(pair_target_means, ("sessions", "folds", "category_rules")),
+        "pair_target_means": FeatureBlock(
+            pair_target_means, ("sessions", "folds", "category_rules")
+        ),
         "topics": FeatureBlock(lambda sessions: topic_features(sessions).drop("split")),
     }
 
@@ -123,7 +130,9 @@ def visitor_blocks() -> dict[str, FeatureBlock]:
 
     def cyclic(sessions: DataFrame, place_zones: DataFrame) -> DataFrame:
         is_localized = "local_time" in sessions.columns
-        return visitor_stats.cyclic_stats(sessions if is_localized else localize(sessions, place_zones))
+        return visitor_stats.cyclic_stats(
+            sessions if is_localized else localize(sessions, place_zones)
+        )
 
     # The time-zone lookup was asked about the places as they were before any repair.
     return {

@@ -26,7 +26,9 @@ def ingest_exports(workspace: Workspace, lines: Table) -> Table:
 
     def build(raw: DataFrame) -> DataFrame:
         parsed = materialize(parse_export_lines(spread(raw)))
-        invalid = parsed.where(F.isnotnull("reason")).select("line_id", "split", "reason", "line_text")
+        invalid = parsed.where(F.isnotnull("reason")).select(
+            "line_id", "split", "reason", "line_text"
+        )
         workspace.write("quarantine/export_lines", invalid)
         records, rejected = parsed.select(F.count("*"), F.count("reason")).first()
         workspace.write_report(
@@ -39,7 +41,7 @@ def ingest_exports(workspace: Workspace, lines: Table) -> Table:
 
 
 def as_stored_sessions(ingested: Table) -> Table:
-    """Ingested lines in the shape of the session table: keyed by line, and never unsure of mobile."""
+    """Ingested lines as a session table: keyed by line, and not mobile unless they say so."""
     sessions = ingested.frame.withColumnRenamed("line_id", "session_key")
     return Table(sessions.fillna(False, ["is_mobile"]), ingested.fingerprint)
 
@@ -57,7 +59,8 @@ def merge_feed(workspace: Workspace, sessions: DataFrame, deliveries: DataFrame)
     )
     outcomes = dict(merged.groupBy("outcome").count().collect())
     workspace.write_report(
-        "merge", {"kept": 0, "updated": 0, "inserted": 0, **outcomes, "rejected": quarantined.count()}
+        "merge",
+        {"kept": 0, "updated": 0, "inserted": 0, **outcomes, "rejected": quarantined.count()},
     )
     return merged
 

@@ -10,7 +10,7 @@ from footfall.operators.folds import FOLD_METHODS, FOLDS, SEED
 
 @dataclass(frozen=True)
 class BlockChoice:
-    """A feature block to use. A prefix or suffix is joined to its feature names by an underscore."""
+    """A feature block to use. An underscore joins a prefix or suffix to its feature names."""
 
     name: str
     prefix: str = ""
@@ -35,9 +35,12 @@ class FoldSettings:
 
 @dataclass(frozen=True)
 class RunSpec:
-    """``drop_features`` and ``drop_containing`` refer to names before any prefix or suffix.
+    """Everything that a model run can choose.
 
-    ``models_at_once`` trades memory for time and is best set to 1 when one model fills the cluster.
+    ``drop_features`` and ``drop_containing`` refer to names before any prefix or suffix. The
+    stacked model has a feature for each prediction slot that ``min_slot_visitors`` train visitors
+    fill; rarer ones could not fill a leaf. ``models_at_once`` trades memory for time, and is best
+    set to 1 when one model fills the cluster.
     """
 
     blocks: tuple[BlockChoice, ...]
@@ -47,6 +50,7 @@ class RunSpec:
     folds: FoldSettings = FoldSettings()
     trees: TreeSettings = TreeSettings()
     zero_bounces: bool = True
+    min_slot_visitors: int = 100
     models_at_once: int = 5
 
     def updated(self, changes: Mapping[str, Any]) -> "RunSpec":
@@ -63,7 +67,10 @@ class RunSpec:
         }
         return replace(
             self,
-            **{name: readers[name](value) if name in readers else value for name, value in changes.items()},
+            **{
+                name: readers[name](value) if name in readers else value
+                for name, value in changes.items()
+            },
         )
 
 

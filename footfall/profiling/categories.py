@@ -24,7 +24,9 @@ CROSSTAB_BANDS = 64
 
 def session_and_order_counts() -> list[Column]:
     """Aggregates: all sessions of a group, and those with an order, free ones included."""
-    return [F.count("*").alias("sessions"), F.count("transaction_revenue").alias("revenue_sessions")]
+    return [
+        F.count("*").alias("sessions"), F.count("transaction_revenue").alias("revenue_sessions")
+    ]
 
 
 def split_value_counts(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,7 +112,9 @@ def bucket_audit(sessions: DataFrame, category_rules: DataFrame) -> DataFrame:
         for name in RULE_SET_COLUMNS
     ]
     return (
-        level_rows(sessions, sorted(set(RULE_SET_COLUMNS.values())), ["split", "transaction_revenue"])
+        level_rows(
+            sessions, sorted(set(RULE_SET_COLUMNS.values())), ["split", "transaction_revenue"]
+        )
         .groupBy("column_name", "level")
         .agg(*_sessions_per_split(), F.max("transaction_revenue").alias("max_revenue"))
         .withColumn("text", rule_input("level"))

@@ -37,7 +37,11 @@ def one_sided_columns(sessions: DataFrame) -> DataFrame:
         per_column(sessions, sessions.columns, ["split"], filled_rows="count({x})")
         .where("filled_rows > 0")
         .groupBy("column_name")
-        .agg(F.max("split").alias("only_in"), F.sum("filled_rows").alias("filled_rows"), F.count("*").alias("splits"))
+        .agg(
+            F.max("split").alias("only_in"),
+            F.sum("filled_rows").alias("filled_rows"),
+            F.count("*").alias("splits"),
+        )
         .where("splits = 1")
         .drop("splits")
     )

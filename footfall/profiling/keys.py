@@ -78,7 +78,9 @@ def top_activity_lists(
     """Per split: the most active visitors, the commonest domains and the largest clock gaps."""
 
     def top(name: str, entries: DataFrame, tie_break: str, length: int) -> DataFrame:
-        ranked = top_k_per_group(entries, ["split"], [F.desc("amount"), tie_break], length, "rank_no")
+        ranked = top_k_per_group(
+            entries, ["split"], [F.desc("amount"), tie_break], length, "rank_no"
+        )
         return ranked.select("split", F.lit(name).alias("list_name"), "rank_no", "entry", "amount")
 
     def counted(column: str) -> DataFrame:

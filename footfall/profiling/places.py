@@ -29,13 +29,17 @@ def missing_patterns(sessions: DataFrame) -> DataFrame:
 def conflict_report(sessions: DataFrame) -> DataFrame:
     """The keys that occur with more than one parent, with the sessions of each parent."""
     parents = F.count("*").over(Window.partitionBy(*DEPENDENCY_KEY))
-    return _parent_counts(sessions, *DEPENDENCIES).withColumn("parents", parents).where("parents > 1")
+    return _parent_counts(sessions, *DEPENDENCIES).withColumn("parents", parents).where(
+        "parents > 1"
+    )
 
 
 def repair_candidates(sessions: DataFrame, length: int = 3) -> DataFrame:
     """The commonest countries of each place, and the commonest regions of each city."""
     counts = _parent_counts(sessions, "place_country", "city_region")
-    ranked = top_k_per_group(counts, DEPENDENCY_KEY, [F.desc("sessions"), "parent"], length, "rank_no")
+    ranked = top_k_per_group(
+        counts, DEPENDENCY_KEY, [F.desc("sessions"), "parent"], length, "rank_no"
+    )
     return ranked.selectExpr(
         "dependency AS list_name",
         "key_a AS city",
@@ -47,9 +51,13 @@ def repair_candidates(sessions: DataFrame, length: int = 3) -> DataFrame:
 
 
 def zone_worklist(sessions: DataFrame, place_zones: DataFrame) -> DataFrame:
-    """Every place that needs a time zone, and whether its answer is 'ok', 'invalid' or 'missing'."""
-    places = sessions.groupBy(search_term().alias("search_term")).agg(F.count("*").alias("sessions"))
-    status = F.when(F.isnull("answers"), "missing").when(F.col("is_valid"), "ok").otherwise("invalid")
+    """Every place that needs a time zone, with the status 'ok', 'invalid' or 'missing'."""
+    places = sessions.groupBy(search_term().alias("search_term")).agg(
+        F.count("*").alias("sessions")
+    )
+    status = F.when(F.isnull("answers"), "missing").when(F.col("is_valid"), "ok").otherwise(
+        "invalid"
+    )
     return places.join(latest_answers(place_zones), "search_term", "left").select(
         "search_term",
         "sessions",

@@ -69,7 +69,9 @@ def approx_calendar_medians(sessions: DataFrame) -> DataFrame:
 def approx_revenue_quartiles(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The estimated quartiles of paid orders, in millionths, for every non-null level."""
     revenue = F.col("transaction_revenue")
-    quartiles = F.percentile_approx(revenue.cast("double"), [*QUARTILES.values()], QUANTILE_ACCURACY)
+    quartiles = F.percentile_approx(
+        revenue.cast("double"), [*QUARTILES.values()], QUANTILE_ACCURACY
+    )
     return (
         level_rows(sessions.where(revenue > 0), columns, ["transaction_revenue"])
         .groupBy(*LEVEL)

@@ -59,7 +59,9 @@ def date_offset_profile(sessions: DataFrame) -> DataFrame:
     return (
         _with_date(sessions.where(F.isnotnull("country")))
         .groupBy("country", F.floor(offset / clock.HOUR_SECONDS).alias("offset_hour"))
-        .agg(F.count("*").alias("sessions"), F.min(offset).alias("low"), F.max(offset).alias("high"))
+        .agg(
+            F.count("*").alias("sessions"), F.min(offset).alias("low"), F.max(offset).alias("high")
+        )
         .select(
             "country",
             "offset_hour",
@@ -101,7 +103,8 @@ def histograms(sessions: DataFrame, measures: Sequence[str]) -> DataFrame:
         "equal": F.expr(f"struct(if(lo = hi, 1, {EQUAL_BINS}) AS bins, lo, hi)"),
         "fixed": F.expr(f"struct({FIXED_BINS} AS bins, {FIXED_LOW}L AS lo, {FIXED_HIGH}L AS hi)"),
     }
-    own_bin = "if(x BETWEEN lo AND hi, least(bins * (x - lo) div greatest(hi - lo, 1), bins - 1), -1)"
+    position = "bins * (x - lo) div greatest(hi - lo, 1)"
+    own_bin = f"if(x BETWEEN lo AND hi, least({position}, bins - 1), -1)"
     return (
         values.select("split", "measure", "x", "count", one_row_each(binnings, "binning", "grid"))
         .select(*histogram, "x", "count", "grid.*")

@@ -22,7 +22,9 @@ from footfall.sources.inputs import read_input, read_sessions
 OPTIONAL_TOTALS = ("bounces", "new_visits", "pageviews", "transaction_revenue")
 
 _EVERY_CELL = """(
-    FROM (SELECT session_key AS row_id, split AS side, CAST(COLUMNS(*) AS VARCHAR) FROM web_sessions)
+    FROM (
+        SELECT session_key AS row_id, split AS side, CAST(COLUMNS(*) AS VARCHAR) FROM web_sessions
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, side))))
 )"""
 
@@ -86,7 +88,8 @@ WITH partly_null AS (
     QUALIFY count(DISTINCT is_null) OVER (PARTITION BY side, column_name) = 2
 )
 SELECT a.side AS split, a.column_name AS column_a, b.column_name AS column_b,
-    CAST(sum(a.is_null * b.is_null) AS BIGINT) AS both_null, corr(a.is_null, b.is_null) AS correlation
+    CAST(sum(a.is_null * b.is_null) AS BIGINT) AS both_null,
+    corr(a.is_null, b.is_null) AS correlation
 FROM partly_null a JOIN partly_null b ON a.row_id = b.row_id AND a.column_name < b.column_name
 GROUP BY ALL
 """
@@ -227,7 +230,8 @@ _PARENT_COUNTS = f"""(
         SELECT 'place_country' AS dependency, city AS key_a, region AS key_b, country AS parent
         FROM places WHERE city <> 'N/A' OR region <> 'N/A'
         UNION ALL SELECT 'city_region', city, '', region FROM places WHERE city <> 'N/A'
-        UNION ALL SELECT 'country_continent', country, '', continent FROM places WHERE country <> 'N/A'
+        UNION ALL SELECT 'country_continent', country, '', continent
+        FROM places WHERE country <> 'N/A'
         UNION ALL SELECT 'country_sub_continent', country, '', sub_continent
         FROM places WHERE country <> 'N/A'
     ) GROUP BY ALL
@@ -254,7 +258,9 @@ FROM {_PARENT_COUNTS} WHERE dependency IN ('place_country', 'city_region') QUALI
 
 def place_zone_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that need a time zone, and which of them the saved lookup fails to answer."""
-    return places.zone_worklist(read_sessions(spark, data_dir), read_input(spark, data_dir, "place_zones"))
+    return places.zone_worklist(
+        read_sessions(spark, data_dir), read_input(spark, data_dir, "place_zones")
+    )
 
 
 PLACE_ZONE_WORKLIST_SQL = f"""

@@ -21,7 +21,9 @@ LONG_TAILED_COLUMNS = (
 
 def approx_cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors, session ids and category levels, per month and split."""
-    return sketches.approx_cardinality(read_sessions(spark, data_dir), [*ID_COLUMNS, *CATEGORY_COLUMNS])
+    return sketches.approx_cardinality(
+        read_sessions(spark, data_dir), [*ID_COLUMNS, *CATEGORY_COLUMNS]
+    )
 
 
 def approx_calendar_medians(spark: SparkSession, data_dir: str) -> DataFrame:

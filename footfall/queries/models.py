@@ -11,30 +11,42 @@ from footfall.sources.workspace import Workspace
 
 def session_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold and test predictions of the cross-validated session model."""
-    return training.run_session_model(Workspace.scratch(spark), Inputs(spark, data_dir), "session").frame
+    return training.run_session_model(
+        Workspace.scratch(spark), Inputs(spark, data_dir), "session"
+    ).frame
 
 
 def stacked_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's score from the session model, and from the visitor model stacked on it."""
-    scores = training.run_stacked_model(Workspace.scratch(spark), Inputs(spark, data_dir), "stacked")
-    return scores.frame.select(*VISITOR_KEY, "sessions", "fold", "target", "session_score", "pred_log")
+    scores = training.run_stacked_model(
+        Workspace.scratch(spark), Inputs(spark, data_dir), "stacked"
+    )
+    return scores.frame.select(
+        *VISITOR_KEY, "sessions", "fold", "target", "session_score", "pred_log"
+    )
 
 
 def visitor_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold and test predictions of the direct visitor model."""
-    return training.run_visitor_model(Workspace.scratch(spark), Inputs(spark, data_dir), "direct").frame
+    return training.run_visitor_model(
+        Workspace.scratch(spark), Inputs(spark, data_dir), "direct"
+    ).frame
 
 
 def blend_visitor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved direct and stacked runs, blended with weights learned from their train visitors."""
-    sessions, runs = read_sessions(spark, data_dir), read_input(spark, data_dir, "visitor_predictions")
+    sessions, runs = read_sessions(spark, data_dir), read_input(
+        spark, data_dir, "visitor_predictions"
+    )
     return scoring.blend_runs(Workspace.scratch(spark), sessions, runs, "blend").drop("sessions")
 
 
 def scores_from_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended score of every visitor in the raw CSV exports, from freshly trained models."""
     blended = scoring.score_exports(Workspace.scratch(spark), Inputs(spark, data_dir), "blend")
-    return blended.select(*VISITOR_KEY, "sessions", "target", "pred_direct", "pred_stacked", "pred_log")
+    return blended.select(
+        *VISITOR_KEY, "sessions", "target", "pred_direct", "pred_stacked", "pred_log"
+    )
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +56,9 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor features, ranked by how much they reduce the error of the five fold models."""
-    return experiments.feature_importances(Workspace.scratch(spark), Inputs(spark, data_dir), "direct")
+    return experiments.feature_importances(
+        Workspace.scratch(spark), Inputs(spark, data_dir), "direct"
+    )
 
 
 def compare_validation_schemes(spark: SparkSession, data_dir: str) -> DataFrame:

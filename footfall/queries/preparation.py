@@ -26,13 +26,17 @@ def flatten_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sessions after the feed's new and corrected sessions have been upserted."""
     deliveries = read_input(spark, data_dir, "session_feed")
-    return preparation.merge_feed(Workspace.scratch(spark), read_sessions(spark, data_dir), deliveries)
+    return preparation.merge_feed(
+        Workspace.scratch(spark), read_sessions(spark, data_dir), deliveries
+    )
 
 
 def localize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's time zone and local wall-clock start, from the stored localised table."""
     localized = preparation.localize_sessions(Workspace.scratch(spark), Inputs(spark, data_dir))
-    return localized.frame.select("session_key", "split", "search_term", "time_zone_id", "local_time")
+    return localized.frame.select(
+        "session_key", "split", "search_term", "time_zone_id", "local_time"
+    )
 
 
 LOCALIZE_SESSIONS_SQL = f"""
@@ -104,5 +108,7 @@ FROM web_sessions QUALIFY row_no <= 1000
 
 def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that repeat an earlier one on train; both splits are stored without them."""
-    found = preparation.drop_duplicate_columns(Workspace.scratch(spark), read_sessions(spark, data_dir))
+    found = preparation.drop_duplicate_columns(
+        Workspace.scratch(spark), read_sessions(spark, data_dir)
+    )
     return small_frame(spark, found.items(), "column_name string, duplicate_of string")

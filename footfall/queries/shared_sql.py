@@ -9,7 +9,7 @@ def each(template: str, names: Iterable, separator: str = ",\n    ") -> str:
 
 
 def levels_of(columns: Iterable[str], source: str = "web_sessions") -> str:
-    """A subquery with each row of ``source`` once per column, with ``column_name`` and ``level``."""
+    """A subquery: each row of ``source`` once per column, with ``column_name`` and ``level``."""
     select = f"SELECT *, '{{x}}' AS column_name, CAST({{x}} AS VARCHAR) AS level FROM {source}"
     return f"({each(select, columns, ' UNION ALL ')})"
 

@@ -60,7 +60,9 @@ FROM ({PAST_ACTIVITY_WINDOWS_SQL}) JOIN ({VISIT_GAPS_SQL}) USING (session_key)
 def stream_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving test sessions, with their local time and encodings learned from train."""
     sessions = read_sessions(spark, data_dir)
-    job = SessionEnrichment(_new_folder(spark), sessions, read_input(spark, data_dir, "place_zones"))
+    job = SessionEnrichment(
+        _new_folder(spark), sessions, read_input(spark, data_dir, "place_zones")
+    )
     return job.backfill(sessions.where(is_test()).select(*job.READS), "session_key")
 
 

@@ -152,7 +152,9 @@ WHERE is_heavy OR in_both_splits
 def payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session, in either split, of the visitors who have paid anything."""
     of_payers = selection.sessions_of_visitors(read_sessions(spark, data_dir), total_revenue() > 0)
-    return of_payers.select("session_key", "split", "visitor_id", "visit_start_time", "transaction_revenue")
+    return of_payers.select(
+        "session_key", "split", "visitor_id", "visit_start_time", "transaction_revenue"
+    )
 
 
 PAYER_SESSIONS_SQL = """

@@ -73,7 +73,7 @@ def spread(frame: DataFrame) -> DataFrame:
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
-    """Submit the Spark jobs of independent pieces of work side by side; results keep their order."""
+    """Submit the Spark jobs of independent work side by side; results keep their order."""
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

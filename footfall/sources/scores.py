@@ -38,12 +38,17 @@ def write_score_file(scores: DataFrame, sessions: DataFrame, output: Folder) ->
     wrong = (
         stack([written, expected])
         .groupBy("visitor_id")
-        .agg(F.count("predicted_log_revenue").alias("lines"), F.count("is_expected").alias("sessions"))
+        .agg(
+            F.count("predicted_log_revenue").alias("lines"),
+            F.count("is_expected").alias("sessions"),
+        )
         .where("lines != 1 OR sessions = 0")
         .count()
     )
     if wrong:
-        raise versions.CheckFailed(f"{wrong} visitors are missing, repeated or unknown in {folder.path}")
+        raise versions.CheckFailed(
+            f"{wrong} visitors are missing, repeated or unknown in {folder.path}"
+        )
     versions.publish(folder)
     return written
 
@@ -79,7 +84,9 @@ class RunStore:
         """Store or replace every run that a table with ``run_name`` holds."""
         names = [row.run_name for row in runs.select("run_name").distinct().collect()]
         map_concurrently(
-            self._root.spark, lambda name: self.save(name, runs.where(F.col("run_name") == name)), names
+            self._root.spark,
+            lambda name: self.save(name, runs.where(F.col("run_name") == name)),
+            names,
         )
 
     def read(self, run_names: Sequence[str]) -> DataFrame:

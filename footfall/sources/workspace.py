@@ -61,7 +61,9 @@ class Workspace:
         output = self.root / name
 
         def reuse() -> Table | None:
-            stored = None if self._force else versions.latest_version(output, fingerprint=fingerprint)
+            stored = None if self._force else versions.latest_version(
+                output, fingerprint=fingerprint
+            )
             if stored is None:
                 return None
             logger.info("reusing %s", stored.folder.path)
@@ -73,7 +75,9 @@ class Workspace:
             built = build(*[table.frame for table in inputs])
             rows, notes = built if isinstance(built, tuple) else (built, {})
             facts = {"fingerprint": fingerprint, "notes": notes}
-            frame = versions.write_table(rows, output, partition_by=partition_by, check=check, **facts)
+            frame = versions.write_table(
+                rows, output, partition_by=partition_by, check=check, **facts
+            )
             return Table(frame, **facts)
 
         with self._lock(name):
@@ -96,7 +100,9 @@ class Workspace:
             folder = versions.new_version(self.root / f"reports/{name}")
             folder.write_text(REPORT_FILE, json.dumps(report, indent=2))
             versions.publish(folder)
-        headline = {key: value for key, value in report.items() if not isinstance(value, dict | list)}
+        headline = {
+            key: value for key, value in report.items() if not isinstance(value, dict | list)
+        }
         logger.info("report %s/%s: %s", folder.path, REPORT_FILE, headline)
 
     def read_report(self, name: str) -> dict[str, Any]:

@@ -36,7 +36,9 @@ class SessionIngest(StreamJob):
         self.sessions.commit(batch_id, revised_sessions)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().selectExpr("delivery_id", "delivered_at", "versions", *SESSION_COLUMNS)
+        return self.sessions.read().selectExpr(
+            "delivery_id", "delivered_at", "versions", *SESSION_COLUMNS
+        )
 
 
 class DailyActivity(StreamJob):

@@ -23,11 +23,13 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream that reads each of them once."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
+        path
+    )
 
 
 class StreamJob(ABC):
-    """Keeps the tables in ``folder`` current. Started again on it, a job goes on where it stopped."""
+    """Keeps the tables in ``folder`` current. Started again, a job goes on where it stopped."""
 
     output_mode = "append"
 
@@ -58,7 +60,9 @@ class StreamJob(ABC):
         )
         # A query copies the session's settings when it starts. The cluster's own choices stand.
         conf = stream.sparkSession.conf
-        defaults = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+        defaults = {
+            name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None
+        }
         try:
             for name, value in defaults.items():
                 conf.set(name, value)
@@ -67,7 +71,9 @@ class StreamJob(ABC):
             for name in defaults:
                 conf.unset(name)
 
-    def backfill(self, history: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    def backfill(
+        self, history: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES
+    ) -> DataFrame:
         """Start a new job from a stored table, which lands as files of rising ``arrival``."""
         spark, landing = history.sparkSession, self.folder / "backfill"
         files = max(history.rdd.getNumPartitions(), batches)

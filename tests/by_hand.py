@@ -50,8 +50,12 @@ def ingest(lines: list[dict]) -> list[dict]:
         fields = next(csv.reader([line["line_text"]]))
         if line["line_text"] == HEADER or len(fields) != len(EXPORT_FIELDS):
             continue
-        raw = {name: text or None for name, text in zip(EXPORT_FIELDS.values(), fields, strict=True)}
-        numbers = {name: number(raw[name]) for name in ("visit_id", "visit_number", "visit_start_time")}
+        raw = {
+            name: text or None for name, text in zip(EXPORT_FIELDS.values(), fields, strict=True)
+        }
+        numbers = {
+            name: number(raw[name]) for name in ("visit_id", "visit_number", "visit_start_time")
+        }
         numbers["visit_date"] = number(raw["visit_date"], bits=31)
         flat = flatten({**raw, **numbers, "split": line["split"]})
         if flat and raw["visitor_id"] and raw["session_id"] and None not in numbers.values():
@@ -68,7 +72,9 @@ def winners(feed: list[dict]) -> list[dict]:
     """The latest valid delivery of each session, flattened."""
     versions = defaultdict(dict)
     for row in filter(is_valid, feed):
-        versions[row["session_id"], row["visit_start_time"]][row["delivered_at"], row["delivery_id"]] = row
+        versions[row["session_id"], row["visit_start_time"]][
+            row["delivered_at"], row["delivery_id"]
+        ] = row
     latest = [(sent[max(sent)], len(sent)) for sent in versions.values()]
     return [
         {"delivery_id": row["delivery_id"], "delivered_at": row["delivered_at"], "versions": count}
@@ -98,7 +104,10 @@ def daily_activity(feed: list[dict]) -> list[dict]:
         date = datetime.fromtimestamp(row["visit_start_time"], UTC).date()
         channel, revenue = row["channel_grouping"], row["transaction_revenue"]
         days[date, "(not set)" if channel is None else channel].update(
-            sessions=1, hits=row["hits"], revenue_sessions=int(revenue is not None), revenue=revenue or 0
+            sessions=1,
+            hits=row["hits"],
+            revenue_sessions=int(revenue is not None),
+            revenue=revenue or 0,
         )
     return [{"activity_date": d, "channel_grouping": c, **sums} for (d, c), sums in days.items()]
 

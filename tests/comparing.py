@@ -43,7 +43,9 @@ def by_key(result: DataFrame | pa.Table, *key: str) -> dict:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and types in the same order, and the same rows in any order."""
     tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]
-    actual_fields, expected_fields = ([(f.name, _plain_type(f.type)) for f in t.schema] for t in tables)
+    actual_fields, expected_fields = (
+        [(f.name, _plain_type(f.type)) for f in t.schema] for t in tables
+    )
     assert actual_fields == expected_fields
     assert_same_rows(*map(records, tables))
 
@@ -53,7 +55,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_place), sorted(expected, key=_place), strict=True):
         assert got.keys() == wanted.keys()
-        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])
+        }
         assert not wrong, f"{wrong} in {got}"
 
 
@@ -62,7 +66,9 @@ def _plain_type(kind: pa.DataType) -> str:
 
 
 def _place(row: dict) -> list:
-    exact = {name: value for name, value in row.items() if not isinstance(value, float | list | None)}
+    exact = {
+        name: value for name, value in row.items() if not isinstance(value, float | list | None)
+    }
     return [(name, str(exact[name])) for name in sorted(exact)]
 
 

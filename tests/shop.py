@@ -126,7 +126,9 @@ def odd_sessions(count: int = 600, seed: int = 5) -> list[dict]:
             "split": "train" if is_train else "test",
             "visit_id": row["visit_id"] + pick([0] * 9 + [-3 * DAY - 5, 40]),
             "visit_number": pick(range(1, 9)),
-            "visit_date": pick([row["visit_date"]] * 20 + [0, 20200230, 2020111, 202001011, -2020101]),
+            "visit_date": pick(
+                [row["visit_date"]] * 20 + [0, 20200230, 2020111, 202001011, -2020101]
+            ),
             "is_mobile": pick([True, False]),
             "is_true_direct": pick([True, None]),
             "is_video_ad": pick([False, None]),

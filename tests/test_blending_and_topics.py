@@ -20,7 +20,9 @@ def root_mean_square(values):
     return math.sqrt(np.mean(np.square(values)))
 
 
-@pytest.mark.parametrize(("penalty", "l1_ratio"), [(0.01, 1.0), (0.4, 0.5), (3.0, 0.1), (50.0, 1.0)])
+@pytest.mark.parametrize(
+    ("penalty", "l1_ratio"), [(0.01, 1.0), (0.4, 0.5), (3.0, 0.1), (50.0, 1.0)]
+)
 def test_no_nearby_weights_beat_the_elastic_net(penalty, l1_ratio):
     chance = np.random.default_rng(0)
     x = chance.normal(size=(200, 3)) + chance.normal(size=(200, 1))
@@ -36,17 +38,23 @@ def test_no_nearby_weights_beat_the_elastic_net(penalty, l1_ratio):
 
 
 def test_the_blend_is_close_to_the_best_weights(spark, medium_data, workspace):
-    sessions, runs = read_sessions(spark, medium_data), read_input(spark, medium_data, "visitor_predictions")
+    sessions, runs = read_sessions(spark, medium_data), read_input(
+        spark, medium_data, "visitor_predictions"
+    )
     table = blend_runs(workspace, sessions, runs, "blend").toArrow().to_pandas()
 
-    visitors = {(row["split"], row["visitor_id"]) for row in by_hand.read(medium_data, "web_sessions")}
+    visitors = {
+        (row["split"], row["visitor_id"]) for row in by_hand.read(medium_data, "web_sessions")
+    }
     saved = defaultdict(set)
     for row in by_hand.read(medium_data, "visitor_predictions"):
         saved[row["run_name"]].add((row["split"], row["visitor_id"]))
     scored = sorted(zip(table["split"], table["visitor_id"], strict=True))
     assert scored == sorted(visitors & saved["direct"] & saved["stacked"])
 
-    (chosen,) = table[["weight_direct", "weight_stacked", "l1_ratio", "penalty"]].drop_duplicates().values
+    (chosen,) = table[
+        ["weight_direct", "weight_stacked", "l1_ratio", "penalty"]
+    ].drop_duplicates().values
     assert chosen[2] in L1_RATIOS and chosen[3] > 0
     assert np.allclose(table["pred_log"], table[["pred_direct", "pred_stacked"]] @ chosen[:2])
     train = table[table["split"] == "train"]
@@ -58,12 +66,16 @@ def test_the_blend_is_close_to_the_best_weights(spark, medium_data, workspace):
     assert report["visitors_left_out"] == len(visitors) - len(table) > 0
     assert report["blend_rmse"] == pytest.approx(error)
     assert report["rmse_direct"] == pytest.approx(root_mean_square(x[:, 0] - y))
-    assert read_score_file(workspace.root / "runs/blend/visitor_scores").count() == len(table) - len(train)
+    assert read_score_file(workspace.root / "runs/blend/visitor_scores").count() == len(
+        table
+    ) - len(train)
 
 
 @pytest.mark.parametrize("count", [0, 1, 50])
 def test_a_blend_of_useless_or_equal_runs_is_finite(spark, count):
-    rows = spark.range(count).selectExpr("id", "0D AS zero", "id / 1 AS a", "a AS b", "2 * a AS target")
+    rows = spark.range(count).selectExpr(
+        "id", "0D AS zero", "id / 1 AS a", "a AS b", "2 * a AS target"
+    )
     blend = fit_blend(rows, ["zero", "a", "b"], "id")
     assert blend.penalty > 0 and blend.weights["zero"] == 0
     assert sum(blend.weights.values()) == pytest.approx(2 if count > 1 else 0, rel=0.01)

@@ -1,8 +1,10 @@
 """The boosted trees, against textbook boosting and against their own predictions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import rmse
@@ -18,7 +20,7 @@ SMALL = TreeSettings(max_depth=3, min_leaf_rows=20, learning_rate=0.3, max_round
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """The target depends on a step, a slope, a value being missing, and a scattered set of codes."""
+    """The target depends on a step, a slope, a missing value, and a scattered set of codes."""
     draws = {name: f"pmod(hash(id, '{name}'), 12)" for name in FEATURES}
     draws |= {"gappy": f"nullif({draws['gappy']} % 4, 2)", "flat": "1"}
     target = (
@@ -27,7 +29,9 @@ def rows(spark):
     )
     return materialize(
         spark.range(0, 1_500, numPartitions=2)
-        .selectExpr("id", "int(id % 3) AS fold", *[f"{sql} AS {name}" for name, sql in draws.items()])
+        .selectExpr(
+            "id", "int(id % 3) AS fold", *[f"{sql} AS {name}" for name, sql in draws.items()]
+        )
         .selectExpr("*", f"{target} AS target", "'train' AS split")
     )
 
@@ -44,7 +48,9 @@ def textbook_tree(x, residual, train, members, depth, settings):
         for left in (column <= threshold for threshold in np.unique(column)):
             sides = [residual[own & left], residual[own & ~left]]
             if min(map(len, sides)) >= settings.min_leaf_rows:
-                gain = residual[own].var() * own.sum() - sum(side.var() * len(side) for side in sides)
+                gain = residual[own].var() * own.sum() - sum(
+                    side.var() * len(side) for side in sides
+                )
                 if gain > best_gain:
                     best_gain, best_left = gain, left
     if best_left is None:
@@ -60,12 +66,16 @@ def test_one_tree_per_pass_is_textbook_boosting(rows):
     curve = fit_boosted_trees(examples(rows), settings).curve
 
     table = rows.fillna(-1).toArrow().to_pandas()
-    x, y, train = table[FEATURES].to_numpy(), table["target"].to_numpy(), table["fold"].to_numpy() > 0
+    x, y, train = table[FEATURES].to_numpy(), table["target"].to_numpy(), table[
+        "fold"
+    ].to_numpy() > 0
     residual = y - y[train].mean()
     for round_no in range(10):
         assert curve.train_rmse(round_no) == pytest.approx(np.sqrt(np.mean(residual[train] ** 2)))
         assert curve.valid_rmse(round_no) == pytest.approx(np.sqrt(np.mean(residual[~train] ** 2)))
-        residual = residual - 0.1 * textbook_tree(x, residual, train, np.ones_like(train), 2, settings)
+        residual = residual - 0.1 * textbook_tree(
+            x, residual, train, np.ones_like(train), 2, settings
+        )
 
 
 @pytest.mark.parametrize("together", [3, 4])
@@ -78,15 +88,34 @@ def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows
     assert curve.last_round == best + 6
     assert curve.valid_rmse(best) == min(map(curve.valid_rmse, range(curve.last_round + 1)))
     assert np.all(np.diff(curve.train_errors) <= 0)
-    errors = model.transform(data).groupBy("is_valid").agg(rmse(F.col("prediction"), F.col("target")))
+    errors = model.transform(data).groupBy("is_valid").agg(
+        rmse(F.col("prediction"), F.col("target"))
+    )
     expected = {False: curve.train_rmse(best), True: curve.valid_rmse(best)}
     assert dict(errors.collect()) == pytest.approx(expected)
     gains = model.feature_gains(len(FEATURES))
     assert gains.sum() == pytest.approx(curve.train_errors[0] - curve.train_errors[best])
 
 
+def test_losing_all_cached_data_between_passes_changes_nothing(spark, rows, monkeypatch):
+    data, settings = examples(rows), replace(SMALL, trees_per_pass=4)
+    undisturbed = fit_boosted_trees(data, settings).curve
+    fit = RandomForestRegressor.fit
+
+    def fit_after_a_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return fit(*arguments)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_after_a_loss)
+    disturbed = fit_boosted_trees(data, settings).curve
+    assert disturbed.valid_errors == pytest.approx(undisturbed.valid_errors)
+
+
 def test_one_split_separates_scattered_categories(rows):
-    stump = TreeSettings(learning_rate=1, max_depth=1, feature_share=1, max_rounds=1, trees_per_pass=1)
+    stump = TreeSettings(
+        learning_rate=1, max_depth=1, feature_share=1, max_rounds=1, trees_per_pass=1
+    )
     by_code = rows.withColumn("target", F.expr("double(code % 3 = 1)"))
     model = fit_boosted_trees(examples(by_code, {"code": [10, 7, 4, 1, 0]}), stump)
     assert model.curve.valid_rmse(1) == pytest.approx(0, abs=1e-6)
@@ -111,7 +140,9 @@ def test_cross_validation_learns_and_names_the_features_that_matter(matrix):
     fitted = CrossValidation(matrix, range(3), SMALL)
     predictions = by_key(fitted.predictions(), "id")
     assert set(predictions) == set(range(-100, 1_500))
-    held_out = np.array([[predictions[i]["target"], predictions[i]["pred_log"]] for i in range(1_500)])
+    held_out = np.array(
+        [[predictions[i]["target"], predictions[i]["pred_log"]] for i in range(1_500)]
+    )
     assert np.diff(held_out).std() < 0.45 * held_out[:, 0].std()
     copies = [predictions[-i - 1]["pred_log"] - predictions[i]["target"] for i in range(100)]
     assert np.std(copies) < 0.45 * held_out[:, 0].std()

@@ -52,9 +52,22 @@ def test_the_bounce_rule_is_a_switch(run, workspace):
 
 
 def test_a_debug_run_with_a_spec_can_be_blended(run, workspace, tmp_path, medium_data):
-    spec = {"blocks": ["basic"], "folds": {"method": "stratified", "count": 2}, "trees": {"max_rounds": 5}}
+    spec = {
+        "blocks": ["basic"],
+        "folds": {"method": "stratified", "count": 2},
+        "trees": {"max_rounds": 5},
+    }
     (tmp_path / "spec.json").write_text(json.dumps(spec))
-    run("train", "visitor", "--name", "trial", "--debug", "--spec", tmp_path / "spec.json", data=medium_data)
+    run(
+        "train",
+        "visitor",
+        "--name",
+        "trial",
+        "--debug",
+        "--spec",
+        tmp_path / "spec.json",
+        data=medium_data,
+    )
     assert workspace.read("sessions/debug").count() == 2_000
     assert len(workspace.read_report("runs/trial")["visitor"]["folds"]) == 2
 

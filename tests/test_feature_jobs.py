@@ -47,7 +47,9 @@ def test_a_stopped_run_rebuilds_only_the_unfinished_block(spark, odd_data, tmp_p
 def test_the_spec_chooses_names_and_prunes(spark, odd_data, workspace):
     spec = SESSION_RUN.updated(
         {
-            "blocks": ["visit_gaps", {"name": "visit_gaps", "prefix": "a", "suffix": "z"}, "label_codes"],
+            "blocks": [
+                "visit_gaps", {"name": "visit_gaps", "prefix": "a", "suffix": "z"}, "label_codes"
+            ],
             "repair_places": False,
             "drop_features": ["gap_next_wrapped"],
             "drop_containing": ["e_code", "t_code"],
@@ -56,7 +58,9 @@ def test_the_spec_chooses_names_and_prunes(spark, odd_data, workspace):
     matrix = features.session_matrix(workspace, Inputs(spark, odd_data), spec)
     notes = workspace.read_report("session_features")
     assert notes == matrix.notes
-    assert notes["features"] == ["gap_previous_wrapped", "a_gap_previous_wrapped_z", *notes["categorical"]]
+    assert notes["features"] == [
+        "gap_previous_wrapped", "a_gap_previous_wrapped_z", *notes["categorical"]
+    ]
     assert "city_code" in notes["categorical"]
     assert set(matrix.frame.columns[5:]) == set(notes["features"]) - {"page_code", "slot_code"}
 
@@ -82,7 +86,12 @@ def test_unsound_blocks_are_refused(spark, workspace, blocks, error, message):
 
 @pytest.mark.parametrize(
     "changes",
-    [{"colour": 1}, {"trees": {"depth": 3}}, {"trees": {"row_share": 0}}, {"folds": {"method": "any"}}],
+    [
+        {"colour": 1},
+        {"trees": {"depth": 3}},
+        {"trees": {"row_share": 0}},
+        {"folds": {"method": "any"}},
+    ],
 )
 def test_a_mistyped_spec_is_refused(changes):
     with pytest.raises((TypeError, ValueError)):
@@ -94,13 +103,17 @@ def test_duplicate_visitor_features_stay_in_the_rows_but_leave_the_list(spark, t
     rows = [{**row, "medium": row["browser"]} for row in rows]
     matrix = features.visitor_matrix(workspace, Inputs(spark, shop.write_tables(tmp_path, rows)))
     notes = workspace.read_report("visitor_features")
-    assert {f"medium_frequency_{name}" for name in ("min", "max", "mean")} <= set(notes["duplicates"])
+    assert {f"medium_frequency_{name}" for name in ("min", "max", "mean")} <= set(
+        notes["duplicates"]
+    )
     # A spread is null for a single session, and a feature with nulls is never a duplicate.
     assert {"browser_frequency_min", "medium_frequency_std"} <= set(notes["features"])
     assert sorted(matrix.frame.columns[4:]) == sorted(notes["features"] + notes["duplicates"])
     assert len(matrix.frame.columns[4:]) == 154
     assert "hour_sin_local_mean" in workspace.read("features/visitor/cyclic").columns
-    assert not any(text in name for name in notes["features"] for text in VISITOR_RUN.drop_containing)
+    assert not any(
+        text in name for name in notes["features"] for text in VISITOR_RUN.drop_containing
+    )
 
 
 def test_cleaning_and_localising_store_whole_tables_by_split(spark, odd_data, workspace):
@@ -113,6 +126,10 @@ def test_cleaning_and_localising_store_whole_tables_by_split(spark, odd_data, wo
     localized = preparation.localize_sessions(workspace, inputs).frame
     assert localized.columns == [*stored, "search_term", "time_zone_id", "local_time"]
     without = dict(localized.where("local_time IS NULL").groupBy("split").count().collect())
-    assert workspace.read_report("localize") == {f"{s}_without_local_time": n for s, n in without.items()}
+    assert workspace.read_report("localize") == {
+        f"{s}_without_local_time": n for s, n in without.items()
+    }
     for table in (cleaned, localized):
-        assert {Path(file).parent.name for file in table.inputFiles()} == {"split=train", "split=test"}
+        assert {Path(file).parent.name for file in table.inputFiles()} == {
+            "split=train", "split=test"
+        }

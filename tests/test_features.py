@@ -80,10 +80,14 @@ def test_the_first_rule_wins_wherever_it_matches(spark):
 
 
 def test_country_votes_and_their_ties(spark):
-    votes = {"Clear": ["X", "X", "Y"], "Tied": ["X", "Y"], "Gap": ["X", None], None: ["X", "Y", "Y"]}
+    votes = {
+        "Clear": ["X", "X", "Y"], "Tied": ["X", "Y"], "Gap": ["X", None], None: ["X", "Y", "Y"]
+    }
     places = [(city, country) for city, countries in votes.items() for country in countries]
     rows = [
-        shop.session(key, city=city, region=city and "R", country=country, continent=f"{country} land")
+        shop.session(
+            key, city=city, region=city and "R", country=country, continent=f"{country} land"
+        )
         for key, (city, country) in enumerate(places)
     ]
     sessions = shop.sessions(spark, rows)
@@ -96,11 +100,15 @@ def test_country_votes_and_their_ties(spark):
         ("N/A", "Y", "Y land"),
     }
     cautious = geography.fill_missing_countries(sessions)
-    assert sorted(cautious.select("old_country", "new_country").collect()) == [("N/A", "X"), ("X", "X")]
+    assert sorted(cautious.select("old_country", "new_country").collect()) == [
+        ("N/A", "X"), ("X", "X")
+    ]
 
 
 def test_every_statistic_of_a_group(spark):
-    groups = {"mixed": [1, 2, 2, 9, None], "tie": [3, 0], "flat": [0.1] * 3, "one": [4], "none": [None]}
+    groups = {
+        "mixed": [1, 2, 2, 9, None], "tie": [3, 0], "flat": [0.1] * 3, "one": [4], "none": [None]
+    }
     rows = [(name, x if x is None else float(x)) for name, xs in groups.items() for x in xs]
     frame = spark.createDataFrame(rows, "name string, x double")
     found = by_key(describe(frame, ["name"], ["x"], list(STATISTICS)), "name")
@@ -118,7 +126,9 @@ def test_every_statistic_of_a_group(spark):
 
 
 def test_quantiles_of_a_group_that_spans_many_slices(spark):
-    frame = spark.range(5_002).selectExpr("id", "id < 0 AS all", "nullif(hash(id) / 7, hash(3L) / 7) AS x")
+    frame = spark.range(5_002).selectExpr(
+        "id", "id < 0 AS all", "nullif(hash(id) / 7, hash(3L) / 7) AS x"
+    )
     quartiles = [quantile(F.col("x"), share) for share in (0.25, 0.5, 0.75)]
     _, *found = rank_values(frame, ["all"], "x", "id").groupBy("all").agg(*quartiles).first()
     values = [row.x for row in frame.dropna().collect()]
@@ -144,7 +154,9 @@ def test_a_folds_own_targets_never_reach_its_encoding(spark, own_target):
 
 def test_crossed_levels_do_not_collide(spark):
     rows = [("a_b", "c", 0, 1.0), ("a", "b_c", 0, 2.0), ("a", None, 0, 3.0), (None, "a", 0, 4.0)]
-    means = encode_out_of_fold(spark, rows + [(a, b, None, None) for a, b, *_ in rows], [("a", "b")])
+    means = encode_out_of_fold(
+        spark, rows + [(a, b, None, None) for a, b, *_ in rows], [("a", "b")]
+    )
     assert means[4:] == [1, 2, 3, 4]
 
 
@@ -177,7 +189,9 @@ def test_duplicate_columns_compare_within_a_type_and_never_with_nulls(spark):
         "flag": "id < 100",
         "one": "1",
     }
-    frame = spark.range(100).selectExpr("id", *[f"{sql} AS {name}" for name, sql in definitions.items()])
+    frame = spark.range(100).selectExpr(
+        "id", *[f"{sql} AS {name}" for name, sql in definitions.items()]
+    )
     assert columns.duplicate_columns(frame, list(definitions), ["id"]) == {
         "narrow": "wide",
         "text_again": "text",
@@ -240,7 +254,9 @@ def test_slots_are_as_many_as_the_busiest_train_visitor_fills(spark):
     preds = {("train", "a"): [5, 0, 2], ("train", "b"): [1, 3], ("test", "a"): [1, 1, 4, 99]}
     rows = [(*visitor, float(pred)) for visitor, values in preds.items() for pred in values]
     schema = "session_key int, split string, visitor_id string, pred double"
-    slots = PredictionSlots(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema))
+    slots = PredictionSlots(
+        spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema)
+    )
     assert [slots.slots_filled_by(visitors) for visitors in (1, 2, 3)] == [3, 2, 0]
 
     summary = {row[:2]: row[2:] for row in slots.summary(slot_columns=3).collect()}

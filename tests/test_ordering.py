@@ -65,7 +65,9 @@ def test_sliced_functions_equal_plain_windows(skewed):
 
 def test_window_edges_and_ties(spark):
     visits = [(1, 0, 2, 1), (2, 3600, 4, None), (3, 3600, 6, 3), (4, DAY, 8, 4), (5, 180_000, 1, 1)]
-    rows = [shop.session(key, "A", at, hits=hits, pageviews=pages) for key, at, hits, pages in visits]
+    rows = [
+        shop.session(key, "A", at, hits=hits, pageviews=pages) for key, at, hits, pages in visits
+    ]
     sessions = shop.sessions(spark, [*rows, shop.session(6, "B", hits=5)])
 
     past = activity.activity_windows(sessions, "past", [1]).collect()
@@ -117,10 +119,14 @@ def test_activity_equals_comparing_every_two_sessions(spark, pattern, direction)
                 other
                 for other in rows
                 if other["visitor_id"] == row["visitor_id"]
-                and (place(other) < place(row) if direction == "past" else place(other) > place(row))
+                and (
+                    place(other) < place(row) if direction == "past" else place(other) > place(row)
+                )
                 and abs(other["visit_start_time"] - row["visit_start_time"]) < days * DAY
             ]
-            hits, pages = (sum(other[name] or 0 for other in inside) for name in ("hits", "pageviews"))
+            hits, pages = (
+                sum(other[name] or 0 for other in inside) for name in ("hits", "pageviews")
+            )
             values += [len(inside), hits, pages, hits / (pages + 1)]
         names = activity.activity_names(direction, (1, 3))
         return {"session_key": row["session_key"], **dict(zip(names, values, strict=True))}
@@ -132,7 +138,11 @@ def test_activity_equals_comparing_every_two_sessions(spark, pattern, direction)
 @pytest.mark.parametrize("start", ["id * 37", "0"], ids=["spread out", "all in one second"])
 @pytest.mark.parametrize(
     "operator",
-    [activity.visit_gaps, activity.resequence_visits, lambda s: activity.activity_windows(s, "past")],
+    [
+        activity.visit_gaps,
+        activity.resequence_visits,
+        lambda s: activity.activity_windows(s, "past"),
+    ],
     ids=["gaps", "numbers", "activity"],
 )
 def test_a_single_visitor_is_shared_out_among_tasks(spark, settings, operator, start):

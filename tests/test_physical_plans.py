@@ -35,8 +35,10 @@ def plan_of(spark, small_data, capsys):
     ],
 )
 def test_nothing_is_gathered_in_one_place(plan_of, name):
-    hazards = r"SinglePartition|CartesianProduct|NestedLoop|EvalPython|collect_list|percentile\(|median\("
-    assert not re.findall(hazards, plan_of(name))
+    hazards = ["SinglePartition", "CartesianProduct", "NestedLoop", "EvalPython"]
+    hazards += ["collect_list(", "percentile(", "median("]
+    plan = plan_of(name)
+    assert [hazard for hazard in hazards if hazard in plan] == []
 
 
 @pytest.mark.parametrize("name", ["visit_gaps", "resequence_visits", "loyal_visitor_timelines"])
@@ -48,9 +50,17 @@ def test_no_window_holds_a_whole_visitor(plan_of, name):
 @pytest.mark.parametrize(
     ("name", "columns", "pushed"),
     [
-        ("visitor_log_target", {"split", "visitor_id", "transaction_revenue"}, "EqualTo(split,train)"),
+        (
+            "visitor_log_target",
+            {"split", "visitor_id", "transaction_revenue"},
+            "EqualTo(split,train)",
+        ),
         ("visit_gaps", {"session_key", "visitor_id", "visit_start_time"}, ""),
-        ("calendar_group_stats", {"session_key", "split", "visit_start_time", "hits", "pageviews"}, ""),
+        (
+            "calendar_group_stats",
+            {"session_key", "split", "visit_start_time", "hits", "pageviews"},
+            "",
+        ),
     ],
 )
 def test_scans_read_only_what_is_needed(plan_of, name, columns, pushed):

@@ -98,7 +98,9 @@ def test_frequent_levels_are_exactly_those_above_the_threshold(spark, data_dir):
         FROM {levels_of(estimates.LONG_TAILED_COLUMNS)} GROUP BY split, column_name, level
         QUALIFY level IS NOT NULL AND 100 * sessions_estimate >= split_sessions
     """
-    assert_same_table(estimates.approx_frequent_levels(spark, data_dir), run_sql(data_dir, statement))
+    assert_same_table(
+        estimates.approx_frequent_levels(spark, data_dir), run_sql(data_dir, statement)
+    )
 
 
 @pytest.mark.parametrize("is_frequent", ["id < 500", "id >= 49500", "id % 100 = 0"])

@@ -40,7 +40,7 @@ def odd_feed():
 
 
 def run_with_a_stop(spark, monkeypatch, landing: Path, make_job, name, rows, table, published):
-    """Feed ``rows`` in three batches. The second stops just before or after publishing ``table``."""
+    """Feed ``rows`` in three batches. The second stops before or after publishing ``table``."""
     landing.mkdir()
     schema = shop.frame(spark, name, []).schema
     publish = versions.publish
@@ -79,7 +79,9 @@ def test_streamed_daily_activity_equals_adding_up_winners_by_hand(spark, medium_
 def test_ingest_resumes(spark, monkeypatch, tmp_path, folder, published):
     feed = odd_feed()
     arguments = "session_feed", feed, "sessions", published
-    job = run_with_a_stop(spark, monkeypatch, tmp_path / "in", lambda: SessionIngest(folder), *arguments)
+    job = run_with_a_stop(
+        spark, monkeypatch, tmp_path / "in", lambda: SessionIngest(folder), *arguments
+    )
     assert_same_rows(records(job.result()), by_hand.winners(feed))
     invalid = {row["delivery_id"] for row in feed if not by_hand.is_valid(row)}
     assert set(by_key(job.quarantine.read(), "delivery_id")) == invalid
@@ -89,7 +91,9 @@ def test_ingest_resumes(spark, monkeypatch, tmp_path, folder, published):
 def test_daily_activity_resumes(spark, monkeypatch, tmp_path, folder, table):
     feed = odd_feed()
     arguments = "session_feed", feed, table, True
-    job = run_with_a_stop(spark, monkeypatch, tmp_path / "in", lambda: DailyActivity(folder), *arguments)
+    job = run_with_a_stop(
+        spark, monkeypatch, tmp_path / "in", lambda: DailyActivity(folder), *arguments
+    )
     assert_same_rows(records(job.result()), by_hand.daily_activity(feed))
 
 
@@ -105,16 +109,22 @@ def test_session_jobs_resume(
     spark, monkeypatch, tmp_path, folder, odd_data, job_class, statement, table, published
 ):
     arguments = "web_sessions", by_hand.read(odd_data, "web_sessions"), table, published
-    job = run_with_a_stop(spark, monkeypatch, tmp_path / "in", lambda: job_class(folder), *arguments)
+    job = run_with_a_stop(
+        spark, monkeypatch, tmp_path / "in", lambda: job_class(folder), *arguments
+    )
     assert_same_table(job.result(), run_sql(odd_data, statement))
 
 
-def test_enrichment_resumes_with_the_encodings_it_stored(spark, monkeypatch, tmp_path, folder, odd_data):
+def test_enrichment_resumes_with_the_encodings_it_stored(
+    spark, monkeypatch, tmp_path, folder, odd_data
+):
     sessions = read_sessions(spark, odd_data)
     histories = iter([sessions, sessions.limit(0), sessions.limit(0)])
 
     def make_job():
-        return SessionEnrichment(folder, next(histories), read_input(spark, odd_data, "place_zones"))
+        return SessionEnrichment(
+            folder, next(histories), read_input(spark, odd_data, "place_zones")
+        )
 
     test = [row for row in by_hand.read(odd_data, "web_sessions") if row["split"] == "test"]
     arguments = "web_sessions", test, "sessions", True
