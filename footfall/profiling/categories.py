@@ -25,7 +25,8 @@ CROSSTAB_BANDS = 64
 def session_and_order_counts() -> list[Column]:
     """Aggregates: all sessions of a group, and those with an order, free ones included."""
     return [
-        F.count("*").alias("sessions"), F.count("transaction_revenue").alias("revenue_sessions")
+        F.count("*").alias("sessions"),
+        F.count("transaction_revenue").alias("revenue_sessions"),
     ]
 
 
@@ -111,10 +112,9 @@ def bucket_audit(sessions: DataFrame, category_rules: DataFrame) -> DataFrame:
         F.when(F.col("rule_set") == name, first_matching_bucket(F.col("text"), rules[name]))
         for name in RULE_SET_COLUMNS
     ]
+    columns = sorted(set(RULE_SET_COLUMNS.values()))
     return (
-        level_rows(
-            sessions, sorted(set(RULE_SET_COLUMNS.values())), ["split", "transaction_revenue"]
-        )
+        level_rows(sessions, columns, ["split", "transaction_revenue"])
         .groupBy("column_name", "level")
         .agg(*_sessions_per_split(), F.max("transaction_revenue").alias("max_revenue"))
         .withColumn("text", rule_input("level"))

@@ -29,9 +29,8 @@ def missing_patterns(sessions: DataFrame) -> DataFrame:
 def conflict_report(sessions: DataFrame) -> DataFrame:
     """The keys that occur with more than one parent, with the sessions of each parent."""
     parents = F.count("*").over(Window.partitionBy(*DEPENDENCY_KEY))
-    return _parent_counts(sessions, *DEPENDENCIES).withColumn("parents", parents).where(
-        "parents > 1"
-    )
+    counts = _parent_counts(sessions, *DEPENDENCIES)
+    return counts.withColumn("parents", parents).where("parents > 1")
 
 
 def repair_candidates(sessions: DataFrame, length: int = 3) -> DataFrame:
@@ -52,11 +51,10 @@ def repair_candidates(sessions: DataFrame, length: int = 3) -> DataFrame:
 
 def zone_worklist(sessions: DataFrame, place_zones: DataFrame) -> DataFrame:
     """Every place that needs a time zone, with the status 'ok', 'invalid' or 'missing'."""
-    places = sessions.groupBy(search_term().alias("search_term")).agg(
-        F.count("*").alias("sessions")
-    )
-    status = F.when(F.isnull("answers"), "missing").when(F.col("is_valid"), "ok").otherwise(
-        "invalid"
+    terms = sessions.select(search_term().alias("search_term"))
+    places = terms.groupBy("search_term").agg(F.count("*").alias("sessions"))
+    status = (
+        F.when(F.isnull("answers"), "missing").when(F.col("is_valid"), "ok").otherwise("invalid")
     )
     return places.join(latest_answers(place_zones), "search_term", "left").select(
         "search_term",

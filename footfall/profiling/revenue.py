@@ -68,7 +68,8 @@ def revenue_box_stats(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
     box = ["scale", *LEVEL]
     paid = sessions.where(F.col("transaction_revenue") > 0)
     scales = {
-        "raw": F.col("transaction_revenue").cast("double"), "log": F.ln("transaction_revenue")
+        "raw": F.col("transaction_revenue").cast("double"),
+        "log": F.ln("transaction_revenue"),
     }
     on_both_scales = one_row_each(scales, "scale", "value")
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")

@@ -16,9 +16,8 @@ _WITH_BOUNCES = "(SELECT * FROM web_sessions WHERE split = 'train' OR bounces IS
 def visitor_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds of train sessions such that no visitor spans two."""
     train = read_sessions(spark, data_dir).where(is_train())
-    return folds.with_folds(train, folds.visitor_folds(train)).select(
-        "session_key", "visitor_id", "fold"
-    )
+    assigned = folds.with_folds(train, folds.visitor_folds(train))
+    return assigned.select("session_key", "visitor_id", "fold")
 
 
 VISITOR_GROUP_FOLDS_SQL = f"""
@@ -45,10 +44,9 @@ def size_balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding-window folds, each validating on sessions later than those it trains on."""
-    train = read_sessions(spark, data_dir).where(is_train()).select(
-        "session_key", "visit_start_time"
-    )
-    return folds.fold_roles(folds.with_time_folds(train), expanding=True).drop("visit_start_time")
+    train = read_sessions(spark, data_dir).where(is_train())
+    assigned = folds.with_time_folds(train.select("session_key", "visit_start_time"))
+    return folds.fold_roles(assigned, expanding=True).drop("visit_start_time")
 
 
 def _time_folds_sql(pool: str) -> str:

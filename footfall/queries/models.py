@@ -9,66 +9,58 @@ from footfall.sources.inputs import Inputs, read_input, read_sessions
 from footfall.sources.workspace import Workspace
 
 
+def _new_job(spark: SparkSession, data_dir: str) -> tuple[Workspace, Inputs]:
+    return Workspace.scratch(spark), Inputs(spark, data_dir)
+
+
 def session_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold and test predictions of the cross-validated session model."""
-    return training.run_session_model(
-        Workspace.scratch(spark), Inputs(spark, data_dir), "session"
-    ).frame
+    return training.run_session_model(*_new_job(spark, data_dir), name="session").frame
 
 
 def stacked_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's score from the session model, and from the visitor model stacked on it."""
-    scores = training.run_stacked_model(
-        Workspace.scratch(spark), Inputs(spark, data_dir), "stacked"
-    )
-    return scores.frame.select(
-        *VISITOR_KEY, "sessions", "fold", "target", "session_score", "pred_log"
-    )
+    scores = training.run_stacked_model(*_new_job(spark, data_dir), name="stacked").frame
+    return scores.select(*VISITOR_KEY, "sessions", "fold", "target", "session_score", "pred_log")
 
 
 def visitor_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold and test predictions of the direct visitor model."""
-    return training.run_visitor_model(
-        Workspace.scratch(spark), Inputs(spark, data_dir), "direct"
-    ).frame
+    return training.run_visitor_model(*_new_job(spark, data_dir), name="direct").frame
 
 
 def blend_visitor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved direct and stacked runs, blended with weights learned from their train visitors."""
-    sessions, runs = read_sessions(spark, data_dir), read_input(
-        spark, data_dir, "visitor_predictions"
-    )
+    sessions = read_sessions(spark, data_dir)
+    runs = read_input(spark, data_dir, "visitor_predictions")
     return scoring.blend_runs(Workspace.scratch(spark), sessions, runs, "blend").drop("sessions")
 
 
 def scores_from_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended score of every visitor in the raw CSV exports, from freshly trained models."""
-    blended = scoring.score_exports(Workspace.scratch(spark), Inputs(spark, data_dir), "blend")
-    return blended.select(
+    return scoring.score_exports(*_new_job(spark, data_dir), name="blend").select(
         *VISITOR_KEY, "sessions", "target", "pred_direct", "pred_stacked", "pred_log"
     )
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A visitor model's training and validation error after each boosting round."""
-    return experiments.learning_curve(Workspace.scratch(spark), Inputs(spark, data_dir))
+    return experiments.learning_curve(*_new_job(spark, data_dir))
 
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor features, ranked by how much they reduce the error of the five fold models."""
-    return experiments.feature_importances(
-        Workspace.scratch(spark), Inputs(spark, data_dir), "direct"
-    )
+    return experiments.feature_importances(*_new_job(spark, data_dir), name="direct")
 
 
 def compare_validation_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session model's scores under visitor-safe folds and under time-ordered folds."""
-    return experiments.compare_validation_schemes(Workspace.scratch(spark), Inputs(spark, data_dir))
+    return experiments.compare_validation_schemes(*_new_job(spark, data_dir))
 
 
 def compare_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor model's scores with ever more feature blocks."""
-    return experiments.compare_feature_blocks(Workspace.scratch(spark), Inputs(spark, data_dir))
+    return experiments.compare_feature_blocks(*_new_job(spark, data_dir))
 
 
 def cooccurrence_topics(spark: SparkSession, data_dir: str) -> DataFrame:

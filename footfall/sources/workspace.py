@@ -61,10 +61,8 @@ class Workspace:
         output = self.root / name
 
         def reuse() -> Table | None:
-            stored = None if self._force else versions.latest_version(
-                output, fingerprint=fingerprint
-            )
-            if stored is None:
+            stored = versions.latest_version(output, fingerprint=fingerprint)
+            if stored is None or self._force:
                 return None
             logger.info("reusing %s", stored.folder.path)
             versions.restore_table(stored, output)

@@ -23,9 +23,8 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream that reads each of them once."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        path
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):

@@ -72,9 +72,8 @@ def winners(feed: list[dict]) -> list[dict]:
     """The latest valid delivery of each session, flattened."""
     versions = defaultdict(dict)
     for row in filter(is_valid, feed):
-        versions[row["session_id"], row["visit_start_time"]][
-            row["delivered_at"], row["delivery_id"]
-        ] = row
+        session = row["session_id"], row["visit_start_time"]
+        versions[session][row["delivered_at"], row["delivery_id"]] = row
     latest = [(sent[max(sent)], len(sent)) for sent in versions.values()]
     return [
         {"delivery_id": row["delivery_id"], "delivered_at": row["delivered_at"], "versions": count}

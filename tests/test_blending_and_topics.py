@@ -38,9 +38,8 @@ def test_no_nearby_weights_beat_the_elastic_net(penalty, l1_ratio):
 
 
 def test_the_blend_is_close_to_the_best_weights(spark, medium_data, workspace):
-    sessions, runs = read_sessions(spark, medium_data), read_input(
-        spark, medium_data, "visitor_predictions"
-    )
+    sessions = read_sessions(spark, medium_data)
+    runs = read_input(spark, medium_data, "visitor_predictions")
     table = blend_runs(workspace, sessions, runs, "blend").toArrow().to_pandas()
 
     visitors = {
@@ -52,9 +51,8 @@ def test_the_blend_is_close_to_the_best_weights(spark, medium_data, workspace):
     scored = sorted(zip(table["split"], table["visitor_id"], strict=True))
     assert scored == sorted(visitors & saved["direct"] & saved["stacked"])
 
-    (chosen,) = table[
-        ["weight_direct", "weight_stacked", "l1_ratio", "penalty"]
-    ].drop_duplicates().values
+    settings = table[["weight_direct", "weight_stacked", "l1_ratio", "penalty"]]
+    (chosen,) = settings.drop_duplicates().to_numpy()
     assert chosen[2] in L1_RATIOS and chosen[3] > 0
     assert np.allclose(table["pred_log"], table[["pred_direct", "pred_stacked"]] @ chosen[:2])
     train = table[table["split"] == "train"]
@@ -66,9 +64,8 @@ def test_the_blend_is_close_to_the_best_weights(spark, medium_data, workspace):
     assert report["visitors_left_out"] == len(visitors) - len(table) > 0
     assert report["blend_rmse"] == pytest.approx(error)
     assert report["rmse_direct"] == pytest.approx(root_mean_square(x[:, 0] - y))
-    assert read_score_file(workspace.root / "runs/blend/visitor_scores").count() == len(
-        table
-    ) - len(train)
+    scores = read_score_file(workspace.root / "runs/blend/visitor_scores")
+    assert scores.count() == len(table) - len(train)
 
 
 @pytest.mark.parametrize("count", [0, 1, 50])

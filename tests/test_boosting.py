@@ -48,9 +48,8 @@ def textbook_tree(x, residual, train, members, depth, settings):
         for left in (column <= threshold for threshold in np.unique(column)):
             sides = [residual[own & left], residual[own & ~left]]
             if min(map(len, sides)) >= settings.min_leaf_rows:
-                gain = residual[own].var() * own.sum() - sum(
-                    side.var() * len(side) for side in sides
-                )
+                left_over = sum(side.var() * len(side) for side in sides)
+                gain = residual[own].var() * own.sum() - left_over
                 if gain > best_gain:
                     best_gain, best_left = gain, left
     if best_left is None:
@@ -66,9 +65,8 @@ def test_one_tree_per_pass_is_textbook_boosting(rows):
     curve = fit_boosted_trees(examples(rows), settings).curve
 
     table = rows.fillna(-1).toArrow().to_pandas()
-    x, y, train = table[FEATURES].to_numpy(), table["target"].to_numpy(), table[
-        "fold"
-    ].to_numpy() > 0
+    x, y = table[FEATURES].to_numpy(), table["target"].to_numpy()
+    train = table["fold"].to_numpy() > 0
     residual = y - y[train].mean()
     for round_no in range(10):
         assert curve.train_rmse(round_no) == pytest.approx(np.sqrt(np.mean(residual[train] ** 2)))
@@ -88,9 +86,8 @@ def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows
     assert curve.last_round == best + 6
     assert curve.valid_rmse(best) == min(map(curve.valid_rmse, range(curve.last_round + 1)))
     assert np.all(np.diff(curve.train_errors) <= 0)
-    errors = model.transform(data).groupBy("is_valid").agg(
-        rmse(F.col("prediction"), F.col("target"))
-    )
+    error = rmse(F.col("prediction"), F.col("target"))
+    errors = model.transform(data).groupBy("is_valid").agg(error)
     expected = {False: curve.train_rmse(best), True: curve.valid_rmse(best)}
     assert dict(errors.collect()) == pytest.approx(expected)
     gains = model.feature_gains(len(FEATURES))

@@ -58,16 +58,8 @@ def test_a_debug_run_with_a_spec_can_be_blended(run, workspace, tmp_path, medium
         "trees": {"max_rounds": 5},
     }
     (tmp_path / "spec.json").write_text(json.dumps(spec))
-    run(
-        "train",
-        "visitor",
-        "--name",
-        "trial",
-        "--debug",
-        "--spec",
-        tmp_path / "spec.json",
-        data=medium_data,
-    )
+    options = ["--name", "trial", "--debug", "--spec", tmp_path / "spec.json"]
+    run("train", "visitor", *options, data=medium_data)
     assert workspace.read("sessions/debug").count() == 2_000
     assert len(workspace.read_report("runs/trial")["visitor"]["folds"]) == 2
 

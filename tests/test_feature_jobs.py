@@ -48,7 +48,9 @@ def test_the_spec_chooses_names_and_prunes(spark, odd_data, workspace):
     spec = SESSION_RUN.updated(
         {
             "blocks": [
-                "visit_gaps", {"name": "visit_gaps", "prefix": "a", "suffix": "z"}, "label_codes"
+                "visit_gaps",
+                {"name": "visit_gaps", "prefix": "a", "suffix": "z"},
+                "label_codes",
             ],
             "repair_places": False,
             "drop_features": ["gap_next_wrapped"],
@@ -59,10 +61,13 @@ def test_the_spec_chooses_names_and_prunes(spark, odd_data, workspace):
     notes = workspace.read_report("session_features")
     assert notes == matrix.notes
     assert notes["features"] == [
-        "gap_previous_wrapped", "a_gap_previous_wrapped_z", *notes["categorical"]
+        "gap_previous_wrapped",
+        "a_gap_previous_wrapped_z",
+        *notes["categorical"],
     ]
     assert "city_code" in notes["categorical"]
-    assert set(matrix.frame.columns[5:]) == set(notes["features"]) - {"page_code", "slot_code"}
+    assert not {"page_code", "slot_code"} & set(notes["features"])
+    assert set(matrix.frame.columns[5:]) == set(notes["features"])
 
 
 @pytest.mark.parametrize(
@@ -103,9 +108,8 @@ def test_duplicate_visitor_features_stay_in_the_rows_but_leave_the_list(spark, t
     rows = [{**row, "medium": row["browser"]} for row in rows]
     matrix = features.visitor_matrix(workspace, Inputs(spark, shop.write_tables(tmp_path, rows)))
     notes = workspace.read_report("visitor_features")
-    assert {f"medium_frequency_{name}" for name in ("min", "max", "mean")} <= set(
-        notes["duplicates"]
-    )
+    copies = {f"medium_frequency_{name}" for name in ("min", "max", "mean")}
+    assert copies <= set(notes["duplicates"])
     # A spread is null for a single session, and a feature with nulls is never a duplicate.
     assert {"browser_frequency_min", "medium_frequency_std"} <= set(notes["features"])
     assert sorted(matrix.frame.columns[4:]) == sorted(notes["features"] + notes["duplicates"])
@@ -131,5 +135,6 @@ def test_cleaning_and_localising_store_whole_tables_by_split(spark, odd_data, wo
     }
     for table in (cleaned, localized):
         assert {Path(file).parent.name for file in table.inputFiles()} == {
-            "split=train", "split=test"
+            "split=train",
+            "split=test",
         }

@@ -81,7 +81,10 @@ def test_the_first_rule_wins_wherever_it_matches(spark):
 
 def test_country_votes_and_their_ties(spark):
     votes = {
-        "Clear": ["X", "X", "Y"], "Tied": ["X", "Y"], "Gap": ["X", None], None: ["X", "Y", "Y"]
+        "Clear": ["X", "X", "Y"],
+        "Tied": ["X", "Y"],
+        "Gap": ["X", None],
+        None: ["X", "Y", "Y"],
     }
     places = [(city, country) for city, countries in votes.items() for country in countries]
     rows = [
@@ -101,13 +104,18 @@ def test_country_votes_and_their_ties(spark):
     }
     cautious = geography.fill_missing_countries(sessions)
     assert sorted(cautious.select("old_country", "new_country").collect()) == [
-        ("N/A", "X"), ("X", "X")
+        ("N/A", "X"),
+        ("X", "X"),
     ]
 
 
 def test_every_statistic_of_a_group(spark):
     groups = {
-        "mixed": [1, 2, 2, 9, None], "tie": [3, 0], "flat": [0.1] * 3, "one": [4], "none": [None]
+        "mixed": [1, 2, 2, 9, None],
+        "tie": [3, 0],
+        "flat": [0.1] * 3,
+        "one": [4],
+        "none": [None],
     }
     rows = [(name, x if x is None else float(x)) for name, xs in groups.items() for x in xs]
     frame = spark.createDataFrame(rows, "name string, x double")

@@ -116,5 +116,6 @@ def test_augmenting_reports_bounces_that_paid(spark, workspace):
     ]
     augmented_training_pool(workspace, shop.sessions(spark, rows))
     assert workspace.read_report("bounce_premise") == {
-        "bounced_train_sessions": 3, "with_revenue": 1
+        "bounced_train_sessions": 3,
+        "with_revenue": 1,
     }
