@@ -10,7 +10,7 @@ from footfall.functions.measures import hits_per_pageview
 from footfall.operators.reshape import level_rows, one_row_each, per_column, stack
 from footfall.operators.session_stats import ACTIVITY_MEASURES, CALENDAR_GROUP, per_calendar_unit
 from footfall.profiling.revenue import LEVEL, QUARTILES
-from footfall.runtime import spread
+from footfall.runtime import spread, task_slots
 from footfall.schema import SPLITS
 
 # Theta sketches of 2^14 hashes count exactly up to that size, and within about 0.8% beyond it.
@@ -27,7 +27,7 @@ def approx_cardinality(sessions: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     month = F.date_format(utc_clock("visit_start_time").cast("date"), "yyyy-MM")
     monthly = per_column(
-        sessions.withColumn("month", month),
+        _in_few_parts(sessions).withColumn("month", month),
         columns,
         ["split", "month"],
         filled="count({x})",
@@ -43,7 +43,7 @@ def approx_cardinality(sessions: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def approx_calendar_medians(sessions: DataFrame) -> DataFrame:
     """The estimated median of each activity measure in every calendar group."""
-    rows = spread(sessions.select("split", "visit_start_time", "hits", "pageviews"))
+    rows = _in_few_parts(spread(sessions.select("split", "visit_start_time", "hits", "pageviews")))
     units = per_calendar_unit(
         rows.withColumn("hits_pageviews_ratio", hits_per_pageview(null_as_zero=True))
     )
@@ -73,7 +73,7 @@ def approx_revenue_quartiles(sessions: DataFrame, columns: Sequence[str]) -> Dat
         revenue.cast("double"), [*QUARTILES.values()], QUANTILE_ACCURACY
     )
     return (
-        level_rows(sessions.where(revenue > 0), columns, ["transaction_revenue"])
+        level_rows(_in_few_parts(sessions.where(revenue > 0)), columns, ["transaction_revenue"])
         .groupBy(*LEVEL)
         .agg(
             F.count("*").alias("sessions"),
@@ -82,9 +82,7 @@ def approx_revenue_quartiles(sessions: DataFrame, columns: Sequence[str]) -> Dat
     )
 
 
-def frequent_levels(
-    sessions: DataFrame, columns: Sequence[str], one_in: int = 100
-) -> DataFrame:
+def frequent_levels(sessions: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
     """The levels that at least one in ``one_in`` sessions of a split have.
 
     A first pass keeps ``2 * one_in`` counters per split and column, which cannot lose such a level.
@@ -92,7 +90,7 @@ def frequent_levels(
     """
     kept = {column: F.col(f"{column}_freqItems").cast("array<string>") for column in columns}
     candidates = stack(
-        sessions.where(F.col("split") == split)
+        _in_few_parts(sessions.where(F.col("split") == split))
         .freqItems(list(columns), 1 / (2 * one_in))
         .select(F.lit(split).alias("split"), one_row_each(kept, "column_name", "levels"))
         for split in SPLITS
@@ -107,3 +105,8 @@ def frequent_levels(
         .where(F.col("sessions_estimate") * one_in >= F.col("split_sessions"))
         .select("split", *LEVEL, "split_sessions", "sessions_estimate")
     )
+
+
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """Each task makes its own sketches, so their number must not grow with the table."""
+    return rows.coalesce(task_slots(rows.sparkSession))

@@ -60,6 +60,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even while it has not started all its executors."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a part of a scanned or materialized frame that is about to fan out.
 

@@ -93,7 +93,7 @@ class RunStore:
         """The rows of the named runs; a run that was never saved has none."""
         saved = [versions.latest_version(self._folder(name)) for name in run_names]
         nothing = small_frame(self._root.spark, [], self.SCHEMA)
-        return stack([nothing, *[version.read() for version in saved if version]])
+        return stack([nothing, *[version.table for version in saved if version]])
 
     def _folder(self, run_name: str) -> Folder:
         return self._root / f"run-{quote(run_name, safe='')}"

@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ class Version:
     folder: Folder
     facts: dict[str, Any]
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def table(self) -> DataFrame:
         """The version's table, from the folders that its manifest lists as ``parts``."""
         schema = StructType.fromJson(self.facts["schema"])
         paths = [f"{self.folder.parent_path}/{part}" for part in self.facts["parts"]]
@@ -48,10 +50,9 @@ def new_version(output: Folder) -> Folder:
     return output / f"v{last + 1:08d}"
 
 
-def publish(folder: Folder, **facts: Any) -> Version:
+def publish(folder: Folder, **facts: Any) -> None:
     """Declare a written version complete."""
     folder.write_text(MANIFEST, json.dumps(facts))
-    return Version(folder, facts)
 
 
 def latest_version(output: Folder, **wanted: Any) -> Version | None:
@@ -81,8 +82,8 @@ def write_table(
     check: Callable[[DataFrame], None] | None = None,
     extending: Version | None = None,
     **facts: Any,
-) -> DataFrame:
-    """Write a Parquet table, run ``check`` on what was written, publish it and read it back.
+) -> Version:
+    """Write a Parquet table, run ``check`` on what was written, and publish it.
 
     If it is ``extending`` an unpartitioned version, it includes that one's files without a copy.
     """
@@ -90,9 +91,9 @@ def write_table(
     facts["schema"] = frame.schema.jsonValue()
     facts["parts"] = [*(extending.facts["parts"] if extending else []), folder.name]
     frame.write.partitionBy(*partition_by).parquet(folder.path)
-    written = Version(folder, facts).read()
+    written = Version(folder, facts)
     if check:
-        check(written)
+        check(written.table)
     publish(folder, **facts)
     return written
 
@@ -105,7 +106,7 @@ def restore_table(version: Version, output: Folder) -> None:
 
 def read_table(output: Folder) -> DataFrame:
     """The table that is in force."""
-    return current_version(output).read()
+    return current_version(output).table
 
 
 def one_row_per_key(key: Sequence[str], expected: int) -> Callable[[DataFrame], None]:

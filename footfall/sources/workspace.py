@@ -32,7 +32,7 @@ class Workspace:
         self.root = Folder(spark, path)
         self.runs = RunStore(self.root / "predictions")
         self._force = force
-        self._finished: dict[str, Table] = {}
+        self._built: set[str] = set()
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
@@ -57,36 +57,29 @@ class Workspace:
         are kept too.
         """
         sources = [table.fingerprint for table in inputs]
-        fingerprint = fingerprint_of(footfall.__version__, name, settings, sources)
+        recipe = fingerprint_of(footfall.__version__, name, settings, sources)
         output = self.root / name
-
-        def reuse() -> Table | None:
-            stored = versions.latest_version(output, fingerprint=fingerprint)
-            if stored is None or self._force:
-                return None
-            logger.info("reusing %s", stored.folder.path)
-            versions.restore_table(stored, output)
-            return Table(stored.read(), fingerprint, stored.facts["notes"])
-
-        def make() -> Table:
-            logger.info("building %s", output.path)
-            built = build(*[table.frame for table in inputs])
-            rows, notes = built if isinstance(built, tuple) else (built, {})
-            facts = {"fingerprint": fingerprint, "notes": notes}
-            frame = versions.write_table(
-                rows, output, partition_by=partition_by, check=check, **facts
-            )
-            return Table(frame, **facts)
-
         with self._lock(name):
-            if fingerprint not in self._finished:
-                self._finished[fingerprint] = reuse() or make()
-            return self._finished[fingerprint]
+            stored = versions.latest_version(output, recipe=recipe)
+            if stored and (recipe in self._built or not self._force):
+                logger.info("reusing %s", stored.folder.path)
+                versions.restore_table(stored, output)
+            else:
+                logger.info("building %s", output.path)
+                built = build(*[table.frame for table in inputs])
+                rows, notes = built if isinstance(built, tuple) else (built, {})
+                stored = versions.write_table(
+                    rows, output, partition_by=partition_by, check=check, recipe=recipe, notes=notes
+                )
+                self._built.add(recipe)
+        # The files are part of the fingerprint, so whatever was built on older ones is rebuilt too.
+        fingerprint = fingerprint_of(recipe, stored.facts["parts"])
+        return Table(stored.table, fingerprint, stored.facts["notes"])
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a table under ``name`` in place of the previous one, and read it back."""
         with self._lock(name):
-            return versions.write_table(rows, self.root / name, partition_by=partition_by)
+            return versions.write_table(rows, self.root / name, partition_by=partition_by).table
 
     def read(self, name: str) -> DataFrame:
         """The table that was last published under ``name``."""

@@ -14,18 +14,22 @@ from footfall.streaming.tables import BatchTable
 
 
 class SessionIngest(StreamJob):
-    """Keeps a flat table of each session's latest version, and quarantines invalid deliveries."""
+    """Keeps a flat table of each session's latest version, and quarantines invalid deliveries.
+
+    A ledger of delivery ids recognises retries. Unlike streaming deduplication, it lets a flood of
+    copies shrink on the map side.
+    """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.sessions = BatchTable(folder / "sessions", NATURAL_KEY)
         self.quarantine = BatchTable(folder / "quarantine")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["delivery_id"])
+        self.ledger = BatchTable(folder / "ledger", ["delivery_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(feed.parse_deliveries(batch))
+        seen = self.ledger.matching(batch.select("delivery_id"), "delivery_id")
+        unseen = batch.dropDuplicates(["delivery_id"]).join(seen, "delivery_id", "left_anti")
+        parsed = materialize(feed.parse_deliveries(unseen))
 
         def revised_sessions() -> DataFrame:
             arrived = feed.accepted(parsed).withColumn("versions", F.lit(1))
@@ -34,6 +38,8 @@ class SessionIngest(StreamJob):
 
         self.quarantine.commit(batch_id, lambda: feed.rejected(parsed))
         self.sessions.commit(batch_id, revised_sessions)
+        # The ledger goes last, so that a repeated batch finds the same deliveries new.
+        self.ledger.commit(batch_id, lambda: parsed.select("delivery_id"))
 
     def result(self) -> DataFrame:
         return self.sessions.read().selectExpr(

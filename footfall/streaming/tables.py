@@ -31,7 +31,7 @@ class BatchTable:
             return
         rows = build().withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
         if current and len(current.facts["parts"]) >= self._max_parts:
-            rows, current = self._newest(current.read().unionByName(rows)), None
+            rows, current = self._newest(current.table.unionByName(rows)), None
         versions.write_table(rows, self._output, extending=current, batch_id=batch_id)
 
     def exists(self) -> bool:

@@ -9,6 +9,14 @@ from footfall.sources.files import Folder
 from footfall.sources.workspace import Workspace
 from tests import shop
 
+# Thousands of tiny jobs gain nothing from large memory pages or the optimizing compiler.
+QUICK_START = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +26,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_START,
             # A zone with a half-hour offset and daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

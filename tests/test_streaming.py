@@ -75,10 +75,12 @@ def test_streamed_daily_activity_equals_adding_up_winners_by_hand(spark, medium_
     assert_same_rows(records(streams.stream_daily_activity(spark, medium_data)), expected)
 
 
-@pytest.mark.parametrize("published", [False, True])
-def test_ingest_resumes(spark, monkeypatch, tmp_path, folder, published):
+@pytest.mark.parametrize(
+    ("table", "published"), [("sessions", False), ("sessions", True), ("ledger", True)]
+)
+def test_ingest_resumes(spark, monkeypatch, tmp_path, folder, table, published):
     feed = odd_feed()
-    arguments = "session_feed", feed, "sessions", published
+    arguments = "session_feed", feed, table, published
     job = run_with_a_stop(
         spark, monkeypatch, tmp_path / "in", lambda: SessionIngest(folder), *arguments
     )
