@@ -20,19 +20,19 @@ def _new_folder(spark: SparkSession) -> Folder:
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat session table that a stream of raw deliveries leaves behind."""
     feed = read_input(spark, data_dir, "session_feed")
-    return SessionIngest(_new_folder(spark)).backfill(feed, "delivery_id")
+    return SessionIngest(_new_folder(spark)).backfill(feed)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic and revenue per channel, after all late and corrected deliveries."""
     feed = read_input(spark, data_dir, "session_feed")
-    return DailyActivity(_new_folder(spark)).backfill(feed, "delivery_id")
+    return DailyActivity(_new_folder(spark)).backfill(feed)
 
 
 def stream_visitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's activity totals and label, after all sessions have arrived."""
     sessions = read_sessions(spark, data_dir).select(*VisitorTotals.READS)
-    return VisitorTotals(_new_folder(spark)).backfill(sessions, "session_key")
+    return VisitorTotals(_new_folder(spark)).backfill(sessions)
 
 
 STREAM_VISITOR_TOTALS_SQL = """
@@ -48,7 +48,7 @@ FROM web_sessions GROUP BY split, visitor_id
 def stream_past_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's last-week activity and visit gap, after all revisions by late sessions."""
     sessions = read_sessions(spark, data_dir).select(*PastActivity.READS)
-    return PastActivity(_new_folder(spark)).backfill(sessions, "session_key")
+    return PastActivity(_new_folder(spark)).backfill(sessions)
 
 
 STREAM_PAST_ACTIVITY_SQL = f"""
@@ -63,7 +63,7 @@ def stream_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SessionEnrichment(
         _new_folder(spark), sessions, read_input(spark, data_dir, "place_zones")
     )
-    return job.backfill(sessions.where(is_test()).select(*job.READS), "session_key")
+    return job.backfill(sessions.where(is_test()).select(*job.READS))
 
 
 STREAM_ENRICH_SESSIONS_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import utc_clock
 from footfall.operators.merging import DELIVERY_ORDER, latest_deliveries
-from footfall.runtime import materialize
+from footfall.runtime import materialize, spread
 from footfall.schema import NATURAL_KEY, NOT_SET, SESSION_COLUMNS
 from footfall.sources import feed
 from footfall.sources.files import Folder
@@ -63,7 +63,7 @@ class DailyActivity(StreamJob):
         self.contributions = BatchTable(folder / "contributions", NATURAL_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_deliveries(batch).select(
+        parsed = feed.parse_deliveries(spread(batch)).select(
             *NATURAL_KEY,
             *DELIVERY_ORDER,
             "reason",

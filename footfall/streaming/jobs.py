@@ -70,13 +70,12 @@ class StreamJob(ABC):
             for name in defaults:
                 conf.unset(name)
 
-    def backfill(
-        self, history: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES
-    ) -> DataFrame:
-        """Start a new job from a stored table, which lands as files of rising ``arrival``."""
+    def backfill(self, history: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Start a new job from a stored table, whose rows land unchanged as several files."""
         spark, landing = history.sparkSession, self.folder / "backfill"
-        files = max(history.rdd.getNumPartitions(), batches)
-        history.repartitionByRange(files, arrival).write.parquet(landing.path)
-        stream = watch_folder(spark, landing.path, history.schema, math.ceil(files / batches))
+        rows_per_batch = math.ceil(history.count() / batches)
+        history.write.option("maxRecordsPerFile", rows_per_batch).parquet(landing.path)
+        files = sum(name.endswith(".parquet") for name in landing.names())
+        stream = watch_folder(spark, landing.path, history.schema, max(files // batches, 1))
         self.start(stream).awaitTermination()
         return self.result()

@@ -136,7 +136,7 @@ def test_enrichment_resumes_with_the_encodings_it_stored(
 
 def test_a_backfill_takes_several_batches_and_leaves_the_settings_alone(spark, folder, odd_data):
     before = spark.conf.getAll
-    VisitorTotals(folder).backfill(read_sessions(spark, odd_data), "session_key")
+    VisitorTotals(folder).backfill(read_sessions(spark, odd_data))
     assert versions.current_version(folder / "totals").facts["batch_id"] == 2
     assert list(Path(folder.path, "progress/state").rglob("*.changelog"))
     assert spark.conf.getAll == before
