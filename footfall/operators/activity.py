@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_SECONDS, within_day
 from footfall.functions.sql import listed
 from footfall.operators import ordering
-from footfall.operators.joins import join_lookup
+from footfall.operators.reshape import stack
 
 Direction = Literal["past", "future"]
 
 HORIZON_DAYS = (1, 3, 7, 14, 30)
 VISITOR = ("visitor_id",)
 VISIT_ORDER = ("visit_start_time", "session_key")
+LANE = (*VISITOR, "_slice", "_lane_start")
 SUMMED = ("visits", "hits", "pageviews")
 
 
@@ -48,26 +49,18 @@ def activity_windows(
             F.zeroifnull("pageviews").alias("pageviews"),
         )
     )
-    lane = [*VISITOR, "_slice", "_lane_start"]
-    lane_day = [*lane, "_lane_time"]
-    day_order = ("_lane_time", "_slice")
-
-    all_lanes = _window_sums(direction, days, VISITOR, day_order)
-    own_lane = _window_sums(direction, days, lane, day_order)
-    other_lanes = (
-        laned.where(ordering.crosses_cut(VISITOR))
-        .groupBy(*lane_day)
-        .agg(*[F.sum(measure).alias(measure) for measure in SUMMED])
-        .selectExpr(
-            *lane_day, *[f"{all_lanes[name]} - {own_lane[name]} AS _{name}" for name in all_lanes]
-        )
-    )
-    sums = join_lookup(laned, other_lanes, lane_day).selectExpr(
-        "session_key",
-        *[
-            f"{total} + coalesce(_{name}, 0) AS {name}"
-            for name, total in _window_sums(direction, days, lane, VISIT_ORDER).items()
-        ],
+    # A heading sorts before the sessions of its lane and day, and so reaches them without a join.
+    in_lane = f"PARTITION BY {listed(LANE)} ORDER BY {listed(VISIT_ORDER)} ROWS UNBOUNDED PRECEDING"
+    own_lane = _window_sums(direction, days, LANE, VISIT_ORDER)
+    totals = [
+        f"{total} + coalesce(_other_lanes[{index}], 0) AS {name}"
+        for index, (name, total) in enumerate(own_lane.items())
+    ]
+    sums = (
+        stack([laned, _day_headings(laned, direction, days)])
+        .withColumn("_other_lanes", F.expr(f"last(_other_lanes, true) OVER ({in_lane})"))
+        .selectExpr("session_key", *totals)
+        .where(F.isnotnull("session_key"))
     )
     features = [_features(direction, horizon) for horizon in days]
     return sums.selectExpr(
@@ -137,6 +130,20 @@ def _assign_lanes(rows: DataFrame) -> DataFrame:
     )
 
 
+def _day_headings(laned: DataFrame, direction: Direction, days: Sequence[int]) -> DataFrame:
+    """For each day of each lane of a split visitor, the window sums over the ``_other_lanes``."""
+    day_order = ("_lane_time", "_slice")
+    all_lanes = _window_sums(direction, days, VISITOR, day_order)
+    own_lane = _window_sums(direction, days, LANE, day_order)
+    others = ", ".join(f"{all_lanes[name]} - {own_lane[name]}" for name in all_lanes)
+    return (
+        laned.where(ordering.crosses_cut(VISITOR))
+        .groupBy(*LANE, "_lane_time")
+        .agg(*[F.sum(measure).alias(measure) for measure in SUMMED])
+        .selectExpr(*LANE, "_lane_time AS visit_start_time", f"array({others}) AS _other_lanes")
+    )
+
+
 def _window_sums(
     direction: Direction, days: Sequence[int], partition: Sequence[str], order: Sequence[str]
 ) -> dict[str, str]:

@@ -37,6 +37,7 @@ def pairs(columns: Sequence[str]) -> list[Category]:
 
 
 def feature_names(categories: Sequence[Category], suffix: str) -> list[str]:
+    """The column that an encoder gives each category."""
     return [f"{'__'.join(category)}_{suffix}" for category in categories]
 
 

@@ -11,6 +11,7 @@ from footfall.functions.measures import is_bounce, is_train, log_target, total_r
 from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import numbered
 from footfall.runtime import small_frame
+from footfall.schema import TRAIN, VISITOR_KEY
 
 FOLDS = 5
 SEED = 71
@@ -44,11 +45,17 @@ def deal(frame: DataFrame, order: Sequence[Column | str], folds: int = FOLDS) ->
 
 
 def with_folds(rows: DataFrame, folds_by_visitor: DataFrame) -> DataFrame:
-    """Add the visitor's ``fold`` to train rows; it is null on test rows."""
+    """Add the visitor's ``fold`` to train sessions; it is null on test sessions."""
     joined = join_lookup(rows, folds_by_visitor.select("visitor_id", "fold"), ["visitor_id"])
     return joined.withColumn("fold", F.when(is_train(), F.col("fold")))
 
 
+def visitors_with_folds(visitors: DataFrame, folds_by_visitor: DataFrame) -> DataFrame:
+    """``with_folds`` for one row per split and visitor, where no key is hot."""
+    of_train = folds_by_visitor.select(F.lit(TRAIN).alias("split"), "visitor_id", "fold")
+    return visitors.join(of_train, list(VISITOR_KEY), "left")
+
+
 def size_balanced_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     """One row per visitor, with folds that hold nearly equal numbers of sessions.
 

@@ -30,6 +30,7 @@ def place_counts(sessions: DataFrame, columns: Sequence[str] = HIERARCHY) -> Dat
 
 
 def is_known(column: str) -> Column:
+    """Whether a normalized place column names a place."""
     return F.col(column) != UNKNOWN
 
 

@@ -22,6 +22,8 @@ class BlockChoice:
 
 @dataclass(frozen=True)
 class FoldSettings:
+    """How train visitors are dealt to folds; see ``operators.folds.visitor_folds``."""
+
     method: str = "group"
     count: int = FOLDS
     seed: int = SEED
