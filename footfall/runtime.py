@@ -66,6 +66,15 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def task_memory_mb(spark: SparkSession) -> int:
+    """Each running task's share of the heap."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        heap_bytes = spark._jvm.Runtime.getRuntime().maxMemory()
+        return heap_bytes // 2**20 // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a part of a scanned or materialized frame that is about to fan out.
 
