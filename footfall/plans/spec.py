@@ -41,8 +41,8 @@ class RunSpec:
 
     ``drop_features`` and ``drop_containing`` refer to names before any prefix or suffix. The
     stacked model has a feature for each prediction slot that ``min_slot_visitors`` train visitors
-    fill; rarer ones could not fill a leaf. ``models_at_once`` trades memory for time, and is best
-    set to 1 when one model fills the cluster.
+    fill; rarer ones could not fill a leaf. ``models_at_once`` is the most fold models that are
+    fitted side by side; fewer are if their rows would not fit in memory.
     """
 
     blocks: tuple[BlockChoice, ...]
