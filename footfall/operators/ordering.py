@@ -19,8 +19,9 @@ from footfall.operators.joins import null_safe_join
 from footfall.runtime import materialize
 
 ROWS_PER_SLICE = 200_000
-MIN_SLICES, MAX_SLICES = 64, 16_384
+MIN_SLICES = 64
 SAMPLED_ROWS_PER_SLICE = 16
+SLICE_COLUMNS = ("_slice", "_lower", "_upper")
 # monotonically_increasing_id holds the row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
 
@@ -47,15 +48,17 @@ def top_k_per_group(
     return frame.withColumn(name, place).where(F.col(name) <= k)
 
 
-def cut_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def cut_into_slices(
+    frame: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Add ``_slice``, which rises along ``order``, and its cuts ``_lower`` and ``_upper``.
 
-    The cuts come from a sample of bounded size and are then constants of the plan, so a row is in
-    the same slice however often it is computed. The outermost two cuts are null.
+    The cuts come from a few sampled rows per slice and are then constants of the plan, so a row is
+    in the same slice however often it is computed. The outermost two cuts are null.
     """
     places = frame.select(*order)
     rows = max(places.count(), 1)
-    slices = min(max(rows // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
+    slices = max(rows // rows_per_slice, MIN_SLICES)
     sample = places.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
     chosen = F.filter(
         F.sort_array(F.collect_list(F.struct(*order))),
@@ -81,7 +84,8 @@ def cut_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def touches_cut(cut: str, columns: Sequence[str]) -> Column:
     """Whether a row agrees with the ``_lower`` or ``_upper`` cut of its slice in these columns."""
-    return F.expr(" AND ".join(f"{cut}.{quoted(name)} <=> {quoted(name)}" for name in columns))
+    agreements = [f"{cut}.{quoted(name)} <=> {quoted(name)}" for name in columns]
+    return F.expr(" AND ".join(agreements) or "true")
 
 
 def crosses_cut(keys: Sequence[str]) -> Column:
@@ -108,9 +112,16 @@ def over_groups(
 ) -> DataFrame:
     """Add window functions over each group of ``keys``, in an ascending order without ties.
 
-    The rows are shuffled once but read several times, so materialize a frame that is costly.
+    Without keys the whole table is one group. The rows are shuffled once but read several times,
+    so materialize a frame that is costly.
     """
-    sliced = cut_into_slices(frame, [*keys, *order])
+    return over_slices(cut_into_slices(frame, [*keys, *order]), keys, order, **functions)
+
+
+def over_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: SlicedFunction
+) -> DataFrame:
+    """``over_groups`` for rows that are already cut along the keys and a prefix of the order."""
     piece = [*keys, "_slice"]
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*piece).orderBy(*order)
@@ -128,7 +139,7 @@ def over_groups(
         )
     )
     return null_safe_join(sliced, F.broadcast(carries), piece, "left").select(
-        *frame.columns,
+        *[quoted(name) for name in sliced.columns if name not in SLICE_COLUMNS],
         *[f.finish(F.col(f"_carry_{name}"), within).alias(name) for name, f in functions.items()],
     )
 
@@ -142,6 +153,18 @@ def row_number() -> SlicedFunction:
     )
 
 
+def sum_before(column: str) -> SlicedFunction:
+    """The sum over the group's earlier rows, of a column without nulls."""
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    return SlicedFunction(
+        F.sum(column),
+        lambda part, across: F.sum(part).over(across) - part,
+        lambda before, within: (
+            F.zeroifnull(before) + F.sum(column).over(within.rowsBetween(*so_far)) - F.col(column)
+        ),
+    )
+
+
 def previous_value(column: str) -> SlicedFunction:
     """The previous row's value of the column that leads the order."""
     return SlicedFunction(
