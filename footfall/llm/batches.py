@@ -7,13 +7,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Word arrays take about twenty times the bytes of their text.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the frame's session hand rows to Python a few megabytes at a time, unless told otherwise.
+
+    Spark's default suits narrow rows. With documents, the copies of each batch outside the heap
+    would add hundreds of megabytes to every task.
+    """
+    conf = frame.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return frame
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:

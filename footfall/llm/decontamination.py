@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import bounds_of, broadcast_with_code, lists_of, ranges, text_function
+from footfall.llm.batches import (
+    bounds_of,
+    broadcast_with_code,
+    in_small_batches,
+    lists_of,
+    ranges,
+    text_function,
+)
 from footfall.llm.fm_index import FMIndex
 from footfall.llm.rows import InputRows
 from footfall.llm.spans import replace_spans
@@ -55,7 +62,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    rows = InputRows(docs)
+    rows = InputRows(in_small_batches(docs))
     nothing = {"items": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
     searched = spread(rows.frame).withColumns(nothing)
     for number, block in enumerate(_blocks(benchmark, block_bytes)):

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import lists_of, run_starts, text_function
+from footfall.llm.batches import in_small_batches, lists_of, run_starts, text_function
 from footfall.llm.rows import InputRows
 from footfall.llm.words import WHITE_SPACE, Words, shingle_sets
 from footfall.runtime import materialize, spread
@@ -46,7 +46,7 @@ FEATURES = (
 # Deviations from the trusted median, in spreads, at which a feature's effect may bend.
 KNOTS = (1.0, 3.0)
 LEAST_SPREAD = 0.02
-PRIOR_BINS = 50
+PRIOR_BINS, PRIOR_FOLDS = 50, 10
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def fit_quality_model(
     A null id is never trusted. A null text is an empty one. Without any trusted document, as in an
     empty corpus, there is nothing to tell apart, and the model scores everything 0.5.
     """
-    rows, marks = InputRows(docs), InputRows(trusted)
+    rows, marks = InputRows(in_small_batches(docs)), InputRows(trusted)
     measure = text_function(lambda texts: [_as_lists(text_features(texts))], "own array<float>")
     measured = spread(rows.frame).select(
         rows["doc_id"].alias("doc_id"), measure(rows["text"]).own.alias("features")
@@ -133,7 +133,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     They replace columns of these names. Null texts score as empty ones do, long texts are measured
     whole, and equal texts get equal scores. An empty table gives an empty result.
     """
-    rows = InputRows(docs)
+    rows = InputRows(in_small_batches(docs))
     score = text_function(
         lambda texts: [_sigmoid(model.log_odds(text_features(texts)))], "score double"
     )
@@ -217,9 +217,14 @@ def _estimate_prior(
 ) -> float:
     """Above a score that only good text reaches, the corpus has ``prior`` times the trusted share.
 
-    The score taken is the one at which that ratio has the lowest upper confidence bound.
+    The score taken is the one at which that ratio has the lowest upper confidence bound. Trusted
+    text is scored as unseen text would be, against the centre and spread of the other folds.
     """
-    trusted_scores = model.log_odds(positives)
+    folds = np.arange(len(positives)) % PRIOR_FOLDS
+    trusted_scores = np.empty(len(positives))
+    for fold in np.unique(folds):
+        unseen = replace(_typicality(positives[folds != fold]), weights=model.weights)
+        trusted_scores[folds == fold] = unseen.log_odds(positives[folds == fold])
     edges = np.quantile(trusted_scores, np.arange(PRIOR_BINS) / PRIOR_BINS, method="lower")
 
     def edges_reached(features: pa.Array) -> pa.Array:

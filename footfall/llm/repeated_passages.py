@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import chunks, run_starts
+from footfall.llm.batches import chunks, in_small_batches, run_starts
 from footfall.llm.rows import InputRows
 from footfall.llm.spans import bind, replace_spans, running
 from footfall.llm.words import GOLDEN, NOT_ALPHANUMERIC, WHITE_SPACE, Words, scrambled
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     comes last. Rows that tie in rank, such as repeated ones, take nothing from each other. An empty
     table gives an empty result.
     """
-    rows, key = InputRows(docs), ["rank", "text_key"]
+    rows, key = InputRows(in_small_batches(docs)), ["rank", "text_key"]
     frame = spread(rows.frame).withColumns(
         {
             "rank": F.coalesce(rows[rank].cast("bigint"), F.lit(LAST_RANK)),

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import text_function
+from footfall.llm.batches import in_small_batches, text_function
 from footfall.llm.rows import InputRows
 from footfall.llm.spans import replace_spans
 from footfall.runtime import spread
@@ -92,7 +92,7 @@ def find_secrets(
     Null and empty texts have no secrets, long ones are scanned whole, and repeated rows get the
     same list. An empty table gives an empty result.
     """
-    rows = InputRows(docs)
+    rows = InputRows(in_small_batches(docs))
     dictionary = identifier_dictionary(identifiers)
     anything = "|".join([SENSITIVE_WORD, *(pattern for pattern, _, _ in SHAPES.values())])
 
