@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import in_small_batches, lists_of, run_starts, text_function
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.words import WHITE_SPACE, Words, shingle_sets
 from footfall.runtime import materialize, spread
 
@@ -105,7 +105,7 @@ def fit_quality_model(
     )
     known = marks.frame.select(marks["doc_id"].alias("doc_id"), F.lit(True).alias("trusted"))
     examples = materialize(
-        measured.join(known.distinct(), "doc_id", "left")
+        join_totals(measured, known.distinct(), "doc_id", "left")
         .groupBy("features")
         .agg(F.max("trusted").alias("trusted"))
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "features"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind
 from footfall.operators.joins import join_lookup, null_safe_join
 from footfall.runtime import materialize, spread
@@ -150,8 +150,7 @@ def calibrate(
         *[rows[name].alias(name) for name in ("doc_id", "base_failed", *COUNTS)],
     )
     holdout = (
-        candidates.where("NOT base_failed")
-        .join(agreed_labels(labels), "doc_id")
+        join_totals(candidates.where("NOT base_failed"), agreed_labels(labels), "doc_id")
         .select("stratum", "good", *COUNTS)
         .distinct()
     )

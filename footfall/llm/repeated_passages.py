@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import chunks, in_small_batches, run_starts
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind, replace_spans, running
 from footfall.llm.words import GOLDEN, NOT_ALPHANUMERIC, WHITE_SPACE, Words, scrambled
 from footfall.operators.joins import join_lookup
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     )
     spans = F.sort_array(F.collect_set(F.struct("start", "end")))
     removals = (
-        occurrences.join(shared, "digest")
+        join_totals(occurrences, shared.drop("n"), "digest")
         .where("rank > earliest OR is_echo")
         .groupBy(*key)
         .agg(bind(spans, _merged).alias("removed"))

@@ -1,8 +1,10 @@
-"""Carrying a caller's columns through an operator, whatever they are called."""
+"""Carrying a caller's columns through an operator, and joining rows to their groups' totals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.runtime import materialize
+
 # Whole documents are about a hundred times as wide as the rows that windows usually slice.
 DOCUMENTS_PER_SLICE = 25_000
 
@@ -33,3 +35,12 @@ class InputRows:
             if public.lower() not in results
         ]
         return frame.select(*kept, *results)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, so that a hot key is split among tasks.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle. An aggregate
+    does not, as it ends in the join's own tasks, unless it has been stored first.
+    """
+    return rows.join(materialize(totals), on, how)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind, matches, replace_spans, with_pieces
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize, spread
@@ -225,16 +225,15 @@ def _disclosures(corpus: DataFrame, carriers: DataFrame, policy: Policy) -> Data
     )
     information = F.log(total / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
-    return (
-        together.join(with_form.toDF("form", "with_form"), "form")
-        .join(with_entity.toDF("entity", "with_entity"), "entity")
-        .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
+    counted = join_totals(together, with_form.toDF("form", "with_form"), "form")
+    return join_totals(counted, with_entity.toDF("entity", "with_entity"), "entity").select(
+        "entity", "form", F.try_divide(mutual_information, information).alias("disclosure")
     )
 
 
 def _replacements(carriers: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
     """Per text that has any, a map from each revealing term to what takes its place."""
-    revealing = disclosures.where(F.col("disclosure") > policy.max_disclosure)
+    revealing = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure))
     is_own = F.col("form") == F.col("term")
     broader = F.when(F.col("only_own"), policy.generalise(F.col("term")))
     entry = F.struct("term", F.coalesce(broader, F.lit(REMOVED)))
