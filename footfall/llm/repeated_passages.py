@@ -140,14 +140,13 @@ def _unit_starts(words: Words, folded: np.ndarray, kind: str) -> tuple[np.ndarra
 
     breaks, spaces = places(b"\n"), places(WHITE_SPACE)
     line_breaks = before_each_word(breaks)
+    line_breaks[words.bounds[:-1][words.counts > 0]] = 2
     opens = line_breaks >= (2 if kind == "paragraph" else 1)
     if kind == "sentence":
         initials = words.data[words.starts]
         is_capitalised = (initials >= ord("A")) & (initials <= ord("Z")) | (words.hashes() != folded)
         is_spaced = np.isin(words.data[words.starts - 1], list(WHITE_SPACE + b"\"'(["))
         opens |= (is_capitalised | (before_each_word(places(b".!?")) > 0)) & is_spaced
-    has_words = words.counts > 0
-    opens[words.bounds[:-1][has_words]] = True
     firsts = np.flatnonzero(opens)
 
     def after_last(found: np.ndarray) -> np.ndarray:
