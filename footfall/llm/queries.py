@@ -111,9 +111,12 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the passages that occur earlier in the corpus, and where they were."""
-    docs = read_input(spark, data_dir, "documents")
-    return repeated_passages.remove_repeats(docs, repeated_passages.Units("sentence")).select(
+    """Each text without the passages that occur earlier in the corpus, and where they were.
+
+    Lines are wrapped so that no repeated passage of over 50 words goes unnoticed.
+    """
+    units = repeated_passages.Units("sentence", min_words=25, wrap_words=13)
+    return repeated_passages.remove_repeats(read_input(spark, data_dir, "documents"), units).select(
         "doc_id",
         F.col("deduplicated_text").alias("text"),
         F.size("removed").cast("bigint").alias("n_removed_spans"),

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,15 @@ class Units:
     A ``paragraph`` ends at a blank line and a ``line`` at a line break. Web text often has a whole
     paragraph on a line, with borrowed passages in its middle; ``sentence`` therefore also breaks
     lines after ``.``, ``!`` or ``?`` and before a capitalised word.
+
+    Units of more than ``wrap_words`` are wrapped, at places that depend only on the words around
+    them. Any passage of ``min_words + 2 * wrap_words`` words that recurs verbatim is then found,
+    wherever in a line it starts and ends.
     """
 
     kind: str = "line"
     min_words: int = 25
+    wrap_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in UNITS or self.min_words < 1:
@@ -105,7 +111,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
     for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
         words = Words(chunk["text"], NOT_ALPHANUMERIC)
         hashes = Words(pc.utf8_lower(chunk["text"]), NOT_ALPHANUMERIC).hashes()
-        firsts, offsets = _unit_starts(words, hashes, units.kind)
+        firsts, offsets = _unit_starts(words, hashes, units)
         edges = np.append(firsts, len(hashes))
         unit_owners = np.searchsorted(words.bounds, firsts, "right") - 1
         begin, stop = _passages(edges, unit_owners, units.min_words)
@@ -127,7 +133,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         )
 
 
-def _unit_starts(words: Words, folded: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+def _unit_starts(words: Words, folded: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each unit, and where the unit starts, with any bullet or opening quote."""
 
     def places(characters: bytes) -> np.ndarray:
@@ -141,12 +147,16 @@ def _unit_starts(words: Words, folded: np.ndarray, kind: str) -> tuple[np.ndarra
     breaks, spaces = places(b"\n"), places(WHITE_SPACE)
     line_breaks = before_each_word(breaks)
     line_breaks[words.bounds[:-1][words.counts > 0]] = 2
-    opens = line_breaks >= (2 if kind == "paragraph" else 1)
-    if kind == "sentence":
+    opens = line_breaks >= (2 if units.kind == "paragraph" else 1)
+    if units.kind == "sentence":
         initials = words.data[words.starts]
         is_capitalised = (initials >= ord("A")) & (initials <= ord("Z")) | (words.hashes() != folded)
         is_spaced = np.isin(words.data[words.starts - 1], list(WHITE_SPACE + b"\"'(["))
         opens |= (is_capitalised | (before_each_word(places(b".!?")) > 0)) & is_spaced
+    if units.wrap_words and len(opens) > units.wrap_words:
+        # Each stretch of that many words without a break gets one at its word of least hash.
+        stretches = sliding_window_view(folded * ~opens, units.wrap_words)
+        opens[stretches.argmin(axis=1) + np.arange(len(stretches))] = True
     firsts = np.flatnonzero(opens)
 
     def after_last(found: np.ndarray) -> np.ndarray:
