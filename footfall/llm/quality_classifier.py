@@ -10,6 +10,7 @@ Scores depend on the text alone, through measures of its form that hold across l
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -56,7 +57,8 @@ class Training:
     At most ``max_positives`` trusted documents are used, chosen by hash; they are broadcast. All
     unlabelled documents are used, dealt by hash into shards of about ``shard_rows``. In each of the
     ``rounds``, every shard takes ``steps`` from the common weights and the results are averaged.
-    A known ``prior`` takes the place of the estimate.
+    Weights decay more the fewer positives there are, as under a normal prior of ``weight_variance``.
+    A known class ``prior`` takes the place of the estimate.
     """
 
     max_positives: int = 20_000
@@ -66,6 +68,7 @@ class Training:
     batch_rows: int = 1024
     learning_rate: float = 0.03
     weight_decay: float = 1e-4
+    weight_variance: float = 2.0
     prior: float | None = None
     seed: int = 0
 
@@ -184,7 +187,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def risk_gradient(
     weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> np.ndarray:
-    """The direction in which the non-negative risk with the sigmoid loss rises, on one batch.
+    """The direction in which the non-negative risk rises, on one batch.
+
+    Good text has the logistic loss, so no trusted document is given up for lost. Bad text has the
+    bounded sigmoid loss, which limits the harm of an error in the prior.
 
     The risk on bad text is that of calling unlabelled text good, less the part that good text has
     in it. If this estimate is negative the model has overfitted, and the step only undoes that.
@@ -196,7 +202,9 @@ def risk_gradient(
 
     (good, good_slope), (overall, overall_slope) = acceptance(positives), acceptance(unlabelled)
     bad_risk, bad_slope = overall - prior * good, overall_slope - prior * good_slope
-    return bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
+    if bad_risk < 0:
+        return -bad_slope
+    return bad_slope - prior * _sigmoid(-positives @ weights) @ positives / len(positives)
 
 
 def _typicality(positives: np.ndarray) -> QualityModel:
@@ -265,16 +273,17 @@ def _descend(
 ) -> np.ndarray:
     """Adam on batches that cycle through both sets. Penalties are kept from turning into rewards."""
 
-    def batches(features: np.ndarray):
+    def batches(features: np.ndarray) -> Iterator[np.ndarray]:
         design, size = model.design(features), min(len(features), training.batch_rows)
         order = np.resize(random.permutation(len(design)), (training.steps, size))
         return (design[chosen] for chosen in order)
 
     weights = model.weights.copy()
+    decay = training.weight_decay + 1 / (training.weight_variance * len(positives))
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step, batch in enumerate(zip(batches(positives), batches(unlabelled), strict=True), 1):
         gradient = risk_gradient(weights, *batch, model.prior)
-        gradient[1:] += training.weight_decay * weights[1:]
+        gradient[1:] += decay * weights[1:]
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.999 * energy + 0.001 * gradient**2
         scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
