@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.llm.batches import broadcast_with_code, chunks, lists_of
+from footfall.llm.batches import broadcast_with_code, chunks, in_small_batches, lists_of
 from footfall.llm.encoding import Encoder
 from footfall.llm.rows import InputRows
 from footfall.operators.joins import join_lookup
 
+ENCODED_AT_ONCE_BYTES = 3 * 2**20
 STORED = "part int, offset bigint, n_tokens bigint, token_ids array<int>"
 RESERVED = ("doc_id", "text", "part", "offset", "start", "first_token", "n_tokens", "token_ids")
 
@@ -77,7 +78,7 @@ def write_token_files(
     """
     if clashes := [name for name in metadata if name.lower() in RESERVED]:
         raise ValueError(f"metadata cannot be called {', '.join(clashes)}")
-    spark, rows = docs.sparkSession, InputRows(docs)
+    spark, rows = docs.sparkSession, InputRows(in_small_batches(docs))
     encoder = broadcast_with_code(spark, Encoder(tokenizer_file))
     ordered = (
         rows.frame.select(*[rows[name].alias(name) for name in ("doc_id", *metadata, "text")])
@@ -131,7 +132,7 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     part, written = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for chunk in chunks(batch["text"], 4 * 2**20):
+        for chunk in chunks(batch["text"], ENCODED_AT_ONCE_BYTES):
             lists = encoder.encode(batch["text"][chunk])
             ends = lists.offsets.to_numpy()
             ids = np.insert(lists.values.to_numpy(), ends[1:], end_id)
@@ -145,6 +146,7 @@ def _encode(
                 .append_column("token_ids", lists_of(ids, bounds))
             )
             written += len(ids)
+    pa.default_memory_pool().release_unused()
 
 
 def _with_starts(tokens: DataFrame, parts: DataFrame) -> DataFrame:
