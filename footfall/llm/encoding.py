@@ -1,5 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -12,8 +13,10 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import lists_of
 
 # Bounds a worker's memory. Words beyond it are encoded again when they come back.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 200
+# A Latin letter and the punctuation mark after it.
+MARKED = '([A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*+,./:;=?@-])'
 # A tokenizer may be applied word by word only if that gives its own ids for all of these.
 PROBES = (
     " Two  words,\tthen a line.\r\nIt's over... isn't it?! ",
@@ -25,9 +28,9 @@ PROBES = (
 class Encoder:
     """Encodes whole texts, without adding special tokens. Null counts as empty.
 
-    Where the tokenizer drops white space and marks word ends, a text's ids are those of its words
-    in a row. Each distinct word then goes through the library once per worker, which is several
-    times faster. Any other tokenizer is given the texts themselves.
+    Where the tokenizer folds case, drops white space and marks word ends, a text's ids are those
+    of its words in a row. Each distinct word then goes through the library once per worker, which
+    is several times faster. Any other tokenizer is given the texts themselves.
     """
 
     def __init__(self, tokenizer_file: str | Path) -> None:
@@ -68,12 +71,14 @@ class Encoder:
         return pa.array([one.ids for one in chain.from_iterable(encoded)], pa.list_(pa.int32()))
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        # With its punctuation set apart, a word has fewer spellings to learn.
-        spaced = pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2")
-        words = pc.ascii_split_whitespace(spaced)
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return lists_of(ids.values, ids.offsets.take(words.offsets))
+        return _concatenated(pc.ascii_split_whitespace(texts), self._by_pieces)
+
+    def _by_pieces(self, words: pa.Array) -> pa.Array:
+        """Without capitals, and with punctuation set apart, there are fewer spellings to learn."""
+        pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(words, MARKED, r"\1 \2"))
+        spelled = pieces.flatten()
+        lowered = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled)
+        return _concatenated(lists_of(lowered, pieces.offsets), self._recall)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which the new ones are learned."""
@@ -97,3 +102,10 @@ class Encoder:
         if len(ends) != len(words):
             return self._directly(words)
         return lists_of(ids, np.append(0, ends))
+
+
+def _concatenated(parts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each list of parts, their ids in a row. Every distinct part is encoded once."""
+    coded = parts.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return lists_of(ids.values, ids.offsets.take(parts.offsets))
