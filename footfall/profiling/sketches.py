@@ -1,22 +1,24 @@
 """Estimates from mergeable sketches of fixed size, for when exact answers cost too much."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import utc_clock
 from footfall.functions.measures import hits_per_pageview
+from footfall.operators.ordering import top_k_per_group
 from footfall.operators.reshape import level_rows, one_row_each, per_column, stack
 from footfall.operators.session_stats import ACTIVITY_MEASURES, CALENDAR_GROUP, per_calendar_unit
 from footfall.profiling.revenue import LEVEL, QUARTILES
-from footfall.runtime import spread, task_slots
+from footfall.runtime import spread
 from footfall.schema import SPLITS
 
 # Theta sketches of 2^14 hashes count exactly up to that size, and within about 0.8% beyond it.
 THETA_LOG_SIZE = 14
-# An estimated quantile is off by at most one thousandth of the rows in rank.
-QUANTILE_ACCURACY = 1_000
+# KLL sketches of this size are off by about three thousandths of the rows in rank, or less.
+QUANTILE_SIZE = 1_000
+TASKS_PER_GANG = 1_024
 
 
 def approx_cardinality(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,9 +29,9 @@ def approx_cardinality(sessions: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     month = F.date_format(utc_clock("visit_start_time").cast("date"), "yyyy-MM")
     monthly = per_column(
-        _in_few_parts(sessions).withColumn("month", month),
+        _with_gang(sessions).withColumn("month", month),
         columns,
-        ["split", "month"],
+        ["split", "month", "gang"],
         filled="count({x})",
         sketch=f"theta_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {THETA_LOG_SIZE})",
     )
@@ -43,62 +45,40 @@ def approx_cardinality(sessions: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def approx_calendar_medians(sessions: DataFrame) -> DataFrame:
     """The estimated median of each activity measure in every calendar group."""
-    rows = _in_few_parts(spread(sessions.select("split", "visit_start_time", "hits", "pageviews")))
+    rows = spread(sessions.select("split", "visit_start_time", "hits", "pageviews"))
     units = per_calendar_unit(
         rows.withColumn("hits_pageviews_ratio", hits_per_pageview(null_as_zero=True))
     )
-    estimates = [
-        F.struct(
-            F.count(measure).alias("sessions"),
-            F.percentile_approx(F.col(measure).cast("double"), 0.5, QUANTILE_ACCURACY).alias(
-                "median_estimate"
-            ),
-        ).alias(measure)
-        for measure in ACTIVITY_MEASURES
-    ]
-    by_measure = one_row_each({name: F.col(name) for name in ACTIVITY_MEASURES}, "measure", "found")
-    return (
-        units.groupBy(*CALENDAR_GROUP)
-        .agg(*estimates)
-        .select(*CALENDAR_GROUP, by_measure)
-        .select(*CALENDAR_GROUP, "measure", "found.*")
-        .where("sessions > 0")
-    )
+    return _quantiles(units, CALENDAR_GROUP, ACTIVITY_MEASURES, {"median_estimate": 0.5})
 
 
 def approx_revenue_quartiles(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The estimated quartiles of paid orders, in millionths, for every non-null level."""
-    revenue = F.col("transaction_revenue")
-    quartiles = F.percentile_approx(
-        revenue.cast("double"), [*QUARTILES.values()], QUANTILE_ACCURACY
-    )
-    return (
-        level_rows(_in_few_parts(sessions.where(revenue > 0)), columns, ["transaction_revenue"])
-        .groupBy(*LEVEL)
-        .agg(
-            F.count("*").alias("sessions"),
-            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
-        )
-    )
+    revenue = ["transaction_revenue"]
+    orders = level_rows(sessions.where("transaction_revenue > 0"), columns, revenue)
+    return _quantiles(orders, LEVEL, revenue, QUARTILES).drop("measure")
 
 
 def frequent_levels(sessions: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
     """The levels that at least one in ``one_in`` sessions of a split have.
 
-    A first pass keeps ``2 * one_in`` counters per split and column, which cannot lose such a level.
-    A second pass counts only those candidates, so rare values are never shuffled.
+    A first pass sketches the commonest levels with so many counters that it cannot lose such a one.
+    A second pass counts only the ``2 * one_in`` best candidates, so rare values are never shuffled.
     """
-    kept = {column: F.col(f"{column}_freqItems").cast("array<string>") for column in columns}
-    candidates = stack(
-        _in_few_parts(sessions.where(F.col("split") == split))
-        .freqItems(list(columns), 1 / (2 * one_in))
-        .select(F.lit(split).alias("split"), one_row_each(kept, "column_name", "levels"))
-        for split in SPLITS
-    ).select("split", "column_name", F.explode("levels").alias("level"))
+    levels = level_rows(sessions, columns, ["split"])
+    estimates = (
+        _with_gang(levels)
+        .groupBy("split", "column_name", "gang")
+        .agg(F.expr(f"approx_top_k(level, {4 * one_in}, {20 * one_in}) AS top"))
+        .select("split", "column_name", F.inline("top").alias("level", "count"))
+        .groupBy("split", *LEVEL)
+        .agg(F.sum("count").alias("count"))
+    )
+    best = [F.desc("count"), "level"]
+    candidates = top_k_per_group(estimates, ["split", "column_name"], best, 2 * one_in, "place")
     sizes = sessions.groupBy("split").agg(F.count("*").alias("split_sessions"))
     return (
-        level_rows(sessions, columns, ["split"])
-        .join(F.broadcast(candidates), ["split", *LEVEL], "left_semi")
+        levels.join(F.broadcast(candidates), ["split", *LEVEL], "left_semi")
         .groupBy("split", *LEVEL)
         .agg(F.count("*").alias("sessions_estimate"))
         .join(F.broadcast(sizes), "split")
@@ -107,6 +87,28 @@ def frequent_levels(sessions: DataFrame, columns: Sequence[str], one_in: int = 1
     )
 
 
-def _in_few_parts(rows: DataFrame) -> DataFrame:
-    """Each task makes its own sketches, so their number must not grow with the table."""
-    return rows.coalesce(task_slots(rows.sparkSession))
+def _quantiles(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group and ``measure`` that has values: their number, ``sessions``, and named quantiles."""
+    sketched = _with_gang(rows).groupBy(*keys, "gang").agg(
+        *[F.kll_sketch_agg_double(F.col(m).cast("double"), QUANTILE_SIZE).alias(m) for m in measures]
+    )
+    each = one_row_each({name: F.col(name) for name in measures}, "measure", "sketch")
+    size = F.kll_sketch_get_n_double("sketch")
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in shares.items()
+    ]
+    return (
+        sketched.select(*keys, each)
+        .where(size > 0)
+        .groupBy(*keys, "measure")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SIZE).alias("sketch"))
+        .select(*keys, "measure", size.alias("sessions"), *estimates)
+    )
+
+
+def _with_gang(rows: DataFrame) -> DataFrame:
+    """Every task makes its own sketches. They are merged within its ``gang`` first, then across."""
+    return rows.withColumn("gang", F.expr(f"spark_partition_id() div {TASKS_PER_GANG}"))
