@@ -4,7 +4,8 @@ A visitor's sessions are ordered by start time, then session key, across both sp
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from itertools import product
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,101 +13,124 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_SECONDS, within_day
 from footfall.functions.sql import listed
 from footfall.operators import ordering
+from footfall.operators.joins import null_safe_join
 from footfall.operators.reshape import stack
 
 Direction = Literal["past", "future"]
 
+DIRECTIONS: tuple[Direction, ...] = ("past", "future")
 HORIZON_DAYS = (1, 3, 7, 14, 30)
+MEASURES = ("hits", "pageviews")
 VISITOR = ("visitor_id",)
 VISIT_ORDER = ("visit_start_time", "session_key")
 LANE = (*VISITOR, "_slice", "_lane_start")
-SUMMED = ("visits", "hits", "pageviews")
+GAPS = ("gap_previous", "gap_next", "gap_previous_wrapped", "gap_next_wrapped")
+VISIT_NUMBERS = (
+    "visit_number_corrected",
+    "visit_number_diff",
+    "lowest_visit_number",
+    "visit_number_rebased",
+)
+
+
+class _Sum(NamedTuple):
+    """One measure over one window."""
+
+    direction: Direction
+    days: int
+    measure: str
+
+    @property
+    def name(self) -> str:
+        return f"_{self.measure}_{self.direction}{self.days}"
+
+    @property
+    def far_day(self) -> int:
+        return -self.days if self.direction == "past" else self.days
 
 
 def activity_names(direction: Direction, days: Sequence[int] = HORIZON_DAYS) -> list[str]:
-    """The columns that ``activity_windows`` adds, in order."""
-    return [name for horizon in days for name in _features(direction, horizon)]
+    """The columns that ``activity_windows`` adds for its usual measures, in order."""
+    return [name for horizon in days for name in _features(direction, horizon, MEASURES)]
 
 
 def activity_windows(
-    sessions: DataFrame, direction: Direction, days: Sequence[int] = HORIZON_DAYS
+    sessions: DataFrame,
+    direction: Direction | Sequence[Direction],
+    days: Sequence[int] = HORIZON_DAYS,
+    *,
+    measures: Sequence[str] = MEASURES,
+    entity: str = "visitor_id",
+    time: str = "visit_start_time",
+    key: str = "session_key",
 ) -> DataFrame:
-    """Per session, the visitor's visits, hits and page views within some days before or after it.
+    """Per ``key``, the entity's visits and summed ``measures`` within some days before or after.
 
-    The session itself and one exactly a horizon away are outside its window. Future windows look
-    ahead, so they suit scoring a finished period but not a live one.
+    ``time`` is in epoch seconds, and measures are integers or decimals with null as 0. The session
+    itself and one exactly a horizon away are outside its window. Future windows look ahead, so they
+    suit scoring a finished period but not a live one. Both directions can share one pass.
 
     A busy visitor is split into lanes by time of day. As horizons are whole days, both ends of a
     window fall into the session's own lane, and a day of any other lane is either wholly inside or
     wholly outside. So each lane is windowed alone, and the others are added from daily totals.
     """
+    directions = [direction] if isinstance(direction, str) else direction
+    sums = [_Sum(*parts) for parts in product(directions, days, ["_visits", *measures])]
     laned = _assign_lanes(
-        sessions.select(
-            *VISITOR,
-            *VISIT_ORDER,
-            F.lit(1).alias("visits"),
-            "hits",
-            F.zeroifnull("pageviews").alias("pageviews"),
+        sessions.select(entity, time, key, F.lit(1), *map(F.zeroifnull, measures)).toDF(
+            *VISITOR, *VISIT_ORDER, "_visits", *measures
         )
     )
     # A heading sorts before the sessions of its lane and day, and so reaches them without a join.
     in_lane = f"PARTITION BY {listed(LANE)} ORDER BY {listed(VISIT_ORDER)} ROWS UNBOUNDED PRECEDING"
-    own_lane = _window_sums(direction, days, LANE, VISIT_ORDER)
     totals = [
-        f"{total} + coalesce(_other_lanes[{index}], 0) AS {name}"
-        for index, (name, total) in enumerate(own_lane.items())
+        f"{_within_lane(own, VISIT_ORDER)} + coalesce(_other_lanes.{own.name}, 0) AS {own.name}"
+        for own in sums
     ]
-    sums = (
-        stack([laned, _day_headings(laned, direction, days)])
+    summed = (
+        stack([laned, _day_headings(laned, sums)])
         .withColumn("_other_lanes", F.expr(f"last(_other_lanes, true) OVER ({in_lane})"))
         .selectExpr("session_key", *totals)
         .where(F.isnotnull("session_key"))
     )
-    features = [_features(direction, horizon) for horizon in days]
-    return sums.selectExpr(
-        "session_key", *[f"{value} AS {name}" for four in features for name, value in four.items()]
-    )
+    features = [
+        f"{value} AS {name}"
+        for side, horizon in product(directions, days)
+        for name, value in _features(side, horizon, measures).items()
+    ]
+    return summed.selectExpr("session_key", *features).withColumnRenamed("session_key", key)
 
 
-def visit_gaps(sessions: DataFrame) -> DataFrame:
-    """Seconds since the visitor's previous session and until the next, also without whole days."""
-    start = F.col("visit_start_time")
+def visit_sequence(sessions: DataFrame) -> DataFrame:
+    """``GAPS`` and ``VISIT_NUMBERS`` of each session, from one pass over the visitor's history."""
+    start, reported = F.col("visit_start_time"), F.col("visit_number")
     neighbours = ordering.over_groups(
-        sessions.select(*VISITOR, *VISIT_ORDER),
+        sessions.select(*VISITOR, *VISIT_ORDER, reported),
         VISITOR,
         VISIT_ORDER,
         previous_start=ordering.previous_value("visit_start_time"),
         next_start=ordering.next_value("visit_start_time"),
+        observed=ordering.row_number(),
+        lowest=ordering.group_min(reported),
     )
     since, until = start - F.col("previous_start"), F.col("next_start") - start
-    return neighbours.select(
-        "session_key",
-        "visitor_id",
-        since.alias("gap_previous"),
-        until.alias("gap_next"),
-        within_day(since).alias("gap_previous_wrapped"),
-        within_day(until).alias("gap_next_wrapped"),
+    observed, lowest = F.col("observed"), F.col("lowest")
+    gaps = since, until, within_day(since), within_day(until)
+    numbers = observed, reported - observed, lowest, observed - 1 + lowest
+    return neighbours.select("session_key", *VISITOR, *gaps, *numbers).toDF(
+        "session_key", *VISITOR, *GAPS, *VISIT_NUMBERS
     )
 
 
+def visit_gaps(sessions: DataFrame) -> DataFrame:
+    """Seconds since the visitor's previous session and until the next, also without whole days."""
+    uncounted = sessions.withColumn("visit_number", F.lit(0))
+    return visit_sequence(uncounted).select("session_key", *VISITOR, *GAPS)
+
+
 def resequence_visits(sessions: DataFrame) -> DataFrame:
     """Number each visitor's sessions as observed, beside the tracker's counter, which can skip."""
-    counted = ordering.over_groups(
-        sessions.select(*VISITOR, *VISIT_ORDER, "visit_number"),
-        VISITOR,
-        VISIT_ORDER,
-        visit_number_corrected=ordering.row_number(),
-        lowest_visit_number=ordering.group_min("visit_number"),
-    )
-    observed, lowest = F.col("visit_number_corrected"), F.col("lowest_visit_number")
-    return counted.select(
-        "session_key",
-        "visitor_id",
-        observed,
-        (F.col("visit_number") - observed).alias("visit_number_diff"),
-        lowest,
-        (observed - 1 + lowest).alias("visit_number_rebased"),
-    )
+    return visit_sequence(sessions).select("session_key", *VISITOR, *VISIT_NUMBERS)
 
 
 def _assign_lanes(rows: DataFrame) -> DataFrame:
@@ -130,52 +154,82 @@ def _assign_lanes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _day_headings(laned: DataFrame, direction: Direction, days: Sequence[int]) -> DataFrame:
+def _day_headings(laned: DataFrame, sums: Sequence[_Sum]) -> DataFrame:
     """For each day of each lane of a split visitor, the window sums over the ``_other_lanes``."""
-    day_order = ("_lane_time", "_slice")
-    all_lanes = _window_sums(direction, days, VISITOR, day_order)
-    own_lane = _window_sums(direction, days, LANE, day_order)
-    others = ", ".join(f"{all_lanes[name]} - {own_lane[name]}" for name in all_lanes)
-    return (
+    measures = list(dict.fromkeys(own.measure for own in sums))
+    lane_days = (
         laned.where(ordering.crosses_cut(VISITOR))
         .groupBy(*LANE, "_lane_time")
-        .agg(*[F.sum(measure).alias(measure) for measure in SUMMED])
-        .selectExpr(*LANE, "_lane_time AS visit_start_time", f"array({others}) AS _other_lanes")
+        .agg(*[F.sum(measure).alias(measure) for measure in measures])
     )
 
+    def all_lanes(own: _Sum) -> str:
+        near, far = (
+            f"sum(_upto_{own.measure}) FILTER (WHERE _shift = {shift})" for shift in (0, own.far_day)
+        )
+        past = f"{near} - sum({own.measure}) - {far}"
+        return f"{past if own.direction == 'past' else f'{far} - {near}'} AS {own.name}"
 
-def _window_sums(
-    direction: Direction, days: Sequence[int], partition: Sequence[str], order: Sequence[str]
-) -> dict[str, str]:
-    """SQL for each measure's sum per horizon, as the difference of two running totals.
+    others = [f"{own.name} - {_within_lane(own, ['_lane_time'])} AS {own.name}" for own in sums]
+    return (
+        _running_totals(lane_days, measures, sorted({0, *(own.far_day for own in sums)}))
+        .groupBy(*LANE, "_lane_time")
+        .agg(*[F.sum(name).alias(name) for name in measures], *[F.expr(all_lanes(s)) for s in sums])
+        .selectExpr(
+            *LANE, "_lane_time AS visit_start_time", f"struct({', '.join(others)}) AS _other_lanes"
+        )
+    )
 
-    A sliding frame would add up the whole window again for every row.
+
+def _running_totals(
+    lane_days: DataFrame, measures: Sequence[str], shifts: Sequence[int]
+) -> DataFrame:
+    """``_upto_<measure>``: the visitor's total at each lane's place in the day ``_shift`` days on.
+
+    Totals run within a day and then over whole days, so no task gets more than one day's lanes, or
+    one row per day. Lanes that start in the same second count on an earlier day, not on a later.
     """
-    by_time = f"PARTITION BY {listed(partition)} ORDER BY {order[0]} RANGE"
-    by_place = f"PARTITION BY {listed(partition)} ORDER BY {listed(order)} ROWS"
+    readings = (
+        lane_days.withColumn("_shift", F.explode(F.lit(list(shifts))))
+        .withColumns({name: F.expr(f"if(_shift = 0, {name}, 0)") for name in measures})
+        .withColumn("_day", F.expr(f"(_lane_time - _lane_start) div {DAY_SECONDS} + _shift"))
+    )
+    day = [*VISITOR, "_day"]
+    over_days = f"PARTITION BY {listed(VISITOR)} ORDER BY _day"
+    before = (
+        readings.groupBy(*day)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .selectExpr(*day, *[f"sum({m}) OVER ({over_days}) - {m} AS _before_{m}" for m in measures])
+    )
+    in_day = f"PARTITION BY {listed(day)} ORDER BY _lane_start, _shift DESC, _slice"
+    return null_safe_join(readings, before, day, "inner").withColumns(
+        {f"_upto_{m}": F.expr(f"_before_{m} + sum({m}) OVER ({in_day})") for m in measures}
+    )
 
-    def running(measure: str, window: str, end: str) -> str:
-        return f"coalesce(sum({measure}) OVER ({window} BETWEEN UNBOUNDED PRECEDING AND {end}), 0)"
 
-    def window_sum(measure: str, seconds: int) -> str:
-        if direction == "past":
-            too_old = running(measure, by_time, f"{seconds} PRECEDING")
-            return f"({running(measure, by_place, '1 PRECEDING')} - {too_old})"
-        in_reach = running(measure, by_time, f"{seconds - 1} FOLLOWING")
-        return f"(-{running(measure, by_place, 'CURRENT ROW')} + {in_reach})"
+def _within_lane(own: _Sum, order: Sequence[str]) -> str:
+    """SQL for a window's sum over one lane, as the difference of two running totals.
+
+    A sliding frame would add up the whole window again for every row.
+    """
+    by_time = f"PARTITION BY {listed(LANE)} ORDER BY {order[0]} RANGE"
+    by_place = f"PARTITION BY {listed(LANE)} ORDER BY {listed(order)} ROWS"
+    seconds = own.days * DAY_SECONDS
+
+    def running(window: str, end: str) -> str:
+        frame = f"{window} BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"coalesce(sum({own.measure}) OVER ({frame}), 0)"
 
-    return {
-        f"{measure}_{horizon}": window_sum(measure, horizon * DAY_SECONDS)
-        for horizon in days
-        for measure in SUMMED
-    }
+    if own.direction == "past":
+        return f"({running(by_place, '1 PRECEDING')} - {running(by_time, f'{seconds} PRECEDING')})"
+    return f"(-{running(by_place, 'CURRENT ROW')} + {running(by_time, f'{seconds - 1} FOLLOWING')})"
 
 
-def _features(direction: Direction, horizon: int) -> dict[str, str]:
+def _features(direction: Direction, horizon: int, measures: Sequence[str]) -> dict[str, str]:
     window = f"{direction}{horizon}"
-    return {
-        f"count_{window}_visit": f"visits_{horizon}",
-        f"hits_sum_{window}": f"hits_{horizon}",
-        f"pageviews_sum_{window}": f"pageviews_{horizon}",
-        f"hits_pageviews_ratio_{window}": f"hits_{horizon} / (pageviews_{horizon} + 1)",
-    }
+    total = {name: _Sum(direction, horizon, name).name for name in ("_visits", *measures)}
+    features = {f"count_{window}_visit": total["_visits"]}
+    features |= {f"{name}_sum_{window}": total[name] for name in measures}
+    if total.keys() >= set(MEASURES):
+        features[f"hits_pageviews_ratio_{window}"] = "{hits} / ({pageviews} + 1)".format(**total)
+    return features
