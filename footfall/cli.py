@@ -15,6 +15,7 @@ from footfall.runtime import build_session
 from footfall.sources.exports import read_export_files
 from footfall.sources.feed import FEED_SCHEMA
 from footfall.sources.inputs import Inputs
+from footfall.sources.sections import Layout
 from footfall.sources.workspace import Workspace
 from footfall.streaming.deliveries import DailyActivity, SessionIngest
 from footfall.streaming.jobs import watch_folder
@@ -39,7 +40,8 @@ def ingest(workspace: Workspace, inputs: Inputs, options: Options) -> None:
 
 def merge(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     """Upsert the raw feed into the workspace's copy of the sessions."""
-    preparation.merge_feed(workspace, inputs["web_sessions"].frame, inputs["session_feed"].frame)
+    sessions, deliveries = inputs["web_sessions"].frame, inputs["session_feed"].frame
+    preparation.merge_feed(workspace, sessions, deliveries, _layout(options))
 
 
 def localize(workspace: Workspace, inputs: Inputs, options: Options) -> None:
@@ -88,7 +90,7 @@ def stream(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     if options.job == "enrich":
         job = SessionEnrichment(folder, inputs["web_sessions"].frame, inputs["place_zones"].frame)
     else:
-        job = {**FEED_STREAMS, **SESSION_STREAMS}[options.job](folder)
+        job = {**FEED_STREAMS, **SESSION_STREAMS}[options.job](folder, _layout(options))
     schema = FEED_SCHEMA if options.job in FEED_STREAMS else inputs["web_sessions"].frame.schema
     arriving = watch_folder(workspace.spark, options.landing, schema, options.files_per_batch)
     job.start(arriving, options.every).awaitTermination()
@@ -126,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(ingest, exports=True)
-    command(merge)
+    _add_layout(command(merge))
     command(localize)
     command(clean)
 
@@ -147,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--stacked-spec", help="JSON settings for the stacked model")
 
     sub = command(stream)
+    _add_layout(sub)
     sub.add_argument("job", choices=[*FEED_STREAMS, *SESSION_STREAMS, "enrich"])
     sub.add_argument("--landing", required=True, help="folder in which new files appear")
     sub.add_argument("--files-per-batch", type=int, default=1_000)
@@ -172,6 +175,15 @@ def _read_spec(path: str | None, preset: RunSpec) -> RunSpec:
     return preset.updated(json.loads(Path(path).read_text())) if path else preset
 
 
+def _layout(options: Options) -> Layout:
+    return Layout(options.section_days, options.visitor_buckets)
+
+
+def _add_layout(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--section-days", type=int, default=Layout.days)
+    parser.add_argument("--visitor-buckets", type=int, default=Layout.visitor_buckets)
+
+
 def _with_exports(inputs: Inputs, options: Options) -> Inputs:
     if options.csv is None:
         return inputs

@@ -11,10 +11,12 @@ from footfall.operators.merging import merge_deliveries
 from footfall.operators.selection import DEBUG_ROWS, head_per_split
 from footfall.operators.timezones import localize
 from footfall.runtime import materialize, spread
-from footfall.schema import SESSION_KEY, UNINFORMATIVE_COLUMNS
-from footfall.sources import feed, versions
+from footfall.schema import SESSION_KEY, SPLITS, UNINFORMATIVE_COLUMNS
+from footfall.sources import feed, sections, versions
 from footfall.sources.exports import parse_export_lines
+from footfall.sources.files import Folder
 from footfall.sources.inputs import Inputs, Table
+from footfall.sources.sections import Layout
 from footfall.sources.workspace import Workspace
 
 BY_SPLIT = ("split",)
@@ -27,7 +29,7 @@ def ingest_exports(workspace: Workspace, lines: Table) -> Table:
     def build(raw: DataFrame) -> DataFrame:
         parsed = materialize(parse_export_lines(spread(raw)))
         invalid = parsed.where(F.isnotnull("reason")).select(
-            "line_id", "split", "reason", "line_text"
+            "line_id", "file_name", "split", "reason", "line_text"
         )
         workspace.write("quarantine/export_lines", invalid)
         records, rejected = parsed.select(F.count("*"), F.count("reason")).first()
@@ -35,7 +37,7 @@ def ingest_exports(workspace: Workspace, lines: Table) -> Table:
             "ingest",
             {"valid": records - rejected, "rejected": rejected, "skipped": raw.count() - records},
         )
-        return parsed.where(F.isnull("reason")).drop("reason", "line_text")
+        return parsed.where(F.isnull("reason")).drop("reason", "file_name", "line_text")
 
     return workspace.stage("sessions/ingested", build, [lines], partition_by=BY_SPLIT)
 
@@ -46,21 +48,32 @@ def as_stored_sessions(ingested: Table) -> Table:
     return Table(sessions.fillna(False, ["is_mobile"]), ingested.fingerprint)
 
 
-def merge_feed(workspace: Workspace, sessions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Upsert a feed into the workspace's copy of ``sessions``, which the first merge makes."""
-    if versions.latest_version(workspace.root / MERGED_SESSIONS) is None:
-        workspace.write(MERGED_SESSIONS, sessions, BY_SPLIT)
+def merge_feed(
+    workspace: Workspace, sessions: DataFrame, deliveries: DataFrame, layout: Layout = Layout()
+) -> DataFrame:
+    """Upsert a feed into the workspace's copy of ``sessions``, which the first merge makes.
+
+    The copy is stored by split and period, and later merges rewrite only the periods that their
+    feed touches. The quarantine keeps the rejected deliveries of all feeds, each once.
+    """
     parsed = materialize(feed.parse_deliveries(spread(deliveries)))
-    quarantined = workspace.write("quarantine/deliveries", feed.rejected(parsed))
-    merged = workspace.write(
-        MERGED_SESSIONS,
-        merge_deliveries(workspace.read(MERGED_SESSIONS), feed.accepted(parsed)),
-        BY_SPLIT,
-    )
+    accepted, rejected = feed.accepted(parsed), feed.rejected(parsed)
+    _add_to_quarantine(workspace.root / "quarantine/deliveries", rejected, layout.by_delivery())
+
+    output, period = workspace.root / MERGED_SESSIONS, layout.by_time()
+    stored, touched, number = sessions, set(), 1
+    if current := versions.latest_version(output):
+        periods = sections.touched_by(accepted, period)
+        touched = {f"{split}-{name}" for split in SPLITS for name in periods}
+        stored, number = sections.read(output, touched), current.facts["merge_no"] + 1
+    changed = merge_deliveries(stored, accepted).withColumn("merge_no", F.lit(number))
+    sections.write(changed, output, f"split || '-' || {period}", replacing=touched, merge_no=number)
+
+    outcome = F.when(F.col("merge_no") == number, F.col("outcome")).otherwise("kept")
+    merged = workspace.read(MERGED_SESSIONS).withColumn("outcome", outcome).drop("merge_no")
     outcomes = dict(merged.groupBy("outcome").count().collect())
     workspace.write_report(
-        "merge",
-        {"kept": 0, "updated": 0, "inserted": 0, **outcomes, "rejected": quarantined.count()},
+        "merge", {"kept": 0, "updated": 0, "inserted": 0, **outcomes, "rejected": rejected.count()}
     )
     return merged
 
@@ -125,3 +138,10 @@ def augmented_training_pool(workspace: Workspace, sessions: DataFrame) -> DataFr
     )
     workspace.write_report("bounce_premise", premise.first().asDict())
     return with_bounced_test_sessions(sessions)
+
+
+def _add_to_quarantine(output: Folder, rejected: DataFrame, section: str) -> None:
+    if versions.latest_version(output):
+        known = sections.read(output, sections.touched_by(rejected, section))
+        rejected = rejected.subtract(known)
+    sections.write(rejected, output, section)

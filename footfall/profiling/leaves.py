@@ -1,78 +1,49 @@
 """Which JSON leaves the raw feed really holds, declared or not."""
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_test, is_train
 from footfall.operators.reshape import one_row_each
 from footfall.schema import TEST, TRAIN
-from footfall.sources.cells import CELLS
-
-
-def json_leaves(text: Column | str) -> Column:
-    """JSON text that maps each dotted leaf path of a JSON object to whether its value is null.
-
-    Anything but an object has no leaves. This is done in Python because no built-in function walks
-    a document to any depth. Objects of the same shape give the same text, so it can be grouped on.
-    """
-
-    @F.pandas_udf("string")
-    def leaves_of(texts: pd.Series) -> pd.Series:
-        def refuse(constant: str) -> None:
-            raise ValueError(f"{constant} is not JSON")
-
-        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+from footfall.sources.cells import CELLS, dotted_path, leaf_rows
 
-        def shape(text: str) -> str | None:
-            try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
-                return None
-            leaves, pending = {}, [("", document)] if isinstance(document, dict) else []
-            while pending:
-                parent, members = pending.pop()
-                for key, value in members.items():
-                    path = f"{parent}.{key}"
-                    if isinstance(value, dict):
-                        pending.append((path, value))
-                    else:
-                        leaves[path] = leaves.get(path, False) or value is None
-            return json.dumps(leaves, sort_keys=True)
 
-        shapes = {text: shape(text) for text in texts.dropna().unique()}
-        return texts.map(shapes.get)
-
-    return leaves_of(text)
+def feed_leaves(feed: DataFrame) -> DataFrame:
+    """``delivery_id``, ``leaf_path`` and ``value`` of every leaf; no two leaves share a path."""
+    leaves = leaf_rows(_cells(feed).drop("split"), "cell", "text")
+    return leaves.select("delivery_id", dotted_path(F.col("keys")).alias("leaf_path"), "value")
 
 
 def leaf_census(feed: DataFrame) -> DataFrame:
-    """Per leaf path: the deliveries of each split that have it, and those in which it is null."""
-    cells = {cell: F.col(cell) for cell in CELLS}
-    shapes = (
-        feed.select("delivery_id", "split", *CELLS)
-        .distinct()
-        .select("split", one_row_each(cells, "cell", "text"))
-        .select("split", "cell", json_leaves("text").alias("shape"))
-        .groupBy("split", "cell", "shape")
-        .count()
-    )
+    """Per leaf path: the deliveries of each split that have it, and those in which it is null.
 
-    def deliveries(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    leaves = F.explode(F.from_json("shape", "map<string, boolean>")).alias("path", "is_null")
+    Each distinct cell is walked once. Keys are simply joined by dots, and a delivery counts once
+    for a path that it spells in several ways.
+    """
+    texts = (
+        _cells(feed)
+        .groupBy("cell", "text")
+        .agg(F.count_if(is_train()).alias("train_rows"), F.count_if(is_test()).alias("test_rows"))
+        .withColumn("digest", F.unhex(F.md5("text")))
+    )
     return (
-        shapes.select("*", leaves)
-        .groupBy(F.concat("cell", "path").alias("leaf_path"))
+        leaf_rows(texts, "cell", "text")
+        .groupBy("digest", F.array_join("keys", ".").alias("leaf_path"), "train_rows", "test_rows")
+        .agg(F.bool_or(F.isnull("value")).alias("is_null"))
+        .groupBy("leaf_path")
         .agg(
-            deliveries(is_train()).alias("train_rows"),
-            deliveries(is_test()).alias("test_rows"),
-            deliveries(F.col("is_null")).alias("null_rows"),
+            F.sum("train_rows").alias("train_rows"),
+            F.sum("test_rows").alias("test_rows"),
+            F.expr("sum(if(is_null, train_rows + test_rows, 0)) AS null_rows"),
         )
         .withColumn(
             "only_in", F.when(F.col("test_rows") == 0, TRAIN).when(F.col("train_rows") == 0, TEST)
         )
     )
+
+
+def _cells(feed: DataFrame) -> DataFrame:
+    deliveries = feed.select("delivery_id", "split", *CELLS).distinct()
+    cells = one_row_each({cell: F.col(cell) for cell in CELLS}, "cell", "text")
+    return deliveries.select("delivery_id", "split", cells)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import geography, selection
 from footfall.plans import preparation
+from footfall.profiling.leaves import feed_leaves
 from footfall.queries.shared_sql import LOCALIZED_SESSIONS, NORMALIZED_PLACES
 from footfall.runtime import small_frame
-from footfall.sources import cells
 from footfall.sources.inputs import Inputs, read_input, read_sessions
 from footfall.sources.workspace import Workspace
 
@@ -18,9 +18,8 @@ def ingest_session_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery with a column for every JSON leaf in the feed, undeclared ones too."""
-    deliveries = read_input(spark, data_dir, "session_feed").select("delivery_id", *cells.CELLS)
-    return cells.flatten_discovered(deliveries.distinct(), list(cells.CELLS))
+    """One row for every JSON leaf of every delivery, undeclared ones too, with its value."""
+    return feed_leaves(read_input(spark, data_dir, "session_feed"))
 
 
 def merge_feed_into_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,16 +80,12 @@ def write_table(
     *,
     partition_by: Sequence[str] = (),
     check: Callable[[DataFrame], None] | None = None,
-    extending: Version | None = None,
     **facts: Any,
 ) -> Version:
-    """Write a Parquet table, run ``check`` on what was written, and publish it.
-
-    If it is ``extending`` an unpartitioned version, it includes that one's files without a copy.
-    """
+    """Write a Parquet table, run ``check`` on what was written, and publish it."""
     folder = new_version(output)
     facts["schema"] = frame.schema.jsonValue()
-    facts["parts"] = [*(extending.facts["parts"] if extending else []), folder.name]
+    facts["parts"] = [folder.name]
     frame.write.partitionBy(*partition_by).parquet(folder.path)
     written = Version(folder, facts)
     if check:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import utc_clock
+from footfall.functions.clock import DAY_SECONDS, utc_clock
 from footfall.operators.merging import DELIVERY_ORDER, latest_deliveries
 from footfall.runtime import materialize, spread
 from footfall.schema import NATURAL_KEY, NOT_SET, SESSION_COLUMNS
 from footfall.sources import feed
 from footfall.sources.files import Folder
+from footfall.sources.sections import Layout
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.tables import BatchTable
 
@@ -20,11 +21,11 @@ class SessionIngest(StreamJob):
     copies shrink on the map side.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, layout: Layout = Layout()) -> None:
         super().__init__(folder)
-        self.sessions = BatchTable(folder / "sessions", NATURAL_KEY)
+        self.sessions = BatchTable(folder / "sessions", NATURAL_KEY, layout.by_time())
         self.quarantine = BatchTable(folder / "quarantine")
-        self.ledger = BatchTable(folder / "ledger", ["delivery_id"])
+        self.ledger = BatchTable(folder / "ledger", section=layout.by_delivery())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.ledger.matching(batch.select("delivery_id"), "delivery_id")
@@ -57,10 +58,11 @@ class DailyActivity(StreamJob):
     DAY = ("activity_date", "channel_grouping")
     MEASURES = ("sessions", "hits", "revenue_sessions", "revenue")
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, layout: Layout = Layout()) -> None:
         super().__init__(folder)
-        self.totals = BatchTable(folder / "totals", self.DAY)
-        self.contributions = BatchTable(folder / "contributions", NATURAL_KEY)
+        by_date = layout.by_time(f"unix_date(activity_date) * {DAY_SECONDS}L")
+        self.totals = BatchTable(folder / "totals", self.DAY, by_date)
+        self.contributions = BatchTable(folder / "contributions", NATURAL_KEY, layout.by_time())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_deliveries(spread(batch)).select(

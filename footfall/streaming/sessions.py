@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_SECONDS
 from footfall.functions.measures import is_train, log_target, total_revenue
 from footfall.operators import activity, encoders
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import Lookup
 from footfall.operators.reshape import stack
 from footfall.operators.timezones import Localizer
 from footfall.runtime import materialize
 from footfall.schema import SESSION_KEY, TARGET_ENCODED_COLUMNS, VISITOR_KEY
 from footfall.sources import versions
 from footfall.sources.files import Folder
+from footfall.sources.sections import Layout, touched_by
 from footfall.streaming.jobs import StreamJob
 from footfall.streaming.tables import BatchTable
 
@@ -31,9 +32,9 @@ class VisitorTotals(StreamJob):
     )
     output_mode = "update"
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, layout: Layout = Layout()) -> None:
         super().__init__(folder)
-        self.totals = BatchTable(folder / "totals", VISITOR_KEY)
+        self.totals = BatchTable(folder / "totals", VISITOR_KEY, layout.by_visitor())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(*VISITOR_KEY).agg(
@@ -58,19 +59,28 @@ class VisitorTotals(StreamJob):
 
 
 class PastActivity(StreamJob):
-    """Keeps each session's recent activity and visit gap; a late session revises its successors."""
+    """Keeps each session's recent activity and visit gap; a late session revises its successors.
+
+    Sessions are stored by visitor bucket and period. A small index of each visitor's last visit in
+    each period tells which of these sections a batch must open.
+    """
 
     READS = ("session_key", "visitor_id", "visit_start_time", "hits", "pageviews")
 
-    def __init__(self, folder: Folder, days: int = 7) -> None:
+    def __init__(self, folder: Folder, layout: Layout = Layout(), days: int = 7) -> None:
         super().__init__(folder)
-        self.sessions = BatchTable(folder / "sessions", SESSION_KEY)
+        self._bucket = layout.by_visitor()
+        self._section = f"{self._bucket} || '-' || {layout.by_time()}"
+        self.sessions = BatchTable(folder / "sessions", SESSION_KEY, self._section)
+        self.last_visits = BatchTable(folder / "last_visits", ["visitor_id", "place"], self._bucket)
         self._days = days
         count, hits, pageviews, _ = activity.activity_names("past", [days])
         self._features = [count, hits, pageviews, "gap_previous"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        places = batch.groupBy("visitor_id", F.expr(self._section).alias("place"))
         self.sessions.commit(batch_id, lambda: self._revisions(batch.select(*self.READS)))
+        self.last_visits.commit(batch_id, lambda: places.agg(F.max("visit_start_time").alias("last")))
 
     def result(self) -> DataFrame:
         return self.sessions.read().select("session_key", *self._features)
@@ -100,10 +110,17 @@ class PastActivity(StreamJob):
         """
         start, since = F.col("visit_start_time"), F.col("since")
         earliest = arrived.groupBy("visitor_id").agg(F.min(start).alias("since"))
-        key_if_in_reach = F.when(start > since - self._days * DAY_SECONDS, F.col("session_key"))
+        arrivals, horizon = Lookup(earliest, ["visitor_id"]), since - self._days * DAY_SECONDS
+        needed = (
+            arrivals.attach(self.last_visits.all_versions(touched_by(arrived, self._bucket)))
+            .where(F.isnotnull(since))
+            .groupBy("visitor_id", F.when(F.col("last") > horizon, F.col("place")))
+            .agg(F.max_by("place", "last").alias("place"))
+        )
+        key_if_in_reach = F.when(start > horizon, F.col("session_key"))
         row = F.struct(*self.READS, *self._features, (start >= since).alias("may_change"))
         return (
-            join_lookup(self.sessions.all_versions(), earliest, ["visitor_id"])
+            arrivals.attach(self.sessions.all_versions(touched_by(needed, "place")))
             .where(F.isnotnull(since))
             .groupBy("visitor_id", key_if_in_reach)
             .agg(F.max_by(row, F.struct(start, "_batch_id")).alias("latest"))

@@ -1,12 +1,13 @@
 """Tables that a stream changes one micro-batch at a time, exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ordering import top_k_per_group
-from footfall.sources import versions
+from footfall.sources import sections, versions
 from footfall.sources.files import Folder
 
 MAX_PARTS = 64
@@ -16,12 +17,17 @@ class BatchTable:
     """Each batch publishes only its own rows; with a ``key`` they replace earlier rows of that key.
 
     The manifest notes the batch, so a batch that Spark repeats after a stop is not applied twice.
-    Readers combine the parts, which are rewritten as one when there are ``max_parts`` of them.
+    Rows are stored by ``section``, SQL that is the same for all rows of a key. Once ``max_parts``
+    batches have written to a section of a keyed table, the next rewrites that section as one part.
+    Nothing else is ever rewritten.
     """
 
-    def __init__(self, output: Folder, key: Sequence[str] = (), max_parts: int = MAX_PARTS) -> None:
+    def __init__(
+        self, output: Folder, key: Sequence[str] = (), section: str = "0", max_parts: int = MAX_PARTS
+    ) -> None:
         self._output = output
         self._key = list(key)
+        self._section = section
         self._max_parts = max_parts
 
     def commit(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
@@ -30,32 +36,36 @@ class BatchTable:
         if current and current.facts["batch_id"] >= batch_id:
             return
         rows = build().withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        if current and len(current.facts["parts"]) >= self._max_parts:
-            rows, current = self._newest(current.table.unionByName(rows)), None
-        versions.write_table(rows, self._output, extending=current, batch_id=batch_id)
+        parts = Counter(sections.of_parts(current) if current and self._key else [])
+        if crowded := {name for name, count in parts.items() if count >= self._max_parts}:
+            rows = self._newest(self.all_versions(crowded).unionByName(rows))
+        sections.write(rows, self._output, self._section, replacing=crowded, batch_id=batch_id)
 
     def exists(self) -> bool:
         return versions.latest_version(self._output) is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self.all_versions()).drop("_batch_id")
+        return self._newest(versions.read_table(self._output)).drop("_batch_id")
 
-    def all_versions(self) -> DataFrame:
-        """The rows of all parts, replaced ones too, each with the ``_batch_id`` that wrote it."""
-        return versions.read_table(self._output)
+    def all_versions(self, names: Collection[str]) -> DataFrame:
+        """The rows of some sections, replaced ones too, with the ``_batch_id`` that wrote each."""
+        return sections.read(self._output, names)
 
     def matching(self, changes: DataFrame, ordered_by: str) -> DataFrame:
         """The current rows of the keys in ``changes``; before the first batch, none in its shape.
 
-        ``ordered_by`` is a key column that tends to rise from batch to batch. Its range lets
-        Parquet skip most older parts.
+        Only the sections of these keys are opened. ``ordered_by`` is a number or date in the key,
+        or stands for the key if there is none. Its range in each section lets Parquet skip parts.
         """
         if not self.exists():
             return changes.limit(0)
-        low, high = changes.select(F.min(ordered_by), F.max(ordered_by)).first()
-        in_range = self.all_versions().where(F.col(ordered_by).between(low, high))
-        wanted = in_range.join(changes.select(*self._key).distinct(), self._key, "left_semi")
+        key = self._key or [ordered_by]
+        touched = changes.dropna(subset=key).groupBy(sections.name_of(self._section))
+        spans = touched.agg(F.min(ordered_by), F.max(ordered_by)).collect()
+        ranges = [f"{ordered_by} BETWEEN '{low}' AND '{high}'" for _, low, high in spans]
+        stored = self.all_versions({span[0] for span in spans}).where(" OR ".join(ranges) or "false")
+        wanted = stored.join(changes.select(*key).distinct(), key, "left_semi")
         return self._newest(wanted).drop("_batch_id")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

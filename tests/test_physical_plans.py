@@ -23,6 +23,8 @@ def plan_of(spark, small_data, capsys):
     [
         "calendar_group_stats",
         "device_crosstabs",
+        "flatten_feed_cells",
+        "json_leaf_census",
         "label_encode_sessions",
         "past_activity_windows",
         "prediction_summary",
@@ -47,6 +49,15 @@ def test_no_window_holds_a_whole_visitor(plan_of, name):
     assert windows and all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["past_activity_windows", "future_activity_windows"])
+def test_a_window_over_a_whole_visitor_gets_one_row_per_day(plan_of, name):
+    plan = re.sub(r"#\d+L?", "", plan_of(name))
+    windows = set(re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan))
+    unsplit = {window for window in windows if not re.match("visitor_id, (_slice|_day),", window)}
+    assert unsplit == {"visitor_id, _day ASC NULLS FIRST"}
+    assert "Keys [2]: [visitor_id, _day]" in plan
+
+
 @pytest.mark.parametrize(
     ("name", "columns", "pushed"),
     [

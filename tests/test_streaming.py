@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.queries import streams
-from footfall.sources import versions
+from footfall.sources import sections, versions
 from footfall.sources.inputs import read_input, read_sessions
+from footfall.sources.sections import Layout
 from footfall.streaming.deliveries import DailyActivity, SessionIngest
 from footfall.streaming.jobs import watch_folder
 from footfall.streaming.sessions import PastActivity, SessionEnrichment, VisitorTotals
@@ -155,4 +156,35 @@ def test_parts_are_combined_without_changing_the_table(spark, folder, key):
         table.commit(batch_id, lambda rows=rows: rows)
         written += rows.collect()
     assert sorted(table.read().collect()) == sorted(dict(written).items() if key else written)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == (1 if key else 5)
+
+
+def test_many_batches_neither_read_nor_rewrite_untouched_sections(spark, folder):
+    table = BatchTable(folder, ["id"], "id div 10", max_parts=3)
+    table.commit(0, lambda: spark.range(30).selectExpr("id", "0 AS count"))
+    untouched = {file for file in table.read().inputFiles() if "section=1" not in file}
+    for batch_id in range(1, 9):
+        known = table.matching(spark.range(12, 14), "id")
+        assert not untouched & set(known.inputFiles()) and len(known.inputFiles()) <= 3
+        table.commit(batch_id, lambda known=known: known.selectExpr("id", "count + 1 AS count"))
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+    assert dict(table.read().collect()) == {**dict.fromkeys(range(30), 0), 12: 8, 13: 8}
+    with pytest.raises(ValueError, match="another layout"):
+        BatchTable(folder, ["id"], "id div 5").commit(9, table.read)
+
+
+def test_past_activity_opens_only_the_period_of_the_previous_visit(spark, folder, monkeypatch):
+    job, opened, read = PastActivity(folder, Layout(days=1, visitor_buckets=64)), [], sections.read
+    visits = [("a", 0), ("a", 20), ("b", 20), ("b", 99)]
+    history = [shop.session(key, who, day * shop.DAY) for key, (who, day) in enumerate(visits)]
+    job.process(shop.sessions(spark, history), 0)
+
+    def watched(output, names):
+        if output.name == "sessions":
+            opened.extend(row.session_key for row in read(output, names).collect())
+        return read(output, names)
+
+    monkeypatch.setattr(sections, "read", watched)
+    job.process(shop.sessions(spark, [shop.session(9, "a", 100 * shop.DAY)]), 1)
+    assert opened == [1]
+    assert by_key(job.result(), "session_key")[9]["gap_previous"] == 80 * shop.DAY
