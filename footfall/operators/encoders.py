@@ -6,8 +6,7 @@ join, and each may have any number of levels. Null is a level of its own.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
+from itertools import accumulate, batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +14,16 @@ from pyspark.sql.types import BooleanType
 
 from footfall.functions.rules import NULL_LEVEL
 from footfall.functions.sql import array_of, constant, quoted
-from footfall.operators.joins import Lookup
+from footfall.operators.joins import Lookup, broadcast_budget, join_lookup
 from footfall.operators.ordering import numbered
-from footfall.runtime import map_concurrently, materialize, spread
+from footfall.operators.reshape import stack
+from footfall.runtime import materialize, spread
 
 # The columns whose values together make a level: one for a plain category, two for a crossed one.
 Category = tuple[str, ...]
 
-# The cost of folding back grows with the square of the categories, so many go in batches.
-BATCH_SIZE = 24
+# So many lookups fit side by side in one generated method.
+STRIP_WIDTH = 8
 
 
 def singles(columns: Sequence[str]) -> list[Category]:
@@ -100,12 +100,25 @@ def target_encode_out_of_fold(
 
     A row with a fold sees only the other folds, so its own target cannot leak in. A row without
     one sees all folds. The mean is null where those hold no row of the level.
+
+    Levels go by 64-bit hashes. Each category is measured apart: as many as fit share one broadcast
+    and are looked up side by side, and only the long-tailed rest is unfolded for a shuffle join.
     """
+    columns = _columns_of(categories)
+    hashes = F.array(*[F.xxhash64(quoted(column)) for column in columns]).alias("_hashes")
     # Rows without a fold hold out one that does not exist.
     held_out = F.coalesce("fold", F.lit(folds)).alias("fold")
-    rows = spread(materialize(frame.select(key, held_out, "target", *_columns_of(categories))))
-    train = rows.where(F.col("fold") < folds)
-    level = _level_key(categories)
+    rows = spread(materialize(frame.select(key, held_out, "target", hashes)))
+    members = [[at, *map(columns.index, category)] for at, category in enumerate(categories)]
+
+    def strips_of(strips: Sequence[Sequence[int]]) -> DataFrame:
+        """A row per input row and strip of categories, which goes by the first of them."""
+        table = constant([[members[at] for at in own] for own in strips], "array<array<array<int>>>")
+        return rows.withColumn("_at", F.explode(table)).withColumn("_strip", F.expr("_at[0][0]"))
+
+    def level(place: int = 0) -> Column:
+        values = [f"_hashes[_at[{place}][{part}]]" for part in range(1, len(_level_key(categories)))]
+        return F.expr(f"xxhash64(_at[{place}][0], {', '.join(values)})")
 
     def mean_without(fold: int) -> str:
         others = [other for other in range(folds) if other != fold]
@@ -113,21 +126,35 @@ def target_encode_out_of_fold(
         count = " + ".join(f"count_if(fold = {other})" for other in others)
         return f"try_divide({total}, {count})"
 
-    def encode(batch: Sequence[Category]) -> DataFrame:
-        means = (
-            _unfold(train, batch, ["fold", "target"])
-            .groupBy(*level)
-            .agg(F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"))
-        )
-        mean = F.get("_means", "fold")
-        return _look_up(rows, key, batch, Lookup(means, level), mean, "te", ["fold"])
-
-    batches = [categories[at : at + BATCH_SIZE] for at in range(0, len(categories), BATCH_SIZE)]
-    encoded = reduce(
-        lambda left, right: left.join(right.hint("merge"), [key, "fold"]),
-        map_concurrently(frame.sparkSession, encode, batches),
+    means = materialize(
+        strips_of([[at] for at in range(len(categories))])
+        .where(F.col("fold") < folds)
+        .groupBy("_strip", level().alias("_level"))
+        .agg(F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"))
     )
-    return encoded.withColumn("fold", F.nullif("fold", F.lit(folds)))
+    small = _fitting_a_broadcast(means, len(categories), folds)
+    width = min(STRIP_WIDTH, len(small))
+    wide = [(*own, *small)[:width] for own in batched(small, STRIP_WIDTH)]
+    narrow = [(at,) for at in range(len(categories)) if at not in small]
+    is_small, found = F.col("_strip").isin(small), []
+    if wide:
+        table, joined = means.where(is_small).drop("_strip"), strips_of(wide)
+        for place in range(width):
+            own = F.broadcast(table.toDF(f"_level_{place}", f"_means_{place}"))
+            joined = joined.join(own, level(place) == F.col(f"_level_{place}"), "left")
+        values = ", ".join(f"_means_{place}[fold]" for place in range(width))
+        found.append(joined.selectExpr(quoted(key), "fold", "_strip", f"array({values}) AS _te"))
+    if narrow:
+        unfolded = strips_of(narrow).select(key, "fold", "_strip", level().alias("_level"))
+        joined = join_lookup(unfolded, means.where(~is_small).drop("_strip"), ["_level"])
+        found.append(joined.selectExpr(quoted(key), "fold", "_strip", "array(_means[fold]) AS _te"))
+
+    places = {at: (own[0], own.index(at)) for own in (*wide, *narrow) for at in own}
+    features = [
+        F.expr("max(_te) FILTER (WHERE _strip = {})[{}]".format(*places[at])).alias(name)
+        for at, name in enumerate(feature_names(categories, "te"))
+    ]
+    return stack(found).groupBy(key, F.nullif("fold", F.lit(folds)).alias("fold")).agg(*features)
 
 
 def learn_target_means(frame: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -150,6 +177,14 @@ class TargetEncoder:
         return _look_up(frame, key, self._categories, self._means, F.col("mean_target"), "te", keep)
 
 
+def _fitting_a_broadcast(means: DataFrame, categories: int, folds: int) -> list[int]:
+    """The categories with the fewest levels, as many as fit the broadcast budget together."""
+    levels = dict.fromkeys(range(categories), 0) | dict(means.groupBy("_strip").count().collect())
+    most_levels = broadcast_budget(means.sparkSession) // (48 + 8 * (folds + 1))
+    rising = sorted(levels, key=levels.get)
+    return rising[: sum(total <= most_levels for total in accumulate(map(levels.get, rising)))]
+
+
 def _columns_of(categories: Sequence[Category]) -> list[str]:
     return list(dict.fromkeys(column for category in categories for column in category))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
@@ -15,6 +15,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BUSY_KEY_SAMPLE = 0.01
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that a measured table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, that can be attached to rows.
 
@@ -26,9 +31,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
         self._table = materialize(table)
-        self._budget = int(
-            table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        )
+        self._budget = broadcast_budget(table.sparkSession)
         values = [name for name in table.columns if name not in self._on]
         total_bytes, self._value_bytes = self._table.agg(
             F.sum(_row_bytes(table, table.columns)), F.max(_row_bytes(table, values))
