@@ -1,6 +1,7 @@
 """Wall clocks and calendar fields. None of them depends on the session's time zone."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ CALENDAR_UNITS = {
 }
 
 # The first value and the period of the units that are encoded as points on a circle.
-CYCLES = {"dayofweek": (0, 7), "hour": (0, 24), "day": (1, 31)}
+CYCLES = {"dayofweek": (0, 7), "hour": (0, 24), "day": (1, 31), "month": (1, 12)}
+SHORT_CYCLES = ("dayofweek", "hour", "day")
 WAVES = {"sin": math.sin, "cos": math.cos}
-WAVE_NAMES = tuple(f"{unit}_{wave}" for unit in CYCLES for wave in WAVES)
+WAVE_NAMES = tuple(f"{unit}_{wave}" for unit in SHORT_CYCLES for wave in WAVES)
 WAVE_DECIMALS = 4
 
 
@@ -44,10 +46,11 @@ def calendar_parts(clock: Column) -> dict[str, Column]:
     return {unit: part(clock) for unit, part in CALENDAR_UNITS.items()}
 
 
-def cyclic_waves(clock: Column) -> dict[str, Column]:
-    """Sine and cosine of weekday, hour and day, so that the ends of each cycle lie together."""
+def cyclic_waves(clock: Column, units: Sequence[str] = SHORT_CYCLES) -> dict[str, Column]:
+    """Sine and cosine of some of the ``CYCLES``, so that the ends of each cycle lie together."""
     waves = {}
-    for unit, (first, period) in CYCLES.items():
+    for unit in units:
+        first, period = CYCLES[unit]
         step = CALENDAR_UNITS[unit](clock) - first
         for name, wave in WAVES.items():
             # Adding 0.0 turns a rounded -0.0 into 0.0.

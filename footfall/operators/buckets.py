@@ -20,15 +20,16 @@ RULE_SET_COLUMNS = {
     "campaign": "campaign",
     "source": "source",
 }
-# Rules are kept by hand and become part of the plan. A larger table is not a rule table.
-MAX_RULES = 10_000
+# Rules become part of the plan, so a table that was passed by mistake is not collected.
+MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.footfall.maxRules", 10_000
 
 
 def load_rules(category_rules: DataFrame) -> dict[str, list[Rule]]:
     """The rules of each set, in the order in which they are tried. An unknown set has none."""
-    rows = category_rules.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule table has more than {MAX_RULES} rows")
+    most = int(category_rules.sparkSession.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+    rows = category_rules.orderBy("rule_id").take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"the rule table has more than {most} rows; raise {MAX_RULES_SETTING}")
     rules = defaultdict(list)
     for row in rows:
         rules[row.rule_set].append(Rule(row.match_kind, row.match_text, row.bucket_name))

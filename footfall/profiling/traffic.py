@@ -84,7 +84,13 @@ def hourly_profile(localized: DataFrame) -> DataFrame:
     )
 
 
-def histograms(sessions: DataFrame, measures: Sequence[str]) -> DataFrame:
+def histograms(
+    sessions: DataFrame,
+    measures: Sequence[str],
+    equal_bins: int = EQUAL_BINS,
+    fixed_bins: int = FIXED_BINS,
+    fixed_range: tuple[int, int] = (FIXED_LOW, FIXED_HIGH),
+) -> DataFrame:
     """Per split and integer measure, two histograms with their empty bins.
 
     'equal' spans the observed values; 'fixed' has set edges and ignores values outside them. Bins
@@ -99,9 +105,10 @@ def histograms(sessions: DataFrame, measures: Sequence[str]) -> DataFrame:
         .count()
         .withColumns({"lo": F.min("x").over(observed), "hi": F.max("x").over(observed)})
     )
+    low, high = fixed_range
     binnings = {
-        "equal": F.expr(f"struct(if(lo = hi, 1, {EQUAL_BINS}) AS bins, lo, hi)"),
-        "fixed": F.expr(f"struct({FIXED_BINS} AS bins, {FIXED_LOW}L AS lo, {FIXED_HIGH}L AS hi)"),
+        "equal": F.expr(f"struct(if(lo = hi, 1, {equal_bins}) AS bins, lo, hi)"),
+        "fixed": F.expr(f"struct({fixed_bins} AS bins, {low}L AS lo, {high}L AS hi)"),
     }
     position = "bins * (x - lo) div greatest(hi - lo, 1)"
     own_bin = f"if(x BETWEEN lo AND hi, least({position}, bins - 1), -1)"
