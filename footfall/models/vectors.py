@@ -3,50 +3,40 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.sql import quoted
-from footfall.operators.ordering import top_k_per_group
-from footfall.operators.reshape import level_rows
 
 # Trees take no nulls. A value below all real ones lets a split set the missing ones apart.
 MISSING = "-1e30D"
 
 
-def common_codes(
-    rows: DataFrame, columns: Sequence[str], most: int, min_rows: int
-) -> dict[str, list[int]]:
-    """Per column of integer codes, the ``most`` commonest ones with enough rows for a leaf."""
-    codes = {column: [] for column in columns}
-    if columns:
-        counts = level_rows(rows, columns).groupBy("column_name", "level").count()
-        commonest = top_k_per_group(
-            counts.where(F.col("count") >= min_rows),
-            ["column_name"],
-            [F.desc("count"), "level"],
-            most,
-            "place",
-        )
-        for row in sorted(commonest.collect(), key=lambda row: row.place):
-            codes[row.column_name].append(int(row.level))
-    return codes
-
-
-def feature_vector(features: Sequence[str], categories: dict[str, list[int]]) -> Column:
-    """The column ``features``, marked so that trees split ``categories`` by subsets of levels.
-
-    The listed codes of a categorical feature are levels of their own, and all others share one.
+def feature_vector(features: Sequence[str], slots: int = 0) -> Column:
+    """The column ``features``. Label codes are ordered values, so every level has its own.
+
+    The last ``slots`` features are the elements of the array column ``slots``, which may be shorter
+    and holds nothing negative. The vector is then sparse: a filled slot has its value plus one.
     """
-    values, slots = [], {"numeric": [], "nominal": []}
-    for index, name in enumerate(features):
-        if name in categories:
-            codes = ", ".join(f"{code}L" for code in categories[name]) or "NULL"
-            values.append(f"DOUBLE(coalesce(array_position(array({codes}), {quoted(name)}), 0))")
-            slots["nominal"].append({"idx": index, "num_vals": max(len(categories[name]) + 1, 2)})
-        else:
-            values.append(f"coalesce(DOUBLE({quoted(name)}), {MISSING})")
-            slots["numeric"].append({"idx": index})
-    attributes = {"num_attrs": len(features), "attrs": {k: v for k, v in slots.items() if v}}
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    return vector.alias("features", metadata={"ml_attr": attributes})
+    columns = features[: len(features) - slots]
+    values = [f"coalesce(DOUBLE({quoted(name)}), {MISSING})" for name in columns]
+    dense = F.expr(f"array({', '.join(values)})")
+    if not slots:
+        return array_to_vector(dense).alias("features")
+    filled = F.concat(dense, F.expr("transform(coalesce(slots, array()), value -> value + 1)"))
+    indexes = F.sequence(F.lit(0), F.size(filled) - 1)
+    return sparse_vector(len(features), indexes, filled).alias("features")
+
+
+def sparse_vector(size: int, indexes: Column, values: Column) -> Column:
+    """An MLlib sparse vector, read from its JSON form so that no row goes through Python."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indexes.alias("indices"),
+        values.alias("values"),
+    )
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import is_bounce, is_train, log_target, total_revenue
+from footfall.functions.measures import is_bounce, is_test, is_train, log_target, total_revenue
 from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import numbered
 from footfall.runtime import small_frame
@@ -15,26 +15,34 @@ from footfall.schema import TRAIN, VISITOR_KEY
 
 FOLDS = 5
 SEED = 71
-FOLD_METHODS = ("group", "stratified", "shuffled")
+FOLD_METHODS = ("group", "stratified", "shuffled", "size_balanced", "time")
 
 
 def visitor_folds(
     sessions: DataFrame, method: str = "group", folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """One row per train visitor: ``sessions``, ``is_payer`` and ``fold``.
+    """One row per train visitor with a ``fold``; the first three methods add ``is_payer`` too.
 
     Visitors are lined up and dealt to the folds in turn, so the folds' sizes differ by at most 1.
     ``group`` lines them up by id and ``shuffled`` by a seeded hash. ``stratified`` shuffles payers
     and other visitors apart, which spreads both evenly.
+
+    ``size_balanced`` evens out the folds' sessions instead. ``time`` gives the expanding folds of
+    ``with_time_folds``, by each visitor's first session.
     """
     if method not in FOLD_METHODS:
         raise ValueError(f"unknown fold method {method!r}; choose from {FOLD_METHODS}")
+    train = sessions.where(is_train())
+    if method == "size_balanced":
+        return size_balanced_folds(train, folds)
+    if method == "time":
+        first = F.min(F.struct("visit_start_time", "session_key")).alias("first")
+        arrivals = train.groupBy("visitor_id").agg(first).select("visitor_id", "first.*")
+        return with_time_folds(arrivals, folds).select("visitor_id", "fold")
     shuffle = F.xxhash64(F.lit(seed), "visitor_id")
     line_up = {"group": [], "shuffled": [shuffle], "stratified": ["is_payer", shuffle]}[method]
-    visitors = (
-        sessions.where(is_train())
-        .groupBy("visitor_id")
-        .agg(F.count("*").alias("sessions"), (total_revenue() > 0).alias("is_payer"))
+    visitors = train.groupBy("visitor_id").agg(
+        F.count("*").alias("sessions"), (total_revenue() > 0).alias("is_payer")
     )
     return deal(visitors, [*line_up, "visitor_id"], folds)
 
@@ -129,6 +137,12 @@ def with_bounced_test_sessions(sessions: DataFrame) -> DataFrame:
     return pool.withColumn("target", F.coalesce(log_target(), F.lit(0.0)))
 
 
+def only_bounces(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the test sessions, or visitors, that did nothing but bounce and so paid nothing."""
+    flagged = sessions.where(is_test()).groupBy(*keys).agg(F.every(is_bounce()).alias("bounced"))
+    return flagged.where("bounced").select(*keys)
+
+
 def audit_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Sessions, visitors, payers and time range of both sides of every fold, per scheme."""
     rows = sessions.select(

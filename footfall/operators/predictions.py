@@ -88,14 +88,16 @@ class PredictionSlots:
         filled = self._placed.where(F.col("slot_no") < self.width)
         return filled.select(*VISITOR_KEY, "slot_no", "session_key", "pred")
 
-    def summary(self, slot_columns: int = 0) -> DataFrame:
+    def summary(self, listed_slots: int = 0) -> DataFrame:
         """One row per visitor: statistics of the filled slots, and the number of empty ones.
 
-        The first ``slot_columns`` slots are added as columns ``pred_<slot>``.
+        The array ``slots`` is added for the filled ones among the first ``listed_slots``.
         """
         # A visitor keeps one row even where there is no slot to fill.
         filled = materialize(self._placed.where(F.col("slot_no") < max(self.width, 1)))
         pred = F.when(F.col("slot_no") < self.width, F.col("pred"))
+        listed = F.when(F.col("slot_no") < listed_slots, F.struct("slot_no", "pred"))
+        slots = F.sort_array(F.collect_list(listed))["pred"].alias("slots")
         return (
             rank_values(filled, VISITOR_KEY, "pred", "session_key")
             .groupBy(*VISITOR_KEY)
@@ -106,9 +108,6 @@ class PredictionSlots:
                 F.sum(F.log1p(pred)).alias("t_sum_log"),
                 F.log1p(F.sum(pred)).alias("t_sum_act"),
                 (self.width - F.count(pred)).alias("t_nb_sess"),
-                *[
-                    F.expr(f"max(pred) FILTER (WHERE slot_no = {slot}) AS pred_{slot}")
-                    for slot in range(slot_columns)
-                ],
+                *([slots] if listed_slots else []),
             )
         )

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
@@ -45,6 +46,8 @@ def assemble_blocks(
     which are also stored as a report, list the ``features`` for models, the ``categorical`` ones
     among them, the omitted ``duplicates``, and the columns of all ``blocks``.
     """
+    imported = {choice.name: choice.source for choice in spec.blocks if choice.source}
+    catalogue = {**catalogue, **{name: resolve_name(source) for name, source in imported.items()}}
     if unknown := [choice.name for choice in spec.blocks if choice.name not in catalogue]:
         raise ValueError(f"unknown {level} feature blocks {unknown}; choose from {list(catalogue)}")
     check = one_row_per_key(key, spine.frame.count())
@@ -52,7 +55,8 @@ def assemble_blocks(
     def store(name: str) -> tuple[Table, list[str], dict[str, str]]:
         block = catalogue[name]
         sources = [inputs[source] for source in block.inputs]
-        table = workspace.stage(f"features/{level}/{name}", block.build, sources, check=check)
+        stage, origin = f"features/{level}/{name}", imported.get(name)
+        table = workspace.stage(stage, block.build, sources, settings=origin, check=check)
         kept = prune_names(table.frame.drop(*key).columns, spec.drop_features, spec.drop_containing)
         if not block.omit_duplicates:
             return table, kept, {}

@@ -6,16 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import log_target
+from footfall.functions.measures import is_test, is_train, log_target
 from footfall.models.topics import topic_features
 from footfall.operators import activity, encoders, session_stats, visitor_stats
 from footfall.operators.buckets import with_buckets
-from footfall.operators.folds import visitor_folds, with_folds
+from footfall.operators.folds import visitor_folds, with_folds, with_time_folds
+from footfall.operators.reshape import stack
 from footfall.operators.timezones import localize
 from footfall.plans.blocks import FeatureBlock, assemble_blocks
 from footfall.plans.preparation import BY_SPLIT, clean_sessions
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, FoldSettings, RunSpec
-from footfall.runtime import run_concurrently
+from footfall.runtime import once_per_frame, run_concurrently
 from footfall.schema import LABEL_ENCODED_COLUMNS, SESSION_KEY, TARGET_ENCODED_COLUMNS, VISITOR_KEY
 from footfall.sources.inputs import Inputs, Table
 from footfall.sources.workspace import Workspace
@@ -40,9 +41,7 @@ def session_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = SESSION
     def labels() -> Table:
         return workspace.stage(
             "labels/session",
-            lambda sessions, folds: with_folds(sessions, folds).select(
-                "session_key", *VISITOR_KEY, "fold", log_target().alias("target")
-            ),
+            partial(_session_labels, settings=spec.folds),
             [inputs["web_sessions"], stored_folds(workspace, inputs, spec.folds)],
         )
 
@@ -84,17 +83,22 @@ def visitor_labels(workspace: Workspace, inputs: Inputs) -> Table:
 
 
 def session_blocks(fold_count: int) -> dict[str, FeatureBlock]:
-    """The blocks that a session run can choose from."""
+    """The blocks that a session run can choose from. Those on the same windows share one pass."""
+    windows = once_per_frame(partial(activity.activity_windows, direction=activity.DIRECTIONS))
+    sequence = once_per_frame(activity.visit_sequence)
+
+    def activity_of(direction: activity.Direction) -> FeatureBlock:
+        names = activity.activity_names(direction)
+        return FeatureBlock(lambda sessions: windows(sessions).select("session_key", *names))
 
     def basic(sessions: DataFrame) -> DataFrame:
         return session_stats.basic_features(sessions).drop("split", "target")
 
     def visit_gaps(sessions: DataFrame) -> DataFrame:
-        gaps = activity.visit_gaps(sessions)
-        return gaps.select("session_key", "gap_previous_wrapped", "gap_next_wrapped")
+        return sequence(sessions).select("session_key", "gap_previous_wrapped", "gap_next_wrapped")
 
     def visit_numbers(sessions: DataFrame) -> DataFrame:
-        numbers = activity.resequence_visits(sessions)
+        numbers = sequence(sessions)
         return numbers.select("session_key", "visit_number_corrected", "visit_number_diff")
 
     def pair_target_means(sessions: DataFrame, folds: DataFrame, rules: DataFrame) -> DataFrame:
@@ -109,8 +113,8 @@ def session_blocks(fold_count: int) -> dict[str, FeatureBlock]:
         "label_codes": FeatureBlock(label_codes, categorical=True),
         "basic": FeatureBlock(basic),
         "calendar_stats": FeatureBlock(session_stats.calendar_features),
-        "past_activity": FeatureBlock(partial(activity.activity_windows, direction="past")),
-        "future_activity": FeatureBlock(partial(activity.activity_windows, direction="future")),
+        "past_activity": activity_of("past"),
+        "future_activity": activity_of("future"),
         "visit_gaps": FeatureBlock(visit_gaps),
         "visit_numbers": FeatureBlock(visit_numbers),
         "pair_target_means": FeatureBlock(
@@ -140,3 +144,15 @@ def visitor_blocks() -> dict[str, FeatureBlock]:
         "frequency": FeatureBlock(visitor_stats.frequency_stats, omit_duplicates=True),
         "cyclic": FeatureBlock(cyclic, ("web_sessions", "place_zones"), omit_duplicates=True),
     }
+
+
+def _session_labels(sessions: DataFrame, folds: DataFrame, settings: FoldSettings) -> DataFrame:
+    """Sessions have their visitor's fold, unless folds go by time."""
+    rows = sessions.select(
+        "session_key", *VISITOR_KEY, "visit_start_time", log_target().alias("target")
+    )
+    if settings.method == "time":
+        rows = stack([with_time_folds(rows.where(is_train()), settings.count), rows.where(is_test())])
+    else:
+        rows = with_folds(rows, folds)
+    return rows.select("session_key", *VISITOR_KEY, "fold", "target")

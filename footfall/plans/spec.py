@@ -1,20 +1,30 @@
 """The run spec: which features a model run uses, how it validates, and how its trees grow."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark.ml import Estimator
+
 from footfall.models.boosting import TreeSettings
+from footfall.models.regressors import REGRESSORS
 from footfall.operators.folds import FOLD_METHODS, FOLDS, SEED
 
+BOOSTED_TREES = "boosted_trees"
+
 
 @dataclass(frozen=True)
 class BlockChoice:
-    """A feature block to use. An underscore joins a prefix or suffix to its feature names."""
+    """A feature block to use. An underscore joins a prefix or suffix to its feature names.
+
+    A block of your own has a ``source``, such as ``"shop.features:BASKETS"``, that names a
+    ``FeatureBlock`` to import.
+    """
 
     name: str
     prefix: str = ""
     suffix: str = ""
+    source: str = ""
 
     def renamed(self, feature: str) -> str:
         return "_".join(part for part in (self.prefix, feature, self.suffix) if part)
@@ -43,6 +53,9 @@ class RunSpec:
     stacked model has a feature for each prediction slot that ``min_slot_visitors`` train visitors
     fill; rarer ones could not fill a leaf. ``models_at_once`` is the most fold models that are
     fitted side by side; fewer are if their rows would not fit in memory.
+
+    ``model`` may name one of ``REGRESSORS``, which takes ``model_params`` in place of ``trees``.
+    With ``train_on_bounces``, test rows that only bounced join the training side with target 0.
     """
 
     blocks: tuple[BlockChoice, ...]
@@ -54,6 +67,21 @@ class RunSpec:
     zero_bounces: bool = True
     min_slot_visitors: int = 100
     models_at_once: int = 5
+    model: str = BOOSTED_TREES
+    model_params: Mapping[str, Any] = field(default_factory=dict)
+    train_on_bounces: bool = False
+
+    def __post_init__(self) -> None:
+        if self.model not in (models := (BOOSTED_TREES, *REGRESSORS)):
+            raise ValueError(f"unknown model {self.model!r}; choose from {models}")
+        if self.folds.method == "time" and any(b.name == "pair_target_means" for b in self.blocks):
+            raise ValueError("pair_target_means would carry later revenue into time-ordered folds")
+
+    def regressor(self) -> Estimator | None:
+        """The MLlib regressor that stands in for the boosted trees, if one does."""
+        if self.model == BOOSTED_TREES:
+            return None
+        return REGRESSORS[self.model](**{"seed": self.trees.seed, **self.model_params})
 
     def updated(self, changes: Mapping[str, Any]) -> "RunSpec":
         """This spec with the settings of a JSON document; whatever that leaves out stays."""

@@ -1,9 +1,11 @@
 """The Spark session, the cluster's shared folder, and cutting lineage."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
@@ -60,6 +62,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def once_per_frame(build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """``build``, materialized when it is first asked for and then shared, also between threads."""
+    lock, built = threading.Lock(), cache(lambda frame: materialize(build(frame)))
+
+    def shared(frame: DataFrame) -> DataFrame:
+        with lock:
+            return built(frame)
+
+    return shared
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even while it has not started all its executors."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,7 +82,7 @@ def task_slots(spark: SparkSession) -> int:
 def task_memory_mb(spark: SparkSession) -> int:
     """Each running task's share of the heap."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if _is_one_process(spark):
         heap_bytes = spark._jvm.Runtime.getRuntime().maxMemory()
         return heap_bytes // 2**20 // context.defaultParallelism
     return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
@@ -104,3 +117,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import rmse
+from footfall.models import boosting, cross_validation
 from footfall.models.boosting import TreeSettings, fit_boosted_trees
 from footfall.models.cross_validation import CrossValidation, FeatureMatrix
 from footfall.models.vectors import feature_vector
@@ -36,8 +38,8 @@ def rows(spark):
     )
 
 
-def examples(rows, categories=None):
-    vector = feature_vector(FEATURES, categories or {})
+def examples(rows):
+    vector = feature_vector(FEATURES)
     return materialize(rows.select("id", vector, "target", F.expr("fold = 0 AS is_valid")))
 
 
@@ -58,9 +60,9 @@ def textbook_tree(x, residual, train, members, depth, settings):
     return sum(textbook_tree(x, residual, train, half, depth - 1, settings) for half in halves)
 
 
-def test_one_tree_per_pass_is_textbook_boosting(rows):
+def test_the_learner_is_textbook_boosting(rows):
     settings = TreeSettings(
-        max_depth=2, min_leaf_rows=60, row_share=1, feature_share=1, max_rounds=9, trees_per_pass=1
+        max_depth=2, min_leaf_rows=60, row_share=1, feature_share=1, max_rounds=12
     )
     curve = fit_boosted_trees(examples(rows), settings).curve
 
@@ -68,7 +70,7 @@ def test_one_tree_per_pass_is_textbook_boosting(rows):
     x, y = table[FEATURES].to_numpy(), table["target"].to_numpy()
     train = table["fold"].to_numpy() > 0
     residual = y - y[train].mean()
-    for round_no in range(10):
+    for round_no in range(13):
         assert curve.train_rmse(round_no) == pytest.approx(np.sqrt(np.mean(residual[train] ** 2)))
         assert curve.valid_rmse(round_no) == pytest.approx(np.sqrt(np.mean(residual[~train] ** 2)))
         residual = residual - 0.1 * textbook_tree(
@@ -76,9 +78,8 @@ def test_one_tree_per_pass_is_textbook_boosting(rows):
         )
 
 
-@pytest.mark.parametrize("together", [3, 4])
-def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows, together):
-    settings = TreeSettings(learning_rate=0.9, min_leaf_rows=3, patience=6, trees_per_pass=together)
+def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows):
+    settings = TreeSettings(learning_rate=0.9, min_leaf_rows=3, patience=6, row_share=1)
     data = examples(rows)
     model = fit_boosted_trees(data, settings)
     curve, best = model.curve, model.curve.best_round
@@ -95,7 +96,7 @@ def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows
 
 
 def test_losing_all_cached_data_between_passes_changes_nothing(spark, rows, monkeypatch):
-    data, settings = examples(rows), replace(SMALL, trees_per_pass=4)
+    data, settings = examples(rows), SMALL
     undisturbed = fit_boosted_trees(data, settings).curve
     fit = RandomForestRegressor.fit
 
@@ -109,13 +110,25 @@ def test_losing_all_cached_data_between_passes_changes_nothing(spark, rows, monk
     assert disturbed.valid_errors == pytest.approx(undisturbed.valid_errors)
 
 
-def test_one_split_separates_scattered_categories(rows):
-    stump = TreeSettings(
-        learning_rate=1, max_depth=1, feature_share=1, max_rounds=1, trees_per_pass=1
+def test_levels_beyond_the_commonest_are_learned(spark):
+    """Half of the rows are on 100 common codes, and the signal is among 1,000 rare ones."""
+    coded = spark.range(6_000).selectExpr(
+        "id", "'train' AS split", "int(id % 3) AS fold", "if(id < 3000, id % 100, id div 3) AS code"
     )
-    by_code = rows.withColumn("target", F.expr("double(code % 3 = 1)"))
-    model = fit_boosted_trees(examples(by_code, {"code": [10, 7, 4, 1, 0]}), stump)
-    assert model.curve.valid_rmse(1) == pytest.approx(0, abs=1e-6)
+    rows = coded.withColumn("target", F.expr("double(code >= 1500)"))
+    stump = TreeSettings(learning_rate=1, max_depth=1, max_rounds=1)
+    fitted = CrossValidation(FeatureMatrix(rows, ["id"], ["code"], ["code"]), [0], stump)
+    (fold,) = fitted.summary()["folds"]
+    assert fold["valid_rmse"] < 0.2 * fold["baseline_rmse"]
+
+
+def test_slots_make_a_sparse_tail_of_the_vector(spark):
+    visitors = spark.sql("SELECT 7 AS x, explode(array(array(0D, 2.5D), NULL)) AS slots")
+    vector = feature_vector(["x", *(f"pred_{slot}" for slot in range(1_000))], slots=1_000)
+    assert [row.features for row in visitors.select(vector).collect()] == [
+        SparseVector(1_001, {0: 7, 1: 1, 2: 3.5}),
+        SparseVector(1_001, {0: 7}),
+    ]
 
 
 @pytest.mark.parametrize("kept", ["id < 30", "fold = 0", "fold > 0", "false"])
@@ -156,7 +169,7 @@ def test_held_out_targets_do_not_reach_their_predictions(matrix, use_mllib):
         fitted = CrossValidation(
             FeatureMatrix(rows, ["id"], FEATURES),
             [0],
-            TreeSettings(max_rounds=1, trees_per_pass=1),
+            TreeSettings(max_rounds=1),
             regressor=GBTRegressor(maxIter=2, seed=1) if use_mllib else None,
         )
         return dict(fitted.predictions().select("id", "pred_log").collect())
@@ -167,7 +180,19 @@ def test_held_out_targets_do_not_reach_their_predictions(matrix, use_mllib):
     assert predictions_of_fold_0(changed.repartition(7)) == pytest.approx(before)
 
 
+def test_memory_and_concurrency_change_no_prediction(matrix, monkeypatch):
+    def predictions(at_once, heap_mb, partitions):
+        monkeypatch.setattr(cross_validation, "task_memory_mb", lambda _: heap_mb)
+        monkeypatch.setattr(boosting, "TREES_PER_PLAN", partitions)
+        laid_out = replace(matrix, frame=matrix.frame.repartition(partitions))
+        fitted = CrossValidation(laid_out, [0, 1], replace(SMALL, max_rounds=4), at_once=at_once)
+        return dict(fitted.predictions().select("id", "pred_log").collect())
+
+    monkeypatch.setattr(cross_validation, "VALUES_PER_PARTITION", 3_000)
+    assert predictions(1, 0, 2) == pytest.approx(predictions(5, 4_000, 9), abs=1e-9)
+
+
 def test_expanding_folds_train_only_on_earlier_ones(matrix):
-    one_round = TreeSettings(max_rounds=1, trees_per_pass=1)
+    one_round = TreeSettings(max_rounds=1)
     folds = CrossValidation(matrix, [1, 2], one_round, expanding=True).summary()["folds"]
     assert [(row["train_rows"], row["valid_rows"]) for row in folds] == [(500, 500), (1_000, 500)]

@@ -96,6 +96,8 @@ def test_unsound_blocks_are_refused(spark, workspace, blocks, error, message):
         {"trees": {"depth": 3}},
         {"trees": {"row_share": 0}},
         {"folds": {"method": "any"}},
+        {"folds": {"method": "time"}},
+        {"model": "any"},
     ],
 )
 def test_a_mistyped_spec_is_refused(changes):

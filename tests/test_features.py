@@ -267,6 +267,6 @@ def test_slots_are_as_many_as_the_busiest_train_visitor_fills(spark):
     )
     assert [slots.slots_filled_by(visitors) for visitors in (1, 2, 3)] == [3, 2, 0]
 
-    summary = {row[:2]: row[2:] for row in slots.summary(slot_columns=3).collect()}
-    assert summary["train", "b"] == pytest.approx((2, *map(math.log, (3, 3, 8, 5)), 1, 1, 3, None))
+    summary = {row[:2]: (*row[2:-1], *row.slots) for row in slots.summary(listed_slots=3).collect()}
+    assert summary["train", "b"] == pytest.approx((2, *map(math.log, (3, 3, 8, 5)), 1, 1, 3))
     assert summary["test", "a"] == pytest.approx((4, *map(math.log, (3, 2, 20, 7)), 0, 1, 1, 4))
