@@ -23,9 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import bounds_of, chunks, lists_of, run_starts, text_function
+from footfall.llm.batches import (
+    bounds_of,
+    chunks,
+    in_small_batches,
+    lists_of,
+    run_starts,
+    text_function,
+)
 from footfall.llm.components import connected_components, local_roots
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.signature_tree import leaves, similar_leaves
 from footfall.llm.words import WHITE_SPACE, Words, shingle_sets
 from footfall.operators.joins import join_lookup
@@ -156,7 +163,7 @@ def _with_roots(table: DataFrame, components: DataFrame, node: str) -> DataFrame
 
 def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``SETS`` for every row. Only sets that another may be similar to keep their shingles."""
-    rows = InputRows(docs)
+    rows = InputRows(in_small_batches(docs))
     texts = spread(rows.frame.select(rows["doc_id"].alias("doc_id"), rows["text"].alias("text")))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     share, whole = similarity.ratio.as_integer_ratio()
@@ -205,27 +212,25 @@ def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             probed = np.flatnonzero(shingles < bucket_width * buckets)
             shingles, owners = sole_owners(shingles[probed], owners[probed])
             bucket = (shingles // bucket_width).astype(np.int64)
-            edges = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[edges[:-1]],
-                    "shingles": lists_of(shingles.astype(np.int32), edges),
-                    "owners": lists_of(owners, edges),
-                }
-            )
+            yield _packed(bucket, shingles=shingles.astype(np.int32), owners=owners)
 
     def tally(bucket: pa.Table) -> pa.Table:
         _, owners = sole_owners(_flat(bucket["shingles"]), _flat(bucket["owners"]))
         keys, counts = np.unique(owners[owners != several], return_counts=True)
+        return pa.table(_packed(keys % buckets, keys=keys, counts=counts.astype(np.int32)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        keys, places = np.unique(_flat(bucket["keys"]), return_inverse=True)
+        counts = np.bincount(places, _flat(bucket["counts"])).astype(np.int64)
         return pa.table({"text_key": keys, "private": counts})
 
     return (
         texts.select("text_key", "text")
         .mapInArrow(scatter, "bucket bigint, shingles array<int>, owners array<bigint>")
         .groupBy("bucket")
-        .applyInArrow(tally, "text_key bigint, private bigint")
-        .groupBy("text_key")
-        .agg(F.sum("private").alias("private"))
+        .applyInArrow(tally, "bucket bigint, keys array<bigint>, counts array<int>")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "text_key bigint, private bigint")
     )
 
 
@@ -322,5 +327,13 @@ def _traverse(visits: DataFrame, similarity: Similarity, *, spanning: bool = Fal
     return meetings.applyInArrow(join_trees, schema)
 
 
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with lists of its values, which shuffle far faster than a row for each."""
+    order = np.argsort(buckets, kind="stable")
+    edges = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+    lists = {name: lists_of(values[order], edges) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[edges[:-1]]], **lists})
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
