@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.rows import join_totals
 from footfall.runtime import materialize
 
 
@@ -17,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = materialize(links.select(*ends).where("node > root").distinct())
     while not _is_stars(edges):
-        raised = edges.join(_least_below(edges).toDF("root", "least"), "root", "left").select(
+        raised = join_totals(edges, _least_below(edges).toDF("root", "least"), "root", "left").select(
             "node", F.coalesce("least", "root").alias("root")
         )
-        lowered = raised.join(_least_below(raised), "node").selectExpr(
+        lowered = join_totals(raised, _least_below(raised), "node").selectExpr(
             "if(root = least, node, root) AS node", "least AS root"
         )
         edges = materialize(lowered.distinct())

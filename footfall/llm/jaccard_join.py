@@ -80,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     members = _members(docs, similarity)
     groups = members.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    return members.join(groups.where("n > 1"), "group", "left").select(
+    return join_totals(members, groups.where("n > 1"), "group", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first", "doc_id").alias("component_id"),
@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     identity = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_key")
     groups = members.groupBy("group").agg(F.min(identity).alias("first"), F.count("*").alias("n"))
     verdicts = (
-        members.join(groups.where("n > 1"), "group")
+        join_totals(members, groups.where("n > 1"), "group")
         .groupBy("doc_id", "text_key", (identity == F.col("first")).alias("stays"))
         .count()
         .where("NOT stays OR count > 1")
@@ -125,7 +125,7 @@ def similar_pairs(
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
     ids = nodes.join(firsts, "digest").select("node", "first")
     pairs = links.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
-    membership = sets.join(firsts, "digest", "left")
+    membership = join_totals(sets, firsts, "digest", "left")
     return (
         pairs.selectExpr("if(a < b, a, b) AS left_id", "if(a < b, b, a) AS right_id", "jaccard"),
         membership.select("doc_id", F.coalesce("first", "doc_id").alias("representative_id")),
@@ -151,9 +151,8 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = _with_roots(grouped.select("digest", F.col("root").alias("near")), far, "near")
     # The eight bytes of a root cannot equal the sixteen of a digest.
     group = F.coalesce(F.unhex(F.lpad(F.hex("root"), 16, "0")), "digest")
-    return sets.join(roots, "digest", "left").select(
-        "doc_id", "text_key", "size", group.alias("group")
-    )
+    members = sets.join(roots, "digest", "left")
+    return materialize(members.select("doc_id", "text_key", "size", group.alias("group")))
 
 
 def _with_roots(table: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -266,11 +265,12 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     holders = entries.groupBy("shingle", "root").count()
     leaders = holders.groupBy("shingle").agg(F.max(F.struct("count", "root")).root.alias("leader"))
-    entries = entries.join(leaders, "shingle").withColumn("outsider", F.expr("root != leader"))
+    marked = join_totals(entries, leaders, "shingle").withColumn("outsider", F.expr("root != leader"))
+    entries = materialize(marked)
     visitors = F.explode(F.array(F.lit(True), ~F.col("outsider"))).alias("outsider")
     hosts = entries.select("shingle", F.col("block").alias("other_block"), visitors).distinct()
-    visits = entries.join(hosts, ["shingle", "outsider"]).select("node", "block", "other_block")
-    return nodes.join(visits.distinct(), "node")
+    visits = entries.join(materialize(hosts), ["shingle", "outsider"])
+    return nodes.join(visits.select("node", "block", "other_block").distinct(), "node")
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -287,7 +287,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_bridge")
     )
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).shingle
-    ranked = held.join(bridges, "shingle").groupBy("node").agg(by_rarity.alias("ranked"))
+    ranked = join_totals(held, bridges, "shingle").groupBy("node").agg(by_rarity.alias("ranked"))
     length = f"size(ranked) - ({share} * size + {whole - 1}) div {whole} + 1"
     return (
         ranked.join(nodes, "node")
