@@ -138,7 +138,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def write_and_verify_tokens(
-    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    path: str | None = None,
+    tokenizer_dir: str | None = None,
+    order: str = "doc_id",
 ) -> DataFrame:
     """Write token files with language and source beside the ids, and digest what they hold.
 
@@ -148,7 +151,9 @@ def write_and_verify_tokens(
     path = path or scratch_folder(spark)
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     metadata = [name for name in ("lang", "source") if name in docs.columns]
-    token_files.write_token_files(docs, path, tokenizer, end_id=END_ID, metadata=metadata)
+    token_files.write_token_files(
+        docs, path, tokenizer, end_id=END_ID, metadata=metadata, order=order
+    )
     checksum = token_files.ids_checksum("token_ids").alias("ids_crc32")
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 

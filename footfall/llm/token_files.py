@@ -1,9 +1,10 @@
 """Token ids as Parquet list columns, laid out so that a reader fetches only what it needs.
 
-An output folder holds two tables. ``tokens`` has one row per document, in ascending ``doc_id``
-through files in name order, so row-group statistics and page indexes narrow a read of some ids to
-a few pages; a read of counts or metadata does not touch the list column. ``parts`` is written last
-and says how many ids come before each file, which makes any range of ids addressable too.
+An output folder holds two tables. ``tokens`` has one row per document, sorted through files in
+name order, by ``doc_id`` unless another order is given. Row-group statistics and page indexes then
+narrow a read of some documents to a few pages; a read of counts or metadata does not touch the list
+column. ``parts`` is written last and says how many ids come before each file, which makes any range
+of ids addressable too.
 """
 
 import zlib
@@ -67,23 +68,24 @@ def write_token_files(
     *,
     end_id: int,
     metadata: Sequence[str] = (),
+    order: str = "doc_id",
     layout: Layout = Layout(),
 ) -> None:
     """Encode every text, append ``end_id`` and write the ids to a folder that is still unused.
 
     ``metadata`` names columns to store beside the ids; all others are ignored, whatever their
-    names. A null or empty text is stored as the end id alone, and a long one whole. Null ids come
-    first; rows of equal id are ordered by text, and repeated rows are all stored. An empty corpus
-    gives empty tables.
+    names. A null or empty text is stored as the end id alone, and a long one whole. Rows are sorted
+    by the column ``order``, null first, and then by a hash of the text, and repeated rows are all
+    stored. An empty corpus gives empty tables.
     """
     if clashes := [name for name in metadata if name.lower() in RESERVED]:
         raise ValueError(f"metadata cannot be called {', '.join(clashes)}")
     spark, rows = docs.sparkSession, InputRows(in_small_batches(docs))
     encoder = broadcast_with_code(spark, Encoder(tokenizer_file))
     ordered = (
-        rows.frame.select(*[rows[name].alias(name) for name in ("doc_id", *metadata, "text")])
-        .repartitionByRange("doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", "text")
+        rows.frame.repartitionByRange(rows[order], F.xxhash64(rows["text"]))
+        .sortWithinPartitions(rows[order], F.xxhash64(rows["text"]))
+        .select(*[rows[name].alias(name) for name in ("doc_id", *metadata, "text")])
     )
     schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(STORED)])
     encoded = ordered.mapInArrow(lambda batches: _encode(batches, encoder.value, end_id), schema)

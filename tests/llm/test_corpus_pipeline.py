@@ -41,9 +41,15 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, planted, tmp_path
     assert set(removed["near_duplicates"]) == {600, 601}
     assert set(removed["decontamination"]) == {700}
     assert Counter(removed["mixing"].values()) == {"web": pytest.approx(120, abs=8)}
-    first_blocks = Counter(row.source for row in list(before.values())[:40])
-    assert first_blocks == {"web": 16, "a": 8, "b": 8, "c": 8}
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, planted).collect()) == sorted(before)
+
+    written = [row.doc_id for row in corpus_pipeline.run(spark, planted).orderBy("start").collect()]
+    assert sorted(written) == sorted(before)
+    assert Counter(before[doc].source for doc in written[:40]) == {
+        "web": 16,
+        "a": 8,
+        "b": 8,
+        "c": 8,
+    }
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -66,7 +66,8 @@ def test_files_hold_all_ids_in_order_and_in_the_chosen_layout(
     layout = Layout(name, row_group_rows=10)
     token_files.write_token_files(docs, path, WORD_BPE, end_id=2, metadata=["lang"], layout=layout)
 
-    rows.sort(key=lambda row: (-1 if row[0] is None else row[0], row[1] or ""))
+    tie_breaks = dict(docs.selectExpr("text", "xxhash64(text)").collect())
+    rows.sort(key=lambda row: (-1 if row[0] is None else row[0], tie_breaks[row[1]]))
     expected = [[*library(row[1]), 2] for row in rows]
     files = [pq.ParquetFile(file) for file in sorted(tmp_path.glob("tokens/*.parquet"))]
     assert len(files) > 1
