@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 included. Texts of any length are handled whole, and an empty table passes through every stage.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +60,16 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files to the shared folder, and return each document's place and checksum.
 
-    A null or empty text is the end id alone, and repeated rows are all written.
+    Documents keep the order in which they are stored, which is that of the mixture; if they do not
+    come from Parquet files, they go by id. A null or empty text is the end id alone, and repeated
+    rows are all written.
     """
-    return write_and_verify_tokens(docs)
+    try:
+        stored = docs.metadataColumn("_metadata")
+        placed = docs.withColumn("position", F.struct(stored.file_path, stored.row_index))
+    except AnalysisException:
+        placed = docs.withColumn("position", F.col("doc_id"))
+    return write_and_verify_tokens(placed, order="position")
 
 
 STAGES = [
