@@ -18,7 +18,7 @@ BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 
 
 def in_small_batches(frame: DataFrame) -> DataFrame:
-    """Have the frame's session hand rows to Python a few megabytes at a time, unless told otherwise.
+    """Have the frame's session hand Python a few megabytes at a time, unless told otherwise.
 
     Spark's default suits narrow rows. With documents, the copies of each batch outside the heap
     would add hundreds of megabytes to every task.

@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = materialize(links.select(*ends).where("node > root").distinct())
     while not _is_stars(edges):
-        raised = join_totals(edges, _least_below(edges).toDF("root", "least"), "root", "left").select(
+        below_roots = _least_below(edges).toDF("root", "least")
+        raised = join_totals(edges, below_roots, "root", "left").select(
             "node", F.coalesce("least", "root").alias("root")
         )
         lowered = join_totals(raised, _least_below(raised), "node").selectExpr(

@@ -50,7 +50,8 @@ class Similarity:
     """Documents are linked if their sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A text of fewer words is
-    one shingle. ``block_weight`` is about the number of shingles in a tree; no result depends on it.
+    one shingle. ``block_weight`` is about the number of shingles in a tree; no result depends on
+    it.
     """
 
     width: int = 5
@@ -265,7 +266,9 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     holders = entries.groupBy("shingle", "root").count()
     leaders = holders.groupBy("shingle").agg(F.max(F.struct("count", "root")).root.alias("leader"))
-    marked = join_totals(entries, leaders, "shingle").withColumn("outsider", F.expr("root != leader"))
+    marked = join_totals(entries, leaders, "shingle").withColumn(
+        "outsider", F.expr("root != leader")
+    )
     entries = materialize(marked)
     visitors = F.explode(F.array(F.lit(True), ~F.col("outsider"))).alias("outsider")
     hosts = entries.select("shingle", F.col("block").alias("other_block"), visitors).distinct()

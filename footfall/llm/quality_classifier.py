@@ -57,8 +57,8 @@ class Training:
     At most ``max_positives`` trusted documents are used, chosen by hash; they are broadcast. All
     unlabelled documents are used, dealt by hash into shards of about ``shard_rows``. In each of the
     ``rounds``, every shard takes ``steps`` from the common weights and the results are averaged.
-    Weights decay more the fewer positives there are, as under a normal prior of ``weight_variance``.
-    A known class ``prior`` takes the place of the estimate.
+    Weights decay more the fewer positives there are, as under a normal prior of
+    ``weight_variance``. A known class ``prior`` takes the place of the estimate.
     """
 
     max_positives: int = 20_000
@@ -271,7 +271,7 @@ def _descend(
     training: Training,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Adam on batches that cycle through both sets. Penalties are kept from turning into rewards."""
+    """Adam on batches that cycle through both sets. No penalty may turn into a reward."""
 
     def batches(features: np.ndarray) -> Iterator[np.ndarray]:
         design, size = model.design(features), min(len(features), training.batch_rows)

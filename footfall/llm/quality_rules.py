@@ -112,7 +112,8 @@ def measure(docs: DataFrame) -> DataFrame:
         return F.struct(*[counts[name].cast("bigint").alias(name) for name in COUNTS])
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), lines.alias("lines"))
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    parts = F.struct(words.alias("words"), lines.alias("lines"))
     counts = bind(
         parts,
         lambda own: bind(
@@ -133,7 +134,7 @@ def calibrate(
     guarantee: Guarantee = Guarantee(),
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """Choose a rung for each value of ``stratum``, from all ``labels`` of ``doc_id`` and ``quality``.
+    """Choose a rung for each value of ``stratum``, from ``labels`` of ``doc_id`` and ``quality``.
 
     Among the certified rungs it is the one with the fewest labelled errors of both kinds, or the
     middle one of several. Rung 0 rejects nothing and is always certified, so a stratum without
@@ -178,11 +179,10 @@ def calibrate(
         .withColumn("rung", F.explode(ladder))
         .groupBy(*unit, "rung")
         .agg(
-            *[
-                F.zeroifnull(F.sum(value)).alias(name)
-                for side in ("good", "bad")
-                for name, value in ((f"n_{side}", side), (f"{side}_rejected", F.col(side) * rejected))
-            ]
+            F.zeroifnull(F.sum("good")).alias("n_good"),
+            F.zeroifnull(F.sum(F.col("good") * rejected)).alias("good_rejected"),
+            F.zeroifnull(F.sum("bad")).alias("n_bad"),
+            F.zeroifnull(F.sum(F.col("bad") * rejected)).alias("bad_rejected"),
         )
     )
     p_value = binomial_cdf(F.col("good_rejected"), F.col("n_good"), guarantee.max_false_rejection)

@@ -119,7 +119,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         digests = _digests(hashes, edges[begin], edges[stop])
         is_echo = np.ones(len(digests), bool)
         is_echo[np.unique(digests + owners.view(np.uint64) * GOLDEN, return_index=True)[1]] = False
-        ends = np.minimum(np.append(offsets, len(words.data))[stop], words.text_bounds[owners + 1] - 1)
+        text_ends = words.text_bounds[owners + 1] - 1
+        ends = np.minimum(np.append(offsets, len(words.data))[stop], text_ends)
         start, end = words.code_points(np.stack([offsets[begin], ends]), owners)
         yield pa.record_batch(
             {
@@ -150,7 +151,8 @@ def _unit_starts(words: Words, folded: np.ndarray, units: Units) -> tuple[np.nda
     opens = line_breaks >= (2 if units.kind == "paragraph" else 1)
     if units.kind == "sentence":
         initials = words.data[words.starts]
-        is_capitalised = (initials >= ord("A")) & (initials <= ord("Z")) | (words.hashes() != folded)
+        is_capitalised = (initials >= ord("A")) & (initials <= ord("Z"))
+        is_capitalised |= words.hashes() != folded
         is_spaced = np.isin(words.data[words.starts - 1], list(WHITE_SPACE + b"\"'(["))
         opens |= (is_capitalised | (before_each_word(places(b".!?")) > 0)) & is_spaced
     if units.wrap_words and len(opens) > units.wrap_words:

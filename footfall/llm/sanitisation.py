@@ -77,7 +77,8 @@ DIRECT_IDENTIFIERS = (
 def named_entities(kind: str, names: Sequence[str]) -> EntityKind:
     """Names to protect, such as people or diagnoses, matched as whole words in either case."""
     choices = "|".join(re.escape(name) for name in sorted(filter(None, names), key=len)[::-1])
-    return EntityKind(kind, f"(?iu)(?<!{TERM_CHARACTER})(?:{choices or '(?!)'})(?!{TERM_CHARACTER})")
+    pattern = f"(?iu)(?<!{TERM_CHARACTER})(?:{choices or '(?!)'})(?!{TERM_CHARACTER})"
+    return EntityKind(kind, pattern)
 
 
 def first_characters(term: Column) -> Column:
@@ -133,13 +134,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def replaced(term: Column) -> Column:
         return span(F.lit(REVEALING), term, F.try_element_at("replacements", F.lower(term.value)))
 
-    terms = F.filter(F.transform(matches(text, TERM), replaced), lambda s: F.isnotnull(s.replacement))
+    terms = F.filter(
+        F.transform(matches(text, TERM), replaced), lambda s: F.isnotnull(s.replacement)
+    )
     parts = F.transform("mentions", masked), F.when(F.isnotnull("replacements"), terms)
-    in_order = F.sort_array("personal")
+    sanitised = replace_spans(rows["text"], F.sort_array("personal"), lambda s: s.replacement)
     result = (
         join_lookup(frame, verdicts, ["text_key"])
         .withColumn("personal", F.flatten(F.array_compact(F.array(*parts))))
-        .withColumn("sanitised_text", replace_spans(rows["text"], in_order, lambda s: s.replacement))
+        .withColumn("sanitised_text", sanitised)
     )
     return rows.with_results(result, "personal", "sanitised_text")
 

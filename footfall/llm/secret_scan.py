@@ -113,7 +113,9 @@ def redact_secrets(findings: DataFrame) -> DataFrame:
 
 def identifier_dictionary(identifiers: Sequence[str]) -> bytes:
     """The compressor's primer. The commonest names go last, where referring to them is cheapest."""
-    spellings = [spell(word) for spell in (str.upper, str.title, str.lower) for word in COMMON_WORDS]
+    spellings = [
+        spell(word) for spell in (str.upper, str.title, str.lower) for word in COMMON_WORDS
+    ]
     return " ".join([*spellings, *reversed(identifiers)]).encode()
 
 

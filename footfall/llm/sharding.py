@@ -74,7 +74,7 @@ def write_shards(placed: DataFrame, path: str, dimensions: Sequence[str]) -> Non
 
 
 def read_shards(spark: SparkSession, path: str, **ranges: tuple) -> DataFrame:
-    """The rows within closed ``dimension=(low, high)`` ranges, from the shards that may have any."""
+    """The rows within closed ``dimension=(low, high)`` ranges; other shards are skipped."""
     rows = spark.read.schema(spark.read.parquet(f"{path}/columns").schema).parquet(f"{path}/rows")
     if not ranges:
         return rows

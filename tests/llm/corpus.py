@@ -39,7 +39,12 @@ def odd_rows(first_id: int = 9_000) -> list[tuple]:
     twice = (first_id + 20, sentences(7_001, 4), "de", "web")
     return [
         *rows,
-        (first_id + 10, "\n".join(sentences(7_010 + line, 30) for line in range(100)), "en", "books"),
+        (
+            first_id + 10,
+            "\n".join(sentences(7_010 + line, 30) for line in range(100)),
+            "en",
+            "books",
+        ),
         *(twice, twice, (twice[0], sentences(7_002, 4), None, None)),
         *((None, sentences(7_003, 4), "en", "web"), (None, None, None, None)),
     ]

@@ -45,7 +45,9 @@ def by_scanning(items):
 @given(st.lists(SYMBOLS, max_size=150), st.lists(st.lists(SYMBOLS, min_size=1, max_size=4)))
 def test_the_index_locates_what_a_scan_finds(text, phrases):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(len(ended)), key=lambda i: ended[i:]
+    )
     index = FMIndex(np.array(text, np.int32))
     lengths = np.array(list(map(len, phrases)), np.int64)
     found = index.search(np.array(sum(phrases, []), np.int64), bounds_of(lengths)[:-1], lengths)
@@ -76,7 +78,9 @@ def test_findings_match_a_scan_on_odd_rows(spark, block_bytes):
 
     rows, judge = corpus.rows_of(findings), by_scanning(items)
     assert len(rows) == docs.count()
-    assert [tuple(row[name] for name in RESULTS) for row in rows] == [judge(r["text"]) for r in rows]
+    assert [tuple(row[name] for name in RESULTS) for row in rows] == [
+        judge(r["text"]) for r in rows
+    ]
     assert {row["doc_id"] for row in rows if row["contaminated"]} == {0, 3, 4, 6}
     corpus.assert_carried(rows, [*RESULTS, "spans"])
     cleaned = dict(remove_passages(findings).where("doc_id < 4").select("doc_id", "text").collect())
@@ -84,9 +88,13 @@ def test_findings_match_a_scan_on_odd_rows(spark, block_bytes):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = corpus.documents(spark, [(1, "a b")]), small_frame(spark, [(1, "a")], BENCHMARK)
+    docs, benchmark = corpus.documents(spark, [(1, "a b")]), small_frame(
+        spark, [(1, "a")], BENCHMARK
+    )
     assert find_contamination(docs.limit(0), benchmark).collect() == []
-    assert find_contamination(docs, benchmark.limit(0)).select(*RESULTS).first() == (2, 0, [], False)
+    assert find_contamination(docs, benchmark.limit(0)).select(*RESULTS).first() == (
+        2, 0, [], False
+    )
 
 
 def test_the_query_matches_a_scan(spark, medium_data):

@@ -52,11 +52,20 @@ def components_by_all_pairs(rows, width, percent):
 
 @pytest.fixture(scope="module")
 def rows():
-    """A drifting chain, a cloud of edits, a crowd of copies, and pairs at and below the threshold."""
+    """A drifting chain, a cloud of edits, a crowd of copies, and pairs around the threshold."""
     draw, long, base, edge = random.Random(0), *(corpus.prose(seed, 400) for seed in (1, 2, 3))
     texts = [long[at : at + 104] for at in range(0, 280, 10)]
-    texts += [[f"x{draw.random()}" if draw.random() < 0.02 else w for w in base[:90]] for _ in range(60)]
-    texts += [edge[:54], edge[:44], edge[100:155], edge[100:144], ["Two", "words"], ["two\n", "WORDS"]]
+    texts += [
+        [f"x{draw.random()}" if draw.random() < 0.02 else w for w in base[:90]] for _ in range(60)
+    ]
+    texts += [
+        edge[:54],
+        edge[:44],
+        edge[100:155],
+        edge[100:144],
+        ["Two", "words"],
+        ["two\n", "WORDS"],
+    ]
     texts += [corpus.prose(4, 30)] * 40
     draw.shuffle(texts)
     numbered = [(at, " ".join(words)) for at, words in enumerate(texts)]
@@ -98,7 +107,11 @@ def test_traversal_prunes_most_pairs_of_nodes(monkeypatch):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(200), 200)
-    links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(500, 600)), (7, 7)]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *((999, leaf) for leaf in range(500, 600)),
+        (7, 7),
+    ]
     roots = dict(connected_components(small_frame(spark, links, "a bigint, b bigint")).collect())
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 600), 999], 500)
 
@@ -118,7 +131,9 @@ def test_no_link_between_different_sets_is_lost(spark, rows):
         for a, b in combinations(firsts, 2)
         if is_linked(a, b, 80)
     )
-    expected = {doc: firsts[own] if (own := shingles(text, 5)) else doc for doc, text in named.items()}
+    expected = {
+        doc: firsts[own] if (own := shingles(text, 5)) else doc for doc, text in named.items()
+    }
     assert dict(members.collect()) == expected
 
 

@@ -12,7 +12,9 @@ from tests.llm import corpus
 
 def sources(spark, **sizes):
     names = [name for name, size in sizes.items() for _ in range(size)]
-    return corpus.documents(spark, [(at, f"text {at}", "en", name) for at, name in enumerate(names)])
+    return corpus.documents(
+        spark, [(at, f"text {at}", "en", name) for at, name in enumerate(names)]
+    )
 
 
 def assert_fair(order, weights):
@@ -64,7 +66,9 @@ def test_tempering_holds_back_only_large_sources(spark):
     targets = tempered_targets(docs)
     assert targets == Targets({"hot": 100, "a": 25, "b": 25, "c": 10, "d": 25}, others=1)
     chosen = dict(mix_sources(docs, targets).where("selected").groupBy("source").count().collect())
-    assert chosen == pytest.approx({"hot": 400, "a": 100, "b": 100, "c": 40, "d": 100, "stray": 1}, 0.04)
+    assert chosen == pytest.approx(
+        {"hot": 400, "a": 100, "b": 100, "c": 40, "d": 100, "stray": 1}, 0.04
+    )
 
 
 def test_odd_rows_all_take_a_place(spark):
@@ -78,4 +82,6 @@ def test_odd_rows_all_take_a_place(spark):
 def test_the_query_is_fair(spark, medium_data):
     rows = corpus.rows_of(queries.source_mixture(spark, medium_data))
     assert len(rows) == len(corpus.stored(medium_data, "documents"))
-    assert_fair(order_of_blocks(rows), {row["source"]: round(row["weight"] * 10**9) for row in rows})
+    assert_fair(
+        order_of_blocks(rows), {row["source"]: round(row["weight"] * 10**9) for row in rows}
+    )

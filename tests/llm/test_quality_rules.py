@@ -39,7 +39,9 @@ def test_counts_match_plain_python_on_odd_rows(spark):
     texts = ["".join(draw.choices(["a ", "b ", "É#\n", "\r\n", "<\t"], k=n)) for n in range(80)]
     texts += [" ".join([*five, *corpus.prose(2, others), *five]) for others in (39, 40)]
     docs = corpus.with_clashes(corpus.documents(spark, [*enumerate(texts), *corpus.odd_rows()]))
-    labels = corpus.with_clashes(small_frame(spark, [(81, 1), (81, 1), (None, 0), (3, None)], LABELS))
+    labels = corpus.with_clashes(
+        small_frame(spark, [(81, 1), (81, 1), (None, 0), (3, None)], LABELS)
+    )
     measured = measure(docs)
     judged = apply_rules(measured, calibrate(measured, labels))
 
@@ -89,11 +91,15 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_certify(spark):
 
 def test_empty_tables(spark):
     measured = measure(corpus.documents(spark, []))
-    assert apply_rules(measured, calibrate(measured, small_frame(spark, [], LABELS))).collect() == []
+    assert apply_rules(
+        measured, calibrate(measured, small_frame(spark, [], LABELS))
+    ).collect() == []
 
 
 def test_the_query_counts_exactly_and_holds_on_unseen_labels(spark, medium_data, tmp_path):
-    docs, labels = (spark.read.parquet(f"{medium_data}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{medium_data}/{n}.parquet") for n in ("documents", "labels")
+    )
     data_dir = corpus.store(tmp_path, documents=docs, labels=labels.where(~queries.is_held_out()))
     verdicts = {row.doc_id: row for row in queries.quality_rule_verdicts(spark, data_dir).collect()}
     for doc in corpus.stored(medium_data, "documents"):

@@ -46,7 +46,9 @@ def test_lines_go_as_in_a_sequential_reading(spark, min_words):
         "\n".join(draw.choice(styles)(draw.choice(lines)) for _ in range(draw.randint(1, 9)))
         for _ in range(60)
     ]
-    assert deduplicated(spark, texts, Units("line", min_words)) == list(line_by_line(texts, min_words))
+    assert deduplicated(spark, texts, Units("line", min_words)) == list(
+        line_by_line(texts, min_words)
+    )
 
 
 def test_paragraphs_are_compared_across_their_line_breaks(spark):
@@ -56,7 +58,9 @@ def test_paragraphs_are_compared_across_their_line_breaks(spark):
 
 def test_sentence_units_find_a_passage_pasted_into_a_line(spark):
     passage = corpus.sentences(1, 6, 9)
-    around = [(corpus.sentences(at, 3)[:-1], " ".join(corpus.prose(at + 9, 20))) for at in (2, 3, 4)]
+    around = [
+        (corpus.sentences(at, 3)[:-1], " ".join(corpus.prose(at + 9, 20))) for at in (2, 3, 4)
+    ]
     texts = [f"Yes. {before} {passage} {after}" for before, after in around]
     later = [f"Yes. {before} {after}" for before, after in around[1:]]
     assert deduplicated(spark, texts, Units("sentence")) == [texts[0], *later]
@@ -76,7 +80,14 @@ def test_wrapping_finds_any_long_passage_without_punctuation(spark):
 
 def test_odd_rows_ties_and_another_rank(spark, tiny_broadcasts):
     line = corpus.sentences(1, 3)
-    rows = [(1, line), (2, f"é\n{line}\nend"), (3, line), (3, line), (None, line), *corpus.odd_rows()]
+    rows = [
+        (1, line),
+        (2, f"é\n{line}\nend"),
+        (3, line),
+        (3, line),
+        (None, line),
+        *corpus.odd_rows(),
+    ]
     docs = corpus.with_clashes(corpus.documents(spark, rows)).withColumn("age", -F.col("doc_id"))
     result = corpus.rows_of(remove_repeats(docs, Units("sentence"), rank="age"))
     assert len(result) == len(rows)
@@ -93,7 +104,9 @@ def test_odd_rows_ties_and_another_rank(spark, tiny_broadcasts):
 def test_the_query_removes_long_repeats_and_nothing_unique(spark, medium_data):
     def windows(texts, width):
         each = (normalised(text) for text in texts)
-        return Counter(hash(own[at : at + width]) for own in each for at in range(len(own) - width + 1))
+        return Counter(
+            hash(own[at : at + width]) for own in each for at in range(len(own) - width + 1)
+        )
 
     before = {row["doc_id"]: row["text"] for row in corpus.stored(medium_data, "documents")}
     result = queries.passage_deduplication(spark, medium_data).collect()

@@ -55,7 +55,14 @@ def letters():
 
 def test_disclosure_is_mutual_information_over_information(spark, letters):
     estimates = sanitisation.term_disclosures(corpus.documents(spark, enumerate(letters))).collect()
-    with_form = {"zyxelton": 2, "zyx*": 2, "harpsichordist": 2, "har*": 62, "office": 62, "off*": 62}
+    with_form = {
+        "zyxelton": 2,
+        "zyx*": 2,
+        "harpsichordist": 2,
+        "har*": 62,
+        "office": 62,
+        "off*": 62,
+    }
     assert {row.entity for row in estimates} == {"email:ann@example.org"}
     assert {row.form: row.disclosure for row in estimates} == pytest.approx(
         {form: math.log(65 * 2 / (2 * n)) / math.log(65 / 2) for form, n in with_form.items()}
@@ -91,7 +98,16 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
-    pieces = [*"@.. -+(_😀a1", "255", "256.", "0010.", "1.2.", "b@c.d", "4111 1111 1111 1111", "+49 5550100"]
+    pieces = [
+        *"@.. -+(_😀a1",
+        "255",
+        "256.",
+        "0010.",
+        "1.2.",
+        "b@c.d",
+        "4111 1111 1111 1111",
+        "+49 5550100",
+    ]
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(600)]
     texts += ["1 " * 20_000, "x@y" + ".z" * 20_000, "10.0.0.1, " * 2_000]
     rows = [*enumerate(texts), *corpus.odd_rows()]

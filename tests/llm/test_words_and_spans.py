@@ -47,7 +47,12 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
 
 def test_chunks_are_bounded_but_hold_whole_texts():
     texts = pa.array(["aaa", None, "b" * 50, "cc", "dd", "eeeeee"])
-    assert [(part.start, part.stop) for part in chunks(texts, 8)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert [(part.start, part.stop) for part in chunks(texts, 8)] == [
+        (0, 2),
+        (2, 3),
+        (3, 5),
+        (5, 6),
+    ]
 
 
 def test_matches_are_located_and_replaced_by_code_points(spark):
