@@ -165,7 +165,9 @@ def _day_headings(laned: DataFrame, sums: Sequence[_Sum]) -> DataFrame:
 
     def all_lanes(own: _Sum) -> str:
         near, far = (
-            f"sum(_upto_{own.measure}) FILTER (WHERE _shift = {shift})" for shift in (0, own.far_day)
+            f"sum(_upto_{own.measure}) FILTER (WHERE _shift = {shift})" for shift in (
+                0, own.far_day
+            )
         )
         past = f"{near} - sum({own.measure}) - {far}"
         return f"{past if own.direction == 'past' else f'{far} - {near}'} AS {own.name}"

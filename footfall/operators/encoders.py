@@ -113,11 +113,15 @@ def target_encode_out_of_fold(
 
     def strips_of(strips: Sequence[Sequence[int]]) -> DataFrame:
         """A row per input row and strip of categories, which goes by the first of them."""
-        table = constant([[members[at] for at in own] for own in strips], "array<array<array<int>>>")
+        table = constant(
+            [[members[at] for at in own] for own in strips], "array<array<array<int>>>"
+        )
         return rows.withColumn("_at", F.explode(table)).withColumn("_strip", F.expr("_at[0][0]"))
 
     def level(place: int = 0) -> Column:
-        values = [f"_hashes[_at[{place}][{part}]]" for part in range(1, len(_level_key(categories)))]
+        values = [
+            f"_hashes[_at[{place}][{part}]]" for part in range(1, len(_level_key(categories)))
+        ]
         return F.expr(f"xxhash64(_at[{place}][0], {', '.join(values)})")
 
     def mean_without(fold: int) -> str:

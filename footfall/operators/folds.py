@@ -138,7 +138,7 @@ def with_bounced_test_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def only_bounces(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the test sessions, or visitors, that did nothing but bounce and so paid nothing."""
+    """The keys of the test sessions, or visitors, that only bounced and so paid nothing."""
     flagged = sessions.where(is_test()).groupBy(*keys).agg(F.every(is_bounce()).alias("bounced"))
     return flagged.where("bounced").select(*keys)
 

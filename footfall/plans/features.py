@@ -152,7 +152,9 @@ def _session_labels(sessions: DataFrame, folds: DataFrame, settings: FoldSetting
         "session_key", *VISITOR_KEY, "visit_start_time", log_target().alias("target")
     )
     if settings.method == "time":
-        rows = stack([with_time_folds(rows.where(is_train()), settings.count), rows.where(is_test())])
+        rows = stack(
+            [with_time_folds(rows.where(is_train()), settings.count), rows.where(is_test())]
+        )
     else:
         rows = with_folds(rows, folds)
     return rows.select("session_key", *VISITOR_KEY, "fold", "target")

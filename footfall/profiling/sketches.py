@@ -90,9 +90,12 @@ def frequent_levels(sessions: DataFrame, columns: Sequence[str], one_in: int = 1
 def _quantiles(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group and ``measure`` that has values: their number, ``sessions``, and named quantiles."""
+    """Per group and ``measure`` that has values: their number, ``sessions``, and quantiles."""
     sketched = _with_gang(rows).groupBy(*keys, "gang").agg(
-        *[F.kll_sketch_agg_double(F.col(m).cast("double"), QUANTILE_SIZE).alias(m) for m in measures]
+        *[
+            F.kll_sketch_agg_double(F.col(m).cast("double"), QUANTILE_SIZE).alias(m)
+            for m in measures
+        ]
     )
     each = one_row_each({name: F.col(name) for name in measures}, "measure", "sketch")
     size = F.kll_sketch_get_n_double("sketch")

@@ -80,7 +80,9 @@ class PastActivity(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         places = batch.groupBy("visitor_id", F.expr(self._section).alias("place"))
         self.sessions.commit(batch_id, lambda: self._revisions(batch.select(*self.READS)))
-        self.last_visits.commit(batch_id, lambda: places.agg(F.max("visit_start_time").alias("last")))
+        self.last_visits.commit(
+            batch_id, lambda: places.agg(F.max("visit_start_time").alias("last"))
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read().select("session_key", *self._features)

@@ -23,7 +23,11 @@ class BatchTable:
     """
 
     def __init__(
-        self, output: Folder, key: Sequence[str] = (), section: str = "0", max_parts: int = MAX_PARTS
+        self,
+        output: Folder,
+        key: Sequence[str] = (),
+        section: str = "0",
+        max_parts: int = MAX_PARTS,
     ) -> None:
         self._output = output
         self._key = list(key)
@@ -64,7 +68,9 @@ class BatchTable:
         touched = changes.dropna(subset=key).groupBy(sections.name_of(self._section))
         spans = touched.agg(F.min(ordered_by), F.max(ordered_by)).collect()
         ranges = [f"{ordered_by} BETWEEN '{low}' AND '{high}'" for _, low, high in spans]
-        stored = self.all_versions({span[0] for span in spans}).where(" OR ".join(ranges) or "false")
+        stored = self.all_versions({span[0] for span in spans}).where(
+            " OR ".join(ranges) or "false"
+        )
         wanted = stored.join(changes.select(*key).distinct(), key, "left_semi")
         return self._newest(wanted).drop("_batch_id")
 
