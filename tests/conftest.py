@@ -18,6 +18,10 @@ QUICK_START = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-models", action="store_true", help="train with all rounds as well")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -46,6 +50,11 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     return shop.write_tables(tmp_path_factory.mktemp("odd"), shop.odd_sessions())
