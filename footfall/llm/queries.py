@@ -29,6 +29,7 @@ from footfall.sources.inputs import read_input
 
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 SHARDS = 16
+TOKEN_FOLDER_SETTING = "spark.footfall.tokenFolder"
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
@@ -145,10 +146,11 @@ def write_and_verify_tokens(
 ) -> DataFrame:
     """Write token files with language and source beside the ids, and digest what they hold.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    ``path`` defaults to the setting ``spark.footfall.tokenFolder``, or else to a new place in the
+    shared folder, and ``tokenizer_dir`` to the environment variable ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
-    path = path or scratch_folder(spark)
+    path = path or spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark)
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     metadata = [name for name in ("lang", "source") if name in docs.columns]
     token_files.write_token_files(
