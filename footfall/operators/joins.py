@@ -56,7 +56,7 @@ class Lookup:
 
         Shares of rows add up to 1, so these entries together cannot exceed the budget.
         """
-        sampled = rows.select(*self._on).sample(BUSY_KEY_SAMPLE, seed=0)
+        sampled = rows.select(*self._on).sample(fraction=BUSY_KEY_SAMPLE, seed=0)
         counts = materialize(sampled.groupBy(*self._on).agg(F.count("*").alias("_rows")))
         total = counts.agg(F.sum("_rows")).first()[0] or 1
         entry_bytes = _row_bytes(counts, self._on) + self._value_bytes

@@ -59,7 +59,7 @@ def cut_into_slices(
     places = frame.select(*order)
     rows = max(places.count(), 1)
     slices = max(rows // rows_per_slice, MIN_SLICES)
-    sample = places.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    sample = places.sample(fraction=min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
     chosen = F.filter(
         F.sort_array(F.collect_list(F.struct(*order))),
         lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0,
