@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import rmse
@@ -98,14 +98,14 @@ def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows
 def test_losing_all_cached_data_between_passes_changes_nothing(spark, rows, monkeypatch):
     data, settings = examples(rows), SMALL
     undisturbed = fit_boosted_trees(data, settings).curve
-    fit = RandomForestRegressor.fit
+    fit = DecisionTreeRegressor.fit
 
     def fit_after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return fit(*arguments)
 
-    monkeypatch.setattr(RandomForestRegressor, "fit", fit_after_a_loss)
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", fit_after_a_loss)
     disturbed = fit_boosted_trees(data, settings).curve
     assert disturbed.valid_errors == pytest.approx(undisturbed.valid_errors)
 
