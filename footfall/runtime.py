@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark does not cut files into smaller pieces than this.
+LEAST_SPLIT_BYTES = 4 * 2**20
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -98,6 +100,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
 
 
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Like ``spread``, but by the optimizer's estimate of the size, which runs nothing."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return frame.repartition(cores) if size < cores * LEAST_SPLIT_BYTES else frame
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
