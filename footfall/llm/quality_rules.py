@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind
 from footfall.operators.joins import join_lookup, null_safe_join
-from footfall.runtime import materialize
+from footfall.runtime import materialize, spread_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
@@ -121,7 +121,7 @@ def measure(docs: DataFrame) -> DataFrame:
         ),
     )
     # Filters are not pushed through a generator; each of them would otherwise count again.
-    measured = rows.frame.select("*", F.inline_outer(F.array(counts)))
+    measured = spread_if_small(rows.frame).select("*", F.inline_outer(F.array(counts)))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     judged = measured.withColumn("base_failed", F.expr(failed))
     return rows.with_results(judged, *COUNTS, "base_failed")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind, matches, replace_spans, with_pieces
 from footfall.operators.joins import join_lookup
-from footfall.runtime import materialize
+from footfall.runtime import materialize, spread_if_small
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{TERM_CHARACTER}+"
@@ -117,7 +117,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = InputRows(docs)
     text = F.coalesce(rows["text"], F.lit(""))
-    frame = rows.frame.withColumn("text_key", F.xxhash64(text))
+    frame = spread_if_small(rows.frame).withColumn("text_key", F.xxhash64(text))
     corpus = frame.select("text_key", text.alias("text"))
     carriers = _carriers(corpus, policy)
     verdicts = carriers.select("text_key", "mentions").join(
