@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import utc_clock
 from footfall.functions.measures import hits_per_pageview
 from footfall.operators.ordering import top_k_per_group
-from footfall.operators.reshape import level_rows, one_row_each, per_column, stack
+from footfall.operators.reshape import level_rows, one_row_each, per_column
 from footfall.operators.session_stats import ACTIVITY_MEASURES, CALENDAR_GROUP, per_calendar_unit
 from footfall.profiling.revenue import LEVEL, QUARTILES
 from footfall.runtime import spread
-from footfall.schema import SPLITS
 
 # Theta sketches of 2^14 hashes count exactly up to that size, and within about 0.8% beyond it.
 THETA_LOG_SIZE = 14
