@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from footfall.plans import preparation, scoring, training
+from footfall.plans import preparation, saved_models, scoring, training
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, RunSpec
 from footfall.queries.catalog import all_queries
 from footfall.runtime import build_session
@@ -60,6 +60,19 @@ def train(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     run(workspace, inputs, options.name, _read_spec(options.spec, preset), debug=options.debug)
 
 
+def store_model(workspace: Workspace, inputs: Inputs, options: Options) -> None:
+    """Train the visitor model, and store all that is needed to score with it later."""
+    spec = _read_spec(options.spec, VISITOR_RUN)
+    saved_models.store_visitor_model(workspace, inputs, options.name, spec)
+
+
+def apply_model(workspace: Workspace, inputs: Inputs, options: Options) -> None:
+    """Score the visitors of raw CSV exports with a stored model, without training."""
+    store = saved_models.stored_model(workspace, options.model)
+    lines = _with_exports(inputs, options)["export_lines"]
+    saved_models.score_export(workspace, store, lines, options.name)
+
+
 def export_scores(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     """Turn saved session predictions into a score file."""
     sessions, saved = inputs["web_sessions"].frame, inputs["session_predictions"].frame
@@ -137,6 +150,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--spec", help="JSON file with the settings that differ from the preset")
     sub.add_argument("--debug", action="store_true", help="use 1,000 sessions per split")
 
+    sub = command(store_model, named=True)
+    sub.add_argument("--spec", help="JSON file with the settings that differ from the preset")
+
+    sub = command(apply_model, named=True, exports=True)
+    sub.add_argument("model", help="name under which store-model kept the model")
+
     sub = command(export_scores, named=True)
     sub.add_argument("--zero-bounces", action=argparse.BooleanOptionalAction, default=True)
 

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from footfall.models.boosting import LearningCurve, start_from_mean
+from footfall.models.boosting import LearningCurve, constant_model, start_from_mean
 
-# Those that a run spec can name. All are trees, to which a missing value is just a very low one.
+# Those with a short name in a run spec. To trees, a missing value is just a very low one.
 REGRESSORS = {
     "decision_tree": DecisionTreeRegressor,
     "gbt": GBTRegressor,
@@ -21,9 +21,12 @@ REGRESSORS = {
 class FittedRegressor:
     """A model that reports like the boosted trees, with the whole fit as its only round."""
 
-    model: Model
+    model: Transformer
     curve: LearningCurve
 
+    def as_pipeline(self) -> PipelineModel:
+        return PipelineModel([self.model])
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(rows)
 
@@ -36,9 +39,15 @@ class FittedRegressor:
 
 
 def fit_regressor(examples: DataFrame, regressor: Estimator) -> FittedRegressor:
-    """Learn ``target`` from ``features`` without the ``is_valid`` rows, and score both sides."""
-    _, curve = start_from_mean(examples)
-    model = regressor.fit(examples.where("NOT is_valid"), {regressor.labelCol: "target"})
+    """Learn ``target`` from ``features`` without the ``is_valid`` rows, and score both sides.
+
+    With no row to learn from, the model predicts 0.
+    """
+    mean, curve = start_from_mean(examples)
+    if curve.train_rows:
+        model = regressor.fit(examples.where("NOT is_valid"), {regressor.labelCol: "target"})
+    else:
+        model = constant_model(mean)
     scored = model.transform(examples).selectExpr("is_valid", "target - prediction AS residual")
     curve.add_rounds(scored, ["residual"])
     return FittedRegressor(model, curve)

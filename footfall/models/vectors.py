@@ -11,17 +11,18 @@ from pyspark.sql.types import StructType
 from footfall.functions.sql import quoted
 
 # Trees take no nulls. A value below all real ones lets a split set the missing ones apart.
-MISSING = "-1e30D"
+MISSING = -1e30
 
 
-def feature_vector(features: Sequence[str], slots: int = 0) -> Column:
+def feature_vector(features: Sequence[str], slots: int = 0, missing: float = MISSING) -> Column:
     """The column ``features``. Label codes are ordered values, so every level has its own.
 
     The last ``slots`` features are the elements of the array column ``slots``, which may be shorter
     and holds nothing negative. The vector is then sparse: a filled slot has its value plus one.
+    Any other null becomes ``missing``.
     """
     columns = features[: len(features) - slots]
-    values = [f"coalesce(DOUBLE({quoted(name)}), {MISSING})" for name in columns]
+    values = [f"coalesce(DOUBLE({quoted(name)}), {float(missing)}D)" for name in columns]
     dense = F.expr(f"array({', '.join(values)})")
     if not slots:
         return array_to_vector(dense).alias("features")

@@ -80,8 +80,7 @@ def frequency_encode(
     A null level has a count but no share.
     """
     categories = singles(columns)
-    level = _level_key(categories)
-    counts = Lookup(_unfold(frame, categories).groupBy(*level).count(), level)
+    counts = Lookup(learn_level_counts(frame, columns), _level_key(categories))
     # One number per category is folded back; its sign tells whether the level was null.
     signed = F.when(F.isnull("_level_0"), -F.col("count")).otherwise(F.col("count"))
     total, features = frame.count(), []
@@ -93,6 +92,25 @@ def frequency_encode(
     return encoded.selectExpr(*map(quoted, [key, *keep]), *features)
 
 
+def learn_level_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of every level, as a table to store and give to ``count_encode``."""
+    categories = singles(columns)
+    return _unfold(frame, categories).groupBy(*_level_key(categories)).count()
+
+
+def count_encode(
+    frame: DataFrame,
+    counts: DataFrame,
+    columns: Sequence[str],
+    key: str = "session_key",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``<column>_count``, as ``learn_level_counts`` found it for these columns; 0 if it is new."""
+    categories = singles(columns)
+    lookup = Lookup(counts, _level_key(categories))
+    return _look_up(frame, key, categories, lookup, F.zeroifnull("count"), "count", keep)
+
+
 def target_encode_out_of_fold(
     frame: DataFrame, categories: Sequence[Category], folds: int, key: str = "session_key"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_bounce, is_test, is_train, log_target, total_revenue
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import filter_by_membership, join_lookup
 from footfall.operators.ordering import numbered
 from footfall.runtime import small_frame
 from footfall.schema import TRAIN, VISITOR_KEY
@@ -16,6 +16,8 @@ from footfall.schema import TRAIN, VISITOR_KEY
 FOLDS = 5
 SEED = 71
 FOLD_METHODS = ("group", "stratified", "shuffled", "size_balanced", "time")
+# The fold of rows that train every model and validate none.
+TRAINS_ONLY = -1
 
 
 def visitor_folds(
@@ -112,7 +114,7 @@ def with_time_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     total = ordered.count()
     run = total // (folds + 1)
     runs_from_end = F.expr(f"({total - 1} - fold) div {max(run, 1)}")
-    fold = F.greatest(folds - 1 - runs_from_end, F.lit(-1)).cast("int")
+    fold = F.greatest(folds - 1 - runs_from_end, F.lit(TRAINS_ONLY)).cast("int")
     return ordered.where(F.lit(run > 0)).withColumn("fold", fold)
 
 
@@ -143,6 +145,28 @@ def only_bounces(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.where("bounced").select(*keys)
 
 
+def bounce_folds(
+    sessions: DataFrame,
+    keys: Sequence[str],
+    method: str | None,
+    folds: int = FOLDS,
+    seed: int = SEED,
+) -> DataFrame:
+    """``only_bounces`` with a ``fold``, which is ``TRAINS_ONLY`` without a ``method``.
+
+    ``keys`` include the visitor. These visitors are dealt apart from the train visitors, so one who
+    is in both splits may have two folds.
+    """
+    added = only_bounces(sessions, keys)
+    if method is None:
+        return added.withColumn("fold", F.lit(TRAINS_ONLY))
+    bounced = sessions.where(is_test() & is_bounce())
+    if "session_key" not in keys:
+        bounced = filter_by_membership(bounced, added)
+    by_visitor = visitor_folds(bounced.withColumn("split", F.lit(TRAIN)), method, folds, seed)
+    return join_lookup(added, by_visitor.select("visitor_id", "fold"), ["visitor_id"])
+
+
 def audit_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Sessions, visitors, payers and time range of both sides of every fold, per scheme."""
     rows = sessions.select(

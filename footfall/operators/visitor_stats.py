@@ -15,7 +15,7 @@ from footfall.functions.measures import (
 )
 from footfall.functions.sql import quoted
 from footfall.operators.distributions import describe
-from footfall.operators.encoders import frequency_encode
+from footfall.operators.encoders import count_encode, learn_level_counts
 from footfall.operators.reshape import one_row_each
 from footfall.operators.session_stats import ACTIVITY_MEASURES
 from footfall.schema import CATEGORY_COLUMNS, VISITOR_KEY
@@ -58,10 +58,19 @@ def flag_stats(sessions: DataFrame) -> DataFrame:
     return summarize(flags, list(FLAG_DEFAULTS), FLAG_STATISTICS)
 
 
-def frequency_stats(sessions: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """``<column>_frequency_<statistic>``: how common the visitor's levels are over both splits."""
+def frequency_stats(
+    sessions: DataFrame,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    level_counts: DataFrame | None = None,
+) -> DataFrame:
+    """``<column>_frequency_<statistic>``: how common the visitor's levels are over both splits.
+
+    With ``level_counts`` that were learned from other sessions, it is how common they were there.
+    """
+    if level_counts is None:
+        level_counts = learn_level_counts(sessions, columns)
     names = {f"{column}_count": f"{column}_frequency" for column in columns}
-    counts = frequency_encode(sessions, columns, keep=VISITOR_KEY)
+    counts = count_encode(sessions, level_counts, columns, keep=VISITOR_KEY)
     return summarize(counts.withColumnsRenamed(names), list(names.values()), FREQUENCY_STATISTICS)
 
 

@@ -69,6 +69,11 @@ def assemble_blocks(
     parts = []
     for choice in spec.blocks:
         table, kept, duplicates = stored[choice.name]
+        if choice.only:
+            if lacking := [feature for feature in choice.only if feature not in kept]:
+                raise ValueError(f"block {choice.name} does not offer {lacking}")
+            kept = list(choice.only)
+            duplicates = {a: b for a, b in duplicates.items() if a in kept and b in kept}
         offered = [choice.renamed(feature) for feature in kept if feature not in duplicates]
         notes["features"] += offered
         notes["categorical"] += offered if catalogue[choice.name].categorical else []

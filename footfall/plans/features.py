@@ -73,10 +73,10 @@ def visitor_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = VISITOR
     )
 
 
-def visitor_labels(workspace: Workspace, inputs: Inputs) -> Table:
+def visitor_labels(workspace: Workspace, inputs: Inputs, stage: str = "labels/visitor") -> Table:
     """The number of ``sessions`` and the ``target`` of each split and visitor."""
     return workspace.stage(
-        "labels/visitor",
+        stage,
         lambda sessions: visitor_stats.visitor_targets(sessions).drop("revenue"),
         [inputs["web_sessions"]],
     )
@@ -147,14 +147,13 @@ def visitor_blocks() -> dict[str, FeatureBlock]:
 
 
 def _session_labels(sessions: DataFrame, folds: DataFrame, settings: FoldSettings) -> DataFrame:
-    """Sessions have their visitor's fold, unless folds go by time."""
+    """Sessions have their visitor's fold, unless folds go by time; too few for that have none."""
     rows = sessions.select(
         "session_key", *VISITOR_KEY, "visit_start_time", log_target().alias("target")
     )
     if settings.method == "time":
-        rows = stack(
-            [with_time_folds(rows.where(is_train()), settings.count), rows.where(is_test())]
-        )
+        timed = with_time_folds(rows.where(is_train()), settings.count)
+        rows = stack([timed, rows if timed.isEmpty() else rows.where(is_test())])
     else:
         rows = with_folds(rows, folds)
     return rows.select("session_key", *VISITOR_KEY, "fold", "target")

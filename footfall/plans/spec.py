@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.ml import Estimator
 
 from footfall.models.boosting import TreeSettings
 from footfall.models.regressors import REGRESSORS
+from footfall.models.vectors import MISSING
 from footfall.operators.folds import FOLD_METHODS, FOLDS, SEED
 
 BOOSTED_TREES = "boosted_trees"
@@ -18,13 +20,14 @@ class BlockChoice:
     """A feature block to use. An underscore joins a prefix or suffix to its feature names.
 
     A block of your own has a ``source``, such as ``"shop.features:BASKETS"``, that names a
-    ``FeatureBlock`` to import.
+    ``FeatureBlock`` to import. ``only`` narrows a block to some of its features.
     """
 
     name: str
     prefix: str = ""
     suffix: str = ""
     source: str = ""
+    only: tuple[str, ...] = ()
 
     def renamed(self, feature: str) -> str:
         return "_".join(part for part in (self.prefix, feature, self.suffix) if part)
@@ -54,8 +57,12 @@ class RunSpec:
     fill; rarer ones could not fill a leaf. ``models_at_once`` is the most fold models that are
     fitted side by side; fewer are if their rows would not fit in memory.
 
-    ``model`` may name one of ``REGRESSORS``, which takes ``model_params`` in place of ``trees``.
-    With ``train_on_bounces``, test rows that only bounced join the training side with target 0.
+    ``model`` may name one of ``REGRESSORS``, or any MLlib estimator to import, such as
+    ``"shop.models:Ridge"``. It takes ``model_params`` in place of ``trees``. Models see
+    ``missing_value`` in place of a null feature; the default suits trees only.
+
+    With ``train_on_bounces``, test rows that only bounced are added with target 0. They train every
+    model, unless ``bounce_folds`` names the fold method by which they are held out in turn too.
     """
 
     blocks: tuple[BlockChoice, ...]
@@ -69,11 +76,18 @@ class RunSpec:
     models_at_once: int = 5
     model: str = BOOSTED_TREES
     model_params: Mapping[str, Any] = field(default_factory=dict)
+    missing_value: float = MISSING
     train_on_bounces: bool = False
+    bounce_folds: str | None = None
 
     def __post_init__(self) -> None:
-        if self.model not in (models := (BOOSTED_TREES, *REGRESSORS)):
-            raise ValueError(f"unknown model {self.model!r}; choose from {models}")
+        if self.model not in (models := (BOOSTED_TREES, *REGRESSORS)) and ":" not in self.model:
+            raise ValueError(f"unknown model {self.model!r}; give module:Class or one of {models}")
+        if self.bounce_folds is not None:
+            if "time" in (self.folds.method, FoldSettings(self.bounce_folds).method):
+                raise ValueError("bounce_folds cannot be, or go with, time-ordered folds")
+            if not self.train_on_bounces:
+                raise ValueError("bounce_folds needs train_on_bounces")
         if self.folds.method == "time" and any(b.name == "pair_target_means" for b in self.blocks):
             raise ValueError("pair_target_means would carry later revenue into time-ordered folds")
 
@@ -81,7 +95,9 @@ class RunSpec:
         """The MLlib regressor that stands in for the boosted trees, if one does."""
         if self.model == BOOSTED_TREES:
             return None
-        return REGRESSORS[self.model](**{"seed": self.trees.seed, **self.model_params})
+        estimator = REGRESSORS.get(self.model) or resolve_name(self.model)
+        seeded = {"seed": self.trees.seed} if hasattr(estimator, "seed") else {}
+        return estimator(**{**seeded, **self.model_params})
 
     def updated(self, changes: Mapping[str, Any]) -> "RunSpec":
         """This spec with the settings of a JSON document; whatever that leaves out stays."""
@@ -130,6 +146,15 @@ SESSION_RUN = RunSpec(
     drop_containing=("hits_pageviews_ratio_per_",),
 )
 
+# Target means are left out: those of the added rows would come from all train folds.
+AUGMENTED_RUN = replace(
+    SESSION_RUN,
+    blocks=tuple(block for block in SESSION_RUN.blocks if block.name != "pair_target_means"),
+    folds=FoldSettings("stratified"),
+    train_on_bounces=True,
+    bounce_folds="size_balanced",
+)
+
 VISITOR_RUN = RunSpec(
     blocks=(BlockChoice("basic"), BlockChoice("frequency"), BlockChoice("cyclic")),
     drop_containing=("hits_pageviews_ratio", "_local_"),

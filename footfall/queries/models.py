@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.examples.seasonal_ridge import SEASONAL_RIDGE
+from footfall.functions.sql import array_of
 from footfall.models import topics
-from footfall.plans import experiments, scoring, training
+from footfall.plans import experiments, saved_models, scoring, training
+from footfall.plans.spec import AUGMENTED_RUN
 from footfall.schema import VISITOR_KEY
 from footfall.sources.inputs import Inputs, read_input, read_sessions
 from footfall.sources.workspace import Workspace
@@ -29,6 +32,40 @@ def visitor_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_visitor_model(*_new_job(spark, data_dir), name="direct").frame
 
 
+def augmented_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session model, trained on the bounced test sessions too, whose revenue is surely 0."""
+    predictions = training.run_session_model(*_new_job(spark, data_dir), "augmented", AUGMENTED_RUN)
+    return training.with_training_sizes(predictions, "fit_sessions").select(
+        *training.SESSION_IDS, "fold", "target", "fit_sessions", "pred_log"
+    )
+
+
+def custom_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An experiment with its own block and regressor, validated on ever later sessions.
+
+    Every session comes with the block's features. The earliest ones only train, and get 0.
+    """
+    workspace, inputs = _new_job(spark, data_dir)
+    predictions = training.run_session_model(workspace, inputs, "ridge", SEASONAL_RIDGE).frame
+    own = ("revenue_past30", "month_sin", "month_cos")
+    return (
+        workspace.read("matrices/session")
+        .drop("fold")
+        .join(predictions.select("session_key", "fold", "pred_log"), "session_key", "left")
+        .select("session_key", "split", "fold", "target", *own, "pred_log")
+        .fillna(0.0, ["pred_log"])
+    )
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors of the raw exports, scored by models that were trained, stored and reloaded."""
+    workspace, inputs = _new_job(spark, data_dir)
+    store = saved_models.store_visitor_model(workspace, inputs, "direct")
+    scored = saved_models.score_export(workspace, store, inputs["export_lines"], "export")
+    frequencies = array_of(scored.notes["blocks"]["frequency"], "DOUBLE").alias("frequency_stats")
+    return scored.frame.select(*VISITOR_KEY, "sessions", "target", frequencies, "pred_log")
+
+
 def blend_visitor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved direct and stacked runs, blended with weights learned from their train visitors."""
     sessions = read_sessions(spark, data_dir)

@@ -56,26 +56,39 @@ class Workspace:
         same inputs, settings and library version. ``build`` may return notes beside the rows, which
         are kept too.
         """
-        sources = [table.fingerprint for table in inputs]
-        recipe = fingerprint_of(footfall.__version__, name, settings, sources)
-        output = self.root / name
-        with self._lock(name):
-            stored = versions.latest_version(output, recipe=recipe)
-            if stored and (recipe in self._built or not self._force):
-                logger.info("reusing %s", stored.folder.path)
-                versions.restore_table(stored, output)
-            else:
-                logger.info("building %s", output.path)
-                built = build(*[table.frame for table in inputs])
-                rows, notes = built if isinstance(built, tuple) else (built, {})
-                stored = versions.write_table(
-                    rows, output, partition_by=partition_by, check=check, recipe=recipe, notes=notes
-                )
-                self._built.add(recipe)
+
+        def write(recipe: str) -> versions.Version:
+            built = build(*[table.frame for table in inputs])
+            rows, notes = built if isinstance(built, tuple) else (built, {})
+            facts = {"recipe": recipe, "notes": notes}
+            return versions.write_table(
+                rows, self.root / name, partition_by=partition_by, check=check, **facts
+            )
+
+        stored = self._reuse_or_write(name, inputs, settings, write)
         # The files are part of the fingerprint, so whatever was built on older ones is rebuilt too.
-        fingerprint = fingerprint_of(recipe, stored.facts["parts"])
+        fingerprint = fingerprint_of(stored.facts["recipe"], stored.facts["parts"])
         return Table(stored.table, fingerprint, stored.facts["notes"])
 
+    def bundle(
+        self, name: str, fill: Callable[..., None], inputs: Sequence[Table], *, settings: Any = None
+    ) -> Folder:
+        """Like ``stage``, for files that belong together. ``fill`` also gets a new folder first."""
+
+        def write(recipe: str) -> versions.Version:
+            folder = versions.new_version(self.root / name)
+            fill(folder, *[table.frame for table in inputs])
+            versions.publish(folder, recipe=recipe, parts=[folder.name])
+            return versions.current_version(self.root / name)
+
+        self._reuse_or_write(name, inputs, settings, write)
+        return self.read_bundle(name)
+
+    def read_bundle(self, name: str) -> Folder:
+        """The folder with the files that were last published under ``name``."""
+        (part,) = versions.current_version(self.root / name).facts["parts"]
+        return self.root / name / part
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a table under ``name`` in place of the previous one, and read it back."""
         with self._lock(name):
@@ -104,6 +117,27 @@ class Workspace:
         paths = [f"{self._report_folder(name).path}/{REPORT_FILE}" for name in names]
         return self.spark.read.json(paths, schema=schema, multiLine=True, mode="FAILFAST")
 
+    def _reuse_or_write(
+        self,
+        name: str,
+        inputs: Sequence[Table],
+        settings: Any,
+        write: Callable[[str], versions.Version],
+    ) -> versions.Version:
+        sources = [table.fingerprint for table in inputs]
+        recipe = fingerprint_of(footfall.__version__, name, settings, sources)
+        output = self.root / name
+        with self._lock(name):
+            stored = versions.latest_version(output, recipe=recipe)
+            if stored and (recipe in self._built or not self._force):
+                logger.info("reusing %s", stored.folder.path)
+                versions.restore_table(stored, output)
+            else:
+                logger.info("building %s", output.path)
+                stored = write(recipe)
+                self._built.add(recipe)
+        return stored
+
     def _report_folder(self, name: str) -> Folder:
         return versions.current_version(self.root / f"reports/{name}").folder
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import rmse
-from footfall.models import boosting, cross_validation
+from footfall.models import cross_validation
 from footfall.models.boosting import TreeSettings, fit_boosted_trees
 from footfall.models.cross_validation import CrossValidation, FeatureMatrix
 from footfall.models.vectors import feature_vector
@@ -183,7 +183,6 @@ def test_held_out_targets_do_not_reach_their_predictions(matrix, use_mllib):
 def test_memory_and_concurrency_change_no_prediction(matrix, monkeypatch):
     def predictions(at_once, heap_mb, partitions):
         monkeypatch.setattr(cross_validation, "task_memory_mb", lambda _: heap_mb)
-        monkeypatch.setattr(boosting, "TREES_PER_PLAN", partitions)
         laid_out = replace(matrix, frame=matrix.frame.repartition(partitions))
         fitted = CrossValidation(laid_out, [0, 1], replace(SMALL, max_rounds=4), at_once=at_once)
         return dict(fitted.predictions().select("id", "pred_log").collect())
