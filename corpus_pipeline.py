@@ -5,6 +5,10 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 included. Texts of any length are handled whole, and an empty table passes through every stage.
 """
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +16,13 @@ from pyspark.sql import functions as F
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.jaccard_join import drop_near_duplicates
 from footfall.llm.mixing import mix_sources, tempered_targets
-from footfall.llm.queries import classify_quality, write_and_verify_tokens
+from footfall.llm.queries import TOKEN_FOLDER_SETTING, classify_quality, write_and_verify_tokens
 from footfall.llm.rows import InputRows
-from footfall.runtime import scratch_folder
-from footfall.sources.inputs import read_input
+from footfall.runtime import build_session
+from footfall.sources.inputs import Inputs, Table, read_input
+from footfall.sources.workspace import Workspace
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,13 +86,54 @@ STAGES = [
     ("mixing", mix_to_targets),
     ("token_output", encode_tokens),
 ]
+# What a stage depends on beside its documents; it runs again when one of these changes.
+OTHER_TABLES = {"quality_classifier": ["labels"], "decontamination": ["benchmark"]}
+SETTINGS = {"token_output": [TOKEN_FOLDER_SETTING]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored in the shared folder and reread."""
-    folder = scratch_folder(spark)
-    docs = read_input(spark, sf_dir, "documents")
+    return run_in(Workspace.scratch(spark), sf_dir)
+
+
+def run_in(workspace: Workspace, sf_dir: str) -> DataFrame:
+    """``run``, going on from the stages that the workspace holds for the same inputs.
+
+    The report ``corpus`` tells how many documents came in, and how many each stage has kept.
+    """
+    inputs = Inputs(workspace.spark, sf_dir)
+    docs = inputs["documents"]
+    kept = {"documents": docs.frame.count()}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        docs = _stored(workspace, inputs, name, stage, docs)
+        kept[name] = docs.frame.count()
+    workspace.write_report("corpus", kept)
+    return docs.frame
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """The command line, on a new session unless one is given."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the input tables")
+    parser.add_argument("--workspace", required=True, help="shared folder for stages and report")
+    parser.add_argument("--tokens", required=True, help="unused shared folder for the token files")
+    parser.add_argument("--force", action="store_true", help="rebuild stages that are stored")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    spark = spark or build_session()
+    spark.conf.set(TOKEN_FOLDER_SETTING, options.tokens)
+    run_in(Workspace(spark, options.workspace, force=options.force), options.data)
+
+
+def _stored(workspace: Workspace, inputs: Inputs, name: str, stage: Stage, docs: Table) -> Table:
+    return workspace.stage(
+        f"corpus/{name}",
+        lambda rows, *_: stage(workspace.spark, rows, inputs.data_dir),
+        [docs, *(inputs[table] for table in OTHER_TABLES.get(name, []))],
+        settings=[workspace.spark.conf.get(setting, None) for setting in SETTINGS.get(name, [])],
+    )
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from footfall.llm.queries import TOKEN_FOLDER_SETTING
 from footfall.runtime import small_frame
 from tests.llm import corpus
 
@@ -52,6 +53,41 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, planted, tmp_path
     }
 
 
+def test_a_new_attempt_runs_only_the_stages_that_it_must(
+    spark, workspace, tmp_path, monkeypatch, settings
+):
+    names, ran, failing = [name for name, _ in corpus_pipeline.STAGES], [], {"mixing"}
+
+    def dropping_one(at):
+        def stage(spark, docs, data_dir):
+            if names[at] in failing:
+                raise InterruptedError
+            ran.append(names[at])
+            return docs.where(docs.id != at)
+
+        return names[at], stage
+
+    def attempt(tokens="first"):
+        ran.clear()
+        places = {"data": tmp_path, "workspace": workspace.root.path, "tokens": tmp_path / tokens}
+        corpus_pipeline.main([f"--{name}={path}" for name, path in places.items()], spark)
+        return ran
+
+    settings(TOKEN_FOLDER_SETTING, "")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping_one, range(len(names)))))
+    ids = spark.range(0, 9, numPartitions=1)
+    corpus.store(tmp_path, documents=ids, labels=ids, benchmark=ids)
+    with pytest.raises(InterruptedError):
+        attempt()
+    failing.clear()
+    assert attempt() == names[3:]
+    assert attempt() == []
+    assert attempt("second") == names[4:]
+    corpus.store(tmp_path, benchmark=spark.range(99))
+    assert attempt("third") == names[2:]
+    assert list(workspace.read_report("corpus").values()) == [9, 8, 7, 6, 5, 4]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, planted, name, stage):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_rows()))
