@@ -5,29 +5,37 @@ weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil(
 slot goes to the released block with the earliest deadline, and so after any ``t`` slots a source
 has had ``w * t`` blocks, give or take less than one.
 
-Weights are whole shares of a period, after which the order of sources repeats. The slot of any
-block therefore follows from its number and a table of one period, with no pass in sequence.
+Weights are met exactly, however small. One task deals out the slots from a row per source, without
+seeing any document, and the documents then look up the slot of their block.
 """
 
 import heapq
 import math
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.rows import DOCUMENTS_PER_SLICE, InputRows
-from footfall.operators.joins import null_safe_join
+from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import cut_into_slices, over_slices, row_number
-from footfall.runtime import small_frame
+from footfall.runtime import materialize, small_frame
 
-PERIOD = 10_000
 # Sources with a smaller part of the documents get no weight of their own in derived targets.
 LEAST_OWN_SHARE = 0.001
 RESULTS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
+# A lane is a source, or all others. Lanes sort in this order, which breaks ties between deadlines.
+NAMED_LANE, NULL_LANE, OTHERS_LANE = "a:", "b", "c"
+TIMETABLE = (
+    "deadline bigint, lane string, block bigint, release bigint, slot bigint, selected boolean"
+)
+TURNS_PER_BATCH = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,12 +51,14 @@ class Targets:
 
 
 class Turn(NamedTuple):
-    """The ``turn``-th block of a lane within one period. A lane is a source, or all others."""
+    """A block's place in the schedule, and whether that is before the end of the mixture."""
 
     deadline: int
     lane: int
-    turn: int
+    block: int
     release: int
+    slot: int
+    selected: bool
 
 
 def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) -> Targets:
@@ -65,9 +75,7 @@ def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4
     blocks = [math.ceil(n / block_docs) for n in (*named.values(), total - sum(named.values()))]
     median = statistics.median_low([n for n in blocks if n] or [1])
     allotted = [min(n, median * (n / median) ** exponent) for n in blocks]
-    # Rounding down keeps a small source from running out early, which would end the mixture.
-    periods = max(math.ceil(sum(allotted) / PERIOD), 1)
-    *shares, others = (int(n // periods) for n in allotted)
+    *shares, others = map(int, allotted)
     return Targets(dict(zip(named, shares, strict=True)), others)
 
 
@@ -77,8 +85,7 @@ def mix_sources(
     """Place documents in a mixture that lasts until a source has been read ``epochs`` times.
 
     Each ``source`` is shuffled by ``seed`` and cut into blocks of ``block_docs`` documents, the
-    last of which may be short. Whole weights that add up to ``PERIOD`` or less are met exactly;
-    others are rounded to shares of it. The weight of a source without documents goes to the rest.
+    last of which may be short. The weight of a source without documents goes to the rest.
 
     Every row is returned, and once more for each further ``epoch`` in which the mixture uses it,
     with these columns, which replace namesakes: the source's ``weight``; the ``block`` with its
@@ -92,57 +99,41 @@ def mix_sources(
     if block_docs < 1 or epochs < 1:
         raise ValueError("block_docs and epochs must be at least 1")
     spark, rows = docs.sparkSession, InputRows(docs)
-    names = sorted(targets.weights, key=lambda name: (name is None, name))
-    lanes = F.broadcast(small_frame(spark, enumerate(names), "lane int, source string"))
-    sourced = rows.frame.withColumn("source", rows["source"].cast("string"))
-    queued = null_safe_join(sourced, lanes, ["source"], "left").withColumns(
-        {
-            "lane": F.coalesce("lane", F.lit(len(names))),
-            "draw": F.xxhash64(F.lit(seed), rows["doc_id"]),
-            "tie": F.xxhash64(rows["text"]),
-        }
+    named = small_frame(spark, targets.weights.items(), "source string, weight double")
+    weights = named.select(_lane(F.col("source")).alias("lane"), "weight")
+    sourced = rows.frame.withColumn("lane", _lane(rows["source"]))
+    if targets.others:
+        sourced, weights = _with_others(sourced, weights, targets.others)
+    queued = sourced.withColumns(
+        {"draw": F.xxhash64(F.lit(seed), rows["doc_id"]), "tie": F.xxhash64(rows["text"])}
     )
-    sizes = dict(queued.groupBy("lane").count().collect())
-    weights = [*(targets.weights[name] for name in names), targets.others]
-    shares = _whole_shares([weight * (lane in sizes) for lane, weight in enumerate(weights)])
-    turns = earliest_deadline_first(shares)
-    period = len(turns)
-
-    def first_missed(slot: int, turn: Turn) -> int:
-        """The first time that this turn of the period finds its lane used up."""
-        blocks = math.ceil(sizes[turn.lane] * epochs / block_docs)
-        return math.ceil((blocks - turn.turn) / shares[turn.lane]) * period + slot
-
-    end = min((first_missed(slot, turn) for slot, turn in enumerate(turns)), default=0)
-    supplies = small_frame(
-        spark,
-        [(lane, share, sizes[lane]) for lane, share in enumerate(shares) if share],
-        "lane int, share bigint, size bigint",
-    )
-    timetable = small_frame(
-        spark,
-        [(*turn, slot) for slot, turn in enumerate(turns)],
-        "deadline bigint, lane int, turn bigint, release bigint, slot bigint",
+    sizes = queued.groupBy("lane").agg(F.count("*").alias("size"))
+    supplies = materialize(sizes.join(weights.where("weight > 0"), "lane"))
+    total = supplies.agg(F.sum("weight")).first()[0] or 1
+    blocks = F.expr(f"(size * {epochs} + {block_docs - 1}) div {block_docs}")
+    timetable = (
+        supplies.select("lane", "weight", blocks.alias("blocks"))
+        .repartition(1)
+        .sortWithinPartitions("lane")
+        .mapInArrow(_timetable, TIMETABLE)
+        .repartition(spark.sparkContext.defaultParallelism)
     )
 
     sliced = cut_into_slices(queued, ["lane", "draw"], DOCUMENTS_PER_SLICE)
+    numbered = over_slices(sliced, ["lane"], ["draw", "tie"], number=row_number())
     blocked = (
-        over_slices(sliced, ["lane"], ["draw", "tie"], number=row_number())
-        .join(F.broadcast(supplies), "lane", "left")
+        join_lookup(numbered, supplies, ["lane"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("place", F.expr("epoch * size + number - 1"))
         .withColumn("block", F.expr(f"place div {block_docs}"))
-        .withColumn("turn", F.expr("block % share"))
     )
-    elapsed = F.expr(f"block div share * {period}")
     placed = (
-        blocked.join(F.broadcast(timetable), ["lane", "turn"], "left")
-        .withColumns({time: elapsed + F.col(time) for time in ("release", "deadline", "slot")})
+        join_lookup(blocked, timetable, ["lane", "block"])
         .withColumns(
             {
-                "weight": F.try_divide("share", F.lit(period)),
+                "weight": F.col("weight") / total,
                 "position": F.expr(f"slot * {block_docs} + place % {block_docs}"),
-                "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
+                "selected": F.coalesce("selected", F.lit(False)),
             }
         )
         .where("selected OR epoch = 0")
@@ -150,24 +141,55 @@ def mix_sources(
     return rows.with_results(placed, *RESULTS)
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[Turn]:
-    """The turn that takes each slot of a period in which lane ``i`` has ``shares[i]`` slots."""
-    period = sum(shares)
-    released = [[] for _ in range(period)]
-    for lane, share in enumerate(shares):
-        for turn in range(share):
-            release, deadline = turn * period // share, -(-(turn + 1) * period // share)
-            released[release].append(Turn(deadline, lane, turn, release))
-    ready, turns = [], []
-    for arrivals in released:
-        for turn in arrivals:
-            heapq.heappush(ready, turn)
-        turns.append(heapq.heappop(ready))
-    return turns
+def earliest_deadline_first(shares: Sequence[int], blocks: Sequence[int]) -> Iterator[Turn]:
+    """The turns, by slot, of the ``blocks[i]`` blocks of each lane ``i`` that has a share.
+
+    The mixture ends when a slot would go to a lane that is used up. The blocks that are left are
+    not selected, but still get slots between their releases and deadlines.
+    """
+    total, slot, selected = sum(shares), 0, True
+    waiting, ready = [(0, lane, 0) for lane, share in enumerate(shares) if share], []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, lane, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[lane]), lane, block, release))
+        deadline, lane, block, release = heapq.heappop(ready)
+        if block == blocks[lane]:
+            selected = False
+            continue
+        yield Turn(deadline, lane, block, release, slot, selected)
+        heapq.heappush(waiting, ((block + 1) * total // shares[lane], lane, block + 1))
+        slot += 1
+
+
+def _lane(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(NAMED_LANE), source.cast("string")), F.lit(NULL_LANE))
+
+
+def _with_others(rows: DataFrame, weights: DataFrame, others: float) -> tuple[DataFrame, DataFrame]:
+    """The rows and the weights, with one more lane for all sources that are not named."""
+    lane = F.when(F.isnull("weight"), OTHERS_LANE).otherwise(F.col("lane"))
+    shared = small_frame(rows.sparkSession, [(OTHERS_LANE, others)], "lane string, weight double")
+    moved = rows.join(F.broadcast(weights), "lane", "left").withColumn("lane", lane)
+    return moved.drop("weight"), weights.unionByName(shared)
+
+
+def _timetable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``TIMETABLE`` for all lanes, with one pending block of each in memory."""
+    if not (parts := list(batches)):
+        return
+    lanes = pa.concat_batches(parts)
+    shares = _whole_shares(lanes["weight"].to_pylist())
+    turns = earliest_deadline_first(shares, lanes["blocks"].to_pylist())
+    for some in batched(turns, TURNS_PER_BATCH):
+        columns = dict(zip(Turn._fields, map(pa.array, zip(*some, strict=True)), strict=True))
+        yield pa.record_batch({**columns, "lane": lanes["lane"].take(columns["lane"])})
 
 
 def _whole_shares(weights: Sequence[float]) -> list[int]:
-    total = sum(weights)
-    if total <= PERIOD and all(weight == int(weight) for weight in weights):
-        return [int(weight) for weight in weights]
-    return [max(round(weight / total * PERIOD), 1) if weight else 0 for weight in weights]
+    """Whole numbers in exactly the proportions of the weights, read as decimals."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*{weight.denominator for weight in exact})
+    return [int(weight * scale) for weight in exact]

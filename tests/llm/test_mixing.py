@@ -17,6 +17,10 @@ def sources(spark, **sizes):
     )
 
 
+def generated(spark, count, source):
+    return spark.range(count).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
+
+
 def assert_fair(order, weights):
     """Every prefix has each lane's share, give or take less than one block."""
     served, total = Counter(), sum(weights.values())
@@ -33,7 +37,8 @@ def order_of_blocks(rows, lane=lambda row: row["source"]):
 
 @given(st.lists(st.integers(0, 25), max_size=7))
 def test_every_turn_is_served_between_release_and_deadline(shares):
-    turns = mixing.earliest_deadline_first(shares)
+    turns = list(mixing.earliest_deadline_first(shares, shares))
+    assert [turn.slot for turn in turns if turn.selected] == list(range(sum(shares)))
     assert all(turn.release <= slot < turn.deadline for slot, turn in enumerate(turns))
     assert_fair([turn.lane for turn in turns * 2], dict(enumerate(shares)))
 
@@ -71,6 +76,21 @@ def test_tempering_holds_back_only_large_sources(spark):
     )
 
 
+def test_a_rare_source_stays_whole_in_a_large_corpus(spark):
+    source = "CASE WHEN id < 3 THEN 'rare' WHEN id < 23 THEN 'small' ELSE string(id % 4) END"
+    docs = generated(spark, 100_023, source)
+    mixed = mix_sources(docs, tempered_targets(docs))
+    chosen = dict(mixed.where("selected").groupBy("source").count().collect())
+    assert chosen == {"rare": 3, "small": 20, **dict.fromkeys("0123", 25_000)}
+
+
+def test_a_tiny_weight_is_met_exactly(spark):
+    mixed = mix_sources(sources(spark, a=8, b=8), Targets({"a": 0.999_999, "b": 0.000_001}))
+    rows = mixed.where("source = 'b'").collect()
+    times = {(row.weight, row.release, row.deadline) for row in rows}
+    assert times == {(1e-6, 0, 10**6), (1e-6, 10**6, 2 * 10**6)}
+
+
 def test_odd_rows_all_take_a_place(spark):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_rows()))
     rows = corpus.rows_of(mix_sources(docs, tempered_targets(docs)))
