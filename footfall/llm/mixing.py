@@ -11,7 +11,6 @@ seeing any document, and the documents then look up the slot of their block.
 
 import heapq
 import math
-import statistics
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,8 +26,6 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import cut_into_slices, over_slices, row_number
 from footfall.runtime import materialize, small_frame
 
-# Sources with a smaller part of the documents get no weight of their own in derived targets.
-LEAST_OWN_SHARE = 0.001
 RESULTS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 # A lane is a source, or all others. Lanes sort in this order, which breaks ties between deadlines.
 NAMED_LANE, NULL_LANE, OTHERS_LANE = "a:", "b", "c"
@@ -61,31 +58,37 @@ class Turn(NamedTuple):
     selected: bool
 
 
-def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) -> Targets:
-    """Weights that use small sources in full and hold back large ones.
+def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) -> DataFrame:
+    """A ``weight`` for every ``source`` that uses small ones in full and holds back large ones.
 
     A source of ``n`` blocks, where the median one has ``m``, is allotted
-    ``min(n, m * (n / m) ** exponent)`` of them. Sources below ``LEAST_OWN_SHARE`` count as one,
-    which bounds what is collected however many there are.
+    ``min(n, m * (n / m) ** exponent)`` of them, in whole blocks and at least one.
     """
     rows = InputRows(docs)
-    total = docs.count()
-    sizes = rows.frame.groupBy(rows["source"].cast("string")).count()
-    named = dict(sizes.where(F.col("count") >= LEAST_OWN_SHARE * total).collect())
-    blocks = [math.ceil(n / block_docs) for n in (*named.values(), total - sum(named.values()))]
-    median = statistics.median_low([n for n in blocks if n] or [1])
-    allotted = [min(n, median * (n / median) ** exponent) for n in blocks]
-    *shares, others = map(int, allotted)
-    return Targets(dict(zip(named, shares, strict=True)), others)
+    sizes = materialize(
+        rows.frame.groupBy(rows["source"].cast("string").alias("source")).agg(
+            F.ceil(F.count("*") / block_docs).alias("blocks")
+        )
+    )
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY blocks)")
+    blocks, median = F.col("blocks"), sizes.agg(lower_median).first()[0] or 1
+    allotted = F.least(blocks, F.floor(median * F.pow(blocks / median, exponent)))
+    return sizes.select("source", F.greatest(allotted, F.lit(1)).alias("weight"))
 
 
 def mix_sources(
-    docs: DataFrame, targets: Targets, *, block_docs: int = 4, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    targets: Targets | DataFrame,
+    *,
+    block_docs: int = 4,
+    epochs: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Place documents in a mixture that lasts until a source has been read ``epochs`` times.
 
     Each ``source`` is shuffled by ``seed`` and cut into blocks of ``block_docs`` documents, the
     last of which may be short. The weight of a source without documents goes to the rest.
+    ``targets`` may be a table with one row of ``source`` and ``weight`` for each source.
 
     Every row is returned, and once more for each further ``epoch`` in which the mixture uses it,
     with these columns, which replace namesakes: the source's ``weight``; the ``block`` with its
@@ -99,11 +102,14 @@ def mix_sources(
     if block_docs < 1 or epochs < 1:
         raise ValueError("block_docs and epochs must be at least 1")
     spark, rows = docs.sparkSession, InputRows(docs)
-    named = small_frame(spark, targets.weights.items(), "source string, weight double")
-    weights = named.select(_lane(F.col("source")).alias("lane"), "weight")
+    others = 0
+    if isinstance(targets, Targets):
+        others = targets.others
+        targets = small_frame(spark, targets.weights.items(), "source string, weight double")
+    weights = targets.select(_lane(F.col("source")).alias("lane"), F.col("weight").cast("double"))
     sourced = rows.frame.withColumn("lane", _lane(rows["source"]))
-    if targets.others:
-        sourced, weights = _with_others(sourced, weights, targets.others)
+    if others:
+        sourced, weights = _with_others(sourced, weights, others)
     queued = sourced.withColumns(
         {"draw": F.xxhash64(F.lit(seed), rows["doc_id"]), "tie": F.xxhash64(rows["text"])}
     )

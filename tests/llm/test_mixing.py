@@ -69,13 +69,24 @@ def test_small_sources_repeat_and_unnamed_ones_share_a_weight(spark):
 def test_tempering_holds_back_only_large_sources(spark):
     docs = sources(spark, hot=1_600, a=100, b=100, c=40, d=100, stray=1)
     targets = tempered_targets(docs)
-    assert targets == Targets({"hot": 100, "a": 25, "b": 25, "c": 10, "d": 25}, others=1)
+    assert dict(targets.collect()) == {"hot": 100, "a": 25, "b": 25, "c": 10, "d": 25, "stray": 1}
     chosen = dict(mix_sources(docs, targets).where("selected").groupBy("source").count().collect())
     assert chosen == pytest.approx(
         {"hot": 400, "a": 100, "b": 100, "c": 40, "d": 100, "stray": 1}, 0.04
     )
 
 
+def test_each_of_many_small_sources_has_its_own_fair_share(spark):
+    docs = generated(spark, 11_600, "if(id < 2000, concat('large', id % 5), string(id % 1200))")
+    rows = corpus.rows_of(mix_sources(docs, tempered_targets(docs)))
+    assert all(row["selected"] for row in rows if row["doc_id"] >= 2_000)
+    served, total = Counter(), 5 * 14 + 1_200 * 2
+    for slot, source in enumerate(order_of_blocks(rows)):
+        weight = Fraction(14 if source.startswith("large") else 2, total)
+        assert weight * slot - 1 < served[source] < weight * (slot + 1)
+        served[source] += 1
+
+
 def test_a_rare_source_stays_whole_in_a_large_corpus(spark):
     source = "CASE WHEN id < 3 THEN 'rare' WHEN id < 23 THEN 'small' ELSE string(id % 4) END"
     docs = generated(spark, 100_023, source)
