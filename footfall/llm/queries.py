@@ -114,7 +114,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the passages that occur earlier in the corpus, and where they were.
 
-    Lines are wrapped so that no repeated passage of over 50 words goes unnoticed.
+    Lines are wrapped so that no repeated passage of over 50 words goes unnoticed. Repeated lines of
+    three words or more go too, as do copies of whole texts however short.
     """
     units = repeated_passages.Units("sentence", min_words=25, wrap_words=13)
     return repeated_passages.remove_repeats(read_input(spark, data_dir, "documents"), units).select(

@@ -3,6 +3,7 @@
 Texts are cut into units, each unit is normalised and hashed, and the digests are grouped over the
 whole corpus. Short units such as "Yes." recur by chance, so a unit is hashed together with as many
 neighbours, once to the right and once to the left, as bring it to a least number of words.
+Whole lines, paragraphs and texts are also hashed alone, as boilerplate is often shorter than that.
 """
 
 from collections.abc import Iterator
@@ -38,11 +39,15 @@ class Units:
     Units of more than ``wrap_words`` are wrapped, at places that depend only on the words around
     them. Any passage of ``min_words + 2 * wrap_words`` words that recurs verbatim is then found,
     wherever in a line it starts and ends.
+
+    ``min_words`` concerns runs of units. A whole text counts at any length, and a whole paragraph
+    from ``min_line_words``; so does a whole line, unless the units are paragraphs.
     """
 
     kind: str = "line"
     min_words: int = 25
     wrap_words: int | None = None
+    min_line_words: int = 3
 
     def __post_init__(self) -> None:
         if self.kind not in UNITS or self.min_words < 1:
@@ -54,8 +59,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
 
     Units are equal if their words are, by a 64-bit digest: case, spacing and ASCII punctuation do
     not matter. Every row is returned with these columns, which replace namesakes: ``removed``, the
-    merged spans as offsets into the original text, each with the white space after it;
-    ``n_removed_chars``; and ``deduplicated_text``.
+    spans as offsets into the original text, each with the white space after it and merged where
+    they overlap; ``n_removed_chars``; and ``deduplicated_text``.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole. A null rank
     comes last. Rows that tie in rank, such as repeated ones, take nothing from each other. An empty
@@ -94,14 +99,14 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans with those that overlap or touch made one."""
+    """Sorted spans with those that overlap made one. Two that only touch are separate repeats."""
 
     def joined(covered: Column) -> Column:
-        starts = F.filter(spans, lambda s, at: (at == 0) | (s.start > F.get(covered, at - 1))).start
+        firsts = F.filter(spans, lambda s, at: (at == 0) | (s.start >= F.get(covered, at - 1)))
         ends = F.filter(
-            covered, lambda end, at: F.coalesce(F.get(spans, at + 1).start > end, F.lit(True))
+            covered, lambda end, at: F.coalesce(F.get(spans, at + 1).start >= end, F.lit(True))
         )
-        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        return F.zip_with(firsts, ends, lambda first, end: first.withField("end", end))
 
     return bind(running(spans.end, F.greatest), joined)
 
@@ -111,10 +116,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
     for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
         words = Words(chunk["text"], NOT_ALPHANUMERIC)
         hashes = Words(pc.utf8_lower(chunk["text"]), NOT_ALPHANUMERIC).hashes()
-        firsts, offsets = _unit_starts(words, hashes, units)
+        firsts, offsets, line_breaks = _unit_starts(words, hashes, units)
         edges = np.append(firsts, len(hashes))
         unit_owners = np.searchsorted(words.bounds, firsts, "right") - 1
-        begin, stop = _passages(edges, unit_owners, units.min_words)
+        begin, stop = _passages(edges, unit_owners, line_breaks, units)
         owners = unit_owners[begin]
         digests = _digests(hashes, edges[begin], edges[stop])
         is_echo = np.ones(len(digests), bool)
@@ -134,8 +139,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         )
 
 
-def _unit_starts(words: Words, folded: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each unit, and where the unit starts, with any bullet or opening quote."""
+def _unit_starts(words: Words, folded: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """Each unit's first word, its start with any bullet or quote, and the line breaks before it."""
 
     def places(characters: bytes) -> np.ndarray:
         marks = bytes(code in characters for code in range(256))
@@ -166,14 +171,33 @@ def _unit_starts(words: Words, folded: np.ndarray, units: Units) -> tuple[np.nda
 
     offsets = np.where(line_breaks[firsts] > 0, after_last(breaks), after_last(spaces))
     offsets = np.maximum(offsets, np.append(0, words.ends)[firsts])
-    return firsts, offsets
+    return firsts, offsets, line_breaks[firsts]
+
+
+def _passages(
+    edges: np.ndarray, owners: np.ndarray, line_breaks: np.ndarray, units: Units
+) -> tuple[np.ndarray, ...]:
+    """The runs of units to hash, each once and in order.
+
+    They are the shortest runs, from or up to each unit, that have enough words in one text, and
+    the whole texts, paragraphs and lines.
+    """
 
+    def wholes(opens: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        bounds = np.append(np.flatnonzero(opens), len(owners))
+        is_enough = np.diff(edges[bounds]) >= min_words
+        return bounds[:-1][is_enough], bounds[1:][is_enough]
 
-def _passages(edges: np.ndarray, owners: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """The shortest runs of units, from or up to each one, that have enough words in one text."""
     each = np.arange(len(owners))
-    begin = np.append(each, np.searchsorted(edges, edges[1:] - min_words, "right") - 1)
-    stop = np.append(np.searchsorted(edges, edges[:-1] + min_words), each + 1)
+    runs = [
+        (each, np.searchsorted(edges, edges[:-1] + units.min_words)),
+        (np.searchsorted(edges, edges[1:] - units.min_words, "right") - 1, each + 1),
+        wholes(run_starts(owners), 1),
+        wholes(line_breaks >= 2, units.min_line_words),
+    ]
+    if units.kind != "paragraph":
+        runs.append(wholes(line_breaks >= 1, units.min_line_words))
+    begin, stop = np.concatenate(runs, axis=1)
     exists = (begin >= 0) & (stop <= len(owners))
     codes = np.sort(begin[exists] * len(edges) + stop[exists])
     begin, stop = np.divmod(codes[run_starts(codes)], len(edges))

@@ -15,7 +15,7 @@ def normalised(text):
 
 
 def line_by_line(texts, min_words):
-    """Read all texts in order, remembering every shortest run of lines that has enough words."""
+    """Read all texts in order, remembering them, their lines and their shortest runs of lines."""
     seen = set()
     for text in texts:
         lines = text.splitlines(keepends=True)
@@ -26,7 +26,8 @@ def line_by_line(texts, min_words):
         }
         gone = set()
         for (a, b), own in words.items():
-            if len(own) >= min_words > min(len(words[a + 1, b]), len(words[a, b - 1])):
+            whole = b - a == len(lines) or (b - a == 1 and len(own) >= 3)
+            if whole or len(own) >= min_words > min(len(words[a + 1, b]), len(words[a, b - 1])):
                 gone.update(range(a, b) if own in seen else [])
                 seen.add(own)
         yield "".join(line for at, line in enumerate(lines) if at not in gone)
@@ -51,6 +52,23 @@ def test_lines_go_as_in_a_sequential_reading(spark, min_words):
     )
 
 
+def test_the_query_removes_short_lines_paragraphs_and_texts(spark, tmp_path):
+    footer = "Made up for the test. All rights reserved."
+    a, b, c = (corpus.sentences(seed, 4) for seed in range(3))
+    cases = [
+        (f"{a}\n{footer}\nYes.\n\nHome\nAbout us",) * 2,
+        (f"{b}\n{footer.upper()}\n{c}\nYes.", f"{b}\n{c}\nYes."),
+        ("Home\nAbout us\n\nWelcome", "Welcome"),
+        ("Hello", "Hello"),
+        ("hello!", ""),
+        ("one two three\nfour\none two three", "one two three\nfour\n"),
+    ]
+    texts, expected = zip(*cases, strict=True)
+    data_dir = corpus.store(tmp_path, documents=corpus.documents(spark, enumerate(texts)))
+    result = queries.passage_deduplication(spark, data_dir).orderBy("doc_id").collect()
+    assert tuple(row.text for row in result) == expected
+
+
 def test_paragraphs_are_compared_across_their_line_breaks(spark):
     texts = ["a b\nc d\n\ne f", "x y\n \nA b c\nd.\n\n\nc d"]
     assert deduplicated(spark, texts, Units("paragraph", 1)) == [texts[0], "x y\n \nc d"]
