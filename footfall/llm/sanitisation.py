@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.rows import InputRows, join_totals
-from footfall.llm.spans import bind, matches, replace_spans, with_pieces
-from footfall.operators.joins import join_lookup
+from footfall.llm.spans import bind, matches, replace_spans, running
+from footfall.operators.joins import filter_by_membership, join_lookup
 from footfall.runtime import materialize, spread_if_small
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -90,7 +90,7 @@ def first_characters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if it is within ``reach`` characters of a mention. It must do so in
+    A term occurs with an entity if a text has both, however far apart. It must do so in
     ``min_texts`` different texts, as any rare word is beside something once. ``generalise`` gives
     a term's broader form, or null if it has none.
     """
@@ -98,7 +98,6 @@ class Policy:
     kinds: Sequence[EntityKind] = DIRECT_IDENTIFIERS
     max_disclosure: float = 0.9
     min_texts: int = 2
-    reach: int = 150
     generalise: Callable[[Column], Column] = first_characters
 
 
@@ -108,8 +107,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``personal`` lists ``kind``, ``start``, ``end`` and ``replacement``, by kind in the policy's
     order and then by start. Mentions become a marker of their kind. They are followed by spans of
     kind ``term``: every use of a word that discloses too much of an entity of the same document.
-    Such a word is generalised, or removed if its broader form still discloses too much. Documents
-    that mention no entity are left as they are.
+    Such a word is generalised, or removed if its broader form still discloses too much. Words
+    inside a mention go with it. Documents that mention no entity are left as they are.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole. Repeated rows
     count as documents but not as different texts, and get the same result. A disclosure equal to
@@ -121,7 +120,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     corpus = frame.select("text_key", text.alias("text"))
     carriers = _carriers(corpus, policy)
     verdicts = carriers.select("text_key", "mentions").join(
-        _replacements(carriers, _disclosures(corpus, carriers, policy), policy), "text_key", "left"
+        _revealing_forms(corpus, carriers, policy), "text_key", "left"
     )
 
     def span(kind: Column, found: Column, replacement: Column) -> Column:
@@ -132,12 +131,18 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return span(mention.kind, mention, F.format_string("[%s]", F.upper(mention.kind)))
 
     def replaced(term: Column) -> Column:
-        return span(F.lit(REVEALING), term, F.try_element_at("replacements", F.lower(term.value)))
+        own = F.lower(term.value)
+        broader = policy.generalise(own)
+        replacement = F.when(F.array_contains("revealing", broader), REMOVED).when(
+            F.array_contains("revealing", own), F.coalesce(broader, F.lit(REMOVED))
+        )
+        return span(F.lit(REVEALING), term, replacement)
 
     terms = F.filter(
         F.transform(matches(text, TERM), replaced), lambda s: F.isnotnull(s.replacement)
     )
-    parts = F.transform("mentions", masked), F.when(F.isnotnull("replacements"), terms)
+    mentions = F.transform("mentions", masked)
+    parts = mentions, F.when(F.isnotnull("revealing"), _outside(terms, mentions))
     sanitised = replace_spans(rows["text"], F.sort_array("personal"), lambda s: s.replacement)
     result = (
         join_lookup(frame, verdicts, ["text_key"])
@@ -152,11 +157,13 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = InputRows(docs)
     text = F.coalesce(rows["text"], F.lit(""))
     corpus = rows.frame.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return _disclosures(corpus, _carriers(corpus, policy), policy)
+    holders = _holders(_carriers(corpus, policy), policy)
+    total = corpus.count()
+    return _disclosures(_pairs(corpus, holders, F.lit(total), policy), total, policy)
 
 
 def _carriers(corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Each distinct text with an entity: its ``copies``, ``mentions`` and the terms around them."""
+    """Each distinct text with an entity: its ``copies`` and ``mentions``."""
     text = F.col("text")
 
     def of_kind(kind: EntityKind) -> Column:
@@ -171,84 +178,98 @@ def _carriers(corpus: DataFrame, policy: Policy) -> DataFrame:
             ),
         )
 
-    def context(mention: Column, piece: Callable[..., Column]) -> Column:
-        # One character more than the reach is cut, so a word at the outer edge is out of reach.
-        before = piece(mention.start, mention.start + policy.reach + 1)
-        after = piece(mention.end + policy.reach + 1, mention.end + 2 * (policy.reach + 1))
-        around = F.split(F.concat_ws(" ", before, after), f"[^{TERM_CHARACTER}]+")
-        terms = bind(around, lambda words: _lowered(F.slice(words, 2, F.size(words) - 2)))
-        return F.struct(mention.entity.alias("entity"), terms.alias("terms"))
-
-    margin = F.lit(" " * (policy.reach + 1))
-    contexts = with_pieces(
-        F.concat(margin, text, margin),
-        lambda piece: F.transform("mentions", lambda mention: context(mention, piece)),
-    )
     mentions = F.flatten(F.array(*map(of_kind, policy.kinds)))
     # The filter is not pushed through the generator, so the patterns are matched once.
     return materialize(
         corpus.select("*", F.explode_outer(F.array(mentions)).alias("mentions"))
         .where("size(mentions) > 0")
-        .withColumn("contexts", contexts)
         .groupBy("text_key")
-        .agg(
-            F.count("*").alias("copies"),
-            F.first("mentions").alias("mentions"),
-            F.first("contexts").alias("contexts"),
-        )
+        .agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
     )
 
 
-def _neighbours(carriers: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each ``term`` near an ``entity`` in a text, and for each ``form`` of the term."""
-    forms = F.array_compact(F.array("term", policy.generalise(F.col("term"))))
-    return (
-        carriers.select("text_key", "copies", F.inline("contexts"))
-        .select("text_key", "copies", "entity", F.explode("terms").alias("term"))
-        .withColumn("form", F.explode(forms))
+def _holders(carriers: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each text and ``entity`` of it that is in enough texts, with its document count."""
+    entities = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = carriers.select("text_key", "copies", entities)
+    recurring = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
+        .where(F.col("texts") >= policy.min_texts)
     )
+    return materialize(join_totals(held, recurring.drop("texts"), "entity"))
 
 
-def _disclosures(corpus: DataFrame, carriers: DataFrame, policy: Policy) -> DataFrame:
-    total = corpus.count()
+def _pairs(corpus: DataFrame, holders: DataFrame, ceiling: Column, policy: Policy) -> DataFrame:
+    """Each holder with every ``form`` in its whole text that at most ``ceiling`` documents have."""
     forms = bind(
         _lowered(F.regexp_extract_all("text", F.lit(TERM), 0)),
         lambda terms: F.array_union(terms, F.transform(terms, lambda t: policy.generalise(t))),
     )
-    with_form = corpus.select(F.explode_outer(forms).alias("form")).groupBy("form").count()
-    entities = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-    with_entity = carriers.select(entities, "copies").groupBy("entity").agg(F.sum("copies"))
-    together = (
-        _neighbours(carriers, policy)
-        .drop("term")
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-        .where(F.col("texts") >= policy.min_texts)
+    form = F.explode_outer(forms).alias("form")
+    holders = holders.withColumn("ceiling", ceiling)
+    highest = holders.agg(F.max("ceiling")).first()[0] or 0
+    with_form = (
+        corpus.select(form)
+        .groupBy("form")
+        .agg(F.count("*").alias("with_form"))
+        .where(F.col("with_form").between(policy.min_texts, highest))
+    )
+    texts = filter_by_membership(corpus, holders.select("text_key")).dropDuplicates(["text_key"])
+    counted = join_lookup(texts.select("text_key", form), with_form.dropna(), ["form"])
+    candidates = materialize(
+        counted.dropna()
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("form", "with_form")).alias("forms"))
+    )
+    rare_enough = F.filter("forms", lambda found: found.with_form <= F.col("ceiling"))
+    return holders.join(candidates, "text_key").select(
+        "text_key", "copies", "entity", "with_entity", F.inline(rare_enough)
     )
+
+
+def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
     information = F.log(total / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
-    counted = join_totals(together, with_form.toDF("form", "with_form"), "form")
-    return join_totals(counted, with_entity.toDF("entity", "with_entity"), "entity").select(
-        "entity", "form", F.try_divide(mutual_information, information).alias("disclosure")
+    return (
+        pairs.groupBy("entity", "with_entity", "form", "with_form")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
     )
 
 
-def _replacements(carriers: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
-    """Per text that has any, a map from each revealing term to what takes its place."""
-    revealing = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure))
-    is_own = F.col("form") == F.col("term")
-    broader = F.when(F.col("only_own"), policy.generalise(F.col("term")))
-    entry = F.struct("term", F.coalesce(broader, F.lit(REMOVED)))
+def _revealing_forms(corpus: DataFrame, carriers: DataFrame, policy: Policy) -> DataFrame:
+    """Per text that has any, the forms in it that disclose too much of one of its entities."""
+    total, with_entity = corpus.count(), F.col("with_entity")
+    # A commoner form is within the limit even if all of the entity's documents have it.
+    ceiling = F.ceil(with_entity * F.pow(total / with_entity, 1 - policy.max_disclosure))
+    pairs = _pairs(corpus, _holders(carriers, policy), ceiling, policy)
+    too_much = F.col("disclosure") > policy.max_disclosure
+    revealing = materialize(_disclosures(pairs, total, policy).where(too_much))
     return (
-        _neighbours(carriers, policy)
-        .join(revealing, ["entity", "form"], "left_semi")
-        .groupBy("text_key", "term")
-        .agg(F.bool_and(is_own).alias("only_own"))
+        pairs.join(revealing, ["entity", "form"], "left_semi")
         .groupBy("text_key")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("replacements"))
+        .agg(F.collect_set("form").alias("revealing"))
     )
 
 
+def _outside(terms: Column, mentions: Column) -> Column:
+    """The spans of terms that lie within no mention, by start."""
+
+    def marked(spans: Column, is_term: bool) -> Column:
+        flag = F.lit(is_term).alias("is_term")
+        return F.transform(spans, lambda s: F.struct(s.start.alias("start"), flag, s.alias("span")))
+
+    def uncovered(marks: Column) -> Column:
+        ends = F.transform(marks, lambda mark: F.when(mark.is_term, 0).otherwise(mark.span.end))
+        return bind(
+            running(ends, F.greatest),
+            lambda covered: F.filter(marks, lambda mark, at: mark.span.end > F.get(covered, at)),
+        ).span
+
+    return bind(F.sort_array(F.concat(marked(mentions, False), marked(terms, True))), uncovered)
+
+
 def _lowered(terms: Column) -> Column:
     return F.array_distinct(F.transform(F.array_distinct(terms), lambda term: F.lower(term)))

@@ -42,7 +42,7 @@ def identifiers(text):
 
 @pytest.fixture(scope="module")
 def letters():
-    """Two words occur only beside one address; the first letters of one of them are common."""
+    """Three words occur only with one address; the first letters of one of them are common."""
     common = [f"the harbour office writes note {at}" for at in range(60)]
     far = " ".join(corpus.prose(1, 60))
     return [
@@ -62,6 +62,8 @@ def test_disclosure_is_mutual_information_over_information(spark, letters):
         "har*": 62,
         "office": 62,
         "off*": 62,
+        **dict.fromkeys(["distant", "dis*", "ann"], 2),
+        **dict.fromkeys(["example", "exa*", "org"], 5),
     }
     assert {row.entity for row in estimates} == {"email:ann@example.org"}
     assert {row.form: row.disclosure for row in estimates} == pytest.approx(
@@ -76,7 +78,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, letters, tiny_broadca
     changed = {r["doc_id"]: r["sanitised_text"] for r in rows if r["sanitised_text"] != r["text"]}
     assert len(rows) == docs.count() and sorted(changed) == [0, 1, 2, 3, 4]
     assert changed[0].startswith("[REDACTED] har* office [EMAIL] one ")
-    assert changed[0].endswith(" [REDACTED] distant")
+    assert changed[0].endswith(" [REDACTED] [REDACTED]")
     assert changed[1].startswith("😀 the har* of [REDACTED], [EMAIL], office")
     assert changed[2] == "copied [EMAIL] singular"
     assert all(row["personal"] == [] for row in rows if row["doc_id"] not in changed)
@@ -84,6 +86,20 @@ def test_revealing_terms_are_generalised_or_removed(spark, letters, tiny_broadca
     assert not corpus.runs_python(result)
 
 
+def test_a_revealing_term_goes_at_any_distance_and_up_to_the_limit(spark):
+    """Of 100 documents, a term in four discloses 0.92 of the address, and one in five 0.85."""
+    gap = " " * 5_000
+    texts = [f"ann@example.org{space}four five" for space in (" ", ", ")]
+    texts += [f"ann@example.org{gap}four five Ann", "four five", "five", *["other"] * 95]
+    result = sanitise(corpus.documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.sanitised_text for row in result] == [
+        "[EMAIL] [REDACTED] five",
+        "[EMAIL], [REDACTED] five",
+        f"[EMAIL]{gap}[REDACTED] five [REDACTED]",
+        *texts[3:],
+    ]
+
+
 def test_listed_names_are_protected_too(spark):
     texts = ["Mira Voss takes quillorin", "quillorin for MIRA VOSS", "Mira Vossen takes tea", "for"]
     policy = Policy([sanitisation.named_entities("name", ["Mira Voss"])])
