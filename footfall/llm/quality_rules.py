@@ -75,12 +75,11 @@ class Guarantee:
     """With probability ``confidence``, no stratum loses over ``max_false_rejection`` of good text.
 
     It concerns good documents that pass the base rules, and assumes that the labelled ones are
-    drawn independently from them. Strata with under ``min_good_labels`` of those form one pool.
+    drawn independently from them. Each stratum is tested on its own labels, however few they are.
     """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
-    min_good_labels: int = 150
 
     def __post_init__(self) -> None:
         if not (0 < self.max_false_rejection < 1 and 0.5 <= self.confidence < 1):
@@ -138,7 +137,7 @@ def calibrate(
 
     Among the certified rungs it is the one with the fewest labelled errors of both kinds, or the
     middle one of several. Rung 0 rejects nothing and is always certified, so a stratum without
-    enough evidence keeps everything. Returns ``stratum``, ``pooled``, ``rung``, its ``cutoffs``,
+    enough evidence keeps everything. Returns ``stratum``, ``rung``, its ``cutoffs``,
     ``n_good``, ``good_rejected``, ``n_bad``, ``bad_rejected`` and ``p_value``.
 
     Null is a stratum like any other. A label with a null in it is ignored, as is a document with
@@ -162,22 +161,16 @@ def calibrate(
             F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
         )
     )
-    unlabelled = candidates.select("stratum", F.lit(0).alias("good"))
-    pooled = F.sum("good") < guarantee.min_good_labels
-    strata = materialize(
-        unlabelled.unionByName(tallies.select("stratum", "good"))
-        .groupBy("stratum")
-        .agg(pooled.alias("pooled"))
-        .withColumn("own", F.when(~F.col("pooled"), F.col("stratum")))
-    )
-    unit = ["pooled", "own"]
-    level = (1 - guarantee.confidence) / max(strata.select(*unit).distinct().count(), 1)
+    strata = materialize(candidates.select("stratum").distinct())
+    # Without a good label only rung 0 can be certified, so such a stratum takes none of the risk.
+    at_risk = tallies.where("good > 0").select("stratum").distinct().count()
+    level = (1 - guarantee.confidence) / max(at_risk, 1)
 
     rejected = (F.col("fails_from") <= F.col("rung")).cast("int")
     tested = (
         null_safe_join(strata, tallies, ["stratum"], "left")
         .withColumn("rung", F.explode(ladder))
-        .groupBy(*unit, "rung")
+        .groupBy("stratum", "rung")
         .agg(
             F.zeroifnull(F.sum("good")).alias("n_good"),
             F.zeroifnull(F.sum(F.col("good") * rejected)).alias("good_rejected"),
@@ -186,7 +179,7 @@ def calibrate(
         )
     )
     p_value = binomial_cdf(F.col("good_rejected"), F.col("n_good"), guarantee.max_false_rejection)
-    each = Window.partitionBy(*unit)
+    each = Window.partitionBy("stratum")
     chosen = (
         tested.withColumn("p_value", F.when(F.col("rung") > 0, p_value).otherwise(0.0))
         .withColumn("certified", F.max("p_value").over(each.orderBy("rung")) <= level)
@@ -198,8 +191,8 @@ def calibrate(
         .where("rung = get(best, if(bad_rejected = 0, 0, int((size(best) - 1) / 2)))")
     )
     cutoffs = F.struct(*[rule.cutoff(F.col("rung")).alias(rule.name) for rule in rules])
-    return null_safe_join(strata, chosen, unit, "inner").select(
-        *("stratum", "pooled", "rung", cutoffs.alias("cutoffs")),
+    return chosen.select(
+        *("stratum", "rung", cutoffs.alias("cutoffs")),
         *("n_good", "good_rejected", "n_bad", "bad_rejected", "p_value"),
     )
 
