@@ -43,6 +43,12 @@ COMMON_WORDS = """
     settings string test token username value variable your
 """.split()
 IDENTIFIER = r"(?<!\w)[A-Za-z][a-z]{2,15}+(?:[_A-Z][a-z]{2,15}+){1,5}+(?!\w)"
+# Printable ASCII up to a space or a quote, and the brackets and ``name=`` that may lead such a run.
+UNBROKEN = r"[!#-&(-_a-~]"
+LEAD = re.compile(r"[(\[{<]*+(?:[A-Za-z_.-]++[:=](?!=*+$))?")
+CLOSERS = ".,;:)]}>"
+# A line that goes on from the one before: one string at most, maybe after a header's name.
+CONTINUATION = re.compile(r"\W*+(?:[\w-]++:\x20++)?+\S*+\W*+")
 FINDINGS = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
 
 
@@ -50,9 +56,10 @@ FINDINGS = "secrets array<struct<kind: string, start: int, end: int, novelty: do
 class NoveltySettings:
     """Which strings are candidates, and from how many compressed bytes per character they count.
 
-    A candidate has ``min_chars`` or more, mixes letters with digits or with inner capitals, and
-    starts at most ``reach`` characters after a sensitive word. ``context_chars`` on either side
-    prime the compressor.
+    A candidate is ``min_chars`` or more of printable ASCII without spaces or quotes. A sensitive
+    word covers its whole line, the string that it is part of included, and the lines directly
+    after it that hold one string at most, such as those of a wrapped key. On other lines it covers
+    what starts within ``reach`` characters. ``context_chars`` on either side prime the compressor.
     """
 
     min_chars: int = 12
@@ -131,7 +138,9 @@ class NoveltyMeter:
         primer.precompute_compress(compression_params=thorough)
         self._compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=thorough)
         self._settings = settings
-        self._string = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.min_chars},}}={{0,2}}")
+        self._sensitive = re.compile(SENSITIVE_WORD, re.ASCII)
+        self._string = re.compile(f"{UNBROKEN}{{{settings.min_chars},}}")
+        self._part = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.min_chars},}}={{0,2}}")
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Marginal compressed bytes per character. Nearby copies of the string do not help it."""
@@ -142,15 +151,36 @@ class NoveltyMeter:
         return (len(compress(known + candidate.encode())) - len(compress(known))) / len(candidate)
 
     def novel_strings(self, text: str) -> Iterator[Secret]:
-        sensitive = re.compile(SENSITIVE_WORD, re.ASCII)
-        for string in self._string.finditer(text):
-            start, end = string.span()
-            if not re.search("[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]", string[0]):
+        """The novel candidates. Of one that is not, such as a long URL, a part may still be."""
+        for string in self._covered_strings(text):
+            start = string.start() + LEAD.match(string[0]).end()
+            end = string.start() + len(string[0].rstrip(CLOSERS))
+            if end - start < self._settings.min_chars:
+                start = string.start()
+            if whole := self._judged(text, start, end):
+                yield whole
                 continue
-            if sensitive.search(text, max(start - self._settings.reach, 0), start):
-                novelty = self.novelty(text, start, end)
-                if novelty >= self._least_novelty(string[0]):
-                    yield Secret(NOVEL, start, end, novelty)
+            for part in self._part.finditer(text, *string.span()):
+                if part.span() != (start, end) and (found := self._judged(text, *part.span())):
+                    yield found
+
+    def _covered_strings(self, text: str) -> Iterator[re.Match]:
+        start, is_covered, reach = 0, False, self._settings.reach
+        for line in text.split("\n"):
+            goes_on = is_covered and CONTINUATION.fullmatch(line)
+            is_covered = bool(goes_on or self._sensitive.search(line))
+            for string in self._string.finditer(text, start, start + len(line)):
+                at = string.start()
+                if is_covered or self._sensitive.search(text, max(at - reach, 0), at):
+                    yield string
+            start += len(line) + 1
+
+    def _judged(self, text: str, start: int, end: int) -> Secret | None:
+        if end - start < self._settings.min_chars:
+            return None
+        novelty = self.novelty(text, start, end)
+        is_novel = novelty >= self._least_novelty(text[start:end])
+        return Secret(NOVEL, start, end, novelty) if is_novel else None
 
     def _least_novelty(self, candidate: str) -> float:
         """A hexadecimal digit holds four bits at best, against six for other characters."""
