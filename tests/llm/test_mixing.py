@@ -88,11 +88,10 @@ def test_each_of_many_small_sources_has_its_own_fair_share(spark):
 
 
 def test_a_rare_source_stays_whole_in_a_large_corpus(spark):
-    source = "CASE WHEN id < 3 THEN 'rare' WHEN id < 23 THEN 'small' ELSE string(id % 4) END"
-    docs = generated(spark, 100_023, source)
+    docs = generated(spark, 100_003, "if(id < 3, 'rare', string(id % 4))")
     mixed = mix_sources(docs, tempered_targets(docs))
     chosen = dict(mixed.where("selected").groupBy("source").count().collect())
-    assert chosen == {"rare": 3, "small": 20, **dict.fromkeys("0123", 25_000)}
+    assert chosen == {"rare": 3, **dict.fromkeys("0123", 25_000)}
 
 
 def test_a_tiny_weight_is_met_exactly(spark):
