@@ -1,13 +1,20 @@
 """MLlib's own regressors as stand-ins for the boosted trees."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.models.boosting import LearningCurve, constant_model, start_from_mean
+from footfall.models.boosting import LearningCurve, start_from_mean
+from footfall.models.vectors import as_vector
+from footfall.sources.files import Folder
 
 # Those with a short name in a run spec. To trees, a missing value is just a very low one.
 REGRESSORS = {
@@ -15,6 +22,7 @@ REGRESSORS = {
     "gbt": GBTRegressor,
     "random_forest": RandomForestRegressor,
 }
+CURVE_FILE = "curve.json"
 
 
 @dataclass(frozen=True)
@@ -24,11 +32,10 @@ class FittedRegressor:
     model: Transformer
     curve: LearningCurve
 
-    def as_pipeline(self) -> PipelineModel:
-        return PipelineModel([self.model])
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows)
+        """Add ``prediction`` to rows that have ``values``."""
+        vectors = rows.withColumn("features", array_to_vector(F.col("values")))
+        return self.model.transform(vectors).drop("features")
 
     def feature_gains(self, n_features: int) -> np.ndarray:
         """The training error removed, shared out by the model's importances if it has any."""
@@ -37,17 +44,34 @@ class FittedRegressor:
         before, after = self.curve.train_errors
         return max(before - after, 0.0) * self.model.featureImportances.toArray()
 
+    def save(self, folder: Folder) -> None:
+        """Write the model in MLlib's format, and its errors beside it."""
+        PipelineModel([self.model]).save(f"{folder.path}/pipeline")
+        folder.write_text(CURVE_FILE, json.dumps(asdict(self.curve)))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "FittedRegressor":
+        """The model that ``save`` wrote."""
+        (model,) = PipelineModel.load(f"{folder.path}/pipeline").stages
+        return cls(model, LearningCurve(**json.loads(folder.read_text(CURVE_FILE))))
+
 
-def fit_regressor(examples: DataFrame, regressor: Estimator) -> FittedRegressor:
-    """Learn ``target`` from ``features`` without the ``is_valid`` rows, and score both sides.
+def fit_regressor(
+    examples: DataFrame, regressor: Estimator, arities: Sequence[int] = ()
+) -> FittedRegressor:
+    """Learn ``target`` from ``values`` without the ``is_valid`` rows, and score both sides.
 
     With no row to learn from, the model predicts 0.
     """
-    mean, curve = start_from_mean(examples)
+    _, curve, _, width = start_from_mean(examples)
+    model = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
     if curve.train_rows:
-        model = regressor.fit(examples.where("NOT is_valid"), {regressor.labelCol: "target"})
-    else:
-        model = constant_model(mean)
-    scored = model.transform(examples).selectExpr("is_valid", "target - prediction AS residual")
-    curve.add_rounds(scored, ["residual"])
-    return FittedRegressor(model, curve)
+        vector = as_vector(F.col("values"), width, arities)
+        train = examples.where("NOT is_valid").select("*", vector)
+        model = regressor.fit(train, {regressor.labelCol: "target"})
+    fitted = FittedRegressor(model, curve)
+    error = F.expr("sum(pow(target - prediction, 2))")
+    errors = dict(fitted.transform(examples).groupBy("is_valid").agg(error).collect())
+    curve.train_errors.append(errors.get(False, 0.0))
+    curve.valid_errors.append(errors.get(True, 0.0))
+    return fitted

@@ -1,43 +1,59 @@
-"""Feature columns as the vectors that MLlib's trees learn from."""
+"""Feature columns as the arrays and vectors that models learn from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from footfall.functions.sql import quoted
+from footfall.functions.sql import array_of, quoted
 
 # Trees take no nulls. A value below all real ones lets a split set the missing ones apart.
 MISSING = -1e30
 
 
-def feature_vector(features: Sequence[str], slots: int = 0, missing: float = MISSING) -> Column:
-    """The column ``features``. Label codes are ordered values, so every level has its own.
+@dataclass(frozen=True)
+class FeatureLayout:
+    """Where each feature stands in a model's input: the ``categorical`` ones first.
 
-    The last ``slots`` features are the elements of the array column ``slots``, which may be shorter
-    and holds nothing negative. The vector is then sparse: a filled slot has its value plus one.
-    Any other null becomes ``missing``.
+    The last ``slots`` features are the elements of the array column ``slots``, which may be
+    shorter. A model sees ``missing`` in place of a null number or an empty slot.
     """
-    columns = features[: len(features) - slots]
-    values = [f"coalesce(DOUBLE({quoted(name)}), {float(missing)}D)" for name in columns]
-    dense = F.expr(f"array({', '.join(values)})")
-    if not slots:
-        return array_to_vector(dense).alias("features")
-    filled = F.concat(dense, F.expr("transform(coalesce(slots, array()), value -> value + 1)"))
-    indexes = F.sequence(F.lit(0), F.size(filled) - 1)
-    return sparse_vector(len(features), indexes, filled).alias("features")
-
-
-def sparse_vector(size: int, indexes: Column, values: Column) -> Column:
-    """An MLlib sparse vector, read from its JSON form so that no row goes through Python."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indexes.alias("indices"),
-        values.alias("values"),
-    )
-    text = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+    features: Sequence[str]
+    categorical: Sequence[str] = ()
+    slots: int = 0
+    missing: float = MISSING
+
+    @property
+    def names(self) -> list[str]:
+        return list(dict.fromkeys([*self.categorical, *self.features]))
+
+    def packed(self) -> list[Column]:
+        """A row's features as the arrays ``codes`` and ``numbers``; empty slots take no room."""
+        columns = self.names[len(self.categorical) : len(self.features) - self.slots]
+        each = [f"coalesce(DOUBLE({quoted(name)}), {float(self.missing)}D)" for name in columns]
+        numbers = F.expr(f"array({', '.join(each)})").cast("array<double>")
+        if self.slots:
+            numbers = F.concat(numbers, F.coalesce("slots", F.array()))
+        codes = array_of(self.categorical, "BIGINT").cast("array<bigint>")
+        return [codes.alias("codes"), numbers.alias("numbers")]
+
+    def values(self, model_no: int) -> Column:
+        """The input of one model, from ``numbers`` and the ``groups`` of ``LevelGroups``."""
+        parts = [F.col("numbers")]
+        if self.categorical:
+            groups = [f"DOUBLE(groups[{at}][{model_no}])" for at in range(len(self.categorical))]
+            parts.insert(0, F.expr(f"array({', '.join(groups)})"))
+        if self.slots:
+            empty = len(self.features) - len(self.categorical) - F.size("numbers")
+            parts.append(F.array_repeat(F.lit(float(self.missing)), empty))
+        return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def as_vector(values: Column, width: int, arities: Sequence[int] = ()) -> Column:
+    """MLlib's column ``features``, whose first elements are unordered and have ``arities`` values."""
+    nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities)]
+    attributes = {"num_attrs": width, **({"attrs": {"nominal": nominal}} if nominal else {})}
+    return array_to_vector(values).alias("features", metadata={"ml_attr": attributes})

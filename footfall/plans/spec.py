@@ -7,8 +7,8 @@ from typing import Any
 
 from pyspark.ml import Estimator
 
-from footfall.models.boosting import TreeSettings
 from footfall.models.regressors import REGRESSORS
+from footfall.models.stretches import TreeSettings
 from footfall.models.vectors import MISSING
 from footfall.operators.folds import FOLD_METHODS, FOLDS, SEED
 
@@ -63,6 +63,8 @@ class RunSpec:
 
     With ``train_on_bounces``, test rows that only bounced are added with target 0. They train every
     model, unless ``bounce_folds`` names the fold method by which they are held out in turn too.
+
+    With ``publish_trees``, the nodes of the boosted trees are stored as a table as well.
     """
 
     blocks: tuple[BlockChoice, ...]
@@ -79,10 +81,13 @@ class RunSpec:
     missing_value: float = MISSING
     train_on_bounces: bool = False
     bounce_folds: str | None = None
+    publish_trees: bool = False
 
     def __post_init__(self) -> None:
         if self.model not in (models := (BOOSTED_TREES, *REGRESSORS)) and ":" not in self.model:
             raise ValueError(f"unknown model {self.model!r}; give module:Class or one of {models}")
+        if self.publish_trees and self.model != BOOSTED_TREES:
+            raise ValueError(f"publish_trees needs the model {BOOSTED_TREES}")
         if self.bounce_folds is not None:
             if "time" in (self.folds.method, FoldSettings(self.bounce_folds).method):
                 raise ValueError("bounce_folds cannot be, or go with, time-ordered folds")
@@ -99,6 +104,10 @@ class RunSpec:
         seeded = {"seed": self.trees.seed} if hasattr(estimator, "seed") else {}
         return estimator(**{**seeded, **self.model_params})
 
+    def without(self, block: str) -> "RunSpec":
+        """This spec less one of its blocks."""
+        return replace(self, blocks=tuple(own for own in self.blocks if own.name != block))
+
     def updated(self, changes: Mapping[str, Any]) -> "RunSpec":
         """This spec with the settings of a JSON document; whatever that leaves out stays."""
         readers = {
@@ -148,13 +157,15 @@ SESSION_RUN = RunSpec(
 
 # Target means are left out: those of the added rows would come from all train folds.
 AUGMENTED_RUN = replace(
-    SESSION_RUN,
-    blocks=tuple(block for block in SESSION_RUN.blocks if block.name != "pair_target_means"),
+    SESSION_RUN.without("pair_target_means"),
     folds=FoldSettings("stratified"),
     train_on_bounces=True,
     bounce_folds="size_balanced",
 )
 
+# Without target means, all that the trees know of a category is in their own splits.
+CATEGORICAL_RUN = replace(SESSION_RUN.without("pair_target_means"), publish_trees=True)
+
 VISITOR_RUN = RunSpec(
     blocks=(BlockChoice("basic"), BlockChoice("frequency"), BlockChoice("cyclic")),
     drop_containing=("hits_pageviews_ratio", "_local_"),

@@ -1,12 +1,14 @@
 """Model runs from features to score files, studies of the models, and topic features."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.examples.seasonal_ridge import SEASONAL_RIDGE
-from footfall.functions.sql import array_of
+from footfall.functions.sql import array_of, constant
 from footfall.models import topics
 from footfall.plans import experiments, saved_models, scoring, training
-from footfall.plans.spec import AUGMENTED_RUN
+from footfall.plans.spec import AUGMENTED_RUN, CATEGORICAL_RUN
+from footfall.queries.session_features import PACKED_BLOCKS
 from footfall.schema import VISITOR_KEY
 from footfall.sources.inputs import Inputs, read_input, read_sessions
 from footfall.sources.workspace import Workspace
@@ -40,6 +42,24 @@ def augmented_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def categorical_session_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of five session models that split 23 categories into sets of levels.
+
+    Features go by their columns in ``session_feature_matrix``, as in ``past_activity[0]``.
+    """
+    workspace, inputs = _new_job(spark, data_dir)
+    training.run_session_model(workspace, inputs, "categorical", CATEGORICAL_RUN)
+    elements = {
+        feature: f"{PACKED_BLOCKS[block]}[{at}]"
+        for block, features in workspace.read_report("session_features")["blocks"].items()
+        if block in PACKED_BLOCKS
+        for at, feature in enumerate(features)
+    }
+    element = F.try_element_at(constant(elements, "map<string, string>"), "feature")
+    nodes = workspace.read("runs/categorical/session_trees").withColumnRenamed("rows", "sessions")
+    return nodes.withColumn("feature", F.coalesce(element, "feature"))
+
+
 def custom_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """An experiment with its own block and regressor, validated on ever later sessions.
 
