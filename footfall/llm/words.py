@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.batches import bounds_of, ranges, run_starts
+from footfall.llm.batches import bounds_of, lists_of, ranges, run_starts
 
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -26,6 +26,22 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def range_digests(values: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of values, from prefix sums modulo two to the 64."""
+    powers = np.cumprod(np.full(len(values), GOLDEN))
+    inverses = np.cumprod(np.full(len(values), pow(int(GOLDEN), -1, 2**64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers))
+    return scrambled((sums[stop] - sums[begin]) * inverses[begin])
+
+
+def as_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the texts' bounds. Null has none."""
+    texts = texts.cast(pa.string()).fill_null("")
+    whole = pc.binary_join(lists_of(texts, [0, len(texts)]), "")[0].as_py()
+    lengths = pc.utf8_length(texts).to_numpy()
+    return np.frombuffer(whole.encode("utf-32-le"), "<u4"), bounds_of(lengths)
+
+
 class Words:
     """The runs of bytes between ASCII ``separators``, with A to Z lower-cased. Null has none.
 
