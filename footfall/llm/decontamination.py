@@ -5,7 +5,6 @@ and a group of copies costs no more than as many other rows. Words are compared
 spelled, not by hashes.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +22,9 @@ from footfall.llm.batches import (
     text_function,
 )
 from footfall.llm.fm_index import FMIndex
-from footfall.llm.rows import InputRows
+from footfall.llm.rows import InputRows, item_blocks
 from footfall.llm.spans import replace_spans
 from footfall.llm.words import NOT_ALPHANUMERIC, Words
-from footfall.operators.ordering import over_groups, sum_before
 from footfall.runtime import materialize, spread
 
 SHARD_BYTES = 3 * 2**20
@@ -65,7 +63,7 @@ def find_contamination(
     rows = InputRows(in_small_batches(docs))
     nothing = {"items": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
     searched = spread(rows.frame).withColumns(nothing)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+    for number, block in enumerate(item_blocks(benchmark, block_bytes)):
         if number:
             searched = materialize(searched)
         found = _search(block, window, rows["text"], F.col("spans"))
@@ -83,26 +81,18 @@ def find_contamination(
 
 
 def remove_passages(findings: DataFrame) -> DataFrame:
-    """Cut the spans that ``find_contamination`` reported out of ``text``."""
-    return findings.withColumn("text", replace_spans(F.col("text"), F.col("spans")))
+    """Cut the spans that ``find_contamination`` reported out of ``text``.
 
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    rows = InputRows(benchmark)
-    item = rows["item_id"].cast("string")
-    size = F.octet_length(F.concat_ws(" ", item, rows["text"])) + 1
-    items = rows.frame.select(item.alias("item"), rows["text"].alias("text"), size.alias("size"))
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= block_bytes:
-        return [items]
-    keyed = items.withColumn("key", F.xxhash64("item", "text"))
-    placed = materialize(over_groups(keyed, [], ["key"], offset=sum_before("size")))
-    block = F.floor(F.col("offset") / block_bytes)
-    return [placed.where(block == number) for number in range(math.ceil(total / block_bytes))]
+    Texts without spans, null and empty ones among them, stay as they are, and long ones are handled
+    whole. Every row is kept, and so are all other columns, whatever their names.
+    """
+    rows = InputRows(findings)
+    return rows.changing("text", replace_spans(rows["text"], rows["spans"]))
 
 
 def _search(block: DataFrame, window: int, text: Column, earlier_spans: Column) -> Column:
-    shared = broadcast_with_code(block.sparkSession, _Phrases.of(block.toArrow(), window))
+    items = block.select(F.col("item").cast("string"), "text").toArrow()
+    shared = broadcast_with_code(block.sparkSession, _Phrases.of(items, window))
     search = text_function(
         lambda texts, earlier: _search_shard(texts, earlier, shared.value), FINDINGS, SHARD_BYTES
     )

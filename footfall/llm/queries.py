@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm import (
     decontamination,
     jaccard_join,
+    lexical_search,
     mixing,
     quality_classifier,
     quality_rules,
@@ -114,8 +115,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the passages that occur earlier in the corpus, and where they were.
 
-    Lines are wrapped so that no repeated passage of over 50 words goes unnoticed. Repeated lines of
-    three words or more go too, as do copies of whole texts however short.
+    Lines are wrapped so that no repeated passage of over 50 words goes unnoticed. Repeated lines
+    and copies of whole texts go too, however short.
     """
     units = repeated_passages.Units("sentence", min_words=25, wrap_words=13)
     return repeated_passages.remove_repeats(read_input(spark, data_dir, "documents"), units).select(
@@ -127,6 +128,37 @@ def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and rank the ten that match each benchmark item best."""
+    docs, benchmark = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(lexical_search.write_index(docs, scratch_folder(spark)), benchmark)
+
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(
+        CAST(floor(1000 * ln((2 * docs + 2) / (2 * df + 1))) AS BIGINT)
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * docs // terms)))
+    ) AS BIGINT) AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id,
+    CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the third whose labels are kept for evaluation."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -1,8 +1,11 @@
-"""Carrying a caller's columns through an operator, and joining rows to their groups' totals."""
+"""Carrying a caller's columns through an operator, and joins and blocks that suit any size."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.ordering import over_groups, sum_before
 from footfall.runtime import materialize
 
 # Whole documents are about a hundred times as wide as the rows that windows usually slice.
@@ -18,10 +21,11 @@ class InputRows:
 
     def __getitem__(self, name: str) -> Column:
         """The first input column of this name."""
-        for private, public in self._names.items():
-            if public.lower() == name.lower():
-                return F.col(private)
-        raise ValueError(f"the input has no column {name}")
+        return F.col(self._private(name))
+
+    def changing(self, name: str, value: Column) -> DataFrame:
+        """The input with another value in its first column of this name."""
+        return self.frame.withColumn(self._private(name), value).toDF(*self._names.values())
 
     def exposing(self, *names: str) -> DataFrame:
         """``frame`` with copies of some columns under their own names, for another operator."""
@@ -36,6 +40,27 @@ class InputRows:
         ]
         return frame.select(*kept, *results)
 
+    def _private(self, name: str) -> str:
+        for private, public in self._names.items():
+            if public.lower() == name.lower():
+                return private
+        raise ValueError(f"the input has no column {name}")
+
+
+def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """``item_id``, as ``item``, and ``text`` in blocks of ``block_bytes`` plus at most one item."""
+    rows = InputRows(items)
+    item, text = rows["item_id"], rows["text"]
+    size = F.octet_length(F.concat_ws(" ", item.cast("string"), text)) + 1
+    sized = rows.frame.select(item.alias("item"), text.alias("text"), size.alias("size"))
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    if total <= block_bytes:
+        return [sized]
+    keyed = sized.withColumn("key", F.xxhash64("item", "text"))
+    placed = materialize(over_groups(keyed, [], ["key"], offset=sum_before("size")))
+    block = F.floor(F.col("offset") / block_bytes)
+    return [placed.where(block == number) for number in range(math.ceil(total / block_bytes))]
+
 
 def join_totals(rows: DataFrame, totals: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by the same key, so that a hot key is split among tasks.
