@@ -6,6 +6,7 @@ variable name or a placeholder costs a few bytes, since it can be assembled from
 key costs nearly its full length.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -34,7 +35,20 @@ SHAPES = {
 }
 NOVEL = "novel"
 KINDS = (*SHAPES, NOVEL)
-SENSITIVE_WORD = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential|signature)"
+# Some words are sensitive even at the end of a longer one, and others only on their own.
+SENSITIVE_ENDINGS = "password|passwd|passphrase|secret|token|credential|(?:api|access|private)key"
+SENSITIVE_WORDS = "pwd|(?:secret)?key|o?auth(?:ori[sz]ation|entication)?|bearer|signature"
+# The edge of a word, or of a part of a name such as apiKey, API_KEY or APIKey.
+EDGE = r"(?:(?<![^\W\d_])|(?![^\W\d_])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
+SENSITIVE = f"(?:(?i:{SENSITIVE_ENDINGS})|{EDGE}(?i:{SENSITIVE_WORDS}))[sS]?{EDGE}"
+# What stands between a sensitive word and its value.
+ASSIGNED = r"""(?:[\t\x20"':=>]|(?<=\x20)is\x20){1,8}+"""
+# The letters of English text, each about as often as it occurs in a hundred, and what one costs.
+PLAIN_LETTERS = (
+    "eeeeeeeeeeee ttttttttt aaaaaaaa ooooooo iiiiiii nnnnnnn ssssss rrrrrr hhhhh "
+    "llll dddd cccuuu mmffppggwwyybbvk"
+)
+PLAIN_NOVELTY = 0.5
 # Words that placeholders and settings are made of in any code base.
 COMMON_WORDS = """
     access account admin application authorization change client config connection credentials
@@ -60,9 +74,15 @@ class NoveltySettings:
     word covers its whole line, the string that it is part of included, and the lines directly
     after it that hold one string at most, such as those of a wrapped key. On other lines it covers
     what starts within ``reach`` characters. ``context_chars`` on either side prime the compressor.
+
+    Compression says less of shorter strings. Every candidate must therefore also cost
+    ``spare_bytes`` more than an ordinary word of its length, and one of ``min_value_chars`` up to
+    ``min_chars`` counts only as the value that directly follows a sensitive word.
     """
 
     min_chars: int = 12
+    min_value_chars: int = 6
+    spare_bytes: float = 4.5
     reach: int = 40
     context_chars: int = 1024
     min_novelty: float = 0.62
@@ -101,21 +121,27 @@ def find_secrets(
     """
     rows = InputRows(in_small_batches(docs))
     dictionary = identifier_dictionary(identifiers)
-    anything = "|".join([SENSITIVE_WORD, *(pattern for pattern, _, _ in SHAPES.values())])
+    sensitive = f"(?i:{SENSITIVE_ENDINGS}|{SENSITIVE_WORDS})"
+    anything = "|".join([sensitive, *(pattern for pattern, _, _ in SHAPES.values())])
 
     def scan(texts: pa.Array) -> list:
         meter = NoveltyMeter(dictionary, settings)
-        suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, None)
-        return [[_scan(text, meter) if text else [] for text in suspects.to_pylist()]]
+        suspects = zip(texts, pc.match_substring_regex(texts, anything).to_pylist(), strict=True)
+        return [[_scan(text.as_py(), meter) if is_suspect else [] for text, is_suspect in suspects]]
 
     found = text_function(scan, FINDINGS)(rows["text"]).secrets
     return rows.with_results(spread(rows.frame).withColumn("secrets", found), "secrets")
 
 
 def redact_secrets(findings: DataFrame) -> DataFrame:
-    """Replace the spans that ``find_secrets`` reported with a marker."""
-    redacted = replace_spans(F.col("text"), F.col("secrets"), lambda _: F.lit("[SECRET]"))
-    return findings.withColumn("text", redacted)
+    """Replace the spans that ``find_secrets`` reported with a marker, one for those that overlap.
+
+    Texts without spans, null and empty ones among them, stay as they are, and long ones are handled
+    whole. Every row is kept, and so are all other columns, whatever their names.
+    """
+    rows = InputRows(findings)
+    redacted = replace_spans(rows["text"], rows["secrets"], lambda _: F.lit("[SECRET]"))
+    return rows.changing("text", redacted)
 
 
 def identifier_dictionary(identifiers: Sequence[str]) -> bytes:
@@ -138,7 +164,11 @@ class NoveltyMeter:
         primer.precompute_compress(compression_params=thorough)
         self._compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=thorough)
         self._settings = settings
-        self._sensitive = re.compile(SENSITIVE_WORD, re.ASCII)
+        # After these, even a short context is entropy-coded, and ordinary words come cheap.
+        self._plain_text = "".join(random.Random(0).choices(PLAIN_LETTERS, k=600))
+        self._sensitive = re.compile(SENSITIVE)
+        short = f"{UNBROKEN}{{{settings.min_value_chars},{settings.min_chars + 2}}}+(?!{UNBROKEN})"
+        self._short_value = re.compile(f"{SENSITIVE}(?={ASSIGNED}({short}))")
         self._string = re.compile(f"{UNBROKEN}{{{settings.min_chars},}}")
         self._part = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.min_chars},}}={{0,2}}")
 
@@ -146,23 +176,31 @@ class NoveltyMeter:
         """Marginal compressed bytes per character. Nearby copies of the string do not help it."""
         candidate, around = text[start:end], self._settings.context_chars
         context = f"{text[end : end + around]}\n{text[max(start - around, 0) : start]}"
-        known = context.replace(candidate, "").encode()
+        known = (self._plain_text + context.replace(candidate, "")).encode()
         compress = self._compressor.compress
         return (len(compress(known + candidate.encode())) - len(compress(known))) / len(candidate)
 
-    def novel_strings(self, text: str) -> Iterator[Secret]:
+    def novel_strings(self, text: str) -> list[Secret]:
         """The novel candidates. Of one that is not, such as a long URL, a part may still be."""
+        found = []
+        for value in self._short_value.finditer(text):
+            length = len(value[1].rstrip(CLOSERS))
+            if self._settings.min_value_chars <= length < self._settings.min_chars:
+                found += self._judged(text, value.start(1), value.start(1) + length)
+        short_ends = {secret.end for secret in found}
         for string in self._covered_strings(text):
             start = string.start() + LEAD.match(string[0]).end()
             end = string.start() + len(string[0].rstrip(CLOSERS))
-            if end - start < self._settings.min_chars:
+            if end - start < self._settings.min_chars and end not in short_ends:
                 start = string.start()
-            if whole := self._judged(text, start, end):
-                yield whole
+            is_long = end - start >= self._settings.min_chars
+            if is_long and (whole := self._judged(text, start, end)):
+                found += whole
                 continue
             for part in self._part.finditer(text, *string.span()):
-                if part.span() != (start, end) and (found := self._judged(text, *part.span())):
-                    yield found
+                if part.span() != (start, end):
+                    found += self._judged(text, *part.span())
+        return sorted(found)
 
     def _covered_strings(self, text: str) -> Iterator[re.Match]:
         start, is_covered, reach = 0, False, self._settings.reach
@@ -175,17 +213,16 @@ class NoveltyMeter:
                     yield string
             start += len(line) + 1
 
-    def _judged(self, text: str, start: int, end: int) -> Secret | None:
-        if end - start < self._settings.min_chars:
-            return None
+    def _judged(self, text: str, start: int, end: int) -> list[Secret]:
         novelty = self.novelty(text, start, end)
         is_novel = novelty >= self._least_novelty(text[start:end])
-        return Secret(NOVEL, start, end, novelty) if is_novel else None
+        return [Secret(NOVEL, start, end, novelty)] if is_novel else []
 
     def _least_novelty(self, candidate: str) -> float:
         """A hexadecimal digit holds four bits at best, against six for other characters."""
         is_hexadecimal = re.fullmatch("[0-9a-f-]+|[0-9A-F-]+", candidate)
-        return self._settings.min_novelty * (4 / 6 if is_hexadecimal else 1)
+        scale, spare = 4 / 6 if is_hexadecimal else 1, self._settings.spare_bytes / len(candidate)
+        return max(scale * self._settings.min_novelty, scale * PLAIN_NOVELTY + spare)
 
 
 def _scan(text: str, meter: NoveltyMeter) -> list[Secret]:
