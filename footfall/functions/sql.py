@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def listed(names: Iterable[str]) -> str:
     """Column names as a comma-separated SQL list."""
     return ", ".join(quoted(name) for name in names)

@@ -12,6 +12,7 @@ from footfall.functions.sql import quoted
 from footfall.operators.columns import duplicate_columns, prune_names
 from footfall.plans.spec import BlockChoice, RunSpec
 from footfall.runtime import map_concurrently
+from footfall.sources.bucketing import Bucketing
 from footfall.sources.inputs import Inputs, Table, fingerprint_of
 from footfall.sources.versions import one_row_per_key
 from footfall.sources.workspace import Workspace
@@ -21,14 +22,16 @@ from footfall.sources.workspace import Workspace
 class FeatureBlock:
     """``build`` turns the frames of the named ``inputs`` into key columns and features.
 
-    The features of a ``categorical`` block are integer codes. With ``omit_duplicates``, a feature
-    that equals an earlier one of the block on all train rows is not offered to models.
+    The features of a ``categorical`` block are integer codes in no order. With ``omit_duplicates``,
+    a feature that equals an earlier one of the block on all train rows is not offered to models.
+    If a key's features follow ``from_own_rows`` alone, they stay valid while those do not change.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ("sessions",)
     categorical: bool = False
     omit_duplicates: bool = False
+    from_own_rows: bool = False
 
 
 def assemble_blocks(
@@ -42,21 +45,25 @@ def assemble_blocks(
 ) -> Table:
     """Build the spec's missing blocks side by side, and join their unpruned features to ``spine``.
 
-    A block is published only if it has exactly one row per row of the spine. The result's notes,
-    which are also stored as a report, list the ``features`` for models, the ``categorical`` ones
-    among them, the omitted ``duplicates``, and the columns of all ``blocks``.
+    Blocks are stored in the spine's buckets, so any choice of them is joined bucket by bucket,
+    without a shuffle. A block is published only if it has exactly one row per row of the spine. The
+    result's notes, which are also stored as a report, list the ``features`` for models, the
+    ``categorical`` ones among them, the omitted ``duplicates``, and the columns of all ``blocks``.
     """
     imported = {choice.name: choice.source for choice in spec.blocks if choice.source}
     catalogue = {**catalogue, **{name: resolve_name(source) for name, source in imported.items()}}
     if unknown := [choice.name for choice in spec.blocks if choice.name not in catalogue]:
         raise ValueError(f"unknown {level} feature blocks {unknown}; choose from {list(catalogue)}")
-    check = one_row_per_key(key, spine.frame.count())
+    rows = spine.frame.count()
+    bucketing, check = spine.bucketing or Bucketing.for_rows(key, rows), one_row_per_key(key, rows)
 
     def store(name: str) -> tuple[Table, list[str], dict[str, str]]:
         block = catalogue[name]
         sources = [inputs[source] for source in block.inputs]
         stage, origin = f"features/{level}/{name}", imported.get(name)
-        table = workspace.stage(stage, block.build, sources, settings=origin, check=check)
+        table = workspace.stage(
+            stage, block.build, sources, settings=origin, bucketing=bucketing, check=check
+        )
         kept = prune_names(table.frame.drop(*key).columns, spec.drop_features, spec.drop_containing)
         if not block.omit_duplicates:
             return table, kept, {}

@@ -18,6 +18,7 @@ from footfall.plans.preparation import BY_SPLIT, clean_sessions
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, FoldSettings, RunSpec
 from footfall.runtime import once_per_frame, run_concurrently
 from footfall.schema import LABEL_ENCODED_COLUMNS, SESSION_KEY, TARGET_ENCODED_COLUMNS, VISITOR_KEY
+from footfall.sources.bucketing import Bucketing
 from footfall.sources.inputs import Inputs, Table
 from footfall.sources.workspace import Workspace
 
@@ -43,6 +44,7 @@ def session_matrix(workspace: Workspace, inputs: Inputs, spec: RunSpec = SESSION
             "labels/session",
             partial(_session_labels, settings=spec.folds),
             [inputs["web_sessions"], stored_folds(workspace, inputs, spec.folds)],
+            bucketing=Bucketing.for_rows(SESSION_KEY, inputs["web_sessions"].frame.count()),
         )
 
     spine, sessions = run_concurrently(
@@ -79,6 +81,7 @@ def visitor_labels(workspace: Workspace, inputs: Inputs, stage: str = "labels/vi
         stage,
         lambda sessions: visitor_stats.visitor_targets(sessions).drop("revenue"),
         [inputs["web_sessions"]],
+        bucketing=Bucketing.for_rows(VISITOR_KEY, inputs["web_sessions"].frame.count()),
     )
 
 
@@ -140,9 +143,11 @@ def visitor_blocks() -> dict[str, FeatureBlock]:
 
     # The time-zone lookup was asked about the places as they were before any repair.
     return {
-        "basic": FeatureBlock(basic),
+        "basic": FeatureBlock(basic, from_own_rows=True),
         "frequency": FeatureBlock(visitor_stats.frequency_stats, omit_duplicates=True),
-        "cyclic": FeatureBlock(cyclic, ("web_sessions", "place_zones"), omit_duplicates=True),
+        "cyclic": FeatureBlock(
+            cyclic, ("web_sessions", "place_zones"), omit_duplicates=True, from_own_rows=True
+        ),
     }
 
 

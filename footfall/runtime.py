@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Feature blocks have one sorted file per bucket, so their joins need no sort either.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -103,8 +105,12 @@ def spread(frame: DataFrame) -> DataFrame:
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Like ``spread``, but by the optimizer's estimate of the size, which runs nothing."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(cores) if size < cores * LEAST_SPLIT_BYTES else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * LEAST_SPLIT_BYTES else frame
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which errs on the large side for joins."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def map_concurrently(

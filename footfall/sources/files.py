@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def absolute_path(self) -> str:
+        return self._file_system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._location):

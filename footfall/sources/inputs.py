@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.bucketing import Bucketing
+
 
 @dataclass(frozen=True)
 class Table:
@@ -16,6 +18,7 @@ class Table:
     frame: DataFrame
     fingerprint: str
     notes: dict[str, Any] = field(default_factory=dict)
+    bucketing: Bucketing | None = None
 
 
 def fingerprint_of(*parts: Any) -> str:

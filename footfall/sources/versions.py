@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.sql import quoted
+from footfall.sources.bucketing import Bucketing
 from footfall.sources.files import Folder
 
 MANIFEST = "_manifest.json"
@@ -35,11 +36,17 @@ class Version:
     folder: Folder
     facts: dict[str, Any]
 
+    @property
+    def bucketing(self) -> Bucketing | None:
+        return Bucketing(*self.facts["bucketing"]) if "bucketing" in self.facts else None
+
     @cached_property
     def table(self) -> DataFrame:
         """The version's table, from the folders that its manifest lists as ``parts``."""
         schema = StructType.fromJson(self.facts["schema"])
         paths = [f"{self.folder.parent_path}/{part}" for part in self.facts["parts"]]
+        if self.bucketing:
+            return self.bucketing.read(schema, Folder(self.folder.spark, *paths))
         rows = self.folder.spark.read.schema(schema).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
@@ -79,6 +86,7 @@ def write_table(
     output: Folder,
     *,
     partition_by: Sequence[str] = (),
+    bucketing: Bucketing | None = None,
     check: Callable[[DataFrame], None] | None = None,
     **facts: Any,
 ) -> Version:
@@ -86,7 +94,11 @@ def write_table(
     folder = new_version(output)
     facts["schema"] = frame.schema.jsonValue()
     facts["parts"] = [folder.name]
-    frame.write.partitionBy(*partition_by).parquet(folder.path)
+    if bucketing:
+        facts["bucketing"] = bucketing
+        bucketing.write(frame, folder)
+    else:
+        frame.write.partitionBy(*partition_by).parquet(folder.path)
     written = Version(folder, facts)
     if check:
         check(written.table)

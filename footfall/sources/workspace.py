@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import footfall
 from footfall.runtime import scratch_folder
 from footfall.sources import versions
+from footfall.sources.bucketing import Bucketing
 from footfall.sources.files import Folder
 from footfall.sources.inputs import Table, fingerprint_of
 from footfall.sources.scores import RunStore
@@ -48,6 +49,7 @@ class Workspace:
         *,
         settings: Any = None,
         partition_by: Sequence[str] = (),
+        bucketing: Bucketing | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> Table:
         """The table that ``build`` makes from the frames of ``inputs``, stored under ``name``.
@@ -60,15 +62,14 @@ class Workspace:
         def write(recipe: str) -> versions.Version:
             built = build(*[table.frame for table in inputs])
             rows, notes = built if isinstance(built, tuple) else (built, {})
+            layout = {"partition_by": partition_by, "bucketing": bucketing}
             facts = {"recipe": recipe, "notes": notes}
-            return versions.write_table(
-                rows, self.root / name, partition_by=partition_by, check=check, **facts
-            )
+            return versions.write_table(rows, self.root / name, check=check, **layout, **facts)
 
-        stored = self._reuse_or_write(name, inputs, settings, write)
+        stored = self._reuse_or_write(name, inputs, [settings, bucketing], write)
         # The files are part of the fingerprint, so whatever was built on older ones is rebuilt too.
         fingerprint = fingerprint_of(stored.facts["recipe"], stored.facts["parts"])
-        return Table(stored.table, fingerprint, stored.facts["notes"])
+        return Table(stored.table, fingerprint, stored.facts["notes"], stored.bucketing)
 
     def bundle(
         self, name: str, fill: Callable[..., None], inputs: Sequence[Table], *, settings: Any = None

@@ -8,7 +8,7 @@ from footfall.plans import features, preparation
 from footfall.plans.blocks import FeatureBlock, assemble_blocks
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN
 from footfall.schema import UNINFORMATIVE_COLUMNS
-from footfall.sources import versions
+from footfall.sources import bucketing, versions
 from footfall.sources.inputs import Inputs, Table
 from footfall.sources.workspace import Workspace
 from tests import shop
@@ -44,6 +44,28 @@ def test_a_stopped_run_rebuilds_only_the_unfinished_block(spark, odd_data, tmp_p
     assert stored_versions(tmp_path) == {"basic": 2, "visit_gaps": 3}
 
 
+@pytest.mark.parametrize(
+    ("matrix", "spec", "blocks"),
+    [
+        (features.session_matrix, SESSION_RUN, ["basic", "visit_gaps", "visit_numbers"]),
+        (features.visitor_matrix, VISITOR_RUN, ["basic", {"name": "basic", "prefix": "again"}]),
+    ],
+)
+def test_stored_blocks_are_joined_where_they_lie(
+    spark, odd_data, tmp_path, monkeypatch, matrix, spec, blocks
+):
+    monkeypatch.setattr(bucketing, "ROWS_PER_BUCKET", 130)
+    for _ in ("built", "reopened"):
+        workspace = Workspace(spark, str(tmp_path / "it's a folder"))
+        rows = matrix(workspace, Inputs(spark, odd_data), spec.updated({"blocks": blocks})).frame
+        assert all(hits for (hits,) in rows.select(rows.colRegex("`hits(_sum)?`")).collect())
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == len(blocks)
+        assert plan.count("SelectedBucketsCount: 5 out of 5") == len(blocks) + 1
+        assert "Exchange" not in plan and "Sort [" not in plan
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_the_spec_chooses_names_and_prunes(spark, odd_data, workspace):
     spec = SESSION_RUN.updated(
         {
