@@ -6,6 +6,7 @@ into slices of about equal size. Each slice is windowed alone, and the few group
 are completed from one summary row per slice.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from footfall.functions.sql import constant, quoted
-from footfall.operators.joins import null_safe_join
+from footfall.operators.joins import Lookup, join_lookup, null_safe_join
 from footfall.runtime import materialize
 
 ROWS_PER_SLICE = 200_000
 MIN_SLICES = 64
 SAMPLED_ROWS_PER_SLICE = 16
+# The most cuts that a plan holds, and into how many parts each further level cuts a stretch.
+PLANNED_CUTS, FAN_OUT = 2_048, 64
 SLICE_COLUMNS = ("_slice", "_lower", "_upper")
 # monotonically_increasing_id holds the row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
@@ -53,33 +56,62 @@ def cut_into_slices(
 ) -> DataFrame:
     """Add ``_slice``, which rises along ``order``, and its cuts ``_lower`` and ``_upper``.
 
-    The cuts come from a few sampled rows per slice and are then constants of the plan, so a row is
-    in the same slice however often it is computed. The outermost two cuts are null.
+    The cuts come from a few sampled rows per slice and are then fixed, so a row is in the same
+    slice however often it is computed. The outermost two cuts are null.
+
+    About ``PLANNED_CUTS`` at most are constants of the plan. If more are needed, the stretches
+    between those are cut again side by side, and their cuts stay in a table; and so on, as deep as
+    it takes. Neither a task nor the plan thus holds a sample that grows with the rows.
     """
     places = frame.select(*order)
     rows = max(places.count(), 1)
     slices = max(rows // rows_per_slice, MIN_SLICES)
-    sample = places.sample(fraction=min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
-    chosen = F.filter(
-        F.sort_array(F.collect_list(F.struct(*order))),
-        lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0,
-    )
-    text, count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-    searched = frame.withColumns(
-        {
-            "_cuts": F.from_json(F.lit(text), ArrayType(places.schema)),
-            "_row": F.struct(*order),
-            "_passed": F.lit(0),
-        }
-    )
+    depth = max(math.ceil(math.log(slices / PLANNED_CUTS, FAN_OUT)), 0)
+    finest = places.sample(fraction=min(1.0, slices * SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    finest = materialize(finest) if depth else finest
+    thinned = [finest.sample(fraction=FAN_OUT**-up, seed=up << 32) for up in range(depth, 0, -1)]
+    coarsest, *finer = *thinned, finest
+
+    def cuts_among(sampled: Column) -> Column:
+        return F.filter(F.sort_array(sampled), lambda _, at: (at + 1) % SAMPLED_ROWS_PER_SLICE == 0)
+
+    chosen = cuts_among(F.collect_list(F.struct(*order)))
+    text, count = coarsest.agg(F.to_json(chosen), F.size(chosen)).first()
+    unbounded = F.lit(None).cast(places.schema)
+    whole = {"_slice": F.lit(0).cast("bigint"), "_lower": unbounded, "_upper": unbounded}
+    whole["_cuts"] = F.from_json(F.lit(text), ArrayType(places.schema))
+    tables: list[tuple[Lookup, int]] = []
+
+    def placed(some: DataFrame) -> DataFrame:
+        some = _narrowed(some.withColumns(whole), order, count)
+        for table, most_cuts in tables:
+            some = _narrowed(table.attach(some), order, most_cuts)
+        return some
+
+    for sample in finer:
+        # Equal rows cannot be cut apart, and as a set they cannot swell their stretch's sample.
+        cuts = cuts_among(F.collect_set(F.struct(*order))).alias("_cuts")
+        table = materialize(placed(sample).groupBy("_slice").agg(cuts))
+        tables.append((Lookup(table, ["_slice"]), table.agg(F.max(F.size("_cuts"))).first()[0]))
+    return placed(frame).withMetadata("_slice", {"is_nested": True}) if depth else placed(frame)
+
+
+def _narrowed(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Move each row from its slice into the part of it that lies between two of its ``_cuts``."""
+    searched = rows.withColumns({"_row": F.struct(*order), "_passed": F.lit(0)})
     # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
-    for bit in reversed(range(count.bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         further = f"_passed + {2**bit}"
         step = f"if(try_element_at(_cuts, {further}) <= _row, {further}, _passed)"
         searched = searched.withColumn("_passed", F.expr(step))
+    found = (
+        f"_slice * {most_cuts + 1} + _passed AS _slice, "
+        "coalesce(get(_cuts, _passed - 1), _lower) AS _lower, "
+        "coalesce(get(_cuts, _passed), _upper) AS _upper"
+    )
     # Filters are not pushed through a generator; each of them would otherwise repeat the search.
-    found = "_passed AS _slice, get(_cuts, _passed - 1) AS _lower, get(_cuts, _passed) AS _upper"
-    return searched.selectExpr(*map(quoted, frame.columns), f"inline(array(struct({found})))")
+    kept = [quoted(name) for name in rows.columns if name not in (*SLICE_COLUMNS, "_cuts")]
+    return searched.selectExpr(*kept, f"inline(array(struct({found})))")
 
 
 def touches_cut(cut: str, columns: Sequence[str]) -> Column:
@@ -125,7 +157,6 @@ def over_slices(
     piece = [*keys, "_slice"]
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*piece).orderBy(*order)
-    # At most two groups of a slice touch its cuts, which bounds the broadcast.
     carries = (
         sliced.where(crosses_cut(keys))
         .groupBy(*piece)
@@ -138,7 +169,12 @@ def over_slices(
             ],
         )
     )
-    return null_safe_join(sliced, F.broadcast(carries), piece, "left").select(
+    if sliced.schema["_slice"].metadata.get("is_nested"):
+        carried = join_lookup(sliced, carries, piece)
+    else:
+        # At most two groups of a slice touch its cuts, so PLANNED_CUTS bounds the broadcast.
+        carried = null_safe_join(sliced, F.broadcast(carries), piece, "left")
+    return carried.select(
         *[quoted(name) for name in sliced.columns if name not in SLICE_COLUMNS],
         *[f.finish(F.col(f"_carry_{name}"), within).alias(name) for name, f in functions.items()],
     )

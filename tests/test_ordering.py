@@ -23,6 +23,16 @@ def skewed(spark):
     )
 
 
+@pytest.fixture(params=["in the plan", "in tables", "in tables too large to broadcast"])
+def cuts(request, monkeypatch):
+    """Where the cuts between slices are kept; a large table needs several levels of them."""
+    if request.param != "in the plan":
+        monkeypatch.setattr(ordering, "PLANNED_CUTS", 4)
+        monkeypatch.setattr(ordering, "FAN_OUT", 4)
+    if "too large" in request.param:
+        request.getfixturevalue("tiny_broadcasts")
+
+
 def test_numbered_counts_from_zero_across_partitions(skewed, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = records(ordering.numbered(skewed, [F.desc("at"), "id"], "place"))
@@ -30,14 +40,25 @@ def test_numbered_counts_from_zero_across_partitions(skewed, settings):
     assert [row["place"] for row in in_order] == list(range(30_000))
 
 
-def test_slices_rise_with_the_order_and_split_the_hot_key(skewed):
+def test_slices_rise_with_the_order_and_split_the_hot_key(skewed, cuts):
     sliced = ordering.cut_into_slices(skewed, ["key", "at", "id"])
     slices = sliced.orderBy("key", "at", "id").toArrow()["_slice"].to_pylist()
     assert slices == sorted(slices)
     assert max(map(slices.count, set(slices))) < 30_000 / 20
 
 
-def test_sliced_functions_equal_plain_windows(skewed):
+def test_further_cuts_stay_out_of_the_plan_and_change_no_window(spark, skewed, monkeypatch):
+    sessions = shop.sessions(spark, shop.odd_sessions())
+    expected = activity.activity_windows(sessions, "past", [3]).toArrow()
+    monkeypatch.setattr(ordering, "PLANNED_CUTS", 30)
+    assert_same_table(activity.activity_windows(sessions, "past", [3]), expected)
+
+    sliced = ordering.cut_into_slices(skewed, ["at", "id"], rows_per_slice=20)
+    assert sliced.select("_slice").distinct().count() > 1_400
+    assert 10 < sliced._jdf.queryExecution().analyzed().toString().count('"id":') < 40
+
+
+def test_sliced_functions_equal_plain_windows(skewed, cuts):
     in_order, whole = Window.partitionBy("key").orderBy("at", "id"), Window.partitionBy("key")
     expected = skewed.withColumns(
         {
