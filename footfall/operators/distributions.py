@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sql import listed, quoted
 from footfall.operators import ordering
+from footfall.operators.joins import join_lookup, null_safe_join
+from footfall.runtime import estimated_bytes, map_concurrently, materialize
+
+# A group with more distinct combinations of values than this is too large for one task.
+GROUP_VALUES_SETTING, DEFAULT_GROUP_VALUES = "spark.footfall.groupValues", 1_000_000
+# No file holds distinct values, with their keys, in fewer bytes each.
+LEAST_BYTES_PER_VALUE = 4
+HISTOGRAM_BINS = 1_024
 
 # Each statistic as an aggregate over the distinct values x of a group, where _rows counts the rows
-# of a value. The other fields are the window columns of ``describe``.
+# of a value. Of the group's n rows, ties have that value and upto at most that value; in a large
+# group upto is exact only at the median.
 STATISTICS = {
     "min": "min({x})",
     "max": "max({x})",
@@ -32,17 +41,78 @@ def describe(
     measures: Sequence[str],
     statistics: Sequence[str],
     weight: str | None = None,
+    *,
+    few_values: bool = False,
 ) -> DataFrame:
     """One row per group with a column ``<measure>_<statistic>`` for each pair; nulls are skipped.
 
     The rows are first reduced, on the map side, to one count per distinct combination of the
-    measures, so a group costs as much as it has combinations, however many rows it has. That suits
-    counts and calendar fields; for continuous values use ``rank_values``. ``weight`` names a column
-    that tells how many rows each input row stands for.
+    measures. The combinations of a group then meet in one task, unless there are more of them than
+    ``spark.footfall.groupValues``. Such a group stays spread over the cluster: its moments and mode
+    come from partial aggregates, and its median from ``select_rank``, a measure at a time.
+
+    ``weight`` names a column that tells how many rows each input row stands for. ``few_values``
+    promises that no group can be large, as with calendar fields, and spares the search for one.
     """
-    rows = F.sum(weight) if weight else F.count("*")
+    spark, rows = frame.sparkSession, F.sum(weight) if weight else F.count("*")
     counts = frame.groupBy(*keys, *measures).agg(rows.alias("_rows"))
+    most_values = int(spark.conf.get(GROUP_VALUES_SETTING, str(DEFAULT_GROUP_VALUES)))
+    if few_values or estimated_bytes(counts) < most_values * LEAST_BYTES_PER_VALUE:
+        return _describe_in_windows(counts, keys, measures, statistics)
+
+    counts = materialize(counts)
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("_values"))
+    large = materialize(sizes.where(F.col("_values") > most_values))
+    if large.isEmpty():
+        return _describe_in_windows(counts, keys, measures, statistics)
+    marked, described = join_lookup(counts, large, keys), large.drop("_values")
+
+    def spread_out(measure: str) -> DataFrame:
+        return _describe_spread_out(marked.where(F.isnotnull("_values")), keys, measure, statistics)
+
+    for columns in map_concurrently(spark, spread_out, measures):
+        described = null_safe_join(described, columns, keys, "left")
+    small = marked.where(F.isnull("_values"))
+    return _describe_in_windows(small, keys, measures, statistics).unionByName(described)
+
+
+def select_rank(values: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Each group's value of a given rank, found exactly and without sorting the group.
+
+    ``values`` has ``_value`` and the number of ``_rows`` with it. ``wanted`` has a row per group
+    with the ``_rank``, from 1, and the group's ``_low`` and ``_high`` value. Each pass counts that
+    range in a histogram and keeps the bin with the rank, until the bin holds a single value. It is
+    returned as ``_low``, with the number of rows ``_upto`` and including it.
+    """
+    share = (
+        "coalesce(try_divide(try_subtract(_value, _low), try_subtract(_high, _low)), "
+        "try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2))"
+    )
+    # Both ends have bins of their own, so that a pass gets on even from an infinite one.
+    bin_no = F.expr(
+        f"CASE _value WHEN _low THEN -1 WHEN _high THEN {HISTOGRAM_BINS + 1} "
+        f"ELSE floor({HISTOGRAM_BINS} * {share}) END AS _bin"
+    )
+    upto = F.expr(f"_below + sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _bin)")
+    ranges = wanted.withColumn("_below", F.lit(0))
+    while True:
+        ranges = materialize(
+            join_lookup(values, ranges, keys)
+            .where("_value BETWEEN _low AND _high")
+            .groupBy(*keys, "_rank", "_below", bin_no)
+            .agg(*map(F.expr, ["sum(_rows) _rows", "min(_value) _low", "max(_value) _high"]))
+            .withColumn("_upto", upto)
+            .withColumn("_below", F.col("_upto") - F.col("_rows"))
+            .drop("_bin", "_rows")
+            .where("_below < _rank AND _rank <= _upto")
+        )
+        if ranges.where("_low < _high").isEmpty():
+            return ranges.select(*keys, "_low", "_upto")
 
+
+def _describe_in_windows(
+    counts: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Sequence[str]
+) -> DataFrame:
     group = f"PARTITION BY {listed(keys)}"
     windows, second_windows, aggregates = [], [], []
     for index, measure in enumerate(measures):
@@ -58,16 +128,44 @@ def describe(
             f"sum({x} * _rows) OVER ({group}) / {filled} OVER ({group}) AS {names['mean']}",
             f"max({names['ties']}) OVER ({group}) AS {names['most_ties']}",
         ]
-        powers = {f"s{k}": f"sum(pow({x} - {names['mean']}, {k}) * _rows)" for k in (2, 3, 4)}
-        fields = {"x": x, "varies": f"min({x}) < max({x})", **names, **powers}
-        aggregates += [
-            F.expr(f"{STATISTICS[name].format(**fields)} AS {quoted(f'{measure}_{name}')}")
-            for name in statistics
-        ]
+        aggregates += _aggregates(measure, statistics, x=x, **names)
     windowed = counts.selectExpr("*", *windows).selectExpr("*", *second_windows)
     return windowed.groupBy(*keys).agg(*aggregates)
 
 
+def _describe_spread_out(
+    counts: DataFrame, keys: Sequence[str], measure: str, statistics: Sequence[str]
+) -> DataFrame:
+    values = materialize(
+        counts.groupBy(*keys, F.col(quoted(measure)).alias("_value"))
+        .agg(F.sum("_rows").alias("_rows"))
+        .where(F.isnotnull("_value"))
+    )
+    totals = materialize(
+        values.groupBy(*keys).agg(
+            *map(F.expr, ["sum(_rows) _n", "max(_rows) _most", "min(_value) _low"]),
+            *map(F.expr, ["max(_value) _high", "sum(_value * _rows) / sum(_rows) _mean"]),
+        )
+    )
+    if "median" in statistics:
+        wanted = totals.selectExpr(*map(quoted, keys), "(_n + 1) div 2 AS _rank", "_low", "_high")
+        medians = select_rank(values, keys, wanted)
+        totals = null_safe_join(totals.drop("_low"), medians, keys, "inner")
+    upto = "CASE WHEN _value < _low THEN 0 WHEN _value = _low THEN _upto ELSE _n END"
+    names = {"n": "_n", "mean": "_mean", "upto": upto, "ties": "_rows", "most_ties": "_most"}
+    aggregates = _aggregates(measure, statistics, x="_value", **names)
+    return join_lookup(values, totals, keys).groupBy(*keys).agg(*aggregates)
+
+
+def _aggregates(measure: str, statistics: Sequence[str], x: str, **names: str) -> list[Column]:
+    powers = {f"s{k}": f"sum(pow({x} - {names['mean']}, {k}) * _rows)" for k in (2, 3, 4)}
+    fields = {"x": x, "varies": f"min({x}) < max({x})", **names, **powers}
+    return [
+        F.expr(f"{STATISTICS[name].format(**fields)} AS {quoted(f'{measure}_{name}')}")
+        for name in statistics
+    ]
+
+
 def rank_values(frame: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add each row's ``_place`` among its group's non-null values, and the group's ``_size``."""
     return ordering.over_groups(

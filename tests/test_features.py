@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from footfall.functions import clock
 from footfall.functions.rules import Rule, first_matching_bucket, rule_input
 from footfall.operators import columns, encoders, geography, selection
-from footfall.operators.distributions import STATISTICS, describe, quantile, rank_values
+from footfall.operators.distributions import (
+    GROUP_VALUES_SETTING,
+    STATISTICS,
+    describe,
+    quantile,
+    rank_values,
+    select_rank,
+)
 from footfall.operators.predictions import PredictionSlots, average_folds
 from footfall.operators.timezones import localize
 from footfall.plans.preparation import drop_duplicate_columns
@@ -109,6 +116,31 @@ def test_country_votes_and_their_ties(spark):
     ]
 
 
+def test_a_visitor_with_all_distinct_values_is_spread_over_tasks(spark, settings):
+    rows = spark.range(30_001).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN string(id % 50) END AS name",
+        "if(id = 3, 1000000000000, hash(id) % 5000000) AS wide",
+        "if(name IS NULL, NULL, exp(hash(id, 1) % 30) + id % 7) AS tied",
+    )
+    expected = describe(rows, ["name"], ["wide", "tied"], list(STATISTICS)).toArrow()
+    settings(GROUP_VALUES_SETTING, 1_000)
+    spread_out = describe(rows, ["name"], ["wide", "tied"], list(STATISTICS))
+    assert_same_table(spread_out, expected)
+    assert "Union" in spread_out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_any_rank_is_selected_exactly(spark):
+    values = [-math.inf, -1e300, 0.0, 1e-300, 2e-300, 1.0, math.nextafter(1, 2), 7.0, math.inf]
+    rows = [(rank, value, 2) for rank in range(1, 19) for value in values]
+    counts = spark.createDataFrame(rows, "name int, _value double, _rows bigint")
+    wanted = counts.groupBy("name").agg(
+        *map(F.expr, ["max(name) AS _rank", "min(_value) AS _low", "max(_value) AS _high"])
+    )
+    assert sorted(select_rank(counts, ["name"], wanted).collect()) == [
+        (rank, values[(rank - 1) // 2], rank + rank % 2) for rank in range(1, 19)
+    ]
+
+
 def test_every_statistic_of_a_group(spark):
     groups = {
         "mixed": [1, 2, 2, 9, None],
