@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from footfall.models.trees import Node, Tree
 from footfall.models.vectors import as_vector
+from footfall.runtime import materialize
 
 # The value that each block of ballast has in every numeric feature.
 DECOY, ANCHOR = -4e300, -2e300
@@ -86,7 +87,8 @@ class Booster:
         settings: TreeSettings,
     ) -> None:
         self._arities, self._settings, self._rounds = arities, settings, 0
-        self._rows = _with_ballast(train, rows, width, arities, settings)
+        # MLlib reads its input three times, and sends the input's whole lineage with every task.
+        self._rows = materialize(_with_ballast(train, rows, width, arities, settings))
 
     def grow(self, rounds: int, largest_residual: float) -> list[Tree]:
         """The trees of the next ``rounds`` rounds, or of fewer at a high learning rate."""
@@ -155,7 +157,7 @@ def _numbered(subtree: tuple, number: int) -> Iterator[Node]:
 def _with_ballast(
     train: DataFrame, rows: int, width: int, arities: Sequence[int], settings: TreeSettings
 ) -> DataFrame:
-    """``features`` and ``residual``, and the block that a row is ``ballast`` of; 0 if it is real."""
+    """``features``, ``residual``, and the block that a row is ``ballast`` of; 0 if it is real."""
     # A block must fill a leaf in any sample of rows, and get a bin of its own in every feature.
     fills_a_leaf = (5 + math.sqrt(25 + settings.min_leaf_rows)) ** 2 / settings.row_share
     per_row = max(fills_a_leaf / rows, 2 / settings.max_bins)

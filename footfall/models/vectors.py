@@ -53,7 +53,7 @@ class FeatureLayout:
 
 
 def as_vector(values: Column, width: int, arities: Sequence[int] = ()) -> Column:
-    """MLlib's column ``features``, whose first elements are unordered and have ``arities`` values."""
+    """MLlib's column ``features``, whose first elements have ``arities`` unordered values."""
     nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities)]
     attributes = {"num_attrs": width, **({"attrs": {"nominal": nominal}} if nominal else {})}
     return array_to_vector(values).alias("features", metadata={"ml_attr": attributes})

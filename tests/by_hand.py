@@ -128,3 +128,26 @@ def leaf_census(feed: list[dict]) -> list[dict]:
         | {"only_in": "test" if not seen["train"] else "train" if not seen["test"] else None}
         for path, seen in counts.items()
     ]
+
+
+def tree_walker(nodes: list[dict]):
+    """From one fold's published nodes: a row's unclipped prediction, and the nodes it reaches."""
+    by_id = {(node["tree_no"], node["node_id"]): node for node in nodes}
+
+    def walk(row: dict) -> tuple[float, list[tuple[int, int]]]:
+        total, reached = nodes[0]["base_score"], [key for key in by_id if key[1] == 1]
+        for tree_no, node_id in reached:
+            node = by_id[tree_no, node_id]
+            if node["feature"] is None:
+                total += node["leaf_value"]
+                continue
+            if (value := row[node["feature"]]) is None:
+                is_left = node["nulls_left"]
+            elif node["left_codes"]:
+                is_left = value in node["left_codes"]
+            else:
+                is_left = value <= node["threshold"]
+            reached.append((tree_no, 2 * node_id + (not is_left)))
+        return total, reached
+
+    return walk

@@ -102,6 +102,25 @@ def test_topics_explain_systems_better_than_their_overall_shares(spark, medium_d
     assert (by_topics - by_shares) / overall.total() > 0.1
 
 
+@pytest.mark.parametrize("rows_per_tile", [topics.ROWS_PER_TILE, 4_000])
+def test_planted_topics_are_found_however_the_rows_are_tiled(spark, rows_per_tile):
+    """Three kinds of document have 300 words each of their own, and one document has them all."""
+    sessions = spark.range(30_000).selectExpr(
+        "if(id < 9000, 'all', string(id % 60)) AS a",
+        "string(id % 3 + 3 * pmod(hash(id), 300)) AS b",
+    )
+    counts = topics.cooccurrences(sessions, [("a", "b")])
+    model = topics.TopicModels(counts, topics=3, rows_per_tile=rows_per_tile)
+    shares = {row.document: row.shares for row in model.document_shares().collect()}
+    assert shares.pop("all") == pytest.approx([1 / 3] * 3, abs=0.02)
+    assert all(max(own) > 0.97 for own in shares.values())
+    of_documents = {(int(name) % 3, np.argmax(own)) for name, own in shares.items()}
+    of_words = {
+        (int(row.word) % 3, np.argmax(row.weights)) for row in model.word_weights().collect()
+    }
+    assert of_documents == of_words and sorted(topic for _, topic in of_words) == [0, 1, 2]
+
+
 def test_topic_features_depend_only_on_the_level(spark, odd_data):
     features = by_key(models.session_topic_features(spark, odd_data), "session_key")
     sessions = by_hand.read(odd_data, "web_sessions")

@@ -1,20 +1,26 @@
 """The boosted trees, against textbook boosting and against their own predictions."""
 
+import logging
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import rmse
 from footfall.models import cross_validation
-from footfall.models.boosting import TreeSettings, fit_boosted_trees
+from footfall.models.boosting import fit_boosted_trees
 from footfall.models.cross_validation import CrossValidation, FeatureMatrix
-from footfall.models.vectors import feature_vector
+from footfall.models.ensembles import FoldEnsemble
+from footfall.models.stretches import TreeSettings
+from footfall.models.vectors import MISSING, FeatureLayout
+from footfall.plans import training
+from footfall.plans.spec import VISITOR_RUN
 from footfall.runtime import materialize
-from tests.comparing import by_key
+from tests import by_hand
+from tests.comparing import assert_same_table, by_key, records
 
 FEATURES = ["step", "slope", "gappy", "code", "noise", "flat"]
 SMALL = TreeSettings(max_depth=3, min_leaf_rows=20, learning_rate=0.3, max_rounds=20, patience=5)
@@ -39,8 +45,9 @@ def rows(spark):
 
 
 def examples(rows):
-    vector = feature_vector(FEATURES)
-    return materialize(rows.select("id", vector, "target", F.expr("fold = 0 AS is_valid")))
+    _, numbers = FeatureLayout(FEATURES).packed()
+    is_valid = F.expr("fold = 0 AS is_valid")
+    return materialize(rows.select("id", numbers.alias("values"), "target", is_valid))
 
 
 def textbook_tree(x, residual, train, members, depth, settings):
@@ -60,11 +67,17 @@ def textbook_tree(x, residual, train, members, depth, settings):
     return sum(textbook_tree(x, residual, train, half, depth - 1, settings) for half in halves)
 
 
-def test_the_learner_is_textbook_boosting(rows):
+def test_the_learner_is_textbook_boosting_and_reports_as_it_goes(rows, caplog):
     settings = TreeSettings(
-        max_depth=2, min_leaf_rows=60, row_share=1, feature_share=1, max_rounds=12
+        max_depth=2, min_leaf_rows=60, row_share=1, feature_share=1, max_rounds=12, report_every=5
     )
-    curve = fit_boosted_trees(examples(rows), settings).curve
+    with caplog.at_level(logging.INFO, "footfall"):
+        curve = fit_boosted_trees(examples(rows), settings).curve
+    assert caplog.messages[:2] == [
+        f"model: round {at}, train RMSE {curve.train_rmse(at):.5f}, "
+        f"validation RMSE {curve.valid_rmse(at):.5f}"
+        for at in (5, 10)
+    ]
 
     table = rows.fillna(-1).toArrow().to_pandas()
     x, y = table[FEATURES].to_numpy(), table["target"].to_numpy()
@@ -98,36 +111,49 @@ def test_boosting_stops_after_its_patience_and_predicts_with_the_best_round(rows
 def test_losing_all_cached_data_between_passes_changes_nothing(spark, rows, monkeypatch):
     data, settings = examples(rows), SMALL
     undisturbed = fit_boosted_trees(data, settings).curve
-    fit = DecisionTreeRegressor.fit
+    fit = GBTRegressor.fit
 
     def fit_after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return fit(*arguments)
 
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", fit_after_a_loss)
+    monkeypatch.setattr(GBTRegressor, "fit", fit_after_a_loss)
     disturbed = fit_boosted_trees(data, settings).curve
     assert disturbed.valid_errors == pytest.approx(undisturbed.valid_errors)
 
 
-def test_levels_beyond_the_commonest_are_learned(spark):
-    """Half of the rows are on 100 common codes, and the signal is among 1,000 rare ones."""
-    coded = spark.range(6_000).selectExpr(
-        "id", "'train' AS split", "int(id % 3) AS fold", "if(id < 3000, id % 100, id div 3) AS code"
-    )
-    rows = coded.withColumn("target", F.expr("double(code >= 1500)"))
-    stump = TreeSettings(learning_rate=1, max_depth=1, max_rounds=1)
-    fitted = CrossValidation(FeatureMatrix(rows, ["id"], ["code"], ["code"]), [0], stump)
+STUMP = TreeSettings(learning_rate=1, max_depth=1, max_rounds=1, feature_share=1)
+
+
+def coded(spark, rows, code, target):
+    columns = ["pmod(hash(id), 2) AS side", f"{code} AS code", f"double({target}) AS target"]
+    frame = spark.range(rows).selectExpr("id", "'train' AS split", "int(id % 3) AS fold", *columns)
+    return FeatureMatrix(frame, ["id"], ["side", "code"], ["code"])
+
+
+@pytest.mark.parametrize("regressor", [None, DecisionTreeRegressor])
+def test_one_split_separates_alternating_codes_however_many(spark, tiny_broadcasts, regressor):
+    """Half of the rows are on ten common codes, and the others on 1,000 rare ones."""
+    matrix = coded(spark, 60_000, "if(id < 30000, id % 10, id div 30)", "code % 2")
+    stump = regressor and regressor(maxDepth=1)
+    fitted = CrossValidation(replace(matrix, features=["code"]), [0], STUMP, regressor=stump)
     (fold,) = fitted.summary()["folds"]
     assert fold["valid_rmse"] < 0.2 * fold["baseline_rmse"]
 
 
-def test_slots_make_a_sparse_tail_of_the_vector(spark):
+def test_each_node_groups_the_levels_in_its_own_way(spark):
+    matrix = coded(spark, 6_000, "id div 300", "10 * side + if(side = 0, code % 2, code div 10)")
+    fitted = CrossValidation(matrix, [0], replace(STUMP, max_depth=2))
+    assert fitted.summary()["folds"][0]["valid_rmse"] == pytest.approx(0, abs=1e-9)
+
+
+def test_slots_are_stored_short_and_padded_for_models(spark):
     visitors = spark.sql("SELECT 7 AS x, explode(array(array(0D, 2.5D), NULL)) AS slots")
-    vector = feature_vector(["x", *(f"pred_{slot}" for slot in range(1_000))], slots=1_000)
-    assert [row.features for row in visitors.select(vector).collect()] == [
-        SparseVector(1_001, {0: 7, 1: 1, 2: 3.5}),
-        SparseVector(1_001, {0: 7}),
+    layout = FeatureLayout(["x", "pred_0", "pred_1", "pred_2"], slots=3)
+    assert visitors.select(*layout.packed()).select("numbers", layout.values(0)).collect() == [
+        ([7, 0, 2.5], [7, 0, 2.5, MISSING]),
+        ([7], [7, MISSING, MISSING, MISSING]),
     ]
 
 
@@ -167,9 +193,9 @@ def test_cross_validation_learns_and_names_the_features_that_matter(matrix):
 def test_held_out_targets_do_not_reach_their_predictions(matrix, use_mllib):
     def predictions_of_fold_0(rows):
         fitted = CrossValidation(
-            FeatureMatrix(rows, ["id"], FEATURES),
+            FeatureMatrix(rows, ["id"], FEATURES, ["code"]),
             [0],
-            TreeSettings(max_rounds=1),
+            TreeSettings(max_rounds=1, max_bins=6),
             regressor=GBTRegressor(maxIter=2, seed=1) if use_mllib else None,
         )
         return dict(fitted.predictions().select("id", "pred_log").collect())
@@ -195,3 +221,44 @@ def test_expanding_folds_train_only_on_earlier_ones(matrix):
     one_round = TreeSettings(max_rounds=1)
     folds = CrossValidation(matrix, [1, 2], one_round, expanding=True).summary()["folds"]
     assert [(row["train_rows"], row["valid_rows"]) for row in folds] == [(500, 500), (1_000, 500)]
+
+
+def test_a_run_stopped_after_three_folds_fits_only_the_other_two(matrix, workspace, monkeypatch):
+    five = replace(
+        matrix, frame=matrix.frame.withColumn("fold", F.expr("if(id < 0, NULL, id % 5)"))
+    )
+    store, fitted = training.fold_store(workspace, "models", [], VISITOR_RUN), []
+
+    def fit_once(rows, settings, arities, name):
+        if name in failing:
+            raise InterruptedError
+        fitted.append(name)
+        return fit_boosted_trees(rows, settings, arities, name)
+
+    def run(**options):
+        return CrossValidation(five, range(5), replace(SMALL, max_rounds=3), **options)
+
+    undisturbed, failing = run(), {"fold 3", "fold 4"}
+    monkeypatch.setattr(cross_validation, "fit_boosted_trees", fit_once)
+    with pytest.raises(InterruptedError):
+        run(store=store)
+    assert len(list(Path(workspace.root.path).glob("models/*/*/model.json"))) == 3
+    failing.clear()
+    resumed = run(store=store)
+    assert sorted(fitted) == [f"fold {fold}" for fold in range(5)]
+    assert_same_table(resumed.predictions(), undisturbed.predictions())
+    assert_same_table(
+        *[own.ensemble().tree_table(workspace.spark) for own in (resumed, undisturbed)]
+    )
+
+
+def test_published_trees_and_reloaded_models_predict_like_the_fitted_ones(spark, matrix, folder):
+    ensemble = CrossValidation(matrix, [0, 1], replace(SMALL, max_rounds=4)).ensemble()
+    ensemble.save(folder)
+    unseen = matrix.frame.withColumn(
+        "code", F.expr("CASE id % 9 WHEN 0 THEN 99 WHEN 1 THEN NULL ELSE code END")
+    )
+    nodes = records(ensemble.tree_table(spark))
+    walks = [by_hand.tree_walker([node for node in nodes if node["fold"] == own]) for own in (0, 1)]
+    for row in records(FoldEnsemble.load(folder).score(unseen)):
+        assert row["pred_log"] == pytest.approx(np.mean([max(walk(row)[0], 0) for walk in walks]))
