@@ -8,12 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from footfall.plans import preparation, saved_models, scoring, training
+from footfall.plans import evolution, preparation, refresh, saved_models, scoring, training
 from footfall.plans.spec import SESSION_RUN, VISITOR_RUN, RunSpec
 from footfall.queries.catalog import all_queries
 from footfall.runtime import build_session
 from footfall.sources.exports import read_export_files
 from footfall.sources.feed import FEED_SCHEMA
+from footfall.sources.found_leaves import MAX_COLUMNS
 from footfall.sources.inputs import Inputs
 from footfall.sources.sections import Layout
 from footfall.sources.workspace import Workspace
@@ -38,6 +39,12 @@ def ingest(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     preparation.ingest_exports(workspace, _with_exports(inputs, options)["export_lines"])
 
 
+def load(workspace: Workspace, inputs: Inputs, options: Options) -> None:
+    """Add raw CSV exports to a wide table that has a typed column for every JSON leaf found."""
+    lines = _with_exports(inputs, options)["export_lines"]
+    evolution.load_exports(workspace, lines, options.name, options.max_columns)
+
+
 def merge(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     """Upsert the raw feed into the workspace's copy of the sessions."""
     sessions, deliveries = inputs["web_sessions"].frame, inputs["session_feed"].frame
@@ -54,6 +61,17 @@ def clean(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     preparation.clean_sessions(workspace, inputs)
 
 
+def store_features(workspace: Workspace, inputs: Inputs, options: Options) -> None:
+    """Store the sessions and the visitor features, for refresh-features to keep current."""
+    spec = _read_spec(options.spec, VISITOR_RUN)
+    refresh.store_features(workspace, inputs, spec, _layout(options))
+
+
+def refresh_features(workspace: Workspace, inputs: Inputs, options: Options) -> None:
+    """Apply the raw feed to the stored visitor features."""
+    refresh.refresh_features(workspace, inputs["session_feed"].frame)
+
+
 def train(workspace: Workspace, inputs: Inputs, options: Options) -> None:
     """Build features, cross-validate a model, and write its predictions, scores and report."""
     run, preset = MODELS[options.model]
@@ -138,12 +156,23 @@ def build_parser() -> argparse.ArgumentParser:
                 metavar=("TRAIN", "TEST"),
                 help="CSV exports with headers, read instead of the export_lines table",
             )
+            sub.add_argument(
+                "--multiline", action="store_true", help="let quoted CSV fields span lines"
+            )
         return sub
 
     command(ingest, exports=True)
     _add_layout(command(merge))
     command(localize)
     command(clean)
+    command(load, named=True, exports=True).add_argument(
+        "--max-columns", type=int, default=MAX_COLUMNS, help="further leaves share one column"
+    )
+
+    sub = command(store_features)
+    _add_layout(sub)
+    sub.add_argument("--spec", help="JSON file with the settings that differ from the preset")
+    command(refresh_features)
 
     sub = command(train, named=True)
     sub.add_argument("model", choices=MODELS)
@@ -206,4 +235,5 @@ def _add_layout(parser: argparse.ArgumentParser) -> None:
 def _with_exports(inputs: Inputs, options: Options) -> Inputs:
     if options.csv is None:
         return inputs
-    return inputs.replacing(export_lines=read_export_files(inputs.spark, *options.csv))
+    lines = read_export_files(inputs.spark, *options.csv, multiline=options.multiline)
+    return inputs.replacing(export_lines=lines)

@@ -13,7 +13,7 @@ from footfall.operators.timezones import localize
 from footfall.runtime import materialize, spread
 from footfall.schema import SESSION_KEY, SPLITS, UNINFORMATIVE_COLUMNS
 from footfall.sources import feed, sections, versions
-from footfall.sources.exports import parse_export_lines
+from footfall.sources.exports import REJECTED_COLUMNS, parse_export_lines
 from footfall.sources.files import Folder
 from footfall.sources.inputs import Inputs, Table
 from footfall.sources.sections import Layout
@@ -28,9 +28,7 @@ def ingest_exports(workspace: Workspace, lines: Table) -> Table:
 
     def build(raw: DataFrame) -> DataFrame:
         parsed = materialize(parse_export_lines(spread(raw)))
-        invalid = parsed.where(F.isnotnull("reason")).select(
-            "line_id", "file_name", "split", "reason", "line_text"
-        )
+        invalid = parsed.where(F.isnotnull("reason")).select(*REJECTED_COLUMNS)
         workspace.write("quarantine/export_lines", invalid)
         records, rejected = parsed.select(F.count("*"), F.count("reason")).first()
         workspace.write_report(
@@ -48,6 +46,16 @@ def as_stored_sessions(ingested: Table) -> Table:
     return Table(sessions.fillna(False, ["is_mobile"]), ingested.fingerprint)
 
 
+def screen_deliveries(
+    workspace: Workspace, deliveries: DataFrame, layout: Layout = Layout()
+) -> tuple[DataFrame, DataFrame]:
+    """A feed's valid deliveries as flat sessions, and the invalid ones, which are quarantined."""
+    parsed = materialize(feed.parse_deliveries(spread(deliveries)))
+    rejected = feed.rejected(parsed)
+    _add_to_quarantine(workspace.root / "quarantine/deliveries", rejected, layout.by_delivery())
+    return feed.accepted(parsed), rejected
+
+
 def merge_feed(
     workspace: Workspace, sessions: DataFrame, deliveries: DataFrame, layout: Layout = Layout()
 ) -> DataFrame:
@@ -56,10 +64,7 @@ def merge_feed(
     The copy is stored by split and period, and later merges rewrite only the periods that their
     feed touches. The quarantine keeps the rejected deliveries of all feeds, each once.
     """
-    parsed = materialize(feed.parse_deliveries(spread(deliveries)))
-    accepted, rejected = feed.accepted(parsed), feed.rejected(parsed)
-    _add_to_quarantine(workspace.root / "quarantine/deliveries", rejected, layout.by_delivery())
-
+    accepted, rejected = screen_deliveries(workspace, deliveries, layout)
     output, period = workspace.root / MERGED_SESSIONS, layout.by_time()
     stored, touched, number = sessions, set(), 1
     if current := versions.latest_version(output):

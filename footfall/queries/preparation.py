@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import geography, selection
-from footfall.plans import preparation
+from footfall.plans import evolution, preparation
 from footfall.profiling.leaves import feed_leaves
 from footfall.queries.shared_sql import LOCALIZED_SESSIONS, NORMALIZED_PLACES
 from footfall.runtime import small_frame
-from footfall.sources.inputs import Inputs, read_input, read_sessions
+from footfall.schema import SPLITS
+from footfall.sources.inputs import Inputs, Table, fingerprint_of, read_input, read_sessions
 from footfall.sources.workspace import Workspace
 
 
@@ -17,6 +18,16 @@ def ingest_session_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.ingest_exports(Workspace.scratch(spark), lines).frame
 
 
+def evolve_session_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaf columns that loading the train and then the test exports without a schema gives."""
+    workspace, lines = Workspace.scratch(spark), Inputs(spark, data_dir)["export_lines"]
+    for split in SPLITS:
+        rows = lines.frame.where(lines.frame.split == split)
+        load = Table(rows, fingerprint_of(lines.fingerprint, split))
+        table = evolution.load_exports(workspace, load, split)
+    return evolution.describe_columns(table, evolution.stored_leaves(workspace))
+
+
 def flatten_feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every JSON leaf of every delivery, undeclared ones too, with its value."""
     return feed_leaves(read_input(spark, data_dir, "session_feed"))
