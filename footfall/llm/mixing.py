@@ -5,23 +5,19 @@ weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil(
 slot goes to the released block with the earliest deadline, and so after any ``t`` slots a source
 has had ``w * t`` blocks, give or take less than one.
 
-Weights are met exactly, however small. One task deals out the slots from a row per source, without
-seeing any document, and the documents then look up the slot of their block.
+Weights are met exactly, however small. The slots are dealt out from a row per source, without
+seeing any document, and the documents then look up the slot of their block; see ``timetable``.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import batched
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.rows import DOCUMENTS_PER_SLICE, InputRows
+from footfall.llm.timetable import timetable
 from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import cut_into_slices, over_slices, row_number
 from footfall.runtime import materialize, small_frame
@@ -29,10 +25,6 @@ from footfall.runtime import materialize, small_frame
 RESULTS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 # A lane is a source, or all others. Lanes sort in this order, which breaks ties between deadlines.
 NAMED_LANE, NULL_LANE, OTHERS_LANE = "a:", "b", "c"
-TIMETABLE = (
-    "deadline bigint, lane string, block bigint, release bigint, slot bigint, selected boolean"
-)
-TURNS_PER_BATCH = 50_000
 
 
 @dataclass(frozen=True)
@@ -47,33 +39,30 @@ class Targets:
             raise ValueError("weights must be finite and not negative")
 
 
-class Turn(NamedTuple):
-    """A block's place in the schedule, and whether that is before the end of the mixture."""
-
-    deadline: int
-    lane: int
-    block: int
-    release: int
-    slot: int
-    selected: bool
-
-
 def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) -> DataFrame:
     """A ``weight`` for every ``source`` that uses small ones in full and holds back large ones.
 
-    A source of ``n`` blocks, where the median one has ``m``, is allotted
-    ``min(n, m * (n / m) ** exponent)`` of them, in whole blocks and at least one.
+    A source of ``n`` blocks is allotted ``min(n, m * (n / m) ** exponent)`` of them, in whole
+    blocks. ``m`` is the size of the source that holds the median document, so at least half of the
+    corpus lies in sources that are used in full, however long the tail of tiny ones is.
     """
     rows = InputRows(docs)
     sizes = materialize(
         rows.frame.groupBy(rows["source"].cast("string").alias("source")).agg(
-            F.ceil(F.count("*") / block_docs).alias("blocks")
+            F.count("*").alias("docs"), F.ceil(F.count("*") / block_docs).alias("blocks")
         )
     )
-    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY blocks)")
-    blocks, median = F.col("blocks"), sizes.agg(lower_median).first()[0] or 1
+    # Sources of n different sizes hold n * n / 2 blocks or more, so this window has few rows.
+    middle = (
+        sizes.groupBy("blocks")
+        .agg(F.sum("docs").alias("docs"))
+        .withColumn("upto", F.sum("docs").over(Window.orderBy("blocks")))
+        .withColumn("total", F.sum("docs").over(Window.partitionBy()))
+        .where("2 * upto >= total")
+    )
+    blocks, median = F.col("blocks"), middle.agg(F.min("blocks")).first()[0] or 1
     allotted = F.least(blocks, F.floor(median * F.pow(blocks / median, exponent)))
-    return sizes.select("source", F.greatest(allotted, F.lit(1)).alias("weight"))
+    return sizes.select("source", allotted.alias("weight"))
 
 
 def mix_sources(
@@ -117,13 +106,7 @@ def mix_sources(
     supplies = materialize(sizes.join(weights.where("weight > 0"), "lane"))
     total = supplies.agg(F.sum("weight")).first()[0] or 1
     blocks = F.expr(f"(size * {epochs} + {block_docs - 1}) div {block_docs}")
-    timetable = (
-        supplies.select("lane", "weight", blocks.alias("blocks"))
-        .repartition(1)
-        .sortWithinPartitions("lane")
-        .mapInArrow(_timetable, TIMETABLE)
-        .repartition(spark.sparkContext.defaultParallelism)
-    )
+    slots = timetable(supplies.select("lane", "weight", blocks.alias("blocks")))
 
     sliced = cut_into_slices(queued, ["lane", "draw"], DOCUMENTS_PER_SLICE)
     numbered = over_slices(sliced, ["lane"], ["draw", "tie"], number=row_number())
@@ -134,7 +117,7 @@ def mix_sources(
         .withColumn("block", F.expr(f"place div {block_docs}"))
     )
     placed = (
-        join_lookup(blocked, timetable, ["lane", "block"])
+        join_lookup(blocked, slots, ["lane", "block"])
         .withColumns(
             {
                 "weight": F.col("weight") / total,
@@ -147,29 +130,6 @@ def mix_sources(
     return rows.with_results(placed, *RESULTS)
 
 
-def earliest_deadline_first(shares: Sequence[int], blocks: Sequence[int]) -> Iterator[Turn]:
-    """The turns, by slot, of the ``blocks[i]`` blocks of each lane ``i`` that has a share.
-
-    The mixture ends when a slot would go to a lane that is used up. The blocks that are left are
-    not selected, but still get slots between their releases and deadlines.
-    """
-    total, slot, selected = sum(shares), 0, True
-    waiting, ready = [(0, lane, 0) for lane, share in enumerate(shares) if share], []
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            release, lane, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * total // shares[lane]), lane, block, release))
-        deadline, lane, block, release = heapq.heappop(ready)
-        if block == blocks[lane]:
-            selected = False
-            continue
-        yield Turn(deadline, lane, block, release, slot, selected)
-        heapq.heappush(waiting, ((block + 1) * total // shares[lane], lane, block + 1))
-        slot += 1
-
-
 def _lane(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit(NAMED_LANE), source.cast("string")), F.lit(NULL_LANE))
 
@@ -180,22 +140,3 @@ def _with_others(rows: DataFrame, weights: DataFrame, others: float) -> tuple[Da
     shared = small_frame(rows.sparkSession, [(OTHERS_LANE, others)], "lane string, weight double")
     moved = rows.join(F.broadcast(weights), "lane", "left").withColumn("lane", lane)
     return moved.drop("weight"), weights.unionByName(shared)
-
-
-def _timetable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``TIMETABLE`` for all lanes, with one pending block of each in memory."""
-    if not (parts := list(batches)):
-        return
-    lanes = pa.concat_batches(parts)
-    shares = _whole_shares(lanes["weight"].to_pylist())
-    turns = earliest_deadline_first(shares, lanes["blocks"].to_pylist())
-    for some in batched(turns, TURNS_PER_BATCH):
-        columns = dict(zip(Turn._fields, map(pa.array, zip(*some, strict=True)), strict=True))
-        yield pa.record_batch({**columns, "lane": lanes["lane"].take(columns["lane"])})
-
-
-def _whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in exactly the proportions of the weights, read as decimals."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    scale = math.lcm(*{weight.denominator for weight in exact})
-    return [int(weight * scale) for weight in exact]

@@ -17,13 +17,13 @@ def clean(number):
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """Made-up prose with a hot source, corrupted texts, copies and a leaked benchmark item."""
-    rows = [(at, clean(at), "en", "web" if at < 240 else "abc"[at % 3]) for at in range(420)]
+    rows = [(at, clean(at), "en", "web" if at < 192 else "abcde"[at % 5]) for at in range(432)]
     rows += [(at, clean(at).upper().replace(" ", "!! "), "en", "a") for at in range(500, 560)]
     rows += [(600, clean(1)), (601, clean(12) + " Fin."), (700, f"{clean(700)} {ITEM}")]
     return corpus.store(
         tmp_path_factory.mktemp("planted"),
         documents=corpus.with_clashes(corpus.documents(spark, rows)),
-        labels=small_frame(spark, [(at, 1) for at in range(420)], "doc_id bigint, quality int"),
+        labels=small_frame(spark, [(at, 1) for at in range(432)], "doc_id bigint, quality int"),
         benchmark=small_frame(spark, [(1, ITEM)], "item_id bigint, text string"),
     )
 
@@ -41,16 +41,19 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, planted, tmp_path
     assert set(removed["quality_classifier"]) == set(range(500, 560))
     assert set(removed["near_duplicates"]) == {600, 601}
     assert set(removed["decontamination"]) == {700}
-    assert Counter(removed["mixing"].values()) == {"web": pytest.approx(120, abs=8)}
+    assert Counter(removed["mixing"].values()) == {"web": pytest.approx(96, abs=8)}
 
     written = [row.doc_id for row in corpus_pipeline.run(spark, planted).orderBy("start").collect()]
     assert sorted(written) == sorted(before)
-    assert Counter(before[doc].source for doc in written[:40]) == {
-        "web": 16,
-        "a": 8,
-        "b": 8,
-        "c": 8,
-    }
+    first = Counter(before[doc].source for doc in written[:56])
+    assert first == {"web": 16, **dict.fromkeys("abcde", 8)}
+
+
+def test_token_files_follow_part_numbers_beyond_five_digits(spark, tmp_path):
+    for doc_id, part in enumerate([100_000, 99_999]):
+        corpus.store(tmp_path, **{f"part-{part}": corpus.documents(spark, [(doc_id, "text")])})
+    written = corpus_pipeline.encode_tokens(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [row.doc_id for row in written.orderBy("start").collect()] == [1, 0]
 
 
 def test_a_new_attempt_runs_only_the_stages_that_it_must(
@@ -92,7 +95,11 @@ def test_a_new_attempt_runs_only_the_stages_that_it_must(
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, planted, name, stage):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_rows()))
     result = stage(spark, docs, planted)
-    dropped = {"near_duplicates": 1, "mixing": 6}.get(name, 0)
-    assert len(result.collect()) == len(corpus.odd_rows()) - dropped
-    assert name == "token_output" or result.dtypes == docs.dtypes
+    given, kept = Counter(docs.collect()), result.collect()
+    if name == "token_output":
+        is_blank = Counter((row.doc_id, not (row.text or "").strip()) for row in given.elements())
+        assert Counter((row.doc_id, row.n_tokens == 1) for row in kept) == is_blank
+    else:
+        assert Counter(kept) == (Counter(set(given)) if name == "near_duplicates" else given)
+        assert result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), planted).collect() == []

@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -7,6 +9,8 @@ from hypothesis import strategies as st
 
 from footfall.llm import mixing, queries
 from footfall.llm.mixing import Targets, mix_sources, tempered_targets
+from footfall.llm.timetable import timetable
+from footfall.runtime import small_frame
 from tests.llm import corpus
 
 
@@ -35,12 +39,44 @@ def order_of_blocks(rows, lane=lambda row: row["source"]):
     return [own for _, own in blocks]
 
 
-@given(st.lists(st.integers(0, 25), max_size=7))
+def slot_by_slot(weights, blocks):
+    """Lane, block, release, deadline, slot and selected, from dealing out each slot in turn."""
+    exact = {lane: Fraction(str(weight)) for lane, weight in weights.items()}
+    periods = {lane: sum(exact.values()) / weight for lane, weight in exact.items()}
+    served, slot, selected = dict.fromkeys(weights, 0), 0, True
+    while served:
+        releases = {lane: math.floor(count * periods[lane]) for lane, count in served.items()}
+        slot = max(slot, min(releases.values()))
+        ready = [lane for lane, release in releases.items() if release <= slot]
+        deadline, lane = min((math.ceil((served[own] + 1) * periods[own]), own) for own in ready)
+        if served[lane] == blocks[lane]:
+            selected = False
+            del served[lane]
+        else:
+            yield lane, served[lane], releases[lane], deadline, slot, selected
+            served[lane] += 1
+        slot += 1
+
+
+@given(st.lists(st.integers(1, 25), max_size=7))
 def test_every_turn_is_served_between_release_and_deadline(shares):
-    turns = list(mixing.earliest_deadline_first(shares, shares))
-    assert [turn.slot for turn in turns if turn.selected] == list(range(sum(shares)))
-    assert all(turn.release <= slot < turn.deadline for slot, turn in enumerate(turns))
-    assert_fair([turn.lane for turn in turns * 2], dict(enumerate(shares)))
+    weights = dict(enumerate(shares))
+    turns = list(slot_by_slot(weights, weights))
+    assert [slot for *_, slot, selected in turns if selected] == list(range(sum(shares)))
+    assert all(release <= slot < deadline for _, _, release, deadline, slot, _ in turns)
+    assert_fair([lane for lane, *_ in turns * 2], weights)
+
+
+@pytest.mark.parametrize("stretch_slots", [2, 7, 100, None])
+def test_stretches_in_parallel_equal_dealing_out_each_slot(spark, stretch_slots):
+    draw = random.Random(stretch_slots)
+    weights = {f"s{at}": round(draw.paretovariate(0.7), 3) for at in range(25)}
+    total = sum(weights.values())
+    blocks = {lane: int(draw.uniform(500, 900) * w / total) + 1 for lane, w in weights.items()}
+    lanes = [(lane, weight, blocks[lane]) for lane, weight in weights.items()]
+    table = small_frame(spark, lanes, "lane string, weight double, blocks bigint")
+    found = timetable(table, stretch_slots).orderBy("slot").collect()
+    assert list(map(tuple, found)) == list(slot_by_slot(weights, blocks))
 
 
 def test_the_mixture_is_fair_until_a_source_runs_out(spark):
@@ -67,13 +103,19 @@ def test_small_sources_repeat_and_unnamed_ones_share_a_weight(spark):
 
 
 def test_tempering_holds_back_only_large_sources(spark):
-    docs = sources(spark, hot=1_600, a=100, b=100, c=40, d=100, stray=1)
+    usual = dict.fromkeys("abcdefghijklmnop", 100)
+    docs = sources(spark, hot=1_600, small=40, stray=1, **usual)
     targets = tempered_targets(docs)
-    assert dict(targets.collect()) == {"hot": 100, "a": 25, "b": 25, "c": 10, "d": 25, "stray": 1}
+    assert dict(targets.collect()) == {
+        "hot": 100, "small": 10, "stray": 1, **dict.fromkeys(usual, 25)
+    }
     chosen = dict(mix_sources(docs, targets).where("selected").groupBy("source").count().collect())
-    assert chosen == pytest.approx(
-        {"hot": 400, "a": 100, "b": 100, "c": 40, "d": 100, "stray": 1}, 0.04
-    )
+    assert chosen == pytest.approx({"hot": 400, "small": 40, "stray": 1, **usual}, 0.04)
+
+
+def test_a_tail_of_tiny_sources_takes_nothing_from_the_large_ones(spark):
+    docs = generated(spark, 20_030, "string(if(id < 30, -1 - id, id % 20))")
+    assert mix_sources(docs, tempered_targets(docs)).where("selected").count() == 20_030
 
 
 def test_each_of_many_small_sources_has_its_own_fair_share(spark):
