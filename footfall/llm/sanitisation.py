@@ -90,14 +90,14 @@ def first_characters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if a text has both, however far apart. It must do so in
-    ``min_texts`` different texts, as any rare word is beside something once. ``generalise`` gives
-    a term's broader form, or null if it has none.
+    A term occurs with an entity if a text has both, however far apart. A few sightings do not prove
+    that it never occurs without, so every term counts as seen in ``smoothing`` more documents that
+    lack the entity. ``generalise`` gives a term's broader form, or null if it has none.
     """
 
     kinds: Sequence[EntityKind] = DIRECT_IDENTIFIERS
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    smoothing: float = 0.75
     generalise: Callable[[Column], Column] = first_characters
 
 
@@ -111,8 +111,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     inside a mention go with it. Documents that mention no entity are left as they are.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole. Repeated rows
-    count as documents but not as different texts, and get the same result. A disclosure equal to
-    the limit is allowed. An empty table gives an empty result.
+    count as documents, and get the same result. A disclosure equal to the limit is allowed. An
+    empty table gives an empty result.
     """
     rows = InputRows(docs)
     text = F.coalesce(rows["text"], F.lit(""))
@@ -133,8 +133,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def replaced(term: Column) -> Column:
         own = F.lower(term.value)
         broader = policy.generalise(own)
-        replacement = F.when(F.array_contains("revealing", broader), REMOVED).when(
-            F.array_contains("revealing", own), F.coalesce(broader, F.lit(REMOVED))
+        replacement = F.when(_among(broader, F.col("revealing")), REMOVED).when(
+            _among(own, F.col("revealing")), F.coalesce(broader, F.lit(REMOVED))
         )
         return span(F.lit(REVEALING), term, replacement)
 
@@ -157,7 +157,7 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = InputRows(docs)
     text = F.coalesce(rows["text"], F.lit(""))
     corpus = rows.frame.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-    holders = _holders(_carriers(corpus, policy), policy)
+    holders = _holders(_carriers(corpus, policy))
     total = corpus.count()
     return _disclosures(_pairs(corpus, holders, F.lit(total), policy), total, policy)
 
@@ -188,16 +188,12 @@ def _carriers(corpus: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _holders(carriers: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each text and ``entity`` of it that is in enough texts, with its document count."""
+def _holders(carriers: DataFrame) -> DataFrame:
+    """A row for each text and ``entity`` of it, with the entity's number of documents."""
     entities = F.explode(F.array_distinct("mentions.entity")).alias("entity")
     held = carriers.select("text_key", "copies", entities)
-    recurring = (
-        held.groupBy("entity")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    return materialize(join_totals(held, recurring.drop("texts"), "entity"))
+    totals = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    return materialize(join_totals(held, totals, "entity"))
 
 
 def _pairs(corpus: DataFrame, holders: DataFrame, ceiling: Column, policy: Policy) -> DataFrame:
@@ -209,18 +205,14 @@ def _pairs(corpus: DataFrame, holders: DataFrame, ceiling: Column, policy: Polic
     form = F.explode_outer(forms).alias("form")
     holders = holders.withColumn("ceiling", ceiling)
     highest = holders.agg(F.max("ceiling")).first()[0] or 0
-    with_form = (
-        corpus.select(form)
-        .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
-        .where(F.col("with_form").between(policy.min_texts, highest))
-    )
+    with_form = corpus.select(form).groupBy("form").agg(F.count("*").alias("with_form"))
     texts = filter_by_membership(corpus, holders.select("text_key")).dropDuplicates(["text_key"])
-    counted = join_lookup(texts.select("text_key", form), with_form.dropna(), ["form"])
+    rare = with_form.where(F.col("with_form") <= highest)
+    counted = join_totals(texts.select("text_key", form), rare, "form")
     candidates = materialize(
-        counted.dropna()
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("form", "with_form")).alias("forms"))
+        counted.groupBy("text_key").agg(
+            F.collect_list(F.struct("form", "with_form")).alias("forms")
+        )
     )
     rare_enough = F.filter("forms", lambda found: found.with_form <= F.col("ceiling"))
     return holders.join(candidates, "text_key").select(
@@ -230,30 +222,44 @@ def _pairs(corpus: DataFrame, holders: DataFrame, ceiling: Column, policy: Polic
 
 def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
     information = F.log(total / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
+    given_form = F.col("with_both") / (F.col("with_form") + policy.smoothing)
+    mutual_information = F.log(given_form) + information
     return (
         pairs.groupBy("entity", "with_entity", "form", "with_form")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"))
         .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
     )
 
 
 def _revealing_forms(corpus: DataFrame, carriers: DataFrame, policy: Policy) -> DataFrame:
-    """Per text that has any, the forms in it that disclose too much of one of its entities."""
+    """Per text that has any, its sorted forms that disclose too much of one of its entities."""
     total, with_entity = corpus.count(), F.col("with_entity")
     # A commoner form is within the limit even if all of the entity's documents have it.
     ceiling = F.ceil(with_entity * F.pow(total / with_entity, 1 - policy.max_disclosure))
-    pairs = _pairs(corpus, _holders(carriers, policy), ceiling, policy)
+    pairs = _pairs(corpus, _holders(carriers), ceiling, policy)
     too_much = F.col("disclosure") > policy.max_disclosure
     revealing = materialize(_disclosures(pairs, total, policy).where(too_much))
     return (
         pairs.join(revealing, ["entity", "form"], "left_semi")
         .groupBy("text_key")
-        .agg(F.collect_set("form").alias("revealing"))
+        .agg(F.sort_array(F.collect_set("form")).alias("revealing"))
     )
 
 
+def _among(value: Column, ascending: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def step(passed: Column, power: Column) -> Column:
+            further = passed + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.try_element_at(ascending, further) < wanted, further).otherwise(passed)
+
+        powers = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+        return F.get(ascending, F.aggregate(powers, F.lit(0), step)) == wanted
+
+    return bind(value, search)
+
+
 def _outside(terms: Column, mentions: Column) -> Column:
     """The spans of terms that lie within no mention, by start."""
 

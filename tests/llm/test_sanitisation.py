@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -53,24 +55,56 @@ def letters():
     ]
 
 
-def test_disclosure_is_mutual_information_over_information(spark, letters):
-    estimates = sanitisation.term_disclosures(corpus.documents(spark, enumerate(letters))).collect()
-    with_form = {
-        "zyxelton": 2,
-        "zyx*": 2,
-        "harpsichordist": 2,
-        "har*": 62,
-        "office": 62,
-        "off*": 62,
-        **dict.fromkeys(["distant", "dis*", "ann"], 2),
-        **dict.fromkeys(["example", "exa*", "org"], 5),
+def disclosures_by_counting(texts, smoothing):
+    def forms(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {*words, *(f"{word[:3]}*" for word in words if len(word) > 4)}
+
+    held = [
+        ({f"email:{m[0].lower()}" for m in re.finditer(KINDS["email"][0], t)}, forms(t))
+        for t in texts
+    ]
+    with_entity, with_form = (Counter(x for own in held for x in own[side]) for side in (0, 1))
+    with_both = Counter(pair for own in held for pair in product(*own))
+    return {
+        (entity, form): 1
+        + math.log(n / (with_form[form] + smoothing)) / math.log(len(texts) / with_entity[entity])
+        for (entity, form), n in with_both.items()
     }
-    assert {row.entity for row in estimates} == {"email:ann@example.org"}
-    assert {row.form: row.disclosure for row in estimates} == pytest.approx(
-        {form: math.log(65 * 2 / (2 * n)) / math.log(65 / 2) for form, n in with_form.items()}
+
+
+def test_disclosure_is_smoothed_mutual_information_over_information(spark, letters):
+    estimates = sanitisation.term_disclosures(corpus.documents(spark, enumerate(letters))).collect()
+    assert {row[:2]: row.disclosure for row in estimates} == pytest.approx(
+        disclosures_by_counting(letters, Policy().smoothing)
     )
 
 
+def test_an_entity_of_a_single_text_is_protected_and_ordinary_words_stay(spark):
+    draw, words = random.Random(0), corpus.prose(3, 1_500)
+    texts = [f"write to the office {' '.join(draw.choices(words, k=6))}" for _ in range(600)]
+    texts[:40] = [f"{text} u{at % 30}@example.org" for at, text in enumerate(texts[:40])]
+    texts.append("write to the Zyxelton office ann@example.org")
+    result = sanitise(corpus.documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert result[-1].sanitised_text == "write to the [REDACTED] office [EMAIL]"
+
+    disclosed = disclosures_by_counting(texts, Policy().smoothing)
+    for text, row in zip(texts, result, strict=True):
+        *own, last = text.split()
+        revealing = [
+            word for word in own if disclosed.get((f"email:{last}", word.lower()), 0) > 0.9
+        ]
+        assert [text[s.start : s.end] for s in row.personal if s.kind == "term"] == revealing
+    assert sum(len(row.personal) for row in result) > 41 + 5
+
+
+def test_long_texts_lose_each_of_many_revealing_terms(spark):
+    rare = " ".join(f"w{at}x" for at in range(40_000))
+    texts = [f"ann@example.org {rare}", f"{rare} ann@example.org", *["other"] * 200]
+    result = sanitise(corpus.documents(spark, enumerate(texts))).selectExpr("sum(size(personal))")
+    assert result.first()[0] == 2 * 40_001
+
+
 def test_revealing_terms_are_generalised_or_removed(spark, letters, tiny_broadcasts):
     docs = corpus.with_clashes(corpus.documents(spark, [*enumerate(letters), *corpus.odd_rows()]))
     result = sanitise(docs)
@@ -80,7 +114,8 @@ def test_revealing_terms_are_generalised_or_removed(spark, letters, tiny_broadca
     assert changed[0].startswith("[REDACTED] har* office [EMAIL] one ")
     assert changed[0].endswith(" [REDACTED] [REDACTED]")
     assert changed[1].startswith("😀 the har* of [REDACTED], [EMAIL], office")
-    assert changed[2] == "copied [EMAIL] singular"
+    # The long one of the odd texts has a word that starts like "singular".
+    assert changed[2] == "[REDACTED] [EMAIL] sin*"
     assert all(row["personal"] == [] for row in rows if row["doc_id"] not in changed)
     corpus.assert_carried(rows, ["personal"])
     assert not corpus.runs_python(result)
@@ -91,7 +126,8 @@ def test_a_revealing_term_goes_at_any_distance_and_up_to_the_limit(spark):
     gap = " " * 5_000
     texts = [f"ann@example.org{space}four five" for space in (" ", ", ")]
     texts += [f"ann@example.org{gap}four five Ann", "four five", "five", *["other"] * 95]
-    result = sanitise(corpus.documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    docs = corpus.documents(spark, enumerate(texts))
+    result = sanitise(docs, Policy(smoothing=0)).orderBy("doc_id").collect()
     assert [row.sanitised_text for row in result] == [
         "[EMAIL] [REDACTED] five",
         "[EMAIL], [REDACTED] five",
@@ -102,7 +138,7 @@ def test_a_revealing_term_goes_at_any_distance_and_up_to_the_limit(spark):
 
 def test_listed_names_are_protected_too(spark):
     texts = ["Mira Voss takes quillorin", "quillorin for MIRA VOSS", "Mira Vossen takes tea", "for"]
-    policy = Policy([sanitisation.named_entities("name", ["Mira Voss"])])
+    policy = Policy([sanitisation.named_entities("name", ["Mira Voss"])], smoothing=0)
     result = sanitise(corpus.documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
     expected = ["[NAME] takes [REDACTED]", "[REDACTED] for [NAME]", *texts[2:]]
     assert [row.sanitised_text for row in result] == expected
