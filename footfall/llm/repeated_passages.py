@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import chunks, in_small_batches, run_starts
 from footfall.llm.rows import InputRows, join_totals
 from footfall.llm.spans import bind, replace_spans, running
-from footfall.llm.words import GOLDEN, NOT_ALPHANUMERIC, WHITE_SPACE, Words, scrambled
+from footfall.llm.words import GOLDEN, NOT_ALPHANUMERIC, WHITE_SPACE, Words, range_digests
 from footfall.operators.joins import join_lookup
 from footfall.runtime import spread
 
@@ -40,14 +40,15 @@ class Units:
     them. Any passage of ``min_words + 2 * wrap_words`` words that recurs verbatim is then found,
     wherever in a line it starts and ends.
 
-    ``min_words`` concerns runs of units. A whole text counts at any length, and a whole paragraph
-    from ``min_line_words``; so does a whole line, unless the units are paragraphs.
+    ``min_words`` concerns runs of units. A whole text or paragraph counts at any length, and so
+    does a whole line unless the units are paragraphs. A higher ``min_line_words`` spares short
+    lines and paragraphs, and with them all that are in a script without spaces.
     """
 
     kind: str = "line"
     min_words: int = 25
     wrap_words: int | None = None
-    min_line_words: int = 3
+    min_line_words: int = 1
 
     def __post_init__(self) -> None:
         if self.kind not in UNITS or self.min_words < 1:
@@ -121,7 +122,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         unit_owners = np.searchsorted(words.bounds, firsts, "right") - 1
         begin, stop = _passages(edges, unit_owners, line_breaks, units)
         owners = unit_owners[begin]
-        digests = _digests(hashes, edges[begin], edges[stop])
+        digests = range_digests(hashes, edges[begin], edges[stop])
         is_echo = np.ones(len(digests), bool)
         is_echo[np.unique(digests + owners.view(np.uint64) * GOLDEN, return_index=True)[1]] = False
         text_ends = words.text_bounds[owners + 1] - 1
@@ -203,11 +204,3 @@ def _passages(
     begin, stop = np.divmod(codes[run_starts(codes)], len(edges))
     within = owners[begin] == owners[stop - 1]
     return begin[within], stop[within]
-
-
-def _digests(hashes: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each range of words, from prefix sums modulo two to the 64."""
-    powers = np.cumprod(np.full(len(hashes), GOLDEN))
-    inverses = np.cumprod(np.full(len(hashes), pow(int(GOLDEN), -1, 2**64), np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
-    return scrambled((sums[stop] - sums[begin]) * inverses[begin])

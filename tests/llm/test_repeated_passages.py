@@ -14,7 +14,7 @@ def normalised(text):
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
 
 
-def line_by_line(texts, min_words):
+def line_by_line(texts, min_words, min_line_words):
     """Read all texts in order, remembering them, their lines and their shortest runs of lines."""
     seen = set()
     for text in texts:
@@ -26,7 +26,7 @@ def line_by_line(texts, min_words):
         }
         gone = set()
         for (a, b), own in words.items():
-            whole = b - a == len(lines) or (b - a == 1 and len(own) >= 3)
+            whole = b - a == len(lines) or (b - a == 1 and len(own) >= min_line_words)
             if whole or len(own) >= min_words > min(len(words[a + 1, b]), len(words[a, b - 1])):
                 gone.update(range(a, b) if own in seen else [])
                 seen.add(own)
@@ -38,8 +38,8 @@ def deduplicated(spark, texts, units):
     return [row.deduplicated_text for row in result.collect()]
 
 
-@pytest.mark.parametrize("min_words", [1, 7])
-def test_lines_go_as_in_a_sequential_reading(spark, min_words):
+@pytest.mark.parametrize(("min_words", "min_line_words"), [(1, 3), (7, 3), (7, 1)])
+def test_lines_go_as_in_a_sequential_reading(spark, min_words, min_line_words):
     draw = random.Random(0)
     lines = [" ".join(corpus.prose(seed, 1 + seed % 9)) for seed in range(25)]
     styles = [str, str.upper, "- {}!".format, "  {} \r".format, "😀 {}".format]
@@ -47,9 +47,8 @@ def test_lines_go_as_in_a_sequential_reading(spark, min_words):
         "\n".join(draw.choice(styles)(draw.choice(lines)) for _ in range(draw.randint(1, 9)))
         for _ in range(60)
     ]
-    assert deduplicated(spark, texts, Units("line", min_words)) == list(
-        line_by_line(texts, min_words)
-    )
+    units = Units("line", min_words, min_line_words=min_line_words)
+    assert deduplicated(spark, texts, units) == list(line_by_line(texts, min_words, min_line_words))
 
 
 def test_the_query_removes_short_lines_paragraphs_and_texts(spark, tmp_path):
@@ -57,7 +56,9 @@ def test_the_query_removes_short_lines_paragraphs_and_texts(spark, tmp_path):
     a, b, c = (corpus.sentences(seed, 4) for seed in range(3))
     cases = [
         (f"{a}\n{footer}\nYes.\n\nHome\nAbout us",) * 2,
-        (f"{b}\n{footer.upper()}\n{c}\nYes.", f"{b}\n{c}\nYes."),
+        (f"{b}\n{footer.upper()}\n{c}\nYes.", f"{b}\n{c}\n"),
+        ("第一行没有空格\n这一行在别处也有",) * 2,
+        ("这一行在别处也有\n最后一行", "最后一行"),
         ("Home\nAbout us\n\nWelcome", "Welcome"),
         ("Hello", "Hello"),
         ("hello!", ""),
