@@ -57,7 +57,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut large sources back to tempered weights, and return the rest interleaved.
 
-    A null source counts as a source, repeated rows count apart, and texts are not judged.
+    A null source counts as a source, repeated rows count apart, and texts are not judged. Within a
+    source, documents go by a hash of their id and then of their text; sources whose blocks are due
+    at the same time go by name, null last.
     """
     rows = InputRows(docs)
     mixed = mix_sources(rows.exposing("doc_id", "text", "source"), tempered_targets(docs))
@@ -68,12 +70,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Write token files to the shared folder, and return each document's place and checksum.
 
     Documents keep the order in which they are stored, which is that of the mixture; if they do not
-    come from Parquet files, they go by id. A null or empty text is the end id alone, and repeated
-    rows are all written.
+    come from Parquet files, they go by id, null first, and equal ids by a hash of their text. A
+    null or empty text is the end id alone, and repeated rows are all written.
     """
     try:
         stored = docs.metadataColumn("_metadata")
-        placed = docs.withColumn("position", F.struct(stored.file_path, stored.row_index))
+        # Part numbers outgrow their five digits, so they do not sort as text.
+        part = F.regexp_extract(stored.file_name, r"^part-(\d+)", 1).try_cast("bigint")
+        placed = docs.withColumn("position", F.struct(part, stored.file_path, stored.row_index))
     except AnalysisException:
         placed = docs.withColumn("position", F.col("doc_id"))
     return write_and_verify_tokens(placed, order="position")
