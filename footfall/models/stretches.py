@@ -4,7 +4,7 @@
 fast. But it has no patience, cannot go on from an earlier model, and applies its first tree without
 the learning rate, so simply fitting it again on the residuals would be wrong.
 
-Two blocks of ballast rows, a few percent of the data, take that first tree out of play. Their
+Two blocks of ballast rows, a few percent of the weight, take that first tree out of play. Their
 feature values lie below all real ones, so a single split sets them apart.
 
 * The *decoy* block has a label so large that all others vanish beside it in floating point. The
@@ -70,6 +70,14 @@ class TreeSettings:
         for name in (*counts, "report_every"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if self.max_bins < 6:
+            raise ValueError("max_bins must be at least 6")
+
+    def can_split(self, rows: int) -> bool:
+        """Whether so many training rows could fill two leaves, and surely one in every sample."""
+        sampled = rows * self.row_share
+        fewest = sampled - 6 * math.sqrt(sampled * (1 - self.row_share))
+        return rows >= 2 * self.min_leaf_rows and fewest >= self.min_leaf_rows
 
 
 class Booster:
@@ -108,10 +116,11 @@ class Booster:
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxMemoryInMB=HISTOGRAM_MB,
             seed=settings.seed + self._rounds,
-        ).fit(self._rows.select("features", label.otherwise(F.col("residual")).alias("label")))
+            weightCol="weight",
+        ).fit(self._rows.withColumn("label", label.otherwise(F.col("residual"))))
         self._rounds += rounds
         self._rows = fitted.transform(self._rows).selectExpr(
-            "ballast", "features", "residual - prediction AS residual"
+            "ballast", "features", "weight", "residual - prediction AS residual"
         )
         return self._real_trees(fitted.toDebugString)
 
@@ -157,10 +166,12 @@ def _numbered(subtree: tuple, number: int) -> Iterator[Node]:
 def _with_ballast(
     train: DataFrame, rows: int, width: int, arities: Sequence[int], settings: TreeSettings
 ) -> DataFrame:
-    """``features``, ``residual``, and the block that a row is ``ballast`` of; 0 if it is real."""
-    # A block must fill a leaf in any sample of rows, and get a bin of its own in every feature.
+    """``features``, ``residual``, ``weight``, and a row's block of ``ballast``; 0 if it is real."""
+    # A block needs the rows to fill a leaf in any sample, and the weight to get a bin of its own in
+    # every feature, but it must not outweigh the real rows. A power of two keeps its sums exact.
     fills_a_leaf = (5 + math.sqrt(25 + settings.min_leaf_rows)) ** 2 / settings.row_share
     per_row = max(fills_a_leaf / rows, 2 / settings.max_bins)
+    weight = 2.0 ** math.ceil(math.log2(2 / settings.max_bins / per_row))
     # Both blocks share a spare group of each category, so every draw of features must hold a
     # number to tell them apart. Constant numbers are added if the real ones are too few for that.
     spare = max(math.floor(len(arities) / settings.feature_share) + 1 - width, 0)
@@ -175,4 +186,5 @@ def _with_ballast(
         train.withColumn("copies", (per_row + F.rand(settings.seed)).cast("int"))
         .withColumn("ballast", F.explode(F.concat(F.array(F.lit(0.0)), *blocks)))
         .select("ballast", as_vector(values, width + spare, [n + 1 for n in arities]), "residual")
+        .withColumn("weight", F.when(F.col("ballast") == 0, 1.0).otherwise(weight))
     )

@@ -79,7 +79,8 @@ def cyclic_stats_by_clock(localized: DataFrame) -> DataFrame:
     clocks = {"utc": clock.utc_clock("visit_start_time"), "local": F.col("local_time")}
     readings = localized.select(*VISITOR_KEY, one_row_each(clocks, "clock", "reading"))
     waves = readings.withColumns(clock.cyclic_waves(F.col("reading")))
-    return describe(waves, [*VISITOR_KEY, "clock"], clock.WAVE_NAMES, CYCLIC_STATISTICS)
+    keys = [*VISITOR_KEY, "clock"]
+    return describe(waves, keys, clock.WAVE_NAMES, CYCLIC_STATISTICS, few_values=True)
 
 
 def cyclic_stats(localized: DataFrame) -> DataFrame:
