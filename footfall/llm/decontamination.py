@@ -1,21 +1,25 @@
 """Finding benchmark passages in training documents, with an FM-index per shard.
 
-A shard is a few megabytes of whole documents within a scan task, so the corpus is never shuffled
+A shard is a few megabytes of whole documents within a scan task, so the search shuffles no text
 and a group of copies costs no more than as many other rows. Words are compared as they are
 spelled, not by hashes.
 """
 
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import (
     bounds_of,
     broadcast_with_code,
+    chunks,
     in_small_batches,
     lists_of,
     ranges,
@@ -25,12 +29,15 @@ from footfall.llm.fm_index import FMIndex
 from footfall.llm.rows import InputRows, item_blocks
 from footfall.llm.spans import replace_spans
 from footfall.llm.words import NOT_ALPHANUMERIC, Words
+from footfall.operators.joins import join_lookup
+from footfall.operators.reshape import stack
 from footfall.runtime import materialize, spread
 
 SHARD_BYTES = 3 * 2**20
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
 SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 FINDINGS = f"n_words bigint, n_hit bigint, items array<string>, spans {SPANS}"
+HITS = "row bigint, items array<string>, runs array<struct<first_word: int, n_words: int>>"
 # Symbols of the index: one stands between documents, and the shard's words follow.
 BETWEEN_DOCUMENTS, FIRST_WORD = 1, 2
 
@@ -47,7 +54,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are the runs between ASCII characters other
     than letters and digits, with A to Z lower-cased. A shorter item is one window. The benchmark
-    is broadcast in blocks of ``block_bytes`` plus at most one item, with a pass for each block.
+    is broadcast in blocks of ``block_bytes`` plus at most one item. Each shard is indexed once:
+    with more than one block, the indexes are stored and every block is searched in them.
 
     Every row of ``docs`` is returned, repeated or not, with these columns, which replace namesakes:
     ``n_words``; ``n_hit``; ``items``, the sorted ids of the items found, as text; ``spans``, the
@@ -61,22 +69,14 @@ def find_contamination(
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = InputRows(in_small_batches(docs))
-    nothing = {"items": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
-    searched = spread(rows.frame).withColumns(nothing)
-    for number, block in enumerate(item_blocks(benchmark, block_bytes)):
-        if number:
-            searched = materialize(searched)
-        found = _search(block, window, rows["text"], F.col("spans"))
-        searched = searched.withColumn("found", found).select(
-            *rows.frame.columns,
-            "found.n_words",
-            "found.n_hit",
-            F.sort_array(F.array_union("items", "found.items")).alias("items"),
-            "found.spans",
-        )
+    frame, text, blocks = spread(rows.frame), rows["text"], item_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        searched = _search_in_passing(frame, text, blocks[0], window)
+    else:
+        searched = _search_stored_indexes(frame, text, blocks, window)
     hits = F.col("n_hit")
     verdict = (hits > 0) & (100 * hits >= min_hit_percent * F.col("n_words"))
-    judged = searched.withColumn("contaminated", verdict)
+    judged = searched.select(*frame.columns, "found.*").withColumn("contaminated", verdict)
     return rows.with_results(judged, "n_words", "n_hit", "items", "spans", "contaminated")
 
 
@@ -90,13 +90,67 @@ def remove_passages(findings: DataFrame) -> DataFrame:
     return rows.changing("text", replace_spans(rows["text"], rows["spans"]))
 
 
-def _search(block: DataFrame, window: int, text: Column, earlier_spans: Column) -> Column:
-    items = block.select(F.col("item").cast("string"), "text").toArrow()
-    shared = broadcast_with_code(block.sparkSession, _Phrases.of(items, window))
-    search = text_function(
-        lambda texts, earlier: _search_shard(texts, earlier, shared.value), FINDINGS, SHARD_BYTES
+def _search_in_passing(frame: DataFrame, text: Column, block: DataFrame, window: int) -> DataFrame:
+    """Add ``found``, the ``FINDINGS`` of one block, from indexes that never leave their task."""
+    phrases = _shared_phrases(block, window)
+
+    def search(texts: pa.Array) -> tuple:
+        words = Words(texts, NOT_ALPHANUMERIC)
+        items, runs = _Shard(words).search(phrases.value)
+        return _findings(words, items, runs)
+
+    return frame.withColumn("found", text_function(search, FINDINGS, SHARD_BYTES)(text))
+
+
+def _search_stored_indexes(
+    frame: DataFrame, text: Column, blocks: Sequence[DataFrame], window: int
+) -> DataFrame:
+    """Add ``found``, the ``FINDINGS`` of all blocks. A block reads indexes, and stores its hits."""
+    numbered = materialize(frame.withColumn("row", F.monotonically_increasing_id()))
+    indexes = materialize(
+        numbered.select("row", text.alias("text")).mapInArrow(_indexes, "shard binary")
     )
-    return search(text, earlier_spans)
+
+    def hits_of(block: DataFrame) -> DataFrame:
+        phrases = _shared_phrases(block, window)
+        hits = materialize(indexes.mapInArrow(lambda batches: _hits(batches, phrases.value), HITS))
+        phrases.unpersist()
+        return hits
+
+    def merge(texts: pa.Array, items: pa.Array, runs: pa.Array) -> tuple:
+        words, each = Words(texts, NOT_ALPHANUMERIC), runs.flatten()
+        text_starts = words.bounds[pc.list_parent_indices(runs).to_numpy()]
+        firsts = text_starts + each.field("first_word").to_numpy()
+        merged = _merged_runs(words.bounds, firsts, each.field("n_words").to_numpy())
+        return _findings(words, items, merged)
+
+    def of_all_blocks(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+
+    parts = ("items", "runs")
+    hits = stack(map(hits_of, blocks)).groupBy("row").agg(*map(of_all_blocks, parts))
+    own = [F.coalesce(name, F.array()) for name in parts]
+    found = text_function(merge, FINDINGS, SHARD_BYTES)(text, *own)
+    return join_lookup(numbered, hits, ["row"]).withColumn("found", found)
+
+
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (batch[part] for batch in batches for part in chunks(batch["text"], SHARD_BYTES)):
+        shard = _Shard(Words(chunk["text"], NOT_ALPHANUMERIC))
+        yield pa.record_batch({"shard": [cloudpickle.dumps((chunk["row"].to_numpy(), shard))]})
+
+
+def _hits(batches: Iterator[pa.RecordBatch], phrases: "_Phrases") -> Iterator[pa.RecordBatch]:
+    for stored in (stored for batch in batches for stored in batch["shard"]):
+        rows, shard = pickle.loads(stored.as_py())
+        items, runs = shard.search(phrases)
+        found = pa.record_batch({"row": rows, "items": items, "runs": runs})
+        yield found.filter(pc.greater(pc.list_value_length(runs), 0))
+
+
+def _shared_phrases(block: DataFrame, window: int) -> Broadcast:
+    items = block.select(F.col("item").cast("string"), "text").toArrow()
+    return broadcast_with_code(block.sparkSession, _Phrases.of(items, window))
 
 
 @dataclass(frozen=True)
@@ -126,66 +180,73 @@ class _Phrases:
         )
 
 
-def _search_shard(texts: pa.Array, earlier_spans: pa.Array, phrases: _Phrases) -> tuple:
-    words = Words(texts, NOT_ALPHANUMERIC)
-    coded = words.spellings().dictionary_encode()
-    symbols = coded.indices.to_numpy() + FIRST_WORD
-    index = FMIndex(np.insert(symbols, words.bounds[1:], BETWEEN_DOCUMENTS))
+class _Shard:
+    """The FM-index of some texts' words, which is all that a search needs of them."""
 
-    own_symbols = pc.add(pc.index_in(phrases.vocabulary, coded.dictionary), FIRST_WORD)
-    wanted = own_symbols.fill_null(-1).to_numpy()[phrases.words]
-    first_rows, counts = index.search(wanted, phrases.starts, phrases.lengths)
+    def __init__(self, words: Words) -> None:
+        coded = words.spellings().dictionary_encode()
+        symbols = coded.indices.to_numpy() + FIRST_WORD
+        self._vocabulary, self._bounds = coded.dictionary, words.bounds
+        self._index = FMIndex(np.insert(symbols, words.bounds[1:], BETWEEN_DOCUMENTS))
+
+    def search(self, phrases: _Phrases) -> tuple[pa.Array, pa.Array]:
+        """Per text, the items that have a phrase in it, and the maximal runs of hit words."""
+        index, bounds = self._index, self._bounds
+        own_symbols = pc.add(pc.index_in(phrases.vocabulary, self._vocabulary), FIRST_WORD)
+        wanted = own_symbols.fill_null(-1).to_numpy()[phrases.words]
+        first_rows, counts = index.search(wanted, phrases.starts, phrases.lengths)
+
+        # Equal phrases reach the same rows, which are located once.
+        found = np.flatnonzero(counts)
+        (first_rows, counts, lengths), phrase_of = np.unique(
+            [first_rows[found], counts[found], phrases.lengths[found]], axis=1, return_inverse=True
+        )
+        phrase = np.repeat(np.arange(len(counts)), counts)
+        positions = index.locate(ranges(first_rows, counts))
+        owners = np.searchsorted(bounds + np.arange(len(bounds)), positions, "right") - 1
 
-    # Equal phrases reach the same rows, which are located once.
-    found = np.flatnonzero(counts)
-    (first_rows, counts, lengths), phrase_of = np.unique(
-        [first_rows[found], counts[found], phrases.lengths[found]], axis=1, return_inverse=True
-    )
-    phrase = np.repeat(np.arange(len(counts)), counts)
-    positions = index.locate(ranges(first_rows, counts))
-    owners = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
-
-    earlier = earlier_spans.flatten()
-    earlier_starts = words.bounds[pc.list_parent_indices(earlier_spans).to_numpy()]
-    hits, spans = _merged_spans(
-        words,
-        np.append(positions - owners, earlier_starts + earlier.field("first_word").to_numpy()),
-        np.append(lengths[phrase], earlier.field("n_words").to_numpy()),
-    )
-    item_ids = phrases.item_ids.take(phrases.items[found]).to_pylist()
-    items = _items_per_text(len(texts), owners, phrase, zip(phrase_of, item_ids, strict=True))
-    return words.counts, hits, items, spans
+        item_ids = phrases.item_ids.take(phrases.items[found]).to_pylist()
+        phrase_items = zip(phrase_of, item_ids, strict=True)
+        items = _items_per_text(len(bounds) - 1, owners, phrase, phrase_items)
+        return items, _merged_runs(bounds, positions - owners, lengths[phrase])
 
 
-def _merged_spans(
-    words: Words, firsts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, pa.Array]:
-    """Per text, the number of words in any of the ranges, and the maximal runs of such words."""
-    size, owners = len(words.starts), words.owners()
+def _merged_runs(bounds: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each text between two ``bounds``, the maximal runs of words in any of the ranges."""
+    size, owners = bounds[-1], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     opened = np.bincount(firsts, minlength=size + 1)
     is_hit = np.cumsum(opened - np.bincount(firsts + lengths, minlength=size + 1))[:-1] > 0
     goes_on = is_hit[:-1] & is_hit[1:] & (owners[:-1] == owners[1:])
     first = np.flatnonzero(is_hit & ~np.append(False, goes_on))
     last = np.flatnonzero(is_hit & ~np.append(goes_on, False))
-    owner = owners[first]
+    fields = np.array([first - bounds[owners[first]], last - first + 1], np.int32)
+    runs = pa.StructArray.from_arrays(list(fields), ["first_word", "n_words"])
+    return lists_of(runs, np.searchsorted(first, bounds))
+
+
+def _findings(words: Words, items: pa.Array, runs: pa.Array) -> tuple:
+    """The fields of ``FINDINGS``, in which the runs have their offsets in the text."""
+    bounds, owner = runs.offsets.to_numpy(), pc.list_parent_indices(runs).to_numpy()
+    first_word, n_words = (field.to_numpy() for field in runs.values.flatten())
+    first = words.bounds[owner] + first_word
     fields = {
         "start": words.code_points(words.starts[first], owner),
-        "end": words.code_points(words.ends[last], owner),
-        "first_word": (first - words.bounds[owner]).astype(np.int32),
-        "n_words": (last - first + 1).astype(np.int32),
+        "end": words.code_points(words.ends[first + n_words - 1], owner),
+        "first_word": first_word,
+        "n_words": n_words,
     }
-    bounds = np.searchsorted(first, words.bounds)
-    spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return np.diff(bounds_of(fields["n_words"])[bounds]), lists_of(spans, bounds)
+    spans = lists_of(pa.StructArray.from_arrays(list(fields.values()), list(fields)), bounds)
+    in_order = list(map(sorted, items.to_pylist()))
+    return words.counts, np.diff(bounds_of(n_words)[bounds]), in_order, spans
 
 
 def _items_per_text(
     n_texts: int, owners: np.ndarray, phrases: np.ndarray, phrase_items: zip
-) -> list[list[str]]:
+) -> pa.Array:
     items_of = {}
     for phrase, item in phrase_items:
         items_of.setdefault(phrase, set()).add(item)
     found = [set() for _ in range(n_texts)]
     for owner, phrase in set(zip(owners.tolist(), phrases.tolist(), strict=True)):
         found[owner] |= items_of[phrase]
-    return [list(items - {None}) for items in found]
+    return pa.array([list(items - {None}) for items in found], pa.list_(pa.string()))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm import queries
+from footfall.llm import decontamination, queries
 from footfall.llm.batches import bounds_of
 from footfall.llm.decontamination import find_contamination, remove_passages
 from footfall.llm.fm_index import FMIndex, suffix_array
@@ -87,6 +87,31 @@ def test_findings_match_a_scan_on_odd_rows(spark, block_bytes):
     assert cleaned == {0: "😀 ! tail", 1: texts[1], 2: texts[2], 3: ", zwölf äpfel; a "}
 
 
+def test_many_blocks_share_the_indexes_and_find_what_one_block_does(
+    spark, monkeypatch, tiny_broadcasts
+):
+    indexed = spark.sparkContext.accumulator(0)
+
+    def counting_index(symbols):
+        indexed.add(len(symbols))
+        return FMIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FMIndex", counting_index)
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 700)
+    passage = corpus.prose(1, 90)
+    items = [(at, " ".join(passage[at : at + 20])) for at in range(0, 70, 10)]
+    texts = [[*corpus.prose(at + 2, at % 5), *passage[at : 2 * at]] for at in range(80)]
+    docs = corpus.documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = small_frame(spark, items, BENCHMARK)
+
+    in_blocks = sorted(find_contamination(docs, benchmark, block_bytes=300).collect())
+    assert indexed.value == sum(len(words) + 1 for words in texts)
+    assert in_blocks == sorted(find_contamination(docs, benchmark).collect())
+    judge = by_scanning(items)
+    assert all(tuple(row[name] for name in RESULTS) == judge(row.text) for row in in_blocks)
+    assert any(len(row["items"]) > 3 and len(row.spans) == 1 for row in in_blocks)
+
+
 def test_empty_tables(spark):
     docs, benchmark = corpus.documents(spark, [(1, "a b")]), small_frame(
         spark, [(1, "a")], BENCHMARK
