@@ -1,12 +1,16 @@
 import random
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.repeated_passages import Units, remove_repeats
+from footfall.llm.words import NOT_ALPHANUMERIC, Words
 from tests.llm import corpus
 
 
@@ -33,6 +37,48 @@ def line_by_line(texts, min_words, min_line_words):
         yield "".join(line for at, line in enumerate(lines) if at not in gone)
 
 
+def wrapped_sentences(text, wrap_words):
+    """Each unit's first word, its offset and the line breaks before it, found word by word."""
+    places, opens, previous_end = [], [], 0
+    for at, match in enumerate(re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)):
+        word, gap = match.group(), text[previous_end : match.start()]
+        breaks = gap.count("\n") if at else 2
+        has_capital = "A" <= word[0] <= "Z" or word.encode().lower() != word.lower().encode()
+        is_spaced = gap[-1:] in string.whitespace + "\"'(["
+        opens.append(breaks or (is_spaced and (has_capital or set(gap) & set(".!?"))))
+        indent = 1 + max(map(gap.rfind, "\n" if breaks else string.whitespace))
+        places.append((at, previous_end + indent, breaks))
+        previous_end = match.end()
+    hashes = Words(pa.array([text.lower()]), NOT_ALPHANUMERIC).hashes().tolist()
+    wraps = {
+        min(range(at, at + wrap_words), key=hashes.__getitem__)
+        for at in range(len(opens) - wrap_words + 1)
+        if not any(opens[at : at + wrap_words])
+    }
+    return [place for at, place in enumerate(places) if opens[at] or at in wraps]
+
+
+def sentence_by_sentence(texts, min_words=25, wrap_words=13):
+    """Read all texts in order, remembering the words of their passages instead of digests."""
+    seen = set()
+    for text in texts:
+        words = normalised(text)
+        units = [*wrapped_sentences(text, wrap_words), (len(words), len(text), 2)]
+        offsets = {first: offset for first, offset, _ in units}
+        passages = {(0, len(words))} if words else set()
+        for least in (1, 2):
+            passages.update(pairwise(first for first, _, breaks in units if breaks >= least))
+        for edge in offsets:
+            passages.update([(edge, stop) for stop in offsets if stop >= edge + min_words][:1])
+            passages.update([(first, edge) for first in offsets if first <= edge - min_words][-1:])
+        gone = set()
+        for first, stop in sorted(passages):
+            if words[first:stop] in seen:
+                gone.update(range(offsets[first], offsets[stop]))
+            seen.add(words[first:stop])
+        yield "".join(character for at, character in enumerate(text) if at not in gone)
+
+
 def deduplicated(spark, texts, units):
     result = remove_repeats(corpus.documents(spark, enumerate(texts)), units).orderBy("doc_id")
     return [row.deduplicated_text for row in result.collect()]
@@ -70,6 +116,13 @@ def test_the_query_removes_short_lines_paragraphs_and_texts(spark, tmp_path):
     assert tuple(row.text for row in result) == expected
 
 
+def test_the_query_matches_a_sequential_reading(spark, small_data):
+    docs = sorted((row["doc_id"], row["text"]) for row in corpus.stored(small_data, "documents"))
+    texts = [text or "" for _, text in docs]
+    result = queries.passage_deduplication(spark, small_data).orderBy("doc_id").collect()
+    assert [row.text or "" for row in result] == list(sentence_by_sentence(texts)) != texts
+
+
 def test_paragraphs_are_compared_across_their_line_breaks(spark):
     texts = ["a b\nc d\n\ne f", "x y\n \nA b c\nd.\n\n\nc d"]
     assert deduplicated(spark, texts, Units("paragraph", 1)) == [texts[0], "x y\n \nc d"]
