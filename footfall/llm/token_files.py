@@ -7,6 +7,7 @@ column. ``parts`` is written last and says how many ids come before each file, w
 of ids addressable too.
 """
 
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -132,6 +133,8 @@ def ids_checksum(token_ids: Column | str) -> Column:
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and each further thread of the tokenizer would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     part, written = TaskContext.get().partitionId(), 0
     for batch in batches:
         for chunk in chunks(batch["text"], ENCODED_AT_ONCE_BYTES):
