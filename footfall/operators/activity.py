@@ -83,15 +83,18 @@ def activity_windows(
     )
     # A heading sorts before the sessions of its lane and day, and so reaches them without a join.
     in_lane = f"PARTITION BY {listed(LANE)} ORDER BY {listed(VISIT_ORDER)} ROWS UNBOUNDED PRECEDING"
-    totals = [
-        f"{_within_lane(own, VISIT_ORDER)} + coalesce(_other_lanes.{own.name}, 0) AS {own.name}"
+    # One projection of both ends would be a generated method too large for the JVM to compile.
+    begun = [
+        f"{_near_end(own, VISIT_ORDER)} + coalesce(_other_lanes.{own.name}, 0) AS {own.name}"
         for own in sums
     ]
+    totals = [f"{own.name} {_far_end(own, VISIT_ORDER[0])} AS {own.name}" for own in sums]
     summed = (
         stack([laned, _day_headings(laned, sums)])
         .withColumn("_other_lanes", F.expr(f"last(_other_lanes, true) OVER ({in_lane})"))
-        .selectExpr("session_key", *totals)
+        .selectExpr(*LANE, *VISIT_ORDER, "_visits", *measures, *begun)
         .where(F.isnotnull("session_key"))
+        .selectExpr("session_key", *totals)
     )
     features = [
         f"{value} AS {name}"
@@ -172,7 +175,11 @@ def _day_headings(laned: DataFrame, sums: Sequence[_Sum]) -> DataFrame:
         past = f"{near} - sum({own.measure}) - {far}"
         return f"{past if own.direction == 'past' else f'{far} - {near}'} AS {own.name}"
 
-    others = [f"{own.name} - {_within_lane(own, ['_lane_time'])} AS {own.name}" for own in sums]
+    def other_lanes(own: _Sum) -> str:
+        own_lane = f"{_near_end(own, ['_lane_time'])} {_far_end(own, '_lane_time')}"
+        return f"{own.name} - ({own_lane}) AS {own.name}"
+
+    others = map(other_lanes, sums)
     return (
         _running_totals(lane_days, measures, sorted({0, *(own.far_day for own in sums)}))
         .groupBy(*LANE, "_lane_time")
@@ -209,22 +216,28 @@ def _running_totals(
     )
 
 
-def _within_lane(own: _Sum, order: Sequence[str]) -> str:
-    """SQL for a window's sum over one lane, as the difference of two running totals.
+def _near_end(own: _Sum, order: Sequence[str]) -> str:
+    """SQL for a lane's running total at the row, with the sign that it has in the window's sum.
 
-    A sliding frame would add up the whole window again for every row.
+    That sum is the difference of two running totals, as a sliding frame would add up the whole
+    window again for every row.
     """
-    by_time = f"PARTITION BY {listed(LANE)} ORDER BY {order[0]} RANGE"
-    by_place = f"PARTITION BY {listed(LANE)} ORDER BY {listed(order)} ROWS"
-    seconds = own.days * DAY_SECONDS
+    if own.direction == "past":
+        return _running(own, f"{listed(order)} ROWS", "1 PRECEDING")
+    return "-" + _running(own, f"{listed(order)} ROWS", "CURRENT ROW")
 
-    def running(window: str, end: str) -> str:
-        frame = f"{window} BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"coalesce(sum({own.measure}) OVER ({frame}), 0)"
 
+def _far_end(own: _Sum, time: str) -> str:
+    """SQL that takes away or adds the running total a horizon away, to complete ``_near_end``."""
+    seconds = own.days * DAY_SECONDS
     if own.direction == "past":
-        return f"({running(by_place, '1 PRECEDING')} - {running(by_time, f'{seconds} PRECEDING')})"
-    return f"(-{running(by_place, 'CURRENT ROW')} + {running(by_time, f'{seconds - 1} FOLLOWING')})"
+        return "- " + _running(own, f"{time} RANGE", f"{seconds} PRECEDING")
+    return "+ " + _running(own, f"{time} RANGE", f"{seconds - 1} FOLLOWING")
+
+
+def _running(own: _Sum, order: str, end: str) -> str:
+    frame = f"PARTITION BY {listed(LANE)} ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return f"coalesce(sum({own.measure}) OVER ({frame}), 0)"
 
 
 def _features(direction: Direction, horizon: int, measures: Sequence[str]) -> dict[str, str]:

@@ -106,11 +106,16 @@ def calendar_features(sessions: DataFrame) -> DataFrame:
     statistics = groups.drop(*CALENDAR_GROUP).columns
     parts = clock.calendar_parts(clock.utc_clock("visit_start_time"))
     features = sessions.withColumns(parts).select("session_key", "split", *parts)
+    # The joins share one generated method, which would be too large for the JVM to compile if
+    # every statistic were a column of its own.
+    packed = groups.select(*CALENDAR_GROUP, F.struct(*statistics))
     for unit in parts:
-        of_unit = groups.where(F.col("unit_name") == unit).selectExpr(
-            "split",
-            f"unit_value AS {unit}",
-            *[f"{name} AS {name}_per_{unit}" for name in statistics],
-        )
-        features = features.join(F.broadcast(of_unit), ["split", unit], "left")
-    return features.drop("split", *parts)
+        of_unit = packed.toDF("_split", "_unit", "_value", f"_per_{unit}")
+        is_own = F.expr(f"_split = split AND _unit = _name AND _value = {unit}")
+        # A plain literal would become a filter, and give each join a broadcast of its own.
+        named = features.withColumn("_name", F.when(F.isnotnull(unit), F.lit(unit)))
+        features = named.join(F.broadcast(of_unit), is_own, "left").drop(*of_unit.columns[:-1])
+    return features.selectExpr(
+        "session_key",
+        *[f"_per_{unit}.{name} AS {name}_per_{unit}" for unit in parts for name in statistics],
+    )

@@ -1,12 +1,17 @@
 """Properties of the plans that decide whether a query survives a much larger table."""
 
 import re
+from functools import partial
 
 import pytest
 
+from footfall.operators import activity, session_stats
 from footfall.queries.catalog import all_queries
+from footfall.sources.inputs import read_sessions
 
 QUERIES = all_queries()
+# HotSpot interprets a method of more bytes than this, however often it runs.
+LARGEST_COMPILED_METHOD = 8_000
 
 
 @pytest.fixture
@@ -82,3 +87,20 @@ def test_scans_read_only_what_is_needed(plan_of, name, columns, pushed):
 
 def test_bucketing_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of("bucket_categories")
+
+
+@pytest.mark.parametrize(
+    "block",
+    [
+        session_stats.calendar_features,
+        partial(activity.activity_windows, direction=activity.DIRECTIONS),
+    ],
+)
+def test_the_code_that_wide_blocks_run_per_session_is_compiled(
+    spark, small_data, settings, capsys, block
+):
+    settings("spark.sql.adaptive.enabled", "false")
+    block(read_sessions(spark, small_data)).explain("codegen")
+    per_session = r"maxMethodCodeSize:(\d+).*\n.*Project \[session_key#"
+    sizes = re.findall(per_session, capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
