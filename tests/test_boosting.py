@@ -269,3 +269,14 @@ def test_published_trees_and_reloaded_models_predict_like_the_fitted_ones(spark,
     walks = [by_hand.tree_walker([node for node in nodes if node["fold"] == own]) for own in (0, 1)]
     for row in records(FoldEnsemble.load(folder).score(unseen)):
         assert row["pred_log"] == pytest.approx(np.mean([max(walk(row)[0], 0) for walk in walks]))
+
+
+def test_fits_leave_the_heap_to_their_binned_rows(matrix, monkeypatch, capsys):
+    def explain_and_fit(rows, *arguments):
+        rows.explain()
+        return fit_boosted_trees(rows, *arguments)
+
+    monkeypatch.setattr(cross_validation, "fit_boosted_trees", explain_and_fit)
+    CrossValidation(matrix, [0], STUMP)
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "InMemory" not in plan
