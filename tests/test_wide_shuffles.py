@@ -10,6 +10,12 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def test_a_bucket_of_the_session_matrix_can_be_sorted_in_memory():
+    sessions, row_bytes = 60_000_000, 264 * 8
+    layout = bucketing.Bucketing.for_rows(["session_key"], sessions)
+    assert sessions * row_bytes / layout.buckets < 300e6
+
+
 def test_feature_means_shuffle_sums_and_counts_only_for_busy_visitors(spark, monkeypatch, capsys):
     monkeypatch.setattr(bucketing, "ROWS_PER_BUCKET", 2_000)
     matrix = spark.range(9_000).selectExpr(
