@@ -16,6 +16,7 @@ from footfall.functions.measures import (
 from footfall.functions.sql import quoted
 from footfall.operators.distributions import describe
 from footfall.operators.encoders import count_encode, learn_level_counts
+from footfall.operators.grouping import per_key
 from footfall.operators.reshape import one_row_each
 from footfall.operators.session_stats import ACTIVITY_MEASURES
 from footfall.schema import CATEGORY_COLUMNS, VISITOR_KEY
@@ -76,11 +77,7 @@ def frequency_stats(
 
 def cyclic_stats_by_clock(localized: DataFrame) -> DataFrame:
     """When a visitor comes: a row per ``clock`` with statistics of the cyclic time encodings."""
-    clocks = {"utc": clock.utc_clock("visit_start_time"), "local": F.col("local_time")}
-    readings = localized.select(*VISITOR_KEY, one_row_each(clocks, "clock", "reading"))
-    waves = readings.withColumns(clock.cyclic_waves(F.col("reading")))
-    keys = [*VISITOR_KEY, "clock"]
-    return describe(waves, keys, clock.WAVE_NAMES, CYCLIC_STATISTICS, few_values=True)
+    return per_key(localized, VISITOR_KEY, _describe_clocks)
 
 
 def cyclic_stats(localized: DataFrame) -> DataFrame:
@@ -91,7 +88,11 @@ def cyclic_stats(localized: DataFrame) -> DataFrame:
         for wave in clock.WAVE_NAMES
         for statistic in CYCLIC_STATISTICS
     ]
-    return cyclic_stats_by_clock(localized).groupBy(*VISITOR_KEY).agg(*features)
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return _describe_clocks(rows).groupBy(*VISITOR_KEY).agg(*features)
+
+    return per_key(localized, VISITOR_KEY, aggregate)
 
 
 def summarize(rows: DataFrame, measures: Sequence[str], statistics: Sequence[str]) -> DataFrame:
@@ -102,3 +103,11 @@ def summarize(rows: DataFrame, measures: Sequence[str], statistics: Sequence[str
         for name in statistics
     ]
     return rows.groupBy(*VISITOR_KEY).agg(*aggregates)
+
+
+def _describe_clocks(localized: DataFrame) -> DataFrame:
+    clocks = {"utc": clock.utc_clock("visit_start_time"), "local": F.col("local_time")}
+    readings = localized.select(*VISITOR_KEY, one_row_each(clocks, "clock", "reading"))
+    waves = readings.withColumns(clock.cyclic_waves(F.col("reading")))
+    keys = [*VISITOR_KEY, "clock"]
+    return describe(waves, keys, clock.WAVE_NAMES, CYCLIC_STATISTICS, few_values=True)

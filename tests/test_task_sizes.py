@@ -32,6 +32,10 @@ def most_rows_in_a_task(frame):
     return max(rows for _, rows in tasks.collect())
 
 
+def test_cyclic_stats_take_a_bounded_number_of_visitors_per_task(checked):
+    assert most_rows_in_a_task(checked("visitor_cyclic_stats")) <= 2 * ROWS_PER_TASK
+
+
 def test_medians_take_a_bounded_number_of_visitors_per_task(checked, settings):
     settings("spark.footfall.groupValues", 200)
     assert most_rows_in_a_task(checked("visitor_numeric_stats")) <= 1.25 * ROWS_PER_TASK
