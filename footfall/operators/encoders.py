@@ -6,7 +6,7 @@ join, and each may have any number of levels. Null is a level of its own.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, batched, combinations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from footfall.operators.joins import Lookup, broadcast_budget, join_lookup
 from footfall.operators.ordering import numbered
 from footfall.operators.reshape import stack
 from footfall.runtime import materialize, spread
+from footfall.sources.bucketing import Bucketing
 
 # The columns whose values together make a level: one for a plain category, two for a crossed one.
 Category = tuple[str, ...]
@@ -119,28 +120,22 @@ def target_encode_out_of_fold(
     A row with a fold sees only the other folds, so its own target cannot leak in. A row without
     one sees all folds. The mean is null where those hold no row of the level.
 
-    Levels go by 64-bit hashes. Each category is measured apart: as many as fit share one broadcast
-    and are looked up side by side, and only the long-tailed rest is unfolded for a shuffle join.
+    Levels go by 64-bit hashes. The commonest ones of all categories share one broadcast and are
+    looked up side by side. Only the cells with a rarer level take a shuffle join, in which no level
+    is large. They meet their rows before those get wide, so the features are never shuffled.
     """
     columns = _columns_of(categories)
     hashes = F.array(*[F.xxhash64(quoted(column)) for column in columns]).alias("_hashes")
     # Rows without a fold hold out one that does not exist.
     held_out = F.coalesce("fold", F.lit(folds)).alias("fold")
-    rows = spread(materialize(frame.select(key, held_out, "target", hashes)))
-    members = [[at, *map(columns.index, category)] for at, category in enumerate(categories)]
-
-    def strips_of(strips: Sequence[Sequence[int]]) -> DataFrame:
-        """A row per input row and strip of categories, which goes by the first of them."""
-        table = constant(
-            [[members[at] for at in own] for own in strips], "array<array<array<int>>>"
-        )
-        return rows.withColumn("_at", F.explode(table)).withColumn("_strip", F.expr("_at[0][0]"))
+    rows = materialize(frame.select(key, held_out, "target", hashes))
+    members = [
+        constant([columns.index(category[part]) for category in categories], "array<int>")
+        for part in range(len(_level_key(categories)) - 1)
+    ]
 
-    def level(place: int = 0) -> Column:
-        values = [
-            f"_hashes[_at[{place}][{part}]]" for part in range(1, len(_level_key(categories)))
-        ]
-        return F.expr(f"xxhash64(_at[{place}][0], {', '.join(values)})")
+    def level(category: Column) -> Column:
+        return F.xxhash64(category, *[F.get("_hashes", F.get(own, category)) for own in members])
 
     def mean_without(fold: int) -> str:
         others = [other for other in range(folds) if other != fold]
@@ -148,35 +143,46 @@ def target_encode_out_of_fold(
         count = " + ".join(f"count_if(fold = {other})" for other in others)
         return f"try_divide({total}, {count})"
 
+    cells = (
+        spread(rows)
+        .withColumn("_category", F.explode(constant(list(range(len(categories))), "array<int>")))
+        .select(key, "fold", "target", "_category", level(F.col("_category")).alias("_level"))
+    )
     means = materialize(
-        strips_of([[at] for at in range(len(categories))])
-        .where(F.col("fold") < folds)
-        .groupBy("_strip", level().alias("_level"))
-        .agg(F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"))
+        cells.groupBy("_level").agg(
+            F.expr(f"array({', '.join(map(mean_without, range(folds + 1)))}) AS _means"),
+            F.count("*").alias("_rows"),
+        )
     )
-    small = _fitting_a_broadcast(means, len(categories), folds)
-    width = min(STRIP_WIDTH, len(small))
-    wide = [(*own, *small)[:width] for own in batched(small, STRIP_WIDTH)]
-    narrow = [(at,) for at in range(len(categories)) if at not in small]
-    is_small, found = F.col("_strip").isin(small), []
-    if wide:
-        table, joined = means.where(is_small).drop("_strip"), strips_of(wide)
-        for place in range(width):
-            own = F.broadcast(table.toDF(f"_level_{place}", f"_means_{place}"))
-            joined = joined.join(own, level(place) == F.col(f"_level_{place}"), "left")
-        values = ", ".join(f"_means_{place}[fold]" for place in range(width))
-        found.append(joined.selectExpr(quoted(key), "fold", "_strip", f"array({values}) AS _te"))
-    if narrow:
-        unfolded = strips_of(narrow).select(key, "fold", "_strip", level().alias("_level"))
-        joined = join_lookup(unfolded, means.where(~is_small).drop("_strip"), ["_level"])
-        found.append(joined.selectExpr(quoted(key), "fold", "_strip", "array(_means[fold]) AS _te"))
-
-    places = {at: (own[0], own.index(at)) for own in (*wide, *narrow) for at in own}
+    rare_rows = _most_rows_beyond_broadcast(means, folds)
+    common = means.where(F.col("_rows") > rare_rows).drop("_rows")
+    parts = [rows.drop("target").selectExpr("*", "INT(NULL) AS _category", "DOUBLE(NULL) AS _rare")]
+    if rare_rows:
+        parts.append(
+            cells.join(F.broadcast(common), "_level", "anti")
+            .join(means.where(F.col("_rows") <= rare_rows).hint("merge"), "_level")
+            .selectExpr(quoted(key), "fold", "_category", "_means[fold] AS _rare")
+            .where(F.isnotnull("_rare"))
+        )
+
+    # A strip of categories goes by the first of them. A row has all strips, a rare cell its own.
+    width = min(STRIP_WIDTH, len(categories))
+    firsts = list(range(0, len(categories), width))
+    own_strip = F.array(F.col("_category") - F.col("_category") % width)
+    strips = F.when(F.isnull("_category"), constant(firsts, "array<int>")).otherwise(own_strip)
+    joined = Bucketing.for_rows([key], rows.count()).partition(stack(parts))
+    joined, values = joined.withColumn("_strip", F.explode(strips)), []
+    for place in range(width):
+        own = F.broadcast(common.toDF(f"_level_{place}", f"_means_{place}"))
+        is_own = level(F.col("_strip") + place) == F.col(f"_level_{place}")
+        joined = joined.join(own, is_own, "left")
+        values.append(f"if(_category = _strip + {place}, _rare, _means_{place}[fold]) _te_{place}")
     features = [
-        F.expr("max(_te) FILTER (WHERE _strip = {})[{}]".format(*places[at])).alias(name)
+        F.expr(f"max(_te_{at % width}) FILTER (WHERE _strip = {at - at % width})").alias(name)
         for at, name in enumerate(feature_names(categories, "te"))
     ]
-    return stack(found).groupBy(key, F.nullif("fold", F.lit(folds)).alias("fold")).agg(*features)
+    found = joined.selectExpr(quoted(key), f"nullif(fold, {folds}) AS fold", "_strip", *values)
+    return found.groupBy(key, "fold").agg(*features)
 
 
 def learn_target_means(frame: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -199,12 +205,15 @@ class TargetEncoder:
         return _look_up(frame, key, self._categories, self._means, F.col("mean_target"), "te", keep)
 
 
-def _fitting_a_broadcast(means: DataFrame, categories: int, folds: int) -> list[int]:
-    """The categories with the fewest levels, as many as fit the broadcast budget together."""
-    levels = dict.fromkeys(range(categories), 0) | dict(means.groupBy("_strip").count().collect())
-    most_levels = broadcast_budget(means.sparkSession) // (48 + 8 * (folds + 1))
-    rising = sorted(levels, key=levels.get)
-    return rising[: sum(total <= most_levels for total in accumulate(map(levels.get, rising)))]
+def _most_rows_beyond_broadcast(means: DataFrame, folds: int) -> int:
+    """The levels with more ``_rows`` than this fit the broadcast budget; 0 if all levels do."""
+    room = broadcast_budget(means.sparkSession) // (48 + 8 * (folds + 1))
+    # n cells allow fewer than sqrt(2n) different sizes.
+    for rows, levels in sorted(means.groupBy("_rows").count().collect(), reverse=True):
+        room -= levels
+        if room < 0:
+            return rows
+    return 0
 
 
 def _columns_of(categories: Sequence[Category]) -> list[str]:

@@ -1,5 +1,7 @@
 """Hundreds of features per row are shuffled as seldom, and as narrow, as they can be."""
 
+from footfall.operators import encoders
+from footfall.operators.joins import BROADCAST_BYTES_SETTING
 from footfall.operators.predictions import feature_means
 from footfall.sources import bucketing
 from tests.comparing import assert_same_table
@@ -10,6 +12,29 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def test_target_means_beyond_the_broadcast_are_not_shuffled_with_the_rest(spark, settings, capsys):
+    sizes = {"a": 2, "b": 3, "c": 7, "d": 41, "e": 97}
+    rows = spark.range(600).selectExpr(
+        "id AS session_key",
+        "nullif(pmod(hash(id), 4), 3) AS fold",
+        "double(id % 11) AS target",
+        *[f"nullif(id % {size}, 1) AS {name}" for name, size in sizes.items()],
+    )
+    pairs = encoders.pairs(list(sizes))
+    settings(BROADCAST_BYTES_SETTING, 4_000)
+    encoded = encoders.target_encode_out_of_fold(rows, pairs, 3)
+    after_last_shuffle = plan_of(encoded, capsys).partition("Exchange")[0]
+    assert "partial_max" in after_last_shuffle and "Sort" not in after_last_shuffle
+
+    def mean(a, b):
+        level = f"OVER (PARTITION BY {a}, {b})"
+        cases = [f"WHEN {n} THEN avg(if(fold != {n}, target, NULL)) {level}" for n in range(4)]
+        return f"CASE coalesce(fold, 3) {' '.join(cases)} END AS {a}__{b}_te"
+
+    expected = rows.selectExpr("session_key", "fold", *[mean(*pair) for pair in pairs])
+    assert_same_table(encoded, expected)
+
+
 def test_a_bucket_of_the_session_matrix_can_be_sorted_in_memory():
     sessions, row_bytes = 60_000_000, 264 * 8
     layout = bucketing.Bucketing.for_rows(["session_key"], sessions)
