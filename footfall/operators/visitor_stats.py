@@ -19,6 +19,7 @@ from footfall.operators.encoders import count_encode, learn_level_counts
 from footfall.operators.grouping import per_key
 from footfall.operators.reshape import one_row_each
 from footfall.operators.session_stats import ACTIVITY_MEASURES
+from footfall.runtime import materialize
 from footfall.schema import CATEGORY_COLUMNS, VISITOR_KEY
 
 NUMERIC_STATISTICS = ("min", "max", "mean", "median", "std", "sum")
@@ -69,10 +70,17 @@ def frequency_stats(
     With ``level_counts`` that were learned from other sessions, it is how common they were there.
     """
     if level_counts is None:
-        level_counts = learn_level_counts(sessions, columns)
+        level_counts = materialize(learn_level_counts(sessions, columns))
     names = {f"{column}_count": f"{column}_frequency" for column in columns}
-    counts = count_encode(sessions, level_counts, columns, keep=VISITOR_KEY)
-    return summarize(counts.withColumnsRenamed(names), list(names.values()), FREQUENCY_STATISTICS)
+
+    def frequencies(rows: DataFrame) -> DataFrame:
+        return count_encode(rows, level_counts, columns, keep=VISITOR_KEY).withColumnsRenamed(names)
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return summarize(rows, list(names.values()), FREQUENCY_STATISTICS)
+
+    needed = dict.fromkeys(["session_key", *VISITOR_KEY, *columns])
+    return per_key(sessions.select(*map(quoted, needed)), VISITOR_KEY, aggregate, frequencies)
 
 
 def cyclic_stats_by_clock(localized: DataFrame) -> DataFrame:
