@@ -12,6 +12,7 @@ from footfall.operators.joins import filter_by_membership, join_lookup
 from footfall.operators.ordering import numbered
 from footfall.runtime import small_frame
 from footfall.schema import TRAIN, VISITOR_KEY
+from footfall.sources.bucketing import Bucketing
 
 FOLDS = 5
 SEED = 71
@@ -187,8 +188,10 @@ def audit_folds(sessions: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     def by_time(pool: DataFrame) -> DataFrame:
         runs = with_time_folds(pool, folds).groupBy("visitor_id", "fold").agg(*from_sessions)
+        # Spark would size these tasks by the runs, before they fan out to the folds.
+        layout = Bucketing.for_rows(["visitor_id"], pool.count())
         return (
-            fold_roles(runs.repartition("visitor_id"), expanding=True, folds=folds)
+            fold_roles(layout.partition(runs), expanding=True, folds=folds)
             .groupBy("visitor_id", "fold", "fold_role")
             .agg(size, F.max("is_payer").alias("is_payer"), *span)
         )

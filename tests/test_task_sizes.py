@@ -1,5 +1,7 @@
 """Wide steps take more tasks for more rows, shuffle no wide state, and keep their results."""
 
+import re
+
 import pytest
 
 from footfall.queries.catalog import all_queries, sql_of
@@ -27,6 +29,15 @@ def checked(spark, small_data, small_tasks):
     return run
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        frame.select("*").explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def most_rows_in_a_task(frame):
     tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     return max(rows for _, rows in tasks.collect())
@@ -47,3 +58,9 @@ def test_frequency_stats_take_a_bounded_number_of_visitors_per_task(
 def test_medians_take_a_bounded_number_of_visitors_per_task(checked, settings):
     settings("spark.footfall.groupValues", 200)
     assert most_rows_in_a_task(checked("visitor_numeric_stats")) <= 1.25 * ROWS_PER_TASK
+
+
+def test_the_fold_audit_fans_out_in_more_tasks_for_more_rows(checked, plan_of):
+    shuffle = r"hashpartitioning\(visitor_id#\d+, (\d+)\), REPARTITION_BY_NUM"
+    train, augmented = map(int, re.findall(shuffle, plan_of(checked("fold_audit"))))
+    assert 1 < train < augmented
