@@ -38,11 +38,14 @@ class Bucketing(NamedTuple):
 
     def partition(self, frame: DataFrame) -> DataFrame:
         """One task per bucket. Grouping by the key, and ``write``, need no further shuffle."""
+        if self.buckets == 1:
+            # So few rows need no bound, and Spark can still spread them over its cores.
+            return frame.repartition(*self.key)
         return frame.repartition(self.buckets, *self.key)
 
     def write(self, frame: DataFrame, folder: Folder) -> None:
         """Write one sorted file per bucket into a new folder."""
-        writer = self.partition(frame).write
+        writer = frame.repartition(self.buckets, *self.key).write
         with _table_name(folder.spark) as name:
             laid_out = writer.bucketBy(self.buckets, *self.key).sortBy(*self.key)
             laid_out.saveAsTable(name, format="parquet", path=folder.absolute_path)
