@@ -56,8 +56,9 @@ def activity_stats(sessions: DataFrame, statistics: Sequence[str]) -> DataFrame:
 
 def flag_stats(sessions: DataFrame) -> DataFrame:
     """How often a visitor is mobile, bounces, is new, comes directly or sees video adverts."""
-    flags = sessions.withColumns({column: flag(column) for column in FLAG_DEFAULTS})
-    return summarize(flags, list(FLAG_DEFAULTS), FLAG_STATISTICS)
+    names = list(FLAG_DEFAULTS)
+    flags = sessions.select(*VISITOR_KEY, *[flag(name).alias(name) for name in names])
+    return per_key(flags, VISITOR_KEY, lambda rows: summarize(rows, names, FLAG_STATISTICS))
 
 
 def frequency_stats(

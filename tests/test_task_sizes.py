@@ -47,6 +47,10 @@ def test_cyclic_stats_take_a_bounded_number_of_visitors_per_task(checked):
     assert most_rows_in_a_task(checked("visitor_cyclic_stats")) <= 2 * ROWS_PER_TASK
 
 
+def test_flag_stats_take_a_bounded_number_of_visitors_per_task(checked):
+    assert most_rows_in_a_task(checked("visitor_flag_stats")) <= 1.25 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("broadcast_bytes", [600, 2**26])
 def test_frequency_stats_take_a_bounded_number_of_visitors_per_task(
     checked, settings, broadcast_bytes
